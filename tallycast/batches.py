@@ -1,6 +1,7 @@
 """Between Arrow batches and numpy inside tasks, and from the tasks' partial sums back through Spark."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,28 +11,39 @@ from pyspark.sql import functions as F
 
 PARTIAL_SUM_SCHEMA = "key int, sums array<double>"
 
+# Series per piece of work: enough to pay for numpy's calls, and few enough to stay in the processor's cache.
+PIECE_ROWS = 512
 
-def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+Lists = pa.Array | pa.ChunkedArray
+
+
+class Elements(NamedTuple):
     """For every element of a list column: its row, its index in the list, and its value (NaN for null)."""
+
+    rows: np.ndarray
+    indexes: np.ndarray
+    values: np.ndarray
+
+
+def flatten(lists: Lists) -> Elements:
     sizes = list_sizes(lists)
     rows = np.repeat(np.arange(len(sizes)), sizes)
-    indexes = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
-    return rows, indexes, pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(float)
+    return Elements(rows, np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows], _values(lists))
 
 
-def list_sizes(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def list_sizes(lists: Lists) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int, align_right: bool = False) -> np.ndarray:
+def _values(lists: Lists) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(float)
+
+
+def to_matrix(lists: Lists, width: int, align_right: bool = False) -> np.ndarray:
     """Lists of at most `width` numbers as the rows of a matrix, with NaN for nulls and padding."""
-    rows, indexes, values = flatten(lists)
-    if len(values) == len(lists) * width:
-        return values.reshape(len(lists), width)
-    if align_right:
-        indexes += (width - list_sizes(lists))[rows]
+    columns = np.arange(width)[::-1] if align_right else np.arange(width)
     matrix = np.full((len(lists), width), np.nan)
-    matrix[rows, indexes] = values
+    matrix[columns < list_sizes(lists)[:, None]] = _values(lists)
     return matrix
 
 
@@ -41,6 +53,18 @@ def to_lists(matrix: np.ndarray, null_rows: np.ndarray | None = None) -> pa.List
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if null_rows is None else pa.array(null_rows))
 
 
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of 1 to `PIECE_ROWS`."""
+    for batch in batches:
+        for first in range(0, len(batch), PIECE_ROWS):
+            yield batch.slice(first, PIECE_ROWS)
+
+
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """What `work` makes of each piece of `rows`, for work in which the rows do not depend on each other."""
+    return rows.mapInArrow(lambda batches: map(work, pieces(batches)), schema)
+
+
 def partial_sum(key: int, sums: np.ndarray) -> pa.RecordBatch:
     """One task's share of the vector `key`, for `add_up`."""
     return pa.record_batch({"key": pa.array([key], pa.int32()), "sums": to_lists(sums.astype(float).reshape(1, -1))})
@@ -58,11 +82,13 @@ def add_up(partial_sums: DataFrame) -> dict[int, np.ndarray]:
     return {int(key): values[keys == key] for key in np.unique(keys)}
 
 
-def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of `measure(batch)`, an array of a fixed `shape`, over all of `rows`: one pass of a fit."""
+def sum_over_batches(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of `measure(piece)`, an array of a fixed `shape`, over all of `rows`: one pass of a fit."""
 
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield partial_sum(0, sum(map(measure, batches), np.zeros(shape)))
+        yield partial_sum(0, sum(map(measure, pieces(batches)), np.zeros(shape)))
 
     totals = add_up(rows.mapInArrow(sum_partition, PARTIAL_SUM_SCHEMA))
     return totals.get(0, np.zeros(shape)).reshape(shape)

@@ -1,5 +1,7 @@
 """Counts delivered as text, and the arithmetic of forecast errors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,9 +10,13 @@ DELIVERED_DIGITS = 9
 EXACT_DIGITS = 15
 
 
+def _count_pattern(digits: int) -> str:
+    return rf"[0-9]{{1,{digits}}}+(?:[.]0)?+"
+
+
 def is_count(text: Column, digits: int = DELIVERED_DIGITS) -> Column:
     """Whether `text` is a count written like `26` or `26.0`; `NaN`, `-1.0`, `1,204` and `<5` are not."""
-    return text.rlike(rf"\A[0-9]{{1,{digits}}}(?:[.]0)?\z")
+    return text.rlike(rf"\A{_count_pattern(digits)}\z")
 
 
 def parse_count(text: Column, digits: int = DELIVERED_DIGITS) -> Column:
@@ -18,9 +24,18 @@ def parse_count(text: Column, digits: int = DELIVERED_DIGITS) -> Column:
     return F.when(is_count(text, digits), text.try_cast("double"))
 
 
+def _parse_clean_counts(texts: Column) -> Column:
+    """A list as numbers if one look at its joined text shows nothing but counts and nulls; else null.
+
+    An element that holds the separator itself, like `1,204`, may pass that look but then fails the cast.
+    """
+    is_clean = F.array_join(texts, ",").rlike(rf"\A(?:{_count_pattern(DELIVERED_DIGITS)}(?:,|\z))*+\z")
+    return F.when(is_clean, texts.try_cast("array<double>"))
+
+
 def parse_counts(texts: Column) -> Column:
     """A list of delivered counts as numbers. Unusable elements become null in place; null becomes empty."""
-    return F.transform(F.coalesce(texts, F.array()), lambda text: parse_count(text))
+    return F.coalesce(_parse_clean_counts(texts), F.transform(texts, lambda text: parse_count(text)), F.array())
 
 
 def is_finite(value: Column) -> Column:
@@ -42,6 +57,12 @@ def rmse_from_sums(squared_error: Column, n_points: Column) -> Column:
     return F.sqrt(F.try_divide(squared_error, n_points))
 
 
+def percentiles(value: Column, percents: Sequence[int], rank_error: float) -> list[Column]:
+    """Aggregates named like `p50`: values whose rank is off by at most `rank_error`, from one shared summary."""
+    found = F.percentile_approx(value, [percent / 100 for percent in percents], round(1 / rank_error))
+    return [found[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
+
+
 def band_side(actual: Column, low: Column, high: Column) -> Column:
     """`below` or `above` where `actual` lies strictly outside a finite, uncrossed band, else null."""
     has_band = is_finite(low) & is_finite(high) & (low <= high)

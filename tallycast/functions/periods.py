@@ -7,19 +7,18 @@ A week label is the *calendar* year with the ISO week, so 2016-01-01 is `2016-53
 
 from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WEEK_LABEL_PATTERN = r"\A[0-9]{4}-[0-9]{2}\z"
 
+class Grain(NamedTuple):
+    """A kind of period. Events are grouped by its cheap `key` of their date, and only groups get a `label`."""
 
-def _digits(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
-
-
-def _label(year: Column, part: Column) -> Column:
-    return F.concat(_digits(year, 4), F.lit("-"), _digits(part, 2))
+    key: Callable[[Column], Column]
+    label: Callable[[Column], Column]
+    pattern: str
 
 
 def iso_year(time: Column) -> Column:
@@ -27,39 +26,67 @@ def iso_year(time: Column) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), time)
 
 
-def week_label(time: Column) -> Column:
-    return _label(F.year(time), F.weekofyear(time))
-
+def _digits(number: Column, width: int) -> Column:
+    return F.lpad(number.cast("string"), width, "0")
 
-def iso_week_label(time: Column) -> Column:
-    return _label(iso_year(time), F.weekofyear(time))
 
+def _dashed(key: Column) -> Column:
+    """201653 as `2016-53`."""
+    return F.overlay(_digits(key, 6), F.lit("-"), 5, 0)
 
-def year_month_label(time: Column) -> Column:
-    return _label(F.year(time), F.month(time))
 
+_DAY, _PART_OF_YEAR = "[0-9]{4}-[0-9]{2}-[0-9]{2}", "[0-9]{4}-[0-9]{2}"
 
-GRAINS: dict[str, Callable[[Column], Column]] = {
-    "date": F.to_date,
-    "year_week": week_label,
-    "year": lambda time: _digits(F.year(time), 4),
-    "month": lambda time: _digits(F.month(time), 2),
-    "iso_year_week": iso_week_label,
-    "year_month": year_month_label,
-    "week_start": lambda time: F.trunc(F.to_date(time), "week"),
+GRAINS = {
+    "date": Grain(lambda day: day, lambda day: day, _DAY),
+    "year_week": Grain(lambda day: F.year(day) * 100 + F.weekofyear(day), _dashed, _PART_OF_YEAR),
+    "year": Grain(F.year, lambda year: _digits(year, 4), "[0-9]{4}"),
+    "month": Grain(F.month, lambda month: _digits(month, 2), "[0-9]{2}"),
+    "iso_year_week": Grain(lambda day: iso_year(day) * 100 + F.weekofyear(day), _dashed, _PART_OF_YEAR),
+    "year_month": Grain(lambda day: F.year(day) * 100 + F.month(day), _dashed, _PART_OF_YEAR),
+    "week_start": Grain(lambda day: F.trunc(day, "week"), lambda monday: monday, _DAY),
 }
 
 
+def _grain(name: str) -> Grain:
+    if name not in GRAINS:
+        raise ValueError(f"unknown grain {name!r}; choose from {', '.join(GRAINS)}")
+    return GRAINS[name]
+
+
+def period_key(grain: str, time: Column) -> Column:
+    """A number or date that stands for the period of `time`, for `period_label` to name later."""
+    return _grain(grain).key(F.to_date(time))
+
+
+def period_label(grain: str, key: Column) -> Column:
+    return _grain(grain).label(key)
+
+
 def period_of(grain: str, time: Column) -> Column:
     """The period of `time` at one of the `GRAINS`. `month` is the month of the year: it folds the years."""
-    if grain not in GRAINS:
-        raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(GRAINS)}")
-    return GRAINS[grain](time)
+    return period_label(grain, period_key(grain, time))
+
+
+def week_label(time: Column) -> Column:
+    return period_of("year_week", time)
+
+
+def iso_week_label(time: Column) -> Column:
+    return period_of("iso_year_week", time)
+
+
+def year_month_label(time: Column) -> Column:
+    return period_of("year_month", time)
+
+
+def is_label(grain: str, text: Column) -> Column:
+    """Whether `text` has the form of a label of that grain. Null has not."""
+    return text.isNotNull() & text.rlike(rf"\A{_grain(grain).pattern}\z")
 
 
 def is_week_label(text: Column) -> Column:
-    """Whether `text` has the form of a week label. Null has not."""
-    return text.isNotNull() & text.rlike(WEEK_LABEL_PATTERN)
+    return is_label("year_week", text)
 
 
 def label_year(label: Column) -> Column:
@@ -87,7 +114,7 @@ def labels_of_year(year: Column) -> Column:
     """The week labels that the days of a year bear, in text order."""
     has_week_53 = (F.weekofyear(_new_years_day(year)) == 53) | (F.weekofyear(_new_years_eve(year)) == 53)
     weeks = F.sequence(F.lit(1), F.when(has_week_53, 53).otherwise(52))
-    return F.transform(weeks, lambda week: _label(year, week))
+    return F.transform(weeks, lambda week: _dashed(year * 100 + week))
 
 
 def label_days(label: Column) -> Column:
@@ -102,8 +129,8 @@ def label_month(label: Column) -> Column:
 
     That is the month of the week's Thursday, unless the label is only the January rest of a week 53.
     """
-    year, week = label_year(label), label_week(label)
-    first_thursday = F.next_day(F.date_sub(_new_years_day(year), 1), "Thu")
-    thursday = F.date_add(first_thursday, (week - 1) * 7)
-    is_january_rest = F.weekofyear(_new_years_day(year)) == week
-    return F.when(F.year(thursday) == year, F.month(thursday)).when(is_january_rest, 1)
+    new_years_day, week = _new_years_day(label_year(label)), label_week(label)
+    thursday = F.date_add(F.next_day(F.date_sub(new_years_day, 1), "Thu"), (week - 1) * 7)
+    has_thursday = week.between(1, 52) | ((week == 53) & (F.month(thursday) == 12))
+    is_january_rest = F.weekofyear(new_years_day) == week
+    return F.when(has_thursday, F.month(thursday)).when(is_january_rest, 1)

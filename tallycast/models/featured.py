@@ -82,10 +82,11 @@ def series_levels(train: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("weight") * F.col("target")).alias("total"), F.min("position").alias("first"))
     )
     openings = histories.groupBy("precinct_id").agg(F.min("first").alias("position"))
+    level = F.col("total") / F.col("exposure")
     return (
         histories.join(openings, "precinct_id")
         .join(F.broadcast(calendar), "position")
-        .select(*SERIES, "group_code", F.col("year_week").alias("opened"), (F.col("total") / F.col("exposure")).alias("level"))
+        .select(*SERIES, "group_code", F.col("year_week").alias("opened"), level.alias("level"))
     )
 
 

@@ -1,12 +1,12 @@
 """A Poisson regression of its own for every series: a yearly wave, times a level that follows recent counts."""
 
-from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallycast.batches import flatten, list_sizes, to_lists
+from tallycast.batches import flatten, list_sizes, map_batches, to_lists
 from tallycast.timeline import WEEKS_PER_YEAR
 
 HARMONICS = 3
@@ -14,6 +14,7 @@ HARMONICS = 3
 PRIOR_SCALE = 0.3
 # Counts are taken to vary by this much beyond Poisson noise, which limits what a large series can prove.
 DISPERSION = 0.03
+# The age in weeks at which a count weighs half in the level.
 HALF_LIFE = 26
 NEWTON_STEPS = 12
 
@@ -26,11 +27,8 @@ def fit_each_series(records: DataFrame, horizon: int, newton_steps: int = NEWTON
     `wave` holds the cosine and then the sine coefficients, with the first forecast week at angle 0. A fit
     that has not `converged` keeps a flat wave, and so forecasts its recent mean.
     """
-
-    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_fit_batch(batch, horizon, newton_steps) for batch in batches)
-
-    return records.select("series", "target").mapInArrow(fit, FIT_SCHEMA)
+    fit = partial(_fit_batch, horizon=horizon, newton_steps=newton_steps)
+    return map_batches(records.select("series", "target"), fit, FIT_SCHEMA)
 
 
 def _fit_batch(batch: pa.RecordBatch, horizon: int, newton_steps: int) -> pa.RecordBatch:
@@ -47,7 +45,8 @@ def _fit_batch(batch: pa.RecordBatch, horizon: int, newton_steps: int) -> pa.Rec
     wave, converged = _fit_waves(by_week_of_year(values)[enough], weeks[enough], newton_steps)
     season = np.exp(wave @ _design()[:, 1:].T)
     recency = 0.5 ** (ages / HALF_LIFE) + 1e-9
-    level = by_week_of_year(recency * values)[enough].sum(axis=1) / (by_week_of_year(recency)[enough] * season).sum(axis=1)
+    recent_counts, recent_weeks = (by_week_of_year(terms)[enough] for terms in (recency * values, recency))
+    level = recent_counts.sum(axis=1) / (recent_weeks * season).sum(axis=1)
     forecast = level[:, None] * season[:, np.arange(horizon) % WEEKS_PER_YEAR]
     return pa.record_batch(
         {
@@ -62,6 +61,7 @@ def _fit_batch(batch: pa.RecordBatch, horizon: int, newton_steps: int) -> pa.Rec
 
 
 def _design() -> np.ndarray:
+    """One row per week of the year: a constant, then the cosines and the sines of the harmonics."""
     angles = 2 * np.pi / WEEKS_PER_YEAR * np.outer(np.arange(WEEKS_PER_YEAR), np.arange(1, HARMONICS + 1))
     return np.column_stack([np.ones(WEEKS_PER_YEAR), np.cos(angles), np.sin(angles)])
 

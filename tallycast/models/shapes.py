@@ -16,7 +16,7 @@ def yearly_profiles(cells: DataFrame, min_mean: float = 5.0) -> DataFrame:
 
     Series that lack a week, or are too small for their pattern to stand out from noise, get no profile.
     """
-    by_week = full_weeks(cells).repartition("series").groupBy("series", "week").agg(F.avg("target").alias("mean"))
+    by_week = full_weeks(cells).groupBy("series", "week").agg(F.avg("target").alias("mean"))
     return (
         by_week.groupBy("series")
         .agg(F.sort_array(F.collect_list(F.struct("week", "mean"))).alias("weeks"), F.avg("mean").alias("size"))

@@ -3,22 +3,80 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.functions.numbers import is_count, parse_count
-from tallycast.functions.periods import is_week_label
+from tallycast.functions.numbers import DELIVERED_DIGITS, parse_count
+from tallycast.functions.periods import is_label
 
 # Distinct-count sketches of 2**14 buckets err by 0.8% on average.
 SKETCH_BITS = 14
 
+# Stands for a cell none of whose counts is usable, below any that is.
+_UNUSABLE = -1.0
 
-def has_cell_key() -> Column:
-    """Whether a delivered row names a series and a week."""
-    return F.col("series").isNotNull() & is_week_label(F.col("year_week"))
+
+def has_cell_key(grain: str = "year_week") -> Column:
+    """Whether a delivered row names a series and a period."""
+    return F.col("series").isNotNull() & is_label(grain, F.col("year_week"))
+
+
+def _blocks(delivered: DataFrame, count: Column, grain: str = "year_week") -> DataFrame:
+    """The largest `count` of each cell. Restated counts only grow, so that is the current one.
+
+    The ten labels that share a `stem` and differ in their last digit travel as one row of `counts`. Tasks
+    reduce even the hottest series to such rows, and what is shuffled from here on is a tenth of the cells.
+    """
+    rows = delivered.where(has_cell_key(grain)).select(
+        "series",
+        F.substring("year_week", 1, F.octet_length("year_week") - 1).alias("stem"),
+        F.substring("year_week", -1, 1).try_cast("int").alias("digit"),
+        count.alias("count"),
+    )
+    largest = (F.max(F.when(F.col("digit") == digit, F.col("count"))) for digit in range(10))
+    blocks = rows.groupBy("series", "stem").agg(F.array(*largest).alias("counts"))
+    return blocks.where(F.array_max("counts").isNotNull())
+
+
+def _cells(blocks: DataFrame) -> DataFrame:
+    return (
+        blocks.select("series", "stem", F.posexplode("counts").alias("digit", "target"))
+        .where(F.col("target").isNotNull())
+        .select("series", F.concat("stem", F.col("digit").cast("string")).alias("year_week"), "target")
+    )
 
 
 def clean_cells(delivered: DataFrame) -> DataFrame:
-    """One row per series and week with a usable count. Restated counts only grow, so the largest wins."""
-    usable = delivered.where(has_cell_key() & is_count(F.col("target")))
-    return usable.groupBy("series", "year_week").agg(F.max(F.col("target").try_cast("double")).alias("target"))
+    """One row per series and week that has a usable count: the largest."""
+    return _cells(_blocks(delivered, parse_count(F.col("target"))))
+
+
+def clean_cells_by_series(delivered: DataFrame) -> DataFrame:
+    """The same cells partitioned by series, so that windows, groups and joins by series shuffle no more."""
+    return _cells(_blocks(delivered, parse_count(F.col("target"))).repartition("series"))
+
+
+def clean_histories(
+    delivered: DataFrame, *, keep_unusable: bool = False, digits: int = DELIVERED_DIGITS, grain: str = "year_week"
+) -> DataFrame:
+    """The same cells as one row per series, in the list `cells` by ascending week.
+
+    With `keep_unusable`, a cell that was delivered without any usable count keeps its place, as null. With
+    another `grain`, the column `year_week` holds that grain's labels.
+    """
+    count = parse_count(F.col("target"), digits)
+    blocks = _blocks(delivered, F.coalesce(count, F.lit(_UNUSABLE)) if keep_unusable else count, grain)
+
+    def weeks_of(stem: Column) -> Column:
+        return F.array(*(F.concat(stem, F.lit(str(digit))) for digit in range(10)))
+
+    weeks, counts = F.flatten(F.transform("blocks.stem", weeks_of)), F.flatten("blocks.counts")
+    cells = F.filter(F.arrays_zip("year_week", "target"), lambda cell: cell.target.isNotNull())
+    if keep_unusable:
+        cells = F.transform(cells, lambda cell: cell.withField("target", F.when(cell.target >= 0, cell.target)))
+    return (
+        blocks.groupBy("series")
+        .agg(F.sort_array(F.collect_list(F.struct("stem", "counts"))).alias("blocks"))
+        .withColumns({"year_week": weeks, "target": counts})
+        .select("series", cells.alias("cells"))
+    )
 
 
 def train_split(panel: DataFrame, cutoff: str) -> DataFrame:

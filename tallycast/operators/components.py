@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.workspace import as_lookup_table, checkpoint
+from tallycast.workspace import as_table, checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,16 +26,18 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _lowest_anchors(links: DataFrame) -> DataFrame:
-    return as_lookup_table(links.groupBy("member").agg(F.min("anchor").alias("lowest")))
+    return as_table(links.groupBy("member").agg(F.min("anchor").alias("lowest")))
 
 
 def _skip_anchors(links: DataFrame) -> DataFrame:
     """Large star: link each member to its anchor's lowest anchor instead."""
     onward = _lowest_anchors(links).withColumnRenamed("member", "anchor")
-    return links.join(onward, "anchor", "left").select("member", F.coalesce("lowest", "anchor").alias("anchor")).distinct()
+    skipped = links.join(onward, "anchor", "left").select("member", F.coalesce("lowest", "anchor").alias("anchor"))
+    return skipped.distinct()
 
 
 def _join_anchors(links: DataFrame) -> DataFrame:
     """Small star: link each member, and its other anchors, to its lowest anchor."""
     moved = F.when(F.col("anchor") == F.col("lowest"), F.col("member")).otherwise(F.col("anchor"))
-    return links.join(_lowest_anchors(links), "member").select(moved.alias("member"), F.col("lowest").alias("anchor")).distinct()
+    joined = links.join(_lowest_anchors(links), "member").select(moved.alias("member"), F.col("lowest").alias("anchor"))
+    return joined.distinct()

@@ -9,13 +9,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallycast.batches import flatten
 from tallycast.operators.components import connected_components
 from tallycast.operators.records import pack_histories
-from tallycast.workspace import as_lookup_table, checkpoint, task_count
+from tallycast.workspace import as_table, checkpoint, task_count
 
 BLOCK_SERIES = 1000
 
@@ -23,7 +23,7 @@ BLOCK_SERIES = 1000
 def _tiles(histories: DataFrame, group: str, block_series: int) -> GroupedData:
     """Send each history to the tiles of its `block`. A group within `block_series` is a single tile."""
     n_blocks = F.ceil(F.count("*") / block_series).cast("int").alias("n_blocks")
-    large_groups = as_lookup_table(histories.groupBy(group).agg(n_blocks).where(F.col("n_blocks") > 1))
+    large_groups = as_table(histories.groupBy(group).agg(n_blocks).where(F.col("n_blocks") > 1))
     return (
         histories.join(large_groups, group, "left")
         .fillna({"n_blocks": 1})
@@ -59,11 +59,14 @@ def span_correlations(sparse: DataFrame, cutoff: str, block_series: int = BLOCK_
     `sparse` is read as zero-filled. The result has a row for every two series, so this suits panels of
     categories; for many series see `comoving_groups` and `nearest_series`.
     """
-    spans = F.array(F.when(F.col("year_week") < cutoff, "before").otherwise("after"), F.lit("all"))
+
+    def spans_of(week: Column) -> Column:
+        return F.array(F.when(week < cutoff, "before").otherwise("after"), F.lit("all"))
+
     sparse = checkpoint(sparse)
-    weeks = sparse.select("year_week").distinct().select(F.explode(spans).alias("span"))
+    weeks = sparse.select("year_week").distinct().select(F.explode(spans_of(F.col("year_week"))).alias("span"))
     span_sizes = weeks.groupBy("span").agg(F.count("*").alias("n_weeks"))
-    in_span = F.filter("cells", lambda cell: F.col("span").isin("all", F.when(cell.year_week < cutoff, "before").otherwise("after")))
+    in_span = F.filter("cells", lambda cell: F.array_contains(spans_of(cell.year_week), F.col("span")))
     histories = checkpoint(
         pack_histories(sparse)
         .withColumn("span", F.explode(F.lit(["before", "after", "all"])))
@@ -94,7 +97,7 @@ def _correlate_filled(table: pa.Table) -> pa.Table:
 
 
 def comoving_groups(
-    cells: DataFrame,
+    histories: DataFrame,
     catalog: DataFrame,
     min_correlation: float = 0.4,
     min_weeks: int = 52,
@@ -105,11 +108,11 @@ def comoving_groups(
     A group is named after its smallest series. A tile hands on at most one link per series, enough to
     keep together what is connected within it.
     """
-    histories = checkpoint(pack_histories(cells).join(catalog.select("series", "agency_id"), "series"))
+    histories = checkpoint(histories.join(catalog.select("series", "agency_id"), "series"))
     link = partial(_link_tile, min_correlation=min_correlation, min_weeks=min_weeks)
     tiles = _tiles(histories.where(F.size("cells") >= min_weeks), "agency_id", block_series)
     anchors = connected_components(tiles.applyInArrow(lambda table: link(table), "member string, anchor string"))
-    sizes = as_lookup_table(anchors.groupBy(F.col("anchor").alias("group_series")).count())
+    sizes = as_table(anchors.groupBy(F.col("anchor").alias("group_series")).count())
     return (
         histories.join(anchors.withColumnRenamed("member", "series"), "series", "left")
         .withColumn("group_series", F.coalesce("anchor", "series"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import constant, count_where, length
-from tallycast.functions.numbers import band_side, is_finite, rmse
-from tallycast.operators.cells import clean_cells
+from tallycast.functions.numbers import band_side, is_count, is_finite, percentiles, rmse
+from tallycast.operators.cells import clean_cells_by_series, has_cell_key
 from tallycast.operators.features import UNASSIGNED
 from tallycast.operators.forecasts import current_forecasts
 from tallycast.operators.relational import repeat_for
@@ -16,12 +16,19 @@ from tallycast.timeline import QUANTILES, Timeline
 
 def step_of(weeks: Sequence[str]) -> Column:
     """The place of `year_week` among `weeks`, from 1; null for any other week."""
-    return F.nullif(F.array_position(constant(list(weeks), "array<string>"), F.col("year_week")), F.lit(0)).cast("int")
+    place = F.array_position(constant(list(weeks), "array<string>"), F.col("year_week"))
+    return F.nullif(place, F.lit(0)).cast("int")
+
+
+def _cells_of(delivered: DataFrame, weeks: Sequence[str]) -> DataFrame:
+    """The cells of the given weeks. The range lets the scan pass over the other weeks' row groups."""
+    week = F.col("year_week")
+    return clean_cells_by_series(delivered.where(week.between(min(weeks), max(weeks)) & week.isin(*weeks)))
 
 
 def cells_by_step(delivered: DataFrame, weeks: Sequence[str]) -> DataFrame:
-    """The cells of the given weeks, each with its `step`. Other weeks are dropped at the scan."""
-    return clean_cells(delivered.where(F.col("year_week").isin(*weeks))).withColumn("step", step_of(weeks))
+    """The cells of the given weeks, each with its `step`."""
+    return _cells_of(delivered, weeks).withColumn("step", step_of(weeks))
 
 
 def match_points(actuals: DataFrame, archive: DataFrame, lists: Sequence[str]) -> DataFrame:
@@ -56,35 +63,39 @@ def accuracy_by_step(errors: DataFrame, series_groups: DataFrame) -> DataFrame:
     return accuracy(grouped.fillna({"category_group": UNASSIGNED}), ["model_name", "category_group", "step"])
 
 
-def error_quantiles(errors: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0002) -> DataFrame:
+def error_quantiles(errors: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005) -> DataFrame:
     """Approximate percentiles of each model's absolute errors, from summaries that tasks merge."""
-    levels = [percent / 100 for percent in percents]
-    summary = errors.groupBy("model_name").agg(
-        F.count("*").alias("n_points"), F.percentile_approx(F.abs("error"), levels, int(1 / rank_error)).alias("values")
+    return errors.groupBy("model_name").agg(
+        F.count("*").alias("n_points"), *percentiles(F.abs("error"), percents, rank_error)
     )
-    named = (F.col("values")[index].alias(f"p{percent}") for index, percent in enumerate(percents))
-    return summary.select("model_name", "n_points", *named)
 
 
 def leaderboard(delivered: DataFrame, archive: DataFrame, timeline: Timeline) -> DataFrame:
     """Rank the models by their error relative to that of repeating last year, on the same points."""
-    last_year = cells_by_step(delivered, timeline.weeks_before(1)).select("series", "step", F.col("target").alias("naive"))
+    weeks, last_year = timeline.weeks, timeline.weeks_before(1)
+    roles = F.create_map(F.lit("target"), step_of(weeks), F.lit("naive"), step_of(last_year))
+    counts = (F.max(F.when(F.col("role") == role, F.col("target"))).alias(role) for role in ("target", "naive"))
     actuals = (
-        cells_by_step(delivered, timeline.weeks)
-        .unionByName(last_year, allowMissingColumns=True)
-        .repartition("series")
+        _cells_of(delivered, last_year + weeks)
+        .select("series", "target", F.explode(roles).alias("role", "step"))
+        .where(F.col("step").isNotNull())
         .groupBy("series", "step")
-        .agg(F.max("target").alias("target"), F.max("naive").alias("naive"))
+        .agg(*counts)
         .dropna()
     )
-    scores = median_errors(actuals, archive).groupBy("model_name").agg(
-        F.count("*").alias("n_points"),
-        rmse(F.col("error")).alias("rmse"),
-        rmse(F.col("naive") - F.col("target")).alias("naive_rmse"),
-    )
     # Only one row per model is left to be ordered.
     standing = Window.orderBy(F.round("relative_rmse", 6).asc_nulls_last(), "model_name")
-    return scores.withColumn("relative_rmse", F.try_divide("rmse", "naive_rmse")).withColumn("place", F.row_number().over(standing))
+    return (
+        median_errors(actuals, archive)
+        .groupBy("model_name")
+        .agg(
+            F.count("*").alias("n_points"),
+            rmse(F.col("error")).alias("rmse"),
+            rmse(F.col("naive") - F.col("target")).alias("naive_rmse"),
+        )
+        .withColumn("relative_rmse", F.try_divide("rmse", "naive_rmse"))
+        .withColumn("place", F.row_number().over(standing))
+    )
 
 
 def calibration(actuals: DataFrame, archive: DataFrame) -> DataFrame:
@@ -129,10 +140,11 @@ def breach_runs(actuals: DataFrame, archive: DataFrame, min_weeks: int = 2) -> D
     )
 
 
-def coverage(cells: DataFrame, archive: DataFrame, timeline: Timeline) -> DataFrame:
+def coverage(delivered: DataFrame, archive: DataFrame, timeline: Timeline) -> DataFrame:
     """Per model and series, how many weeks of the horizon have an actual, a forecast, and both."""
-    actuals = cells.groupBy("series").agg(F.collect_list(step_of(timeline.weeks)).alias("steps"))
-    expected = repeat_for(actuals, archive.select("model_name").distinct())
+    reporting = delivered.where(has_cell_key() & is_count(F.col("target"))).select("series").distinct()
+    steps = cells_by_step(delivered, timeline.weeks).groupBy("series").agg(F.collect_list("step").alias("steps"))
+    expected = repeat_for(reporting.join(steps, "series", "left"), archive.select("model_name").distinct())
     counts = {
         "actual_weeks": length(F.col("steps")),
         "forecast_weeks": count_where(F.slice("q50", 1, timeline.horizon), is_finite),

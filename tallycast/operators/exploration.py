@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.functions.numbers import percentiles
 from tallycast.functions.periods import label_week, label_year, week_label
 from tallycast.operators.cells import SKETCH_BITS
 from tallycast.operators.features import covered_days
@@ -36,8 +37,8 @@ def full_weeks(cells: DataFrame) -> DataFrame:
 
 def yearly_pattern(cells: DataFrame) -> DataFrame:
     """Per series and week of the year, the mean count and its ratio to the series' mean."""
-    by_week = full_weeks(cells).repartition("series").groupBy("series", "week").agg(
-        F.count("*").alias("n_years"), F.sum("target").alias("total")
+    by_week = (
+        full_weeks(cells).groupBy("series", "week").agg(F.count("*").alias("n_years"), F.sum("target").alias("total"))
     )
     whole = Window.partitionBy("series")
     mean = F.col("total") / F.col("n_years")
@@ -100,16 +101,15 @@ def level_shifts(cells: DataFrame, min_side: int = 13) -> DataFrame:
     return nearly_best.groupBy("series").agg(F.max_by(shift, exact_order).alias("shift")).select("series", "shift.*")
 
 
-def weekly_distribution(cells: DataFrame, percents: Sequence[int] = (10, 50, 90, 99), rank_error: float = 0.001) -> DataFrame:
+def weekly_distribution(
+    cells: DataFrame, percents: Sequence[int] = (10, 50, 90, 99), rank_error: float = 0.001
+) -> DataFrame:
     """Approximate percentiles of each week's counts over all series, from summaries that tasks merge."""
-    levels = [percent / 100 for percent in percents]
-    summary = cells.groupBy("year_week").agg(
+    return cells.groupBy("year_week").agg(
         F.count("*").alias("n_series"),
         F.max("target").alias("max_target"),
-        F.percentile_approx("target", levels, int(1 / rank_error)).alias("values"),
+        *percentiles(F.col("target"), percents, rank_error),
     )
-    named = (F.col("values")[index].alias(f"p{percent}") for index, percent in enumerate(percents))
-    return summary.select("year_week", "n_series", "max_target", *named)
 
 
 def noise_by_grain(daily: DataFrame, grains: Sequence[str]) -> DataFrame:

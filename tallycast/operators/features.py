@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import constant
 from tallycast.functions.periods import label_month, label_year, week_label
-from tallycast.operators.records import pack_histories
 from tallycast.operators.relational import rank_rows
 from tallycast.timeline import Timeline
 
@@ -31,10 +30,8 @@ def build_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     types = dict(rows.dtypes)
 
     def entry(name: str) -> Column:
-        number = F.lit(None) if types[name] == "string" else F.col(name)
-        return F.struct(
-            F.lit(name).alias("feature"), number.cast("bigint").alias("number"), F.col(name).cast("string").alias("value")
-        )
+        number = (F.lit(None) if types[name] == "string" else F.col(name)).cast("bigint")
+        return F.struct(F.lit(name).alias("feature"), number.alias("number"), F.col(name).cast("string").alias("value"))
 
     values = rows.select(F.inline(F.array(*map(entry, features)))).distinct()
     ranked = rank_rows(values, order=["number", "value"], within=["feature"])
@@ -71,14 +68,13 @@ def with_event_flags(cells: DataFrame, scheduled: DataFrame) -> DataFrame:
     return cells.join(weeks, "year_week", "left").select(*cells.columns, *flags).fillna(0, list(flags))
 
 
-def calendar_feature_records(train_cells: DataFrame, timeline: Timeline) -> DataFrame:
+def calendar_feature_records(histories: DataFrame, timeline: Timeline) -> DataFrame:
     """Train records with `month_list` and `year_list`, which run on over the horizon."""
-    future = constant(timeline.weeks, "array<string>")
-    histories = pack_histories(train_cells.withColumn("month", label_month(F.col("year_week"))))
+    weeks = F.concat("cells.year_week", constant(timeline.weeks, "array<string>"))
     return histories.select(
         "series",
         F.get("cells", 0).year_week.alias("start"),
         F.col("cells.target").alias("target"),
-        F.concat("cells.month", F.transform(future, label_month)).alias("month_list"),
-        F.transform(F.concat("cells.year_week", future), label_year).alias("year_list"),
+        F.transform(weeks, label_month).alias("month_list"),
+        F.transform(weeks, label_year).alias("year_list"),
     )

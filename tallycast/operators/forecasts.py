@@ -33,7 +33,9 @@ def future_periods(series: DataFrame, first: date, steps: int, frequencies: Sequ
     )
 
 
-def current_forecasts(archive: DataFrame, lists: Sequence[str], keys: Sequence[str] = ("model_name", "series")) -> DataFrame:
+def current_forecasts(
+    archive: DataFrame, lists: Sequence[str], keys: Sequence[str] = ("model_name", "series")
+) -> DataFrame:
     """Per key, the named quantile lists of the record scored last; the later arrival wins a tie."""
     order = ["scored_at", "forecast_id"]
     named = archive.where(F.col("series").isNotNull()).select(*keys, *order, *(f"quantiles.{name}" for name in lists))
@@ -47,11 +49,11 @@ def dated_steps(forecasts: DataFrame, values: str, dates: ForecastDates, beside:
     by their element at the same step, or by null where they are too short.
     """
     kept = [name for name in forecasts.columns if name != values]
-    index = F.col("step") - 1
     return (
         forecasts.select(*kept, F.posexplode(F.slice(values, 1, dates.steps)).alias("step", values))
+        .withColumns({name: F.get(name, F.col("step")) for name in beside})
         .withColumn("step", F.col("step") + 1)
-        .withColumns({"week_of": step_date(dates.first, F.col("step")), **{name: F.get(name, index) for name in beside}})
+        .withColumn("week_of", step_date(dates.first, F.col("step")))
         .withColumn("year_week", week_label(F.col("week_of")))
     )
 

@@ -1,20 +1,22 @@
 """The series that move most like each series, found without comparing all with all.
 
 Series are sorted into regions around centres, and each searches only its nearest regions. How many that
-takes depends on the data, so it is measured: a few series are searched exactly, and the smallest number
-of regions that comes close enough to their true neighbours is used for all.
+takes, the *reach*, depends on the data, so it is measured: a few series are searched exactly, and the
+smallest reach that comes close enough to their true neighbours is used for all.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.batches import sum_over_batches, to_lists, to_matrix
+from tallycast.batches import Lists, map_batches, pieces, sum_over_batches, to_lists, to_matrix
 from tallycast.functions.arrays import count_known, tail
+from tallycast.operators.relational import constant_rows
 from tallycast.workspace import checkpoint, task_count
 
 # With these bounds, the centres take at most 7 MB for two years of weeks and a tile's products 32 MB.
@@ -22,6 +24,8 @@ MAX_REGIONS = 8192
 BLOCK_SERIES = 2000
 TRIAL_SERIES = 300
 
+_MATCH_SCHEMA = "series string, neighbor string, correlation double"
+
 
 def nearest_series(
     records: DataFrame,
@@ -35,21 +39,20 @@ def nearest_series(
     Correlations are exact. On average they fall about `tolerance` or less short of the truly best ones.
     """
     shapes = _eligible_shapes(records, weeks, neighbors)
-    n_series = shapes.where("findable").count()
-    if n_series < 2:
-        return records.sparkSession.createDataFrame([], "series string, place int, neighbor string, correlation double")
-    centres = _fit_centres(shapes.where("findable"), min(math.isqrt(n_series), MAX_REGIONS), weeks)
-    placed = checkpoint(_with_regions(shapes, centres, 1).withColumn("home", F.get("regions", 0)).drop("regions"))
-    residents = checkpoint(placed.where("findable").groupBy(F.col("home").alias("region")).count())
-
-    # Even the emptiest regions that a series might search must hold enough others.
-    sizes = np.sort(residents.toArrow()["count"].to_numpy())
-    least = len(centres) - len(sizes) + int(np.searchsorted(np.cumsum(sizes), neighbors + 1)) + 1
-    reach = max(least, _measure_reach(placed, centres, neighbors, tolerance))
-    seekers = checkpoint(_with_regions(shapes, centres, reach))
-    found = _search(seekers, placed.where("findable"), residents, neighbors, weeks, block_series)
-    place = F.row_number().over(Window.partitionBy("series").orderBy(F.desc("correlation"), "neighbor"))
-    return found.select("series", place.alias("place"), "neighbor", "correlation").where(F.col("place") <= neighbors)
+    n_findable = shapes.where("findable").count()
+    if n_findable < 2:
+        return _best_matches(constant_rows(records.sparkSession, [], _MATCH_SCHEMA), neighbors)
+
+    centres = _fit_centres(shapes.where("findable"), min(math.isqrt(n_findable), MAX_REGIONS), weeks)
+    homes = _with_regions(shapes.where("findable"), centres, reach=1)
+    homes = checkpoint(homes.select("series", "counts", F.get("regions", 0).alias("region")))
+    reach = _measured_reach(shapes, homes, centres, neighbors, tolerance)
+    seekers = checkpoint(_with_regions(shapes, centres, max(reach, _least_reach(homes, len(centres), neighbors))))
+    visits = seekers.select("series", "counts", F.explode("regions").alias("region"))
+
+    tiles = _tiles(visits, homes, block_series).groupBy("region", "row", "column")
+    matches = tiles.applyInArrow(lambda tile: _match_tile(tile, weeks, neighbors), _MATCH_SCHEMA)
+    return _best_matches(matches, neighbors)
 
 
 def _eligible_shapes(records: DataFrame, weeks: int, neighbors: int) -> DataFrame:
@@ -60,23 +63,34 @@ def _eligible_shapes(records: DataFrame, weeks: int, neighbors: int) -> DataFram
     counts = F.col("counts")
     recent = checkpoint(records.select("series", tail(F.col("target"), weeks).alias("counts")))
     eligible = recent.where((count_known(counts) == weeks) & (F.array_min(counts) < F.array_max(counts)))
-    copy = F.row_number().over(Window.partitionBy("content").orderBy("series"))
+    # Spark applies the limit in every task before the shuffle, so the copies never meet in one.
     first_copies = (
         eligible.select("series", F.xxhash64(counts).alias("content"))
-        .withColumn("copy", copy)
+        .withColumn("copy", F.row_number().over(Window.partitionBy("content").orderBy("series")))
         .where(F.col("copy") <= neighbors + 1)
     )
-    marked = eligible.join(first_copies, "series", "left").select("series", counts, F.col("copy").isNotNull().alias("findable"))
-    return checkpoint(marked.repartition(task_count(records.sparkSession), "series"))
+    marked = eligible.join(first_copies, "series", "left")
+    return checkpoint(marked.select("series", counts, F.col("copy").isNotNull().alias("findable")))
+
+
+def _best_matches(matches: DataFrame, neighbors: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("series").orderBy(F.desc("correlation"), "neighbor"))
+    return matches.select("series", place.alias("place"), "neighbor", "correlation").where(F.col("place") <= neighbors)
 
 
-def _directions(counts: pa.Array | pa.ChunkedArray, weeks: int) -> np.ndarray:
+def _directions(counts: Lists, weeks: int) -> np.ndarray:
     """Centred lists of length one, whose dot products are their correlations."""
     matrix = to_matrix(counts, weeks)
     centred = matrix - matrix.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
+def _top_columns(scores: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's `count` highest scores, in no order; all columns if there are fewer."""
+    count = min(count, scores.shape[1])
+    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
+
+
 def _pick(shapes: DataFrame, count: int, seed: int) -> pa.Table:
     """A repeatable random choice of at most `count` rows."""
     return shapes.orderBy(F.xxhash64("series", F.lit(seed))).limit(count).toArrow()
@@ -85,68 +99,43 @@ def _pick(shapes: DataFrame, count: int, seed: int) -> pa.Table:
 def _fit_centres(shapes: DataFrame, n_regions: int, weeks: int, sweeps: int = 2) -> np.ndarray:
     """Spherical k-means from randomly chosen series, which puts more centres where series crowd."""
     centres = _directions(_pick(shapes, n_regions, seed=1)["counts"], weeks)
-
-    def region_sums(batch: pa.RecordBatch) -> np.ndarray:
-        directions, sums = _directions(batch["counts"], weeks), np.zeros_like(centres)
-        np.add.at(sums, _nearest_regions(directions, centres, 1)[:, 0], directions)
-        return sums
-
     for _ in range(sweeps):
-        sums = sum_over_batches(shapes.select("counts"), region_sums, centres.shape)
+        sums = sum_over_batches(shapes.select("counts"), partial(_sum_by_region, centres), centres.shape)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 1e-9)
     return centres
 
 
-def _nearest_regions(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    parts = np.array_split(directions, math.ceil(len(directions) / 500))
-    return np.concatenate([_top_columns(part @ centres.T, count) for part in parts])
+def _sum_by_region(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    directions, sums = _directions(batch["counts"], centres.shape[1]), np.zeros_like(centres)
+    np.add.at(sums, (directions @ centres.T).argmax(axis=1), directions)
+    return sums
 
 
-def _top_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's `count` highest scores, in no order; all columns if there are fewer."""
-    count = min(count, scores.shape[1])
-    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
+def _with_regions(shapes: DataFrame, centres: np.ndarray, reach: int) -> DataFrame:
+    """`series` and `counts`, with the `regions` of the `reach` nearest centres."""
 
+    def add_regions(batch: pa.RecordBatch) -> pa.RecordBatch:
+        regions = _top_columns(_directions(batch["counts"], centres.shape[1]) @ centres.T, reach)
+        return batch.append_column("regions", to_lists(regions.astype(np.int32)))
 
-def _with_regions(shapes: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    def add_regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            regions = _nearest_regions(_directions(batch["counts"], centres.shape[1]), centres, count)
-            yield batch.append_column("regions", to_lists(regions.astype(np.int32)))
+    schema = "series string, counts array<double>, regions array<int>"
+    return map_batches(shapes.select("series", "counts"), add_regions, schema)
 
-    return shapes.mapInArrow(add_regions, "series string, counts array<double>, findable boolean, regions array<int>")
 
+def _least_reach(homes: DataFrame, n_regions: int, neighbors: int) -> int:
+    """How many regions hold a series and enough others, even if they are the emptiest ones."""
+    sizes = np.sort(homes.groupBy("region").count().toArrow()["count"].to_numpy())
+    return n_regions - len(sizes) + int(np.searchsorted(np.cumsum(sizes), neighbors + 1)) + 1
 
-def _measure_reach(placed: DataFrame, centres: np.ndarray, neighbors: int, tolerance: float) -> int:
-    """How many regions the trial series must search to come within `tolerance` of searching all."""
-    n_regions, weeks = centres.shape
-    trial = _pick(placed, TRIAL_SERIES, seed=2)
-    names, directions = trial["series"].to_numpy(), _directions(trial["counts"], weeks)
-    nearness = np.argsort(np.argsort(-directions @ centres.T, axis=1), axis=1).astype(np.int16)
-    reaches = np.unique(np.geomspace(1, n_regions, 16).round().astype(np.int32))
-
-    def best_by_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(reaches), len(names), neighbors), -1.0)
-        for batch in batches:
-            scores = directions @ _directions(batch["counts"], weeks).T
-            scores[names[:, None] == batch["series"].to_numpy(zero_copy_only=False)] = -1
-            needed = nearness[:, batch["home"].to_numpy()]
-            for kept, reach in zip(best, reaches):
-                pool = np.hstack([kept, np.where(needed < reach, scores, -1)])
-                kept[:] = np.partition(pool, -neighbors, axis=1)[:, -neighbors:]
-        yield pa.record_batch(
-            {
-                "reach": np.repeat(reaches, len(names)),
-                "trial": np.tile(np.arange(len(names)), len(reaches)),
-                "best": to_lists(best.reshape(-1, neighbors)),
-            }
-        )
 
+def _measured_reach(shapes: DataFrame, homes: DataFrame, centres: np.ndarray, neighbors: int, tolerance: float) -> int:
+    """How many regions the trial series must search to come within `tolerance` of searching all."""
+    reaches = np.unique(np.geomspace(1, len(centres), 16).round().astype(np.int32))
+    search = partial(_search_for_trials, _pick(shapes, TRIAL_SERIES, seed=2), centres, reaches, neighbors)
     place = F.row_number().over(Window.partitionBy("reach", "trial").orderBy(F.desc("correlation")))
     means = dict(
-        placed.where("findable")
-        .mapInArrow(best_by_reach, "reach int, trial bigint, best array<double>")
+        homes.mapInArrow(search, "reach int, trial bigint, best array<double>")
         .select("reach", "trial", F.explode("best").alias("correlation"))
         .withColumn("place", place)
         .where(F.col("place") <= neighbors)
@@ -154,52 +143,70 @@ def _measure_reach(placed: DataFrame, centres: np.ndarray, neighbors: int, toler
         .agg(F.avg("correlation"))
         .collect()
     )
-    return min(reach for reach, mean in means.items() if mean >= means[n_regions] - tolerance)
+    return min(reach for reach, mean in means.items() if mean >= means[len(centres)] - tolerance)
+
+
+def _search_for_trials(
+    trials: pa.Table, centres: np.ndarray, reaches: np.ndarray, neighbors: int, homes: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per reach and trial series, the `best` correlations that one partition offers within that reach."""
+    weeks = centres.shape[1]
+    names, directions = trials["series"].to_numpy(), _directions(trials["counts"], weeks)
+    region_ranks = np.argsort(np.argsort(-directions @ centres.T, axis=1), axis=1)
+    best = np.full((len(reaches), len(names), neighbors), -1.0)
+    for batch in pieces(homes):
+        scores = directions @ _directions(batch["counts"], weeks).T
+        scores[names[:, None] == batch["series"].to_numpy(zero_copy_only=False)] = -1
+        ranks = region_ranks[:, batch["region"].to_numpy()]
+        for kept, reach in zip(best, reaches):
+            pool = np.hstack([kept, np.where(ranks < reach, scores, -1)])
+            kept[:] = np.partition(pool, -neighbors, axis=1)[:, -neighbors:]
+    yield pa.record_batch(
+        {
+            "reach": np.repeat(reaches, len(names)),
+            "trial": np.tile(np.arange(len(names)), len(reaches)),
+            "best": to_lists(best.reshape(-1, neighbors)),
+        }
+    )
 
 
-def _search(
-    seekers: DataFrame, findable: DataFrame, residents: DataFrame, neighbors: int, weeks: int, block_series: int
-) -> DataFrame:
-    """Each seeker's best matches in each of its regions. Busy regions are cut into tiles on both sides."""
-    visits = seekers.select("series", "counts", F.explode("regions").alias("region"), F.lit(True).alias("seeks"))
-    homes = findable.select("series", "counts", F.col("home").alias("region"), F.lit(False).alias("seeks"))
-    blocks = F.ceil(F.col("count") / block_series).cast("int")
-    # One row per region.
-    layout = F.broadcast(
-        visits.groupBy("region")
-        .count()
-        .select("region", blocks.alias("n_rows"))
-        .join(residents.select("region", blocks.alias("n_columns")), "region")
+def _tiles(visits: DataFrame, homes: DataFrame, block_series: int) -> DataFrame:
+    """Deal each region's visitors into rows and its residents into columns, so that busy regions are split."""
+    members = visits.withColumn("seeks", F.lit(True)).unionByName(homes.withColumn("seeks", F.lit(False)))
+    seeks = F.col("seeks")
+    layout = members.groupBy("region").agg(
+        F.ceil(F.count_if(seeks) / block_series).cast("int").alias("n_rows"),
+        F.ceil(F.count_if(~seeks) / block_series).cast("int").alias("n_columns"),
     )
 
-    def blocks_of(n_blocks: str, is_own_side: Column) -> Column:
-        own = F.array(F.pmod(F.hash("series"), n_blocks))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(n_blocks) - 1)))
-
-    def match_tile(tile: pa.Table) -> pa.Table:
-        seeks, directions = tile["seeks"].to_numpy(), _directions(tile["counts"], weeks)
-        ids = tile["series"].combine_chunks().dictionary_encode().indices.to_numpy()
-        rows, columns = np.flatnonzero(seeks), np.flatnonzero(~seeks)
-        scores = directions[rows] @ directions[columns].T
-        scores[ids[rows, None] == ids[columns]] = -np.inf
-        is_best = np.zeros(scores.shape, bool)
-        if scores.size:
-            np.put_along_axis(is_best, _top_columns(scores, neighbors), True, axis=1)
-        row, column = np.nonzero(is_best & np.isfinite(scores))
-        return pa.table(
-            {
-                "series": tile["series"].take(rows[row]),
-                "neighbor": tile["series"].take(columns[column]),
-                "correlation": np.clip(scores[row, column], -1, 1),
-            }
-        )
+    def blocks(n_blocks: str, is_own_side: Column) -> Column:
+        own, every = F.array(F.pmod(F.hash("series"), n_blocks)), F.sequence(F.lit(0), F.col(n_blocks) - 1)
+        return F.explode(F.when(is_own_side, own).otherwise(every))
 
+    # The layout has at most `MAX_REGIONS` rows.
     return (
-        visits.unionByName(homes)
-        .join(layout, "region")
-        .withColumn("row", blocks_of("n_rows", F.col("seeks")))
-        .withColumn("column", blocks_of("n_columns", ~F.col("seeks")))
-        .repartition(task_count(seekers.sparkSession), "region", "row", "column")
-        .groupBy("region", "row", "column")
-        .applyInArrow(match_tile, "series string, neighbor string, correlation double")
+        members.join(F.broadcast(layout.where(F.least("n_rows", "n_columns") > 0)), "region")
+        .withColumn("row", blocks("n_rows", seeks))
+        .withColumn("column", blocks("n_columns", ~seeks))
+        .repartition(task_count(visits.sparkSession), "region", "row", "column")
+    )
+
+
+def _match_tile(tile: pa.Table, weeks: int, neighbors: int) -> pa.Table:
+    """Each visitor's best matches among the residents of one tile."""
+    seeks, directions = tile["seeks"].to_numpy(), _directions(tile["counts"], weeks)
+    ids = tile["series"].combine_chunks().dictionary_encode().indices.to_numpy()
+    visitors, residents = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+    scores = directions[visitors] @ directions[residents].T
+    scores[ids[visitors, None] == ids[residents]] = -np.inf
+    is_best = np.zeros(scores.shape, bool)
+    if scores.size:
+        np.put_along_axis(is_best, _top_columns(scores, neighbors), True, axis=1)
+    rows, columns = np.nonzero(is_best & np.isfinite(scores))
+    return pa.table(
+        {
+            "series": tile["series"].take(visitors[rows]),
+            "neighbor": tile["series"].take(residents[columns]),
+            "correlation": np.clip(scores[rows, columns], -1, 1),
+        }
     )

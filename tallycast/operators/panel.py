@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.functions.periods import iso_week_label, period_of
+from tallycast.functions.periods import iso_week_label, period_key, period_label, period_of
 from tallycast.workspace import checkpoint
 
 
@@ -21,8 +21,8 @@ def count_events(events: DataFrame, grain: str, *, time: str, series: Sequence[s
     """
     for key in (time, *series):
         events = events.where(F.col(key).isNotNull())
-    period = period_of(grain, F.col(time)).alias(grain)
-    return events.groupBy(period, *series).agg(F.count(counted).alias("target"))
+    counts = events.groupBy(period_key(grain, F.col(time)).alias(grain), *series).agg(F.count(counted).alias("target"))
+    return counts.withColumn(grain, period_label(grain, F.col(grain)))
 
 
 def number_periods(rows: DataFrame, period: str) -> DataFrame:
@@ -112,7 +112,8 @@ def at_grains(daily: DataFrame, grains: Sequence[str]) -> DataFrame:
 
 def panel_sizes(daily: DataFrame, grains: Sequence[str]) -> DataFrame:
     """One row per grain: how large its panel would be, and how much of that would be filled zeros."""
-    measured = at_grains(daily, grains).groupBy("grain").agg(
+    by_grain = at_grains(daily, grains).groupBy("grain")
+    measured = by_grain.agg(
         F.count_distinct("series").alias("n_series"),
         F.count_distinct("period").alias("n_periods"),
         F.min("period").alias("first_period"),

@@ -1,61 +1,65 @@
 """Estimates in which series lend each other strength: through their group, category or common weeks."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.arrays import constant, count_known, mean_known
-from tallycast.functions.periods import label_week, label_year
+from tallycast.functions.arrays import constant, count_known, mean_known, quantile_of_sorted, sorted_known, sum_known
+from tallycast.functions.periods import label_week
+from tallycast.operators.cells import clean_cells, clean_cells_by_series, train_split
 from tallycast.operators.features import UNASSIGNED
 from tallycast.operators.panel import number_periods
-from tallycast.operators.records import pack_histories, unpack_records
+from tallycast.operators.records import unpack_records
+from tallycast.operators.relational import constant_rows
 from tallycast.timeline import WEEKS_PER_YEAR, Timeline
-from tallycast.workspace import as_lookup_table, checkpoint
+from tallycast.workspace import as_table, checkpoint
+
+# What makes series alike, from the broad to the narrow.
+_KIND = ["category_group", "offense_category_id"]
 
 
-def top_down_forecast(cells: DataFrame, series_groups: DataFrame, timeline: Timeline, years: int = 3) -> DataFrame:
+def top_down_forecast(delivered: DataFrame, series_groups: DataFrame, timeline: Timeline, years: int = 3) -> DataFrame:
     """Forecast each agency's broader groups, and share that out by the series' totals of last year.
 
     A group's forecast for a week is the median of its totals in the same-numbered weeks of earlier years.
     """
     group = ["agency_id", "category_group"]
-    last_year = timeline.year - 1
-    recent = cells.where(F.col("year_week").between(f"{timeline.year - years:04d}", timeline.cutoff))
-    members = checkpoint(pack_histories(recent).join(series_groups.select("series", *group), "series"))
-    last_year_total = F.aggregate(
-        F.filter("cells", lambda cell: label_year(cell.year_week) == last_year),
-        F.lit(None).cast("double"),
-        lambda total, cell: F.coalesce(total, F.lit(0.0)) + cell.target,
+    # Cells compress so well that Spark would take them for small enough to broadcast.
+    catalog = series_groups.select("series", *group).hint("shuffle_hash")
+    recent = train_split(delivered.where(F.col("year_week") >= f"{timeline.year - years:04d}"), timeline.cutoff)
+    last_year = recent.where(F.col("year_week").startswith(f"{timeline.year - 1:04d}"))
+    sizes = clean_cells(last_year).groupBy("series").agg(F.sum("target").alias("size"))
+    sizes = checkpoint(sizes.join(catalog, "series"))
+
+    forecasts = _group_medians(clean_cells_by_series(recent).join(catalog, "series"), group, timeline, years)
+    group_sizes = sizes.groupBy(*group).agg(F.sum("size").alias("group_size")).where(F.col("group_size") > 0)
+    return (
+        sizes.join(as_table(forecasts.join(group_sizes, group)), group)
+        .select("series", *group, (F.col("size") / F.col("group_size")).alias("share"), F.inline("weeks"))
+        .select("series", "year_week", *group, "share", "group_forecast")
+        .withColumn("predicted", F.col("share") * F.col("group_forecast"))
     )
-    sizes = members.select("series", *group, last_year_total.alias("size")).dropna(subset="size")
 
+
+def _group_medians(cells: DataFrame, group: Sequence[str], timeline: Timeline, years: int) -> DataFrame:
+    """Per group, the list `weeks`: each week of the horizon with the median of its earlier years' totals."""
+    years_back = range(1, years + 1)
     sources = [
-        {"year_week": source, "forecast_week": week}
-        for back in range(1, years + 1)
+        {"year_week": source, "forecast_week": week, "back": back}
+        for back in years_back
         for source, week in zip(timeline.weeks_before(back), timeline.weeks)
-        if source < timeline.cutoff
     ]
-    source_weeks = cells.sparkSession.range(1, numPartitions=1).select(
-        F.inline(constant(sources, "array<struct<year_week: string, forecast_week: string>>"))
-    )
-    by_group = (
-        members.select(*group, F.inline("cells"))
-        .groupBy(*group, "year_week")
-        .agg(F.sum("target").alias("total"))
-        .join(F.broadcast(source_weeks), "year_week")
-        .repartition(*group)
+    source_weeks = constant_rows(cells.sparkSession, sources, "year_week string, forecast_week string, back int")
+    totals = F.array(*(F.sum(F.when(F.col("back") == back, F.col("target"))) for back in years_back))
+    return (
+        cells.join(F.broadcast(source_weeks), "year_week")
         .groupBy(*group, F.col("forecast_week").alias("year_week"))
-        .agg(F.median("total").alias("group_forecast"))
+        .agg(sorted_known(totals).alias("totals"))
+        .withColumn("group_forecast", quantile_of_sorted(F.col("totals"), 0.5))
         .groupBy(*group)
         .agg(F.collect_list(F.struct("year_week", "group_forecast")).alias("weeks"))
-        .join(sizes.groupBy(*group).agg(F.sum("size").alias("group_size")), group)
-        .where(F.col("group_size") > 0)
-    )
-    return (
-        sizes.join(as_lookup_table(by_group), group)
-        .select("series", *group, (F.col("size") / F.col("group_size")).alias("share"), F.inline("weeks"))
-        .select("series", "year_week", *group, "share", "group_forecast")
-        .withColumn("predicted", F.col("share") * F.col("group_forecast"))
     )
 
 
@@ -68,60 +72,69 @@ def borrowed_season_forecast(
     would give. A category's index is drawn towards its group's, and that towards the index of all series,
     each by `prior_count` events. A young series' level is its total over the indexes of its own weeks.
     """
-    kind = ["category_group", "offense_category_id"]
-    values, week, target = F.col("target"), F.col("week"), F.col("target")
+    target, n_values = F.col("target"), F.col("n_values")
     described = checkpoint(
-        records.join(series_groups.select("series", *kind), "series", "left")
-        .fillna(UNASSIGNED, kind)
-        .withColumns({"n_values": count_known(values), "mean": mean_known(values), "length": F.size(values)})
+        records.join(series_groups.select("series", *_KIND), "series", "left")
+        .fillna(UNASSIGNED, _KIND)
+        .withColumns({"n_values": count_known(target), "mean": mean_known(target), "length": F.size(target)})
     )
-
-    def by_week_of_year(some: DataFrame) -> DataFrame:
-        # A record without a usable start is taken to end at the cut-off.
-        counted_back = F.pmod(label_week(F.lit(timeline.cutoff)) - 1 + F.col("position") - F.col("length"), WEEKS_PER_YEAR) + 1
-        return unpack_records(some).withColumn("week", F.coalesce(label_week(F.col("year_week")), counted_back))
-
-    older = by_week_of_year(described.where(F.col("n_values") >= WEEKS_PER_YEAR)).where(target.isNotNull())
-    evidence = as_lookup_table(
-        older.groupBy(week, *kind)
-        .agg(F.sum(target).alias("seen"), F.sum("mean").alias("expected"))
-        .groupingSets([["week", *kind[:depth]] for depth in range(len(kind) + 1)], "week", *kind)
-        .agg(F.sum("seen").alias("seen"), F.sum("expected").alias("expected"))
-    )
-
-    padded = F.concat(values, F.array_repeat(F.lit(None).cast("double"), timeline.horizon))
-    young = described.where(F.col("n_values").between(1, WEEKS_PER_YEAR - 1)).withColumn("target", padded)
-    weeks = by_week_of_year(young).withColumn("index", F.lit(1.0))
-    refined = (F.col("seen") + prior_count * F.col("index")) / (F.col("expected") + prior_count)
-    for depth in range(len(kind) + 1):
-        keys = ["week", *kind[:depth]]
-        at_depth = evidence.where(count_known(F.array(*kind)) == depth).select(*keys, "seen", "expected")
-        weeks = weeks.join(at_depth, keys, "left").withColumn("index", F.coalesce(refined, "index")).drop("seen", "expected")
+    older = _by_week_of_year(described.where(n_values >= WEEKS_PER_YEAR), timeline).where(target.isNotNull())
+    padded = F.concat(target, F.array_repeat(F.lit(None).cast("double"), timeline.horizon))
+    young = described.where(n_values.between(1, WEEKS_PER_YEAR - 1)).withColumn("target", padded)
+    weeks = _with_seasonal_index(_by_week_of_year(young, timeline), older, prior_count)
 
     ahead = F.when(F.col("position") >= F.col("length"), F.struct("position", "index"))
     fitted = weeks.groupBy("series", "n_values").agg(
         (F.sum(target) / F.sum(F.when(target.isNotNull(), F.col("index")))).alias("level"),
         F.sort_array(F.collect_list(ahead)).alias("ahead"),
     )
-    return fitted.select("series", "n_values", F.transform("ahead.index", lambda index: index * F.col("level")).alias("forecast"))
+    forecast = F.transform("ahead.index", lambda index: index * F.col("level"))
+    return fitted.select("series", "n_values", forecast.alias("forecast"))
+
+
+def _by_week_of_year(records: DataFrame, timeline: Timeline) -> DataFrame:
+    """One row per element, with its `week` of the year. A record without a usable start ends at the cut-off."""
+    weeks_after_cutoff = F.col("position") - F.col("length")
+    counted_back = F.pmod(label_week(F.lit(timeline.cutoff)) - 1 + weeks_after_cutoff, WEEKS_PER_YEAR) + 1
+    return unpack_records(records).withColumn("week", F.coalesce(label_week(F.col("year_week")), counted_back))
+
+
+def _with_seasonal_index(weeks: DataFrame, older: DataFrame, prior_count: float) -> DataFrame:
+    """Add `index`, starting from 1 and refined by the `older` of all series, of the group and of the category."""
+    levels = [["week", *_KIND[:depth]] for depth in range(len(_KIND) + 1)]
+    evidence = as_table(
+        older.groupBy("week", *_KIND)
+        .agg(F.sum("target").alias("seen"), F.sum("mean").alias("expected"))
+        .groupingSets(levels, "week", *_KIND)
+        .agg(F.sum("seen").alias("seen"), F.sum("expected").alias("expected"))
+    )
+    refined = (F.col("seen") + prior_count * F.col("index")) / (F.col("expected") + prior_count)
+    weeks = weeks.withColumn("index", F.lit(1.0))
+    for depth, keys in enumerate(levels):
+        at_level = evidence.where(count_known(F.array(*_KIND)) == depth).select(*keys, "seen", "expected")
+        weeks = weeks.join(at_level, keys, "left").withColumn("index", F.coalesce(refined, "index"))
+        weeks = weeks.drop("seen", "expected")
+    return weeks
 
 
-def week_factors(cells: DataFrame, sweeps: int = 10) -> DataFrame:
+def week_factors(histories: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each week's common factor, where a cell is its series' level times its week's factor.
 
     Levels and factors are fitted in turn to the totals of the cells that exist. A sweep is one pass over
     the series; only the factors, one per week label, travel to and from the tasks.
     """
-    cells = checkpoint(cells)
+    histories = checkpoint(histories)
+    cells = histories.select(F.inline("cells"))
     totals = cells.groupBy("year_week").agg(F.count("*").alias("n_series"), F.sum("target").alias("total"))
     weeks = checkpoint(totals.join(F.broadcast(number_periods(totals, "year_week")), "year_week"))
     # A level is proportional to its series' total, so series with the same weeks can be fitted as one.
     patterns = checkpoint(
-        cells.join(F.broadcast(weeks.select("year_week", "position")), "year_week")
-        .groupBy("series")
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"), F.sum("target").alias("total"))
-        .groupBy("positions")
-        .agg(F.sum("total").alias("total"))
+        histories.groupBy(F.col("cells.year_week").alias("labels"))
+        .agg(F.min("series").alias("pattern"), F.sum(sum_known(F.col("cells.target"))).alias("total"))
+        .select("pattern", "total", F.explode("labels").alias("year_week"))
+        .join(F.broadcast(weeks.select("year_week", "position")), "year_week")
+        .groupBy("pattern", "total")
+        .agg(F.collect_list("position").alias("positions"))
     )
     week_totals = _by_position(weeks, "total")
     factors = np.ones_like(week_totals)

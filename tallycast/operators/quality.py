@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import count_where
 from tallycast.functions.numbers import finite_or_null, is_finite, parse_count
-from tallycast.functions.periods import is_week_label, iso_year, label_days, week_label, year_month_label
+from tallycast.functions.periods import is_week_label, iso_year, label_days, period_key, period_label, week_label
 from tallycast.operators.panel import number_periods
 from tallycast.operators.records import pair_channels
 from tallycast.timeline import QUANTILES, Timeline
 
+FORECAST_FAULTS = ("wrong_lengths", "bad_values", "negative_values", "crossed_steps")
+
 
 def load_delay() -> Column:
     """Calendar days from an offense's report to the load that brought the row."""
@@ -27,7 +29,7 @@ def load_quality(offenses: DataFrame, categories: DataFrame, late_days: int = 7)
         "countable_rows": offense_id.isNotNull() & day.isNotNull() & category.isNotNull(),
         "late_rows": load_delay() > late_days,
     }
-    load_month = year_month_label(F.col("loaded_at")).alias("load_month")
+    load_month = period_key("year_month", F.col("loaded_at")).alias("load_month")
     by_category = (
         offenses.groupBy(load_month, category)
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
@@ -42,7 +44,7 @@ def load_quality(offenses: DataFrame, categories: DataFrame, late_days: int = 7)
         .groupBy("load_month")
         .agg(*totals)
         .select(
-            "load_month",
+            period_label("year_month", F.col("load_month")).alias("load_month"),
             "n_rows",
             "null_ids",
             "null_dates",
@@ -64,10 +66,12 @@ def completeness(offenses: DataFrame, timeline: Timeline) -> DataFrame:
         "within_28_days": load_delay() <= 28,
         "known_at_cutoff": F.to_date("loaded_at") < F.lit(timeline.dates.first),
     }
+    week = period_key("year_week", F.col("reported_date")).alias("year_week")
     return (
-        offenses.where(F.col("reported_date").isNotNull() & F.col("offense_category_id").isNotNull())
-        .groupBy(week_label(F.col("reported_date")).alias("year_week"), F.col("offense_category_id").alias("series"))
+        offenses.dropna(subset=["reported_date", "offense_category_id"])
+        .groupBy(week, F.col("offense_category_id").alias("series"))
         .agg(*(F.count(F.when(known, F.col("offense_id"))).alias(name) for name, known in known_by.items()))
+        .withColumn("year_week", period_label("year_week", F.col("year_week")))
     )
 
 
@@ -97,10 +101,14 @@ def validate_panel(delivered: DataFrame) -> DataFrame:
         F.when(is_week_label(F.col("year_week")), F.col("year_week")).alias("week"),
         parse_count(F.col("target")).alias("count"),
     )
-    by_week = rows.where(F.col("series").isNotNull()).groupBy("series", week).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(count.isNull()).alias("bad_targets"),
-        (F.min(count) < F.max(count)).alias("conflicts"),
+    by_week = (
+        rows.where(F.col("series").isNotNull())
+        .groupBy("series", week)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(count.isNull()).alias("bad_targets"),
+            (F.min(count) < F.max(count)).alias("conflicts"),
+        )
     )
     by_series = by_week.groupBy("series").agg(
         F.sum("n_rows").alias("n_rows"),
@@ -126,7 +134,11 @@ def validate_panel(delivered: DataFrame) -> DataFrame:
 
 def check_channels(records: DataFrame, timeline: Timeline) -> DataFrame:
     """Per series, whether its train record begins its test record, and both are long enough to be used."""
-    train, test = (F.when(F.col(name).isNotNull(), F.coalesce(f"{name}.target", F.array())) for name in ("train", "test"))
+
+    def values_of(channel: str) -> Column:
+        return F.when(F.col(channel).isNotNull(), F.coalesce(f"{channel}.target", F.array()))
+
+    train, test = values_of("train"), values_of("test")
     train_length, test_length = F.array_size(train), F.array_size(test)
     max_context = train_length - timeline.horizon
     checked = pair_channels(records).select(
@@ -153,13 +165,15 @@ def inspect_forecasts(archive: DataFrame, horizon: int) -> DataFrame:
         low, median, high = (finite_or_null(F.get(values, index)) for values in lists)
         return (low > median) | (median > high) | (low > high)
 
-    faults = {
-        "wrong_lengths": count_where(F.array(*map(F.size, lists)), lambda size: size != horizon),
-        "bad_values": F.size(elements) - count_where(elements, is_finite),
-        "negative_values": count_where(elements, lambda value: is_finite(value) & (value < 0)),
-        "crossed_steps": count_where(F.sequence(F.lit(0), F.greatest(*map(F.size, lists))), is_crossed),
-    }
-    return archive.withColumns(faults).withColumn("is_valid", F.col("series").isNotNull() & (F.greatest(*faults) == 0))
+    faults = archive.withColumns(
+        {
+            "wrong_lengths": count_where(F.array(*map(F.size, lists)), lambda size: size != horizon),
+            "bad_values": F.size(elements) - count_where(elements, is_finite),
+            "negative_values": count_where(elements, lambda value: (value < 0) & is_finite(value)),
+            "crossed_steps": count_where(F.sequence(F.lit(0), F.greatest(*map(F.size, lists))), is_crossed),
+        }
+    )
+    return faults.withColumn("is_valid", F.col("series").isNotNull() & (F.greatest(*FORECAST_FAULTS) == 0))
 
 
 def with_superseded(archive: DataFrame) -> DataFrame:

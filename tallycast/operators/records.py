@@ -31,22 +31,20 @@ def merge_histories(histories: DataFrame) -> DataFrame:
 def align_histories(histories: DataFrame) -> DataFrame:
     """Records whose `target` has a place for each week, between its ends, that any series has."""
     weeks = histories.select(F.explode("cells.year_week").alias("year_week")).distinct()
-    calendar = weeks.agg(F.collect_list("year_week")).scalar()
-    spanned = F.filter("calendar", lambda week: week.between(F.col("start"), F.col("last_week")))
+    calendar = weeks.agg(F.sort_array(F.collect_list("year_week"))).scalar()
+    first, last = (F.array_position("calendar", F.col(end)).cast("int") for end in ("start", "last_week"))
     holes = F.transform(
-        F.array_except(spanned, "cells.year_week"),
+        F.array_except(F.slice("calendar", first, last - first + 1), "cells.year_week"),
         lambda week: F.struct(week.alias("year_week"), F.lit(None).cast("double").alias("target")),
     )
-    return with_span(histories).withColumn("calendar", calendar).select(
-        "series", "start", "last_week", F.sort_array(F.concat("cells", holes)).target.alias("target")
-    )
+    cells = F.when(F.size("cells") > last - first, F.col("cells")).otherwise(F.sort_array(F.concat("cells", holes)))
+    spanned = with_span(histories).withColumn("calendar", calendar)
+    return spanned.select("series", "start", "last_week", cells.target.alias("target"))
 
 
 def with_span(histories: DataFrame) -> DataFrame:
     """Add `start` and `last_week`, the first and last week of each history."""
-    return histories.withColumns(
-        {"start": F.array_min("cells.year_week"), "last_week": F.array_max("cells.year_week")}
-    )
+    return histories.withColumns({"start": F.array_min("cells.year_week"), "last_week": F.array_max("cells.year_week")})
 
 
 def split_channels(histories: DataFrame, cutoff: str) -> DataFrame:
@@ -85,16 +83,14 @@ def pair_channels(records: DataFrame) -> DataFrame:
 def with_holdout(records: DataFrame, horizon: int) -> DataFrame:
     """Each current train record, with the test values at the `horizon` positions after it as `actual`."""
     train, test = (F.coalesce(f"{channel}.target", F.array()) for channel in ("train", "test"))
-    return (
-        pair_channels(records)
-        .where(F.col("train").isNotNull())
-        .select("series", "train.start", train.alias("target"), F.slice(test, F.size(train) + 1, horizon).alias("actual"))
-    )
+    actual = F.slice(test, F.size(train) + 1, horizon)
+    trained = pair_channels(records).where(F.col("train").isNotNull())
+    return trained.select("series", "train.start", train.alias("target"), actual.alias("actual"))
 
 
 def context_windows(records: DataFrame, context: int) -> DataFrame:
     """The last `context` values of each record, with where they begin and how many are missing."""
-    windowed = records.select("series", F.size("target").alias("train_length"), tail(F.col("target"), context).alias("context"))
+    windowed = records.withColumns({"train_length": F.size("target"), "context": tail(F.col("target"), context)})
     return windowed.select(
         "series",
         "train_length",

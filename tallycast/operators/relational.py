@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -12,6 +12,11 @@ from tallycast.workspace import checkpoint
 INLINE_MEMBERS = 1000
 
 
+def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows as a literal in the plan, which unlike `createDataFrame` needs no Python task to read."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The row with the greatest `order` per key. Tasks reduce their own rows first, so keys may be hot."""
     others = F.struct(*(name for name in rows.columns if name not in keys))

@@ -1,103 +1,113 @@
-"""Transparent seasonal forecasters and their back-tests.
+"""The seasonal forecaster, which takes quantiles of the same week in earlier years, and its back-tests.
 
-All work on one record at a time, with list expressions, so they shuffle nothing but their scores.
+A forecast needs one record only, so records that are partitioned by series are not shuffled again.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.arrays import bind, error_sums, fields_once, mean_known, quantile_of_sorted, sorted_known
+from tallycast.functions.arrays import bind, quantile_of_sorted, sorted_known
 from tallycast.functions.numbers import rmse_from_sums
 from tallycast.operators.relational import repeat_for
 from tallycast.timeline import QUANTILES, WEEKS_PER_YEAR, Timeline
 from tallycast.workspace import checkpoint
 
 
-def seasonal_samples(values: Column, origin: Column, context: Column, season: Column, horizon: int) -> Column:
-    """For each step of the first cycle after `origin`, the sorted known values at its place in the cycle.
+def seasonal_sample(values: Column, origin: Column, step: Column, context: int, season: int) -> Column:
+    """The known values that lie whole seasons before index `origin + step`, ascending.
 
-    Only the `context` values before index `origin` are drawn on.
+    Only the `context` values before `origin` are drawn on.
     """
-    reach = F.least(context, origin)
+    lags = (cycle * season - step % season for cycle in range(1, math.ceil(context / season) + 1))
+    # Unlike nulls, NaNs can be removed without a lambda, which would keep Spark from generating code.
+    found = (F.coalesce(F.when(lag <= context, F.get(values, origin - lag)), F.lit(math.nan)) for lag in lags)
+    return F.sort_array(F.array_remove(F.array(*found), math.nan))
 
-    def sample(step: Column) -> Column:
-        nearest = season - step
-        lags = F.when(nearest <= reach, F.sequence(nearest, reach, season)).otherwise(F.array())
-        return sorted_known(F.transform(lags, lambda lag: F.get(values, origin - lag)))
 
-    return F.transform(F.sequence(F.lit(0), F.least(season, F.lit(horizon)) - 1), sample)
+def quantile_forecast(records: DataFrame, timeline: Timeline, season: int = WEEKS_PER_YEAR) -> DataFrame:
+    """The lists `q10`, `q50` and `q90` per series, with null at a step that has no known value to go by."""
+    values, steps = F.col("target"), F.sequence(F.lit(0), F.lit(timeline.horizon - 1))
+    samples = F.transform(steps, lambda step: seasonal_sample(values, F.size(values), step, timeline.context, season))
 
+    def by_step(level: float) -> Column:
+        return F.transform("samples", lambda sample: quantile_of_sorted(sample, level))
 
-def _quantiles_by_step(samples: Column, level: float, horizon: int) -> Column:
-    """One quantile per step of the horizon, the cycle being repeated where it is shorter."""
-    cycle = F.transform(samples, lambda sample: quantile_of_sorted(sample, level))
-    return bind(cycle, lambda once: F.slice(F.flatten(F.array_repeat(once, F.ceil(horizon / F.size(once)).cast("int"))), 1, horizon))
+    lists = (by_step(level).alias(name) for name, level in QUANTILES.items())
+    return records.withColumn("samples", samples).select("series", *lists)
 
 
-def seasonal_medians(values: Column, origin: Column, context: Column, season: Column, horizon: int) -> Column:
-    return _quantiles_by_step(seasonal_samples(values, origin, context, season, horizon), 0.5, horizon)
+def _by_step(holdouts: DataFrame) -> DataFrame:
+    """One row per element of `actual`, with its `step` from 0 and its value `observed`; one at least."""
+    return holdouts.select("*", F.posexplode_outer("actual").alias("step", "observed"))
 
 
-def quantile_forecast(records: DataFrame, timeline: Timeline, season: int = WEEKS_PER_YEAR) -> DataFrame:
-    """`q10`, `q50` and `q90` per series: quantiles of the same week in earlier cycles, null if none is known."""
-    samples = seasonal_samples(F.col("target"), F.size("target"), F.lit(timeline.context), F.lit(season), timeline.horizon)
-    lists = (
-        _quantiles_by_step(F.col("samples"), level, timeline.horizon).alias(name) for name, level in QUANTILES.items()
+def _score(steps: DataFrame, keys: Sequence[str], predicted: Column) -> DataFrame:
+    """`n_points`, `squared_error` and `rmse` per key, over the steps that are both predicted and observed."""
+    error = F.col("error")
+    return (
+        steps.select(*keys, (predicted - F.col("observed")).alias("error"))
+        .groupBy(*keys)
+        .agg(F.count(error).alias("n_points"), F.sum(error * error).alias("squared_error"))
+        .withColumn("rmse", rmse_from_sums(F.col("squared_error"), F.col("n_points")))
     )
-    return records.withColumn("samples", samples).select("series", *lists)
-
-
-def _scored(records: DataFrame, keys: list[str], predicted: Column, actual: Column) -> DataFrame:
-    sums = records.select(*keys, fields_once(error_sums(predicted, actual)))
-    return sums.withColumn("rmse", rmse_from_sums(F.col("squared_error"), F.col("n_points")))
 
 
-def _pooled_rmse() -> Column:
-    return rmse_from_sums(F.sum("squared_error"), F.sum("n_points"))
+def _score_medians(holdouts: DataFrame, keys: Sequence[str], context: int, season: int) -> DataFrame:
+    sample = seasonal_sample(F.col("target"), F.col("origin"), F.col("step"), context, season)
+    return _score(_by_step(holdouts).withColumn("sample", sample), keys, quantile_of_sorted(F.col("sample"), 0.5))
 
 
 def backtest(holdouts: DataFrame, timeline: Timeline, season: int = WEEKS_PER_YEAR) -> DataFrame:
     """The seasonal median's error on each series' `actual` values, and over all series' points together."""
-    medians = seasonal_medians(F.col("target"), F.size("target"), F.lit(timeline.context), F.lit(season), timeline.horizon)
-    scores = checkpoint(_scored(holdouts, ["series"], medians, F.col("actual")))
-    return scores.select("series", "n_points", "rmse", scores.agg(_pooled_rmse()).scalar().alias("overall_rmse"))
+    from_the_end = holdouts.withColumn("origin", F.size("target"))
+    scores = checkpoint(_score_medians(from_the_end, ["series"], timeline.context, season))
+    overall = scores.agg(rmse_from_sums(F.sum("squared_error"), F.sum("n_points")))
+    return scores.select("series", "n_points", "rmse", overall.scalar().alias("overall_rmse"))
 
 
 def rolling_backtest(
     records: DataFrame, timeline: Timeline, first_origin: int = 104, stride: int = 13, season: int = WEEKS_PER_YEAR
 ) -> DataFrame:
     """The seasonal median's error from every `stride`-th index of each record, using only what came before."""
-    values, origin = F.col("target"), F.col("origin")
-    origins = F.when(F.size(values) > first_origin, F.sequence(F.lit(first_origin), F.size(values) - 1, F.lit(stride)))
-    medians = seasonal_medians(values, origin, F.lit(timeline.context), F.lit(season), timeline.horizon)
-    by_origin = records.withColumn("origin", F.explode(origins))
-    scores = _scored(by_origin, ["series", "origin"], medians, F.slice(values, origin + 1, timeline.horizon))
-    return scores.drop("squared_error")
+    length = F.size("target")
+    origins = F.when(length > first_origin, F.sequence(F.lit(first_origin), length - 1, F.lit(stride)))
+    holdouts = records.withColumn("origin", F.explode(origins)).withColumn(
+        "actual", F.slice("target", F.col("origin") + 1, timeline.horizon)
+    )
+    return _score_medians(holdouts, ["series", "origin"], timeline.context, season).drop("squared_error")
 
 
 def usable_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.where((F.col("context_length") > 0) & (F.col("season_length") > 0))
 
 
-def score_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int) -> DataFrame:
-    """The error of each candidate context and season on each series.
+def score_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int, keys: Sequence[str]) -> DataFrame:
+    """The error of the seasonal median under each candidate's context and season, per `keys`.
 
     A step without a seasonal value falls back on the median of the whole record, so that all candidates
     are judged on the same points.
     """
-    values = F.col("target")
+    values, season = F.col("target"), F.col("season_length")
+    reach = F.least("context_length", F.size(values))
+
+    def sample(step: Column) -> Column:
+        lags = F.when(season - step <= reach, F.sequence(season - step, reach, season))
+        return sorted_known(F.transform(lags, lambda lag: F.get(values, F.size(values) - lag)))
+
+    first_cycle = F.sequence(F.lit(0), F.least(season, F.lit(horizon)) - 1)
     overall = bind(sorted_known(values), lambda ordered: quantile_of_sorted(ordered, 0.5))
-    medians = seasonal_medians(values, F.size(values), F.col("context_length"), F.col("season_length"), horizon)
-    predicted = F.transform(medians, lambda median: F.coalesce(median, F.col("fallback")))
     trials = repeat_for(holdouts.withColumn("fallback", overall), usable_candidates(candidates))
-    return _scored(trials, ["series", "cand_id"], predicted, F.col("actual"))
+    steps = _by_step(trials.withColumn("samples", F.transform(first_cycle, sample)))
+    median = quantile_of_sorted(F.get("samples", F.col("step") % season), 0.5)
+    return _score(steps, keys, F.coalesce(median, "fallback"))
 
 
 def rank_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int) -> DataFrame:
     """Each candidate with its error pooled over all series. `is_best` marks the lowest."""
-    pooled = score_candidates(holdouts, candidates, horizon).groupBy("cand_id").agg(
-        F.sum("n_points").alias("n_points"), _pooled_rmse().alias("rmse")
-    )
+    pooled = score_candidates(holdouts, candidates, horizon, ["cand_id"]).drop("squared_error")
     scores = checkpoint(usable_candidates(candidates).join(pooled, "cand_id", "left").fillna({"n_points": 0}))
     best = scores.agg(F.min_by("cand_id", F.struct(F.isnull("rmse"), "rmse", "cand_id")))
     return scores.withColumn("is_best", F.col("cand_id") == best.scalar())
@@ -105,38 +115,6 @@ def rank_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int) ->
 
 def best_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int) -> DataFrame:
     """The candidate with the lowest error for each series that has a point to judge by."""
-    scores = score_candidates(holdouts, candidates, horizon).where(F.col("n_points") > 0)
+    scores = score_candidates(holdouts, candidates, horizon, ["series", "cand_id"]).where(F.col("n_points") > 0)
     best = scores.groupBy("series").agg(F.min(F.struct("rmse", "cand_id", "n_points")).alias("best"))
     return best.select("series", "best.cand_id", "best.n_points", "best.rmse")
-
-
-def smoothing_forecast(
-    records: DataFrame, horizon: int, season: int = WEEKS_PER_YEAR, level_gain: float = 0.1, season_gain: float = 0.3
-) -> DataFrame:
-    """The final `level` and the `forecast` of additive seasonal exponential smoothing.
-
-    The first cycle sets the level and the seasonal offsets; a record without a value in it gets no row.
-    The offsets are kept as a queue whose head belongs to the next week.
-    """
-    values, start_level = F.col("target"), F.col("start_level")
-
-    def observe(state: Column, value: Column) -> Column:
-        due = state.offsets[0]
-        error = F.coalesce(value - state.level - due, F.lit(0.0))
-        offsets = F.concat(F.slice(state.offsets, 2, season), F.array(due + season_gain * error))
-        return F.struct((state.level + level_gain * error).alias("level"), offsets.alias("offsets"))
-
-    def project(state: Column) -> Column:
-        # A record shorter than one cycle has not turned the queue, and goes on from where it ends.
-        head = F.least(F.size(values), F.lit(season))
-        places = F.sequence(head, head + horizon - 1)
-        forecast = F.transform(places, lambda place: F.greatest(state.level + state.offsets[place % season], F.lit(0.0)))
-        return F.struct(state.level.alias("level"), forecast.alias("forecast"))
-
-    first_offsets = F.transform(
-        F.sequence(F.lit(0), F.lit(season - 1)), lambda place: F.coalesce(F.get(values, place) - start_level, F.lit(0.0))
-    )
-    start = F.struct(start_level.alias("level"), first_offsets.alias("offsets"))
-    smoothed = F.aggregate(F.slice(values, season + 1, F.size(values)), start, observe, project)
-    levels = F.explode(F.array_compact(F.array(mean_known(F.slice(values, 1, season)))))
-    return records.withColumn("start_level", levels).select("series", fields_once(smoothed))

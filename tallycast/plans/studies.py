@@ -1,54 +1,25 @@
-"""Jobs beside the main steps: audits, searches and rival models that leave tables behind."""
-
-from dataclasses import asdict
+"""Jobs that inform the choice of a model: a search over plain settings, a rival model and learned groups."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.arrays import constant
-from tallycast.functions.numbers import rmse
-from tallycast.models import featured, shapes
+from tallycast.models import shapes
 from tallycast.models.per_series import fit_each_series
-from tallycast.operators.cells import train_split
-from tallycast.operators.exploration import distinct_by_grain, weekly_sketches
-from tallycast.operators.features import build_codes, with_category_group, with_codes
-from tallycast.operators.panel import count_events
-from tallycast.operators.quality import inspect_forecasts, validate_panel, with_superseded
 from tallycast.operators.seasonal import rank_candidates
 from tallycast.plans.outcome import Outcome, finish
-from tallycast.sources.files import write_document
 from tallycast.sources.tables import store_table
 from tallycast.timeline import Timeline
-from tallycast.workspace import checkpoint
-
-
-def audit_panel(delivered: DataFrame, output: str) -> Outcome:
-    """The faults of each series of a delivered panel. Rows without a series are counted in the report."""
-    return finish(output, validate_panel(delivered), rows_without_series=delivered.where(F.isnull("series")).count())
-
 
-def audit_forecasts(archive: DataFrame, output: str, horizon: int = Timeline.horizon) -> DataFrame:
-    """The faults of each forecast record. Records that are not valid are written to `quarantine`, whole."""
-    inspected = inspect_forecasts(archive, horizon)
-    inspected = checkpoint(inspected.withColumn("quantiles", F.when(~F.col("is_valid"), F.col("quantiles"))))
-    store_table(inspected.where(~F.col("is_valid")), f"{output}/quarantine")
-    faults = ["wrong_lengths", "bad_values", "negative_values", "crossed_steps"]
-    return with_superseded(inspected).select("forecast_id", *faults, "is_superseded", "is_valid")
 
-
-def search_candidates(holdouts: DataFrame, candidates: DataFrame, output: str, horizon: int = Timeline.horizon) -> Outcome:
+def search_candidates(
+    holdouts: DataFrame, candidates: DataFrame, output: str, horizon: int = Timeline.horizon
+) -> Outcome:
     """Write the `scores` of all candidate settings of the seasonal forecaster, and report the chosen one."""
     scores = store_table(rank_candidates(holdouts, candidates, horizon), f"{output}/scores")
     chosen = scores.where("is_best").drop("is_best").first()
     return finish(output, scores, chosen=chosen and chosen.asDict())
 
 
-def count_incidents(offenses: DataFrame, output: str) -> DataFrame:
-    """Store weekly `sketches` of each category's incidents, and estimate all grains from what was stored."""
-    sketches = weekly_sketches(offenses, time="reported_date", series="offense_category_id", counted="incident_id")
-    return distinct_by_grain(store_table(sketches, f"{output}/sketches"), "n_incidents")
-
-
 def fit_series_models(records: DataFrame, output: str, horizon: int = Timeline.horizon) -> Outcome:
     """Write every series' own parameters and forecast to `fits`, and the series whose fit `failed`."""
     fits = store_table(fit_each_series(records, horizon), f"{output}/fits")
@@ -60,47 +31,3 @@ def cluster_shapes(cells: DataFrame, output: str, clusters: int = 6) -> DataFram
     """Cluster the series by yearly pattern, and write the clusters' mean `profiles`."""
     clustered = shapes.cluster_profiles(shapes.yearly_profiles(cells), clusters)
     return shapes.cluster_distances(clustered, store_table(shapes.mean_profiles(clustered), f"{output}/profiles"))
-
-
-def forecast_precincts(
-    offenses: DataFrame, categories: DataFrame, scheduled: DataFrame, output: str, timeline: Timeline = Timeline()
-) -> Outcome:
-    """Forecast every category in every precinct with one model, saved as `codes`, `levels` and `effects.json`.
-
-    The report compares its test error with that of the same model without group and event features.
-    """
-    series = list(featured.SERIES)
-    counts = count_events(offenses, "year_week", time="reported_date", series=series, counted="offense_id")
-    counts = checkpoint(with_category_group(counts, categories).withColumnRenamed("category_group", "group"))
-    codes = store_table(build_codes(train_split(counts, timeline.cutoff), ["group"]), f"{output}/codes")
-    train = with_codes(train_split(counts, timeline.cutoff), codes, ["group"])
-
-    calendar = checkpoint(featured.training_calendar(train, scheduled))
-    levels = store_table(featured.series_levels(train, calendar), f"{output}/levels")
-    weeks = checkpoint(featured.group_weeks(train, levels, calendar))
-    effects = featured.fit_effects(weeks, featured.SEASON_TERMS + featured.EVENT_TERMS, codes.count())
-    plain = featured.fit_effects(weeks, featured.SEASON_TERMS, n_groups=0)
-    write_document(offenses.sparkSession, f"{output}/effects.json", asdict(effects))
-
-    ahead = codes.select(F.col("code").alias("group_code"), F.explode(constant(timeline.weeks, "array<string>")).alias("year_week"))
-    factors = featured.week_features(ahead, scheduled).select(
-        "group_code", "year_week", effects.factor().alias("factor"), plain.factor().alias("plain_factor")
-    )
-    actuals = (
-        counts.where(F.col("year_week").isin(timeline.weeks))
-        .groupBy(*series)
-        .agg(F.map_from_entries(F.collect_list(F.struct("year_week", "target"))).alias("actuals"))
-    )
-    # The regression takes a few hundred groups at most, so their factors are few.
-    rows = levels.join(actuals, series, "left").join(F.broadcast(factors), "group_code").select(
-        *series,
-        "year_week",
-        F.zeroifnull(F.try_element_at("actuals", "year_week")).cast("double").alias("target"),
-        (F.col("level") * F.col("factor")).alias("predicted"),
-        (F.col("level") * F.col("plain_factor")).alias("plain"),
-    )
-    errors = rows.agg(
-        rmse(F.col("predicted") - F.col("target")).alias("rmse"),
-        rmse(F.col("plain") - F.col("target")).alias("rmse_without_group_and_events"),
-    )
-    return finish(output, rows.drop("plain"), **errors.first().asDict())

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import is_finite
 from tallycast.functions.periods import week_label
-from tallycast.operators.cells import clean_cells
+from tallycast.operators.cells import clean_histories
 from tallycast.operators.forecasts import dated_steps
 from tallycast.operators.panel import zero_fill
-from tallycast.operators.records import HISTORY_SCHEMA, align_histories, merge_histories, pack_histories
+from tallycast.operators.records import HISTORY_SCHEMA, align_histories, merge_histories
 from tallycast.operators.relational import latest_rows
 from tallycast.sources.batch_tables import AppendedTable, KeyedTable
 from tallycast.sources.tables import SCHEMAS
 from tallycast.timeline import ForecastDates
+from tallycast.workspace import as_table
 
 
 class KeptTable(Protocol):
@@ -61,7 +62,7 @@ class CurrentOffenses:
     def merge(self, batch: int, offenses: DataFrame) -> None:
         self.quarantine.append(batch, offenses.where(F.col("offense_id").isNull()))
         versions = offenses.where(F.col("offense_id").isNotNull()).withColumn("first_loaded_at", F.col("loaded_at"))
-        self.table.merge(batch, versions, self._latest)
+        self.table.merge(batch, self._latest(versions), self._latest)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -106,14 +107,15 @@ class CurrentPanel:
         return self.table.read()
 
     def _new_versions(self, offenses: DataFrame) -> DataFrame:
-        loaded = offenses.where(F.col("offense_id").isNotNull()).select("offense_id", F.struct(*self.VERSION).alias("version"))
-        known = self.ledger.lookup(loaded).withColumn("replaced", F.col("version"))
-        return (
-            known.unionByName(loaded, allowMissingColumns=True)
-            .groupBy("offense_id")
-            .agg(F.max("version").alias("version"), F.max("replaced").alias("replaced"))
-            .where(~F.col("version").eqNullSafe(F.col("replaced")))
-        )
+        """The offenses of a batch that are new, or newer than the ledger's version, which they `replaced`."""
+        version, replaced = F.col("version"), F.col("replaced")
+        identified = offenses.where(F.col("offense_id").isNotNull())
+        loaded = identified.groupBy("offense_id").agg(F.max(F.struct(*self.VERSION)).alias("version"))
+        if self.ledger.is_empty():
+            return loaded.withColumn("replaced", F.lit(None).cast(self.VERSION_TYPE))
+        loaded = as_table(loaded)
+        known = self.ledger.lookup(loaded).select("offense_id", version.alias("replaced"))
+        return loaded.join(known.hint("merge"), "offense_id", "left").where(replaced.isNull() | (version > replaced))
 
     def _moves(self, batch: int) -> DataFrame:
         """One count into the cell of each new version, and one out of the cell of the version it replaced."""
@@ -138,7 +140,7 @@ class CurrentRecords:
         self.table = KeyedTable(spark, f"{folder}/histories", HISTORY_SCHEMA, ["series"])
 
     def merge(self, batch: int, delivered: DataFrame) -> None:
-        self.table.merge(batch, pack_histories(clean_cells(delivered)), merge_histories)
+        self.table.merge(batch, clean_histories(delivered), merge_histories)
 
     def read(self) -> DataFrame:
         return align_histories(self.table.read())
@@ -148,8 +150,7 @@ class PublishedForecasts:
     """One median per series and week: the finite one that was scored last, whatever the model."""
 
     SCHEMA = (
-        "series string, week_of date, year_week string, predicted double, model_name string, "
-        "forecast_id bigint, scored_at timestamp_ntz"
+        "series string, week_of date, predicted double, model_name string, forecast_id bigint, scored_at timestamp_ntz"
     )
 
     def __init__(self, spark: SparkSession, folder: str, dates: ForecastDates = ForecastDates()) -> None:
@@ -158,8 +159,13 @@ class PublishedForecasts:
 
     def merge(self, batch: int, archive: DataFrame) -> None:
         medians = archive.where(F.col("series").isNotNull()).withColumn("predicted", F.col("quantiles.q50"))
-        offers = dated_steps(medians.drop("quantiles"), "predicted", self.dates).where(is_finite(F.col("predicted")))
-        self.table.merge(batch, offers, lambda rows: latest_rows(rows, self.table.keys, ["scored_at", "forecast_id"]))
+        offers = dated_steps(medians, "predicted", self.dates).where(is_finite(F.col("predicted")))
+        offers = offers.select("series", "week_of", "predicted", "model_name", "forecast_id", "scored_at")
+        self.table.merge(batch, self._newest(offers), self._newest)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("scored_at")
+        year_week = week_label(F.col("week_of")).alias("year_week")
+        return self.table.read().select("series", "week_of", year_week, "predicted", "model_name", "forecast_id")
+
+    def _newest(self, offers: DataFrame) -> DataFrame:
+        return latest_rows(offers, self.table.keys, ["scored_at", "forecast_id"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import evaluation
-from tallycast.queries.inputs import CELLS_SQL, SERIES_GROUPS_SQL, TIMELINE, series_groups, weekly_cells
+from tallycast.queries.inputs import CELLS_SQL, SERIES_GROUPS_SQL, TIMELINE, delivered_panel, series_groups
 from tallycast.sources.tables import read_table
 
 
@@ -12,7 +12,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.cells_by_step(read_table(spark, data_dir, "weekly_counts"), TIMELINE.weeks)
+    return evaluation.cells_by_step(delivered_panel(spark, data_dir), TIMELINE.weeks)
 
 
 def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ errors AS (SELECT *, q50 - target AS e FROM points WHERE isfinite(q50))"""
 
 def forecast_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a results join loses silently: actuals without a forecast and forecasts without actuals."""
-    return evaluation.coverage(weekly_cells(spark, data_dir), _archive(spark, data_dir), TIMELINE)
+    return evaluation.coverage(delivered_panel(spark, data_dir), _archive(spark, data_dir), TIMELINE)
 
 
 FORECAST_COVERAGE_SQL = f"""
@@ -62,7 +62,7 @@ FROM errors GROUP BY ALL
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models by how far they beat repeating last year's counts."""
-    return evaluation.leaderboard(read_table(spark, data_dir, "weekly_counts"), _archive(spark, data_dir), TIMELINE)
+    return evaluation.leaderboard(delivered_panel(spark, data_dir), _archive(spark, data_dir), TIMELINE)
 
 
 MODEL_LEADERBOARD_SQL = f"""
@@ -78,7 +78,8 @@ GROUP BY model_name
 def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, per model and broader group, where forecasts and actuals drift apart."""
     by_step = evaluation.accuracy_by_step(_errors(spark, data_dir), series_groups(spark, data_dir))
-    return by_step.select("model_name", "category_group", "step", "n_points", "actual_total", "predicted_total", "rmse")
+    measures = ["n_points", "actual_total", "predicted_total", "rmse"]
+    return by_step.select("model_name", "category_group", "step", *measures)
 
 
 ERROR_BY_HORIZON_SQL = f"""

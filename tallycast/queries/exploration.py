@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import exploration
+from tallycast.operators.cells import clean_cells, clean_cells_by_series, clean_histories
 from tallycast.operators.correlation import comoving_groups, span_correlations
 from tallycast.operators.neighbors import nearest_series
 from tallycast.operators.pooling import week_factors
-from tallycast.plans.studies import count_incidents
+from tallycast.plans.audits import count_incidents
 from tallycast.queries.inputs import (
     CELLS_SQL,
     EVENT_DAYS_SQL,
@@ -14,9 +15,9 @@ from tallycast.queries.inputs import (
     TIMELINE,
     category_counts,
     channel_records,
+    delivered_panel,
+    delivered_train,
     dense_panel_sql,
-    train_cells,
-    weekly_cells,
 )
 from tallycast.sources.tables import read_table
 from tallycast.workspace import new_folder
@@ -24,7 +25,7 @@ from tallycast.workspace import new_folder
 
 def count_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training series' mean, variance and overdispersion: does a negative binomial suit it?"""
-    return exploration.moments(train_cells(spark, data_dir))
+    return exploration.moments(clean_cells(delivered_train(spark, data_dir)))
 
 
 COUNT_MOMENTS_SQL = f"""
@@ -37,7 +38,7 @@ FROM cells WHERE year_week < '2020-01' GROUP BY series
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' yearly pattern: how each week of the year compares with its average week."""
-    return exploration.yearly_pattern(train_cells(spark, data_dir))
+    return exploration.yearly_pattern(clean_cells_by_series(delivered_train(spark, data_dir)))
 
 
 SEASONAL_PROFILE_SQL = f"""
@@ -52,7 +53,7 @@ GROUP BY 1, 2
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each series rose or fell against the year before, on like-for-like weeks."""
-    return exploration.yearly_change(weekly_cells(spark, data_dir))
+    return exploration.yearly_change(clean_cells_by_series(delivered_panel(spark, data_dir)))
 
 
 YEAR_OVER_YEAR_SQL = f"""
@@ -67,7 +68,7 @@ WHERE week BETWEEN 1 AND 52 GROUP BY 1, 2
 
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week in which each series' level changed most, as at a shutdown or a change in recording."""
-    return exploration.level_shifts(weekly_cells(spark, data_dir))
+    return exploration.level_shifts(clean_cells_by_series(delivered_panel(spark, data_dir)))
 
 
 LEVEL_SHIFTS_SQL = f"""
@@ -85,12 +86,12 @@ FROM splits WHERE k >= 13 AND n - k >= 13 QUALIFY row_number() OVER (PARTITION B
 
 def approx_weekly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how the counts are distributed over all series."""
-    return exploration.weekly_distribution(weekly_cells(spark, data_dir))
+    return exploration.weekly_distribution(clean_cells(delivered_panel(spark, data_dir)))
 
 
 def common_week_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's common rise or fall, apart from the sizes of the series that happen to report in it."""
-    return week_factors(weekly_cells(spark, data_dir))
+    return week_factors(clean_histories(delivered_panel(spark, data_dir)))
 
 
 def grain_noise_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,8 @@ FROM spans AS a JOIN panel AS b ON a.year_week = b.year_week AND a.series < b.se
 
 def correlated_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broader groups found in the data: an agency's series that move together, directly or through others."""
-    return comoving_groups(train_cells(spark, data_dir), read_table(spark, data_dir, "series_catalog"))
+    histories = clean_histories(delivered_train(spark, data_dir))
+    return comoving_groups(histories, read_table(spark, data_dir, "series_catalog"))
 
 
 CORRELATED_GROUPS_SQL = f"""

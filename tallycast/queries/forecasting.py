@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.models.smoothing import smoothing_forecast
 from tallycast.operators import seasonal
 from tallycast.operators.forecasts import FREQUENCIES, dated_steps, future_periods
 from tallycast.operators.pooling import top_down_forecast
@@ -16,11 +17,11 @@ from tallycast.queries.inputs import (
     SERIES_GROUPS_SQL,
     TIMELINE,
     channel_records,
+    delivered_panel,
     dense_panel_sql,
     holdout_records,
     offense_events,
     series_groups,
-    weekly_cells,
 )
 from tallycast.sources.tables import read_table, table_path
 from tallycast.timeline import QUANTILES, ForecastDates
@@ -106,7 +107,7 @@ LEFT JOIN by_step USING (series, k) GROUP BY series
 
 def seasonal_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each series by seasonal exponential smoothing, a baseline that follows changes in level."""
-    return seasonal.smoothing_forecast(channel_records(spark, data_dir, "train"), TIMELINE.horizon)
+    return smoothing_forecast(channel_records(spark, data_dir, "train"), TIMELINE.horizon)
 
 
 def backtest_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ QUALIFY row_number() OVER (PARTITION BY series ORDER BY rmse, cand_id) = 1
 
 def group_top_down_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each agency's broader groups and share that out, so that sparse series borrow a season."""
-    return top_down_forecast(weekly_cells(spark, data_dir), series_groups(spark, data_dir), TIMELINE)
+    return top_down_forecast(delivered_panel(spark, data_dir), series_groups(spark, data_dir), TIMELINE)
 
 
 TOP_DOWN_FORECAST_SQL = f"""

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import parse_counts
-from tallycast.operators.cells import clean_cells, train_split
+from tallycast.operators.cells import train_split
 from tallycast.operators.features import with_category_group
 from tallycast.operators.panel import count_events
 from tallycast.operators.records import current_records, with_holdout
 from tallycast.sources.tables import read_table
 from tallycast.timeline import Timeline
-from tallycast.workspace import task_count
 
 TIMELINE = Timeline()
 
@@ -50,13 +49,13 @@ panel AS (
 )"""
 
 
-def weekly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the panel that the agencies delivered."""
-    return clean_cells(read_table(spark, data_dir, "weekly_counts"))
+def delivered_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel rows as the agencies delivered them."""
+    return read_table(spark, data_dir, "weekly_counts")
 
 
-def train_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_cells(train_split(read_table(spark, data_dir, "weekly_counts"), TIMELINE.cutoff))
+def delivered_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return train_split(delivered_panel(spark, data_dir), TIMELINE.cutoff)
 
 
 CELLS_SQL = f"""
@@ -69,16 +68,15 @@ cells AS (
 
 
 def channel_records(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:
-    """The current record of each series in one channel, with numbers, spread out for heavy work on each."""
+    """The current record of each series in one channel, with its counts as numbers."""
     records = current_records(read_table(spark, data_dir, "series_records"), channel)
-    return records.repartition(task_count(spark), "series").withColumn("target", parse_counts(F.col("target")))
+    return records.withColumn("target", parse_counts(F.col("target")))
 
 
 def holdout_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for the train channel, with the test values that follow each record as `actual`."""
     holdouts = with_holdout(read_table(spark, data_dir, "series_records"), TIMELINE.horizon)
-    numbers = {name: parse_counts(F.col(name)) for name in ("target", "actual")}
-    return holdouts.repartition(task_count(spark), "series").withColumns(numbers)
+    return holdouts.withColumns({name: parse_counts(F.col(name)) for name in ("target", "actual")})
 
 
 RECORDS_SQL = f"""

@@ -95,8 +95,8 @@ FROM grid LEFT JOIN by_week USING (week_start, series) GROUP BY week_start, seri
 
 def panel_sparse_by_precinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident ids per precinct and week, without zero-fill."""
-    offenses = read_table(spark, data_dir, "offenses")
-    return panel.count_events(offenses, "year_week", time="reported_date", series=["precinct_id"], counted="incident_id")
+    offenses, series = read_table(spark, data_dir, "offenses"), ["precinct_id"]
+    return panel.count_events(offenses, "year_week", time="reported_date", series=series, counted="incident_id")
 
 
 PANEL_SPARSE_BY_PRECINCT_SQL = """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import quality
-from tallycast.plans.studies import audit_forecasts, audit_panel
+from tallycast.plans.audits import audit_forecasts, audit_panel
 from tallycast.queries.inputs import COUNT_SQL, LABEL_SQL, OFFENSE_EVENTS_SQL, RECORDS_SQL, TIMELINE
 from tallycast.sources.tables import read_table
 from tallycast.workspace import new_folder

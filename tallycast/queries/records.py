@@ -18,10 +18,10 @@ from tallycast.queries.inputs import (
     SERIES_GROUPS_SQL,
     TIMELINE,
     channel_records,
+    delivered_panel,
+    delivered_train,
     dense_panel_sql,
     offense_events,
-    train_cells,
-    weekly_cells,
 )
 from tallycast.sources.tables import read_table
 from tallycast.workspace import new_folder
@@ -29,7 +29,7 @@ from tallycast.workspace import new_folder
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable five-row preview of the delivered panel."""
-    return cells.first_cells(weekly_cells(spark, data_dir), 5)
+    return cells.first_cells(cells.clean_cells(delivered_panel(spark, data_dir)), 5)
 
 
 PANEL_PREVIEW_SQL = f"""
@@ -41,7 +41,7 @@ FROM cells QUALIFY row_no <= 5
 
 def split_with_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cell its series' first week, and split the panel at the cut-off."""
-    return cells.with_start_and_split(weekly_cells(spark, data_dir), TIMELINE.cutoff)
+    return cells.with_start_and_split(cells.clean_cells_by_series(delivered_panel(spark, data_dir)), TIMELINE.cutoff)
 
 
 SPLIT_WITH_START_SQL = f"""
@@ -53,7 +53,7 @@ FROM cells
 
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series, periods, span and mean count of the train, holdout and full sets."""
-    return cells.profile_splits(weekly_cells(spark, data_dir), TIMELINE.cutoff)
+    return cells.profile_splits(cells.clean_cells(delivered_panel(spark, data_dir)), TIMELINE.cutoff)
 
 
 SPLIT_PROFILE_SQL = f"""
@@ -68,12 +68,12 @@ GROUP BY split
 
 def approx_split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick profile of the raw train and full sets, with estimated numbers of series and periods."""
-    return cells.estimate_splits(read_table(spark, data_dir, "weekly_counts"), TIMELINE.cutoff)
+    return cells.estimate_splits(delivered_panel(spark, data_dir), TIMELINE.cutoff)
 
 
 def series_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' history up to every week: its length, running total and latest value."""
-    return cells.running_history(weekly_cells(spark, data_dir))
+    return cells.running_history(cells.clean_cells_by_series(delivered_panel(spark, data_dir)))
 
 
 SERIES_PREFIX_SQL = f"""
@@ -135,7 +135,7 @@ FROM series_groups
 
 def dynamic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training series with month and year lists that are aligned with the target and cover the horizon."""
-    return features.calendar_feature_records(train_cells(spark, data_dir), TIMELINE)
+    return features.calendar_feature_records(cells.clean_histories(delivered_train(spark, data_dir)), TIMELINE)
 
 
 DYNAMIC_FEATURES_SQL = f"""
@@ -159,7 +159,8 @@ FROM weeks LEFT JOIN months USING (year_week) GROUP BY series
 
 def event_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each cell whose week has a holiday, a political event or any scheduled event."""
-    return features.with_event_flags(weekly_cells(spark, data_dir), read_table(spark, data_dir, "scheduled_events"))
+    scheduled = read_table(spark, data_dir, "scheduled_events")
+    return features.with_event_flags(cells.clean_cells(delivered_panel(spark, data_dir)), scheduled)
 
 
 EVENT_INDICATOR_SQL = f"""

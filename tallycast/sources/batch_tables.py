@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallycast.sources.files import matching_paths, write_document
+from tallycast.workspace import as_table
 
 _MARKER = "_COMMITTED"
 
@@ -53,9 +54,7 @@ class KeyedTable:
     made, which keeps reading cheap; the folders before it are then no longer read and may be expired.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], copy_every: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], copy_every: int = 16) -> None:
         self.keys = list(keys)
         self.copy_every = copy_every
         self._changes = AppendedTable(spark, f"{path}/changes", f"{schema}, deleted boolean, batch bigint")
@@ -65,6 +64,10 @@ class KeyedTable:
         """Whether the table is complete up to this batch. Batch numbers must ascend."""
         return batch <= max(self._changes.batches(), default=-1)
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been stored yet."""
+        return not self._changes.batches()
+
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
         batches, copies = self._changes.batches(), self._copies.batches()
@@ -81,7 +84,7 @@ class KeyedTable:
         return base.join(changes, self.keys, "left_anti").select(base.columns).unionByName(_standing(newest))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`."""
+        """The stored rows whose key occurs in `rows`, which must have one row per key."""
         return self.read().join(rows.select(*self.keys), self.keys, "left_semi")
 
     def written_by(self, batch: int) -> DataFrame:
@@ -100,10 +103,17 @@ class KeyedTable:
             self._copies.append(batch, self.read())
 
     def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Commit what `combine`, which leaves one row per key, makes of `rows` and their stored counterparts."""
-        if not self.has(batch):
-            stored = self.lookup(rows)
-            self.commit(batch, combine(stored.unionByName(rows.select(stored.columns))))
+        """Upsert `rows`, one per key. `combine` makes one row per key of them and their stored counterparts.
+
+        The batch is written out first. Spark then knows its size, and looks a small one up without
+        shuffling the table.
+        """
+        if self.has(batch):
+            return
+        if not self.is_empty():
+            incoming = as_table(rows)
+            rows = combine(self.lookup(incoming).unionByName(incoming))
+        self.commit(batch, rows)
 
 
 def _standing(changes: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallycast.sources.lines import name_of_file
 from tallycast.sources.tables import SCHEMAS
 
 
@@ -12,10 +14,18 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """The files that land in `folder` as a stream, with the declared schema of one of the input tables."""
-    reader = spark.readStream.schema(SCHEMAS[table]).format(file_format)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return spark.readStream.load(folder, file_format, SCHEMAS[table], **_batch_limit(files_per_batch))
+
+
+def read_arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The text files that land in `folder` as a stream of lines. A `line_id` is a hash of file and text."""
+    lines = spark.readStream.options(**_batch_limit(files_per_batch)).text(folder)
+    named = lines.select(name_of_file().alias("file_name"), F.col("value").alias("line"))
+    return named.select(F.xxhash64("file_name", "line").alias("line_id"), "file_name", "line")
+
+
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
 
 
 class StreamJob(ABC):

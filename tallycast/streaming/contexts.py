@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import tail
-from tallycast.operators.cells import clean_cells
-from tallycast.operators.records import HISTORY_SCHEMA, merge_histories, pack_histories, with_span
+from tallycast.operators.cells import clean_histories
+from tallycast.operators.records import HISTORY_SCHEMA, merge_histories, with_span
 from tallycast.sources.batch_tables import KeyedTable
 from tallycast.streaming.arrivals import StreamJob
 from tallycast.timeline import Timeline
@@ -23,10 +23,11 @@ class SeriesContexts(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/contexts", HISTORY_SCHEMA, ["series"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.merge(batch, pack_histories(clean_cells(rows)), self._latest_cells)
+        self.table.merge(batch, self._cut(clean_histories(rows)), lambda both: self._cut(merge_histories(both)))
 
     def read(self) -> DataFrame:
-        return with_span(self.table.read()).select("series", "start", "last_week", F.col("cells.target").alias("context"))
+        context = F.col("cells.target").alias("context")
+        return with_span(self.table.read()).select("series", "start", "last_week", context)
 
-    def _latest_cells(self, histories: DataFrame) -> DataFrame:
-        return merge_histories(histories).withColumn("cells", tail(F.col("cells"), self.context))
+    def _cut(self, histories: DataFrame) -> DataFrame:
+        return histories.withColumn("cells", tail(F.col("cells"), self.context))

@@ -38,14 +38,16 @@ class DistinctDailyCounts(StreamJob):
     an offense that was loaded before its reported date. A batch consults only the days that it spans.
     """
 
+    CELL = ["date", "series"]
+    OFFENSE = [*CELL, "offense_id"]
+
     def __init__(self, spark: SparkSession, folder: str, late_days: int = 28) -> None:
         super().__init__(folder)
         self.late_days = late_days
+        cell = "date date, series string"
         self.late = AppendedTable(spark, f"{folder}/late", SCHEMAS["offenses"])
-        self.counted = KeyedTable(
-            spark, f"{folder}/counted", "date date, series string, offense_id bigint", ["date", "series", "offense_id"]
-        )
-        self.table = KeyedTable(spark, f"{folder}/counts", "date date, series string, target bigint", ["date", "series"])
+        self.counted = KeyedTable(spark, f"{folder}/counted", f"{cell}, offense_id bigint", self.OFFENSE)
+        self.table = KeyedTable(spark, f"{folder}/counts", f"{cell}, target bigint", self.CELL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=["offense_id", "reported_date", "offense_category_id"])
@@ -53,16 +55,19 @@ class DistinctDailyCounts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         is_late = load_delay() > self.late_days
         self.late.append(batch, rows.where(is_late))
-        offenses = checkpoint(
-            rows.where(~is_late)
-            .select(F.to_date("reported_date").alias("date"), F.col("offense_category_id").alias("series"), "offense_id")
-            .distinct()
-        )
-        first, last = offenses.agg(F.min("date"), F.max("date")).first()
-        known = self.counted.read().where(F.col("date").between(first, last))
-        self.counted.commit(batch, offenses.join(known, self.counted.keys, "left_anti").sortWithinPartitions("date"))
-        new_counts = self.counted.written_by(batch).groupBy("date", "series").agg(F.count("*").alias("target"))
-        self.table.merge(batch, new_counts, lambda counts: counts.groupBy("date", "series").agg(F.sum("target").alias("target")))
+        self.counted.commit(batch, self._uncounted(rows.where(~is_late)))
+        new_counts = self.counted.written_by(batch).groupBy(*self.CELL).agg(F.count("*").alias("target"))
+        self.table.merge(batch, new_counts, lambda both: both.groupBy(*self.CELL).agg(F.sum("target").alias("target")))
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _uncounted(self, rows: DataFrame) -> DataFrame:
+        """The offenses of a batch that their cell has not seen yet."""
+        cell = {"date": F.to_date("reported_date"), "series": F.col("offense_category_id")}
+        offenses = rows.withColumns(cell).select(*self.OFFENSE)
+        if self.counted.is_empty():
+            return offenses.distinct()
+        first, last = offenses.agg(F.min("date"), F.max("date")).first()
+        known = self.counted.read().where(F.col("date").between(first, last))
+        return offenses.distinct().join(known, self.OFFENSE, "left_anti")

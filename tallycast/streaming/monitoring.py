@@ -1,5 +1,7 @@
 """Watching forecasts and actual counts against each other as either of them arrives."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,35 +12,39 @@ from tallycast.operators.forecasts import current_forecasts
 from tallycast.operators.records import pack_histories
 from tallycast.sources.batch_tables import AppendedTable, KeyedTable
 from tallycast.sources.forecast_json import FINISHED_FILES, parse_median_lines
-from tallycast.sources.lines import file_matches
-from tallycast.sources.tables import LINE_SCHEMA
+from tallycast.sources.lines import REJECTED_SCHEMA, file_matches, sort_lines
 from tallycast.streaming.arrivals import StreamJob
 from tallycast.timeline import Timeline
-from tallycast.workspace import as_lookup_table, checkpoint
+from tallycast.workspace import as_table, checkpoint
 
 
 class ForecastScores(StreamJob):
     """The error of every forecast record in a stream of raw lines, against a fixed delivered panel."""
 
+    SCHEMA = "line_id bigint, series string, n_points bigint, rmse double"
+
     def __init__(self, delivered: DataFrame, folder: str, timeline: Timeline = Timeline()) -> None:
         super().__init__(folder)
-        spark = delivered.sparkSession
-        histories = pack_histories(cells_by_step(delivered, timeline.weeks))
-        self.actuals = as_lookup_table(histories.select("series", "cells.step", "cells.target"))
-        self.table = AppendedTable(spark, f"{folder}/scores", "line_id bigint, series string, n_points bigint, rmse double")
-        self.quarantine = AppendedTable(spark, f"{folder}/quarantine", f"{LINE_SCHEMA}, reason string")
+        self.delivered = delivered
+        self.timeline = timeline
+        self.table = AppendedTable(delivered.sparkSession, f"{folder}/scores", self.SCHEMA)
+        self.quarantine = AppendedTable(delivered.sparkSession, f"{folder}/quarantine", REJECTED_SCHEMA)
+
+    @cached_property
+    def actuals(self) -> DataFrame:
+        """Per series, the lists `step` and `target` of its cells in the horizon; built once for all batches."""
+        histories = pack_histories(cells_by_step(self.delivered, self.timeline.weeks))
+        return as_table(histories.select("series", "cells.step", "cells.target"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_median_lines(stream.where(file_matches(FINISHED_FILES)))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        is_ok = F.col("status") == "ok"
-        parsed = checkpoint(rows.withColumn("line", F.when(~is_ok, F.col("line"))))
-        self.quarantine.append(batch, parsed.where(~is_ok).select("line_id", "file_name", "line", F.col("status").alias("reason")))
+        records, rejected = sort_lines(rows)
+        self.quarantine.append(batch, rejected)
         predicted = F.transform("step", lambda step: F.get("median", step - 1))
         scores = (
-            parsed.where(is_ok)
-            .join(self.actuals, "series", "left")
+            records.join(self.actuals, "series", "left")
             .select("line_id", "series", fields_once(error_sums(predicted, F.col("target"))))
             .withColumn("rmse", rmse_from_sums(F.col("squared_error"), F.col("n_points")))
         )
@@ -56,12 +62,18 @@ class BandAlerts(StreamJob):
     """
 
     SCHEMA = "series string, year_week string, target double, q10 double, q90 double, direction string"
+    CELL = ["series", "year_week"]
 
     def __init__(self, archive: DataFrame, folder: str, timeline: Timeline = Timeline()) -> None:
         super().__init__(folder)
+        self.archive = archive
         self.timeline = timeline
-        self.bands = as_lookup_table(current_forecasts(archive, ["q10", "q90"], keys=["series"]))
-        self.table = KeyedTable(archive.sparkSession, f"{folder}/alerts", self.SCHEMA, ["series", "year_week"])
+        self.table = KeyedTable(archive.sparkSession, f"{folder}/alerts", self.SCHEMA, self.CELL)
+
+    @cached_property
+    def bands(self) -> DataFrame:
+        """Per series, the lists `q10` and `q90` of its latest forecast; built once for all batches."""
+        return as_table(current_forecasts(self.archive, ["q10", "q90"], keys=["series"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return cells_by_step(stream, self.timeline.weeks)
@@ -69,14 +81,15 @@ class BandAlerts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         # Spark's state moves on only if the batch is computed, even one that the table already has.
         cells = checkpoint(rows)
-        direction, alerted = F.col("direction"), F.col("alerted")
+        direction = F.col("direction")
+        standing = self.table.read().select(*self.CELL, F.col("target").alias("alerted"))
         changes = (
             cells.join(self.bands, "series")
             .withColumns({bound: F.get(bound, F.col("step") - 1) for bound in ("q10", "q90")})
             .withColumn("direction", band_side(F.col("target"), F.col("q10"), F.col("q90")))
-            .join(self.table.read().select(*self.table.keys, F.col("target").alias("alerted")), self.table.keys, "left")
-            .where(~alerted.eqNullSafe(F.when(direction.isNotNull(), F.col("target"))))
-            .select(*self.table.keys, "target", "q10", "q90", direction, direction.isNull().alias("deleted"))
+            .join(standing, self.CELL, "left")
+            .where(~F.col("alerted").eqNullSafe(F.when(direction.isNotNull(), F.col("target"))))
+            .select(*self.CELL, "target", "q10", "q90", direction, direction.isNull().alias("deleted"))
         )
         self.table.commit(batch, changes)
 

@@ -38,13 +38,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_lookup_table(rows: DataFrame) -> DataFrame:
-    """Write `rows` out before they are joined to a table that may have hot keys.
+def as_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a Parquet table. Unlike with a checkpoint, Spark then knows their real size.
 
-    Spark then knows their real size. It broadcasts them if they are small, and otherwise can split the
-    other side's hot partitions, which it cannot do while one side of the join is an aggregate.
+    In a join it broadcasts them if they are small. Otherwise it can split the other side's hot partitions,
+    which it cannot do while one side is an aggregate.
     """
-    path = new_folder(rows.sparkSession, "lookup")
+    path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
