@@ -1,6 +1,7 @@
 """Saving shared models under a name, as JSON, and loading them again."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,15 @@ from tallycast.sources.files import read_document, write_document
 FAMILIES: dict[str, type[SharedModel]] = {"regression": SeasonalRegression, "recurrent": RecurrentNetwork}
 
 
+def find_family(name: str, settings: Iterable[str] = ()) -> type[SharedModel]:
+    """The model family of that name, which must have all of the named `settings`."""
+    if name not in FAMILIES:
+        raise ValueError(f"unknown model family {name!r}; choose from {', '.join(FAMILIES)}")
+    if unknown := set(settings) - set(FAMILIES[name].RANGES):
+        raise ValueError(f"the {name} model has no setting {', '.join(sorted(unknown))}")
+    return FAMILIES[name]
+
+
 def save_model(spark: SparkSession, folder: str, name: str, model: SharedModel) -> None:
     family = next(family for family, kind in FAMILIES.items() if isinstance(model, kind))
     parameters = {field.name: getattr(model, field.name) for field in fields(model)}

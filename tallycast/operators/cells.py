@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.functions.numbers import DELIVERED_DIGITS, parse_count
+from tallycast.functions.numbers import DELIVERED_DIGITS, is_count, parse_count
 from tallycast.functions.periods import is_label
 
 # Distinct-count sketches of 2**14 buckets err by 0.8% on average.
@@ -18,6 +18,11 @@ def has_cell_key(grain: str = "year_week") -> Column:
     return F.col("series").isNotNull() & is_label(grain, F.col("year_week"))
 
 
+def usable_rows(delivered: DataFrame) -> DataFrame:
+    """The delivered rows that name a weekly cell and hold a count, repeats included."""
+    return delivered.where(has_cell_key() & is_count(F.col("target")))
+
+
 def _blocks(delivered: DataFrame, count: Column, grain: str = "year_week") -> DataFrame:
     """The largest `count` of each cell. Restated counts only grow, so that is the current one.
 
@@ -106,9 +111,14 @@ def running_history(cells: DataFrame) -> DataFrame:
     )
 
 
-def first_cells(cells: DataFrame, count: int) -> DataFrame:
-    """The first cells by week and series, numbered: a preview that is the same on every run."""
-    first = cells.orderBy("year_week", "series").limit(count)
+def first_cells(delivered: DataFrame, count: int) -> DataFrame:
+    """The first cells by week and series, numbered: a preview that is the same on every run.
+
+    They lie within the first `count` weeks that have a cell, so only the rows of those weeks are shuffled.
+    """
+    weeks = usable_rows(delivered).select("year_week").distinct().orderBy("year_week").limit(count)
+    early = delivered.where(F.col("year_week") <= weeks.agg(F.max("year_week")).scalar())
+    first = clean_cells(early).orderBy("year_week", "series").limit(count)
     listed = first.agg(F.sort_array(F.collect_list(F.struct("year_week", "series", "target"))).alias("cells"))
     return listed.select(F.posexplode("cells")).select((F.col("pos") + 1).alias("row_no"), "col.*")
 

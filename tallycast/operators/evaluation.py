@@ -1,13 +1,13 @@
 """Judging delivered forecasts against the counts that came in."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import constant, count_where, length
-from tallycast.functions.numbers import band_side, is_count, is_finite, percentiles, rmse
-from tallycast.operators.cells import clean_cells_by_series, has_cell_key
+from tallycast.functions.numbers import band_side, is_finite, percentiles, rmse
+from tallycast.operators.cells import clean_cells_by_series, usable_rows
 from tallycast.operators.features import UNASSIGNED
 from tallycast.operators.forecasts import current_forecasts
 from tallycast.operators.relational import repeat_for
@@ -48,6 +48,7 @@ def median_errors(actuals: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def accuracy(errors: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of `median_errors`: the size of the errors, and the totals that show whether they lean one way."""
     return errors.groupBy(*by).agg(
         F.count("*").alias("n_points"),
         rmse(F.col("error")).alias("rmse"),
@@ -98,6 +99,29 @@ def leaderboard(delivered: DataFrame, archive: DataFrame, timeline: Timeline) ->
     )
 
 
+def errors_on_common_points(holdouts: DataFrame, forecasts: Mapping[str, DataFrame]) -> DataFrame:
+    """Each named forecaster's pooled error, over the `actual` values for which all of them have a forecast.
+
+    Each of the `forecasts` has two columns: the series and a list by step.
+    """
+    lists = holdouts.select("series", "actual")
+    for name, rows in forecasts.items():
+        lists = lists.join(rows.toDF("series", name).hint("merge"), "series")
+
+    def score(name: str) -> Column:
+        error = F.col(name) - F.col("actual")
+        return F.struct(
+            F.lit(name).alias("forecaster"),
+            F.count("*").alias("n_points"),
+            rmse(error).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg(error).alias("bias"),
+        )
+
+    points = lists.select(F.inline(F.arrays_zip("actual", *forecasts))).dropna()
+    return points.agg(F.array(*map(score, forecasts)).alias("scores")).select(F.inline("scores"))
+
+
 def calibration(actuals: DataFrame, archive: DataFrame) -> DataFrame:
     """Per model and quantile: the share of actuals at or below it, and its quantile (pinball) loss."""
     bounds = (F.struct(F.lit(level).alias("level"), F.col(name).alias("bound")) for name, level in QUANTILES.items())
@@ -142,7 +166,7 @@ def breach_runs(actuals: DataFrame, archive: DataFrame, min_weeks: int = 2) -> D
 
 def coverage(delivered: DataFrame, archive: DataFrame, timeline: Timeline) -> DataFrame:
     """Per model and series, how many weeks of the horizon have an actual, a forecast, and both."""
-    reporting = delivered.where(has_cell_key() & is_count(F.col("target"))).select("series").distinct()
+    reporting = usable_rows(delivered).select("series").distinct()
     steps = cells_by_step(delivered, timeline.weeks).groupBy("series").agg(F.collect_list("step").alias("steps"))
     expected = repeat_for(reporting.join(steps, "series", "left"), archive.select("model_name").distinct())
     counts = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.functions.numbers import percentiles
-from tallycast.functions.periods import label_week, label_year, week_label
+from tallycast.functions.periods import label_week, label_year, period_key, period_label
 from tallycast.operators.cells import SKETCH_BITS
 from tallycast.operators.features import covered_days
 from tallycast.operators.panel import at_grains
@@ -163,9 +163,11 @@ def lift_by_event_kind(daily: DataFrame, scheduled: DataFrame) -> DataFrame:
 
 def weekly_sketches(events: DataFrame, *, time: str, series: str, counted: str) -> DataFrame:
     """Per series and week, the number of rows and a mergeable sketch of their distinct `counted` values."""
-    complete = events.where(F.col(time).isNotNull() & F.col(series).isNotNull() & F.col(counted).isNotNull())
-    return complete.groupBy(F.col(series).alias("series"), week_label(F.col(time)).alias("year_week")).agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_agg(counted, SKETCH_BITS).alias("sketch")
+    return (
+        events.where(F.col(time).isNotNull() & F.col(series).isNotNull() & F.col(counted).isNotNull())
+        .groupBy(period_key("year_week", F.col(time)).alias("year_week"), F.col(series).alias("series"))
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(counted, SKETCH_BITS).alias("sketch"))
+        .withColumn("year_week", period_label("year_week", F.col("year_week")))
     )
 
 

@@ -95,7 +95,7 @@ def borrowed_season_forecast(
 def _by_week_of_year(records: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per element, with its `week` of the year. A record without a usable start ends at the cut-off."""
     weeks_after_cutoff = F.col("position") - F.col("length")
-    counted_back = F.pmod(label_week(F.lit(timeline.cutoff)) - 1 + weeks_after_cutoff, WEEKS_PER_YEAR) + 1
+    counted_back = F.pmod(timeline.week - 1 + weeks_after_cutoff, WEEKS_PER_YEAR) + 1
     return unpack_records(records).withColumn("week", F.coalesce(label_week(F.col("year_week")), counted_back))
 
 

@@ -106,17 +106,18 @@ def label_calendar(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.posexplode(labels).alias("place", "year_week"))
 
 
-def unpack_records(records: DataFrame) -> DataFrame:
+def unpack_records(records: DataFrame, offset: Column | int = 0) -> DataFrame:
     """One row per element: `position`, `target`, and the `year_week` that many labels after `start`.
 
-    The week is null if the start is no week label. The other columns are kept.
+    The week is null if the start is no week label. The other columns are kept. A list that continues a
+    record, as its forecast does, has that record's length as `offset`.
     """
     calendar = F.broadcast(label_calendar(records.sparkSession))
     kept = [name for name in records.columns if name != "target"]
     return (
         records.join(calendar.toDF("first_place", "start"), "start", "left")
         .select(*kept, "first_place", F.posexplode("target").alias("position", "target"))
-        .withColumn("place", F.col("first_place") + F.col("position"))
+        .withColumn("place", F.col("first_place") + offset + F.col("position"))
         .join(calendar, "place", "left")
         .select(*kept, "position", "year_week", "target")
     )

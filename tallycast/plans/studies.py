@@ -1,14 +1,20 @@
-"""Jobs that inform the choice of a model: a search over plain settings, a rival model and learned groups."""
+"""Jobs that inform the choice of a model: a search over plain settings, rival forecasters and learned groups."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.arrays import mean_known
 from tallycast.models import shapes
 from tallycast.models.per_series import fit_each_series
-from tallycast.operators.seasonal import rank_candidates
+from tallycast.models.shared import score_records
+from tallycast.models.smoothing import smoothing_forecast
+from tallycast.operators.evaluation import errors_on_common_points
+from tallycast.operators.seasonal import quantile_forecast, rank_candidates
 from tallycast.plans.outcome import Outcome, finish
+from tallycast.plans.scoring import fit_model
 from tallycast.sources.tables import store_table
 from tallycast.timeline import Timeline
+from tallycast.workspace import checkpoint
 
 
 def search_candidates(
@@ -27,6 +33,20 @@ def fit_series_models(records: DataFrame, output: str, horizon: int = Timeline.h
     return finish(output, fits, failed=failed.count())
 
 
+def compare_forecasters(holdouts: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
+    """Fit the baselines, the per-series models and the untuned shared regression, and judge them side by side."""
+    holdouts, horizon = checkpoint(holdouts), timeline.horizon
+    records = holdouts.select("series", "target")
+    forecasts = {
+        "train_mean": records.select("series", F.array_repeat(mean_known(F.col("target")), horizon)),
+        "seasonal_median": quantile_forecast(records, timeline).select("series", "q50"),
+        "seasonal_smoothing": smoothing_forecast(records, horizon).select("series", "forecast"),
+        "per_series_model": fit_each_series(records, horizon).select("series", "forecast"),
+        "shared_regression": score_records(records, fit_model(records, timeline=timeline)).select("series", "q50"),
+    }
+    return errors_on_common_points(holdouts, forecasts)
+
+
 def cluster_shapes(cells: DataFrame, output: str, clusters: int = 6) -> DataFrame:
     """Cluster the series by yearly pattern, and write the clusters' mean `profiles`."""
     clustered = shapes.cluster_profiles(shapes.yearly_profiles(cells), clusters)

@@ -1,7 +1,7 @@
 """Stored tables that are kept current load by load.
 
 Each class merges one numbered batch at a time into a folder. A batch that is already in is skipped, so a
-stopped job can simply be started again with the same batches. The order of their content does not matter.
+stopped job can simply be started again with the same batches. Their order does not matter.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ from tallycast.workspace import as_table
 
 class KeptTable(Protocol):
     def merge(self, batch: int, rows: DataFrame, /) -> None:
-        """Take in one batch. Its number must be higher than those before, unless it is a replay."""
+        """Take in one batch, unless the table already has a batch of that number."""
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
@@ -90,28 +90,32 @@ class CurrentPanel:
         self.table = KeyedTable(spark, f"{folder}/panel", "year_week string, series string, target double", self.CELL)
 
     def merge(self, batch: int, offenses: DataFrame) -> None:
-        if self.table.has(batch):
-            return
-        self.ledger.commit(batch, self._new_versions(offenses))
+        if batch not in self.ledger.batches():
+            self.ledger.commit(batch, self._new_versions(offenses))
+        # After a stop, the ledger may be ahead of the panel by more than this batch.
+        for pending in self.ledger.batches()[len(self.table.batches()) :]:
+            self.table.commit(pending, self._changed_cells(pending))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _changed_cells(self, batch: int) -> DataFrame:
+        """The cells that a batch of the ledger moves, the zeros that it brings, and the cells that it empties."""
         stored = self.table.read()
         counts = stored.unionByName(self._moves(batch)).groupBy(*self.CELL).agg(F.sum("target").alias("target"))
         panel = zero_fill(counts.where(F.col("target") > 0), "year_week", ["series"])
-        changes = (
+        return (
             panel.join(stored.withColumnRenamed("target", "before"), self.CELL, "full")
             .where(~F.col("target").eqNullSafe(F.col("before")))
             .select(*self.CELL, "target", F.col("target").isNull().alias("deleted"))
         )
-        self.table.commit(batch, changes)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
 
     def _new_versions(self, offenses: DataFrame) -> DataFrame:
         """The offenses of a batch that are new, or newer than the ledger's version, which they `replaced`."""
         version, replaced = F.col("version"), F.col("replaced")
         identified = offenses.where(F.col("offense_id").isNotNull())
         loaded = identified.groupBy("offense_id").agg(F.max(F.struct(*self.VERSION)).alias("version"))
-        if self.ledger.is_empty():
+        if not self.ledger.batches():
             return loaded.withColumn("replaced", F.lit(None).cast(self.VERSION_TYPE))
         loaded = as_table(loaded)
         known = self.ledger.lookup(loaded).select("offense_id", version.alias("replaced"))

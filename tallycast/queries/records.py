@@ -29,7 +29,7 @@ from tallycast.workspace import new_folder
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable five-row preview of the delivered panel."""
-    return cells.first_cells(cells.clean_cells(delivered_panel(spark, data_dir)), 5)
+    return cells.first_cells(delivered_panel(spark, data_dir), 5)
 
 
 PANEL_PREVIEW_SQL = f"""

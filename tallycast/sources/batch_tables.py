@@ -1,8 +1,8 @@
-"""Parquet tables that take their rows batch by batch, exactly once.
+"""Parquet tables that take their rows batch by batch, exactly once, from one writer at a time.
 
-Each batch is written to a folder of its own and counts only once its marker stands beside it. A stop at
+Each batch is written to a folder of its own and counts only once it has a marker in `commits`. A stop at
 any moment therefore leaves the last complete table readable, and a batch that comes again is recognised
-by its number. Nothing is ever deleted here.
+by its number. Numbers may come in any order. No complete batch is ever changed or deleted here.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from tallycast.sources.files import matching_paths, write_document
 from tallycast.workspace import as_table
 
-_MARKER = "_COMMITTED"
-
 
 class AppendedTable:
     """A table that is the union of its numbered batches."""
@@ -25,16 +23,16 @@ class AppendedTable:
         self.schema = schema
 
     def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        markers = matching_paths(self.spark, f"{self.path}/batch-*/{_MARKER}")
-        return [int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers]
+        """The numbers of the complete batches, in the order in which they were stored."""
+        markers = matching_paths(self.spark, f"{self.path}/commits/*-batch-*")
+        return [int(marker.rpartition("-batch-")[2]) for marker in markers]
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store `rows` under a batch number, unless that batch is stored already."""
-        marker = f"{self._folder(batch)}/{_MARKER}"
-        if not matching_paths(self.spark, marker):
+        stored = self.batches()
+        if batch not in stored:
             rows.write.mode("overwrite").parquet(self._folder(batch))
-            write_document(self.spark, marker, {"batch": batch})
+            write_document(self.spark, f"{self.path}/commits/{len(stored):012d}-batch-{batch}", {"batch": batch})
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of all complete batches, or of the given ones."""
@@ -44,42 +42,38 @@ class AppendedTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch-{batch:012d}"
+        return f"{self.path}/batch-{batch}"
 
 
 class KeyedTable:
     """A table with one row per key, of which a batch rewrites only the rows that it touches.
 
     Readers lay the later batches over the latest full copy. Every `copy_every` batches a new full copy is
-    made, which keeps reading cheap; the folders before it are then no longer read and may be expired.
+    made, which keeps reading cheap; the batch folders before it are then no longer read and may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], copy_every: int = 16) -> None:
         self.keys = list(keys)
         self.copy_every = copy_every
-        self._changes = AppendedTable(spark, f"{path}/changes", f"{schema}, deleted boolean, batch bigint")
+        self._changes = AppendedTable(spark, f"{path}/changes", f"{schema}, deleted boolean, serial int")
         self._copies = AppendedTable(spark, f"{path}/copies", schema)
 
-    def has(self, batch: int) -> bool:
-        """Whether the table is complete up to this batch. Batch numbers must ascend."""
-        return batch <= max(self._changes.batches(), default=-1)
-
-    def is_empty(self) -> bool:
-        """Whether no batch has been stored yet."""
-        return not self._changes.batches()
+    def batches(self) -> list[int]:
+        """The numbers of the complete batches, in the order in which they were stored."""
+        return self._changes.batches()
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        batches, copies = self._changes.batches(), self._copies.batches()
+        batches, copies = self.batches(), self._copies.batches()
         if copies:
-            base, later = self._copies.read(copies[-1:]), [batch for batch in batches if batch > copies[-1]]
+            base, later = self._copies.read(copies[-1:]), batches[copies[-1] :]
         else:
             base, later = _standing(self._changes.read(batches[:1])), batches[1:]
         if not later:
             return base
         changes = newest = self._changes.read(later)
         if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("serial")))
             newest = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
         return base.join(changes, self.keys, "left_anti").select(base.columns).unionByName(_standing(newest))
 
@@ -93,14 +87,16 @@ class KeyedTable:
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Insert or update `rows`, one per key. Those with a true column `deleted` withdraw their key."""
-        if self.has(batch):
+        stored = self.batches()
+        if batch in stored:
             return
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        self._changes.append(batch, rows.withColumn("batch", F.lit(batch).cast("bigint")))
-        copied = max(self._copies.batches(), default=-1)
-        if sum(number > copied for number in self._changes.batches()) >= self.copy_every:
-            self._copies.append(batch, self.read())
+        serial = len(stored) + 1
+        self._changes.append(batch, rows.withColumn("serial", F.lit(serial)))
+        # A copy is numbered by how many batches it holds.
+        if serial - max(self._copies.batches(), default=0) >= self.copy_every:
+            self._copies.append(serial, self.read())
 
     def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert `rows`, one per key. `combine` makes one row per key of them and their stored counterparts.
@@ -108,13 +104,12 @@ class KeyedTable:
         The batch is written out first. Spark then knows its size, and looks a small one up without
         shuffling the table.
         """
-        if self.has(batch):
-            return
-        if not self.is_empty():
+        stored = self.batches()
+        if stored and batch not in stored:
             incoming = as_table(rows)
             rows = combine(self.lookup(incoming).unionByName(incoming))
         self.commit(batch, rows)
 
 
 def _standing(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("deleted")).drop("deleted", "batch")
+    return changes.where(~F.col("deleted")).drop("deleted", "serial")

@@ -46,7 +46,7 @@ class DistinctDailyCounts(StreamJob):
         self.late_days = late_days
         cell = "date date, series string"
         self.late = AppendedTable(spark, f"{folder}/late", SCHEMAS["offenses"])
-        self.counted = KeyedTable(spark, f"{folder}/counted", f"{cell}, offense_id bigint", self.OFFENSE)
+        self.counted = AppendedTable(spark, f"{folder}/counted", f"{cell}, offense_id bigint")
         self.table = KeyedTable(spark, f"{folder}/counts", f"{cell}, target bigint", self.CELL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ class DistinctDailyCounts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         is_late = load_delay() > self.late_days
         self.late.append(batch, rows.where(is_late))
-        self.counted.commit(batch, self._uncounted(rows.where(~is_late)))
-        new_counts = self.counted.written_by(batch).groupBy(*self.CELL).agg(F.count("*").alias("target"))
+        self.counted.append(batch, self._uncounted(rows.where(~is_late)))
+        new_counts = self.counted.read([batch]).groupBy(*self.CELL).agg(F.count("*").alias("target"))
         self.table.merge(batch, new_counts, lambda both: both.groupBy(*self.CELL).agg(F.sum("target").alias("target")))
 
     def read(self) -> DataFrame:
@@ -66,7 +66,7 @@ class DistinctDailyCounts(StreamJob):
         """The offenses of a batch that their cell has not seen yet."""
         cell = {"date": F.to_date("reported_date"), "series": F.col("offense_category_id")}
         offenses = rows.withColumns(cell).select(*self.OFFENSE)
-        if self.counted.is_empty():
+        if not self.counted.batches():
             return offenses.distinct()
         first, last = offenses.agg(F.min("date"), F.max("date")).first()
         known = self.counted.read().where(F.col("date").between(first, last))

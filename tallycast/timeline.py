@@ -54,6 +54,8 @@ class Timeline:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[0-9]{4}-[0-9]{2}", self.cutoff):
             raise ValueError(f"the cut-off must be a week label such as 2020-01, not {self.cutoff!r}")
+        if not 1 <= self.week <= date(self.year, 12, 28).isocalendar().week:
+            raise ValueError(f"no week {self.week} begins in {self.year}, so {self.cutoff} cannot be a cut-off")
         if self.context < 1 or self.horizon < 1:
             raise ValueError("context and horizon must be at least one week")
 
@@ -61,6 +63,10 @@ class Timeline:
     def year(self) -> int:
         return int(self.cutoff[:4])
 
+    @property
+    def week(self) -> int:
+        return int(self.cutoff[5:])
+
     @property
     def dates(self) -> ForecastDates:
         """The Wednesdays of the horizon.
@@ -68,7 +74,7 @@ class Timeline:
         A Wednesday on 31 December bears week 01 of the year that is ending, so a horizon with such a day
         is dated by its Thursdays, whose labels always ascend.
         """
-        first = date.fromisocalendar(self.year, int(self.cutoff[5:]), 3)
+        first = date.fromisocalendar(self.year, self.week, 3)
         wednesdays = ForecastDates(first, first + timedelta(weeks=self.horizon - 1))
         if all((day.month, day.day) != (12, 31) for day in wednesdays.days):
             return wednesdays

@@ -17,12 +17,30 @@ def spark(tmp_path_factory):
         # Far from UTC and with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.ui.retainedExecutions": "5",
+        "spark.driver.memory": "4g",
+        # Many short jobs on few rows never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
     }
     session = build_session("tests", settings)
     yield session
     session.stop()
 
 
+@pytest.fixture
+def session_settings(spark):
+    """A function that changes Spark settings until the end of the test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at three sizes."""
@@ -44,6 +62,11 @@ def sample_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
 def any_dir(request):
     """Each kind of data folder in turn."""

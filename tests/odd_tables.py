@@ -74,12 +74,16 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "offense_categories": [("a", "first"), ("A", "first"), ("", ""), ("null", None), ("unused", "last")],
         "weekly_counts": _weekly_counts(random),
         "series_records": _numbered(_series_records(random)),
-        "series_catalog": [(name, random.choice([9, 10, -1]), random.choice([*NAMES[:4], None])) for name in NAMES[:-1]],
+        "series_catalog": [
+            (name, random.choice([9, 10, -1]), random.choice([*NAMES[:4], None])) for name in NAMES[:-1]
+        ],
         "record_lines": _numbered(_record_lines(random)),
         "scoring_lines": _numbered(_scoring_lines(random)),
         "forecast_records": _numbered(_forecast_records(random)),
         "scheduled_events": _numbered(_scheduled_events()),
-        "tuning_candidates": _numbered([(155, 52), (155, 52), (0, 52), (8, -1), (1, 1), (30, 60), (2000, 100), (40, 7)]),
+        "tuning_candidates": _numbered(
+            [(155, 52), (155, 52), (0, 52), (8, -1), (1, 1), (30, 60), (2000, 100), (40, 7)]
+        ),
         "events": [(row[1] or 0, row[3], row[4]) for row in offenses],
     }
 
@@ -89,14 +93,17 @@ def _numbered(rows) -> list[tuple]:
 
 
 def _offenses(random: Random) -> list[tuple]:
-    year_ends = [datetime(year, 12, 28, 23, 59, 59) + timedelta(days) for year in range(2015, 2021) for days in range(8)]
+    year_ends = [
+        datetime(year, 12, 28, 23, 59, 59) + timedelta(days) for year in range(2015, 2021) for days in range(8)
+    ]
     skipped_hour = datetime(2018, 3, 11, 2, 30)
     anywhen = [datetime(2016, 1, 1) + timedelta(hours=random.randrange(44000)) for _ in range(250)]
     times = [*year_ends, skipped_hour, datetime(2020, 1, 1), datetime(1999, 1, 1), *anywhen]
     rows = []
     for _ in range(900):
         reported = random.choice(times)
-        loaded = datetime.combine(reported.date(), datetime.min.time()) + timedelta(random.choice([-400, 0, 1, 2, 7, 8, 28, 29, 500]))
+        delay = timedelta(random.choice([-400, 0, 1, 2, 7, 8, 28, 29, 500]))
+        loaded = datetime.combine(reported.date(), datetime.min.time()) + delay
         fields = [random.randrange(300), random.randrange(100), random.choice(NAMES), reported, random.randrange(3)]
         rows.append((*(None if random.random() < 0.06 else field for field in fields), None, None, loaded))
     only_null_ids = (None, None, "never counted", skipped_hour, 1, None, None, skipped_hour)
@@ -122,25 +129,33 @@ def _offense_lines(random: Random) -> list[str]:
 
 def _counts(random: Random, size: int) -> list[str | None]:
     level, peak, swing = random.choice([0, 1, 8, 40, 300, 5e8]), random.choice([0, 26]), random.choice([0, 0.6, 0.6])
-    waves = (level * (1 + swing * (math.cos((week - peak) * math.tau / 52) + random.random() / 2)) for week in range(size))
-    return [random.choice(BAD_COUNTS) if random.random() < 0.004 else f"{int(wave)}{random.choice(['', '.0'])}" for wave in waves]
+
+    def count(week: int) -> str | None:
+        wave = level * (1 + swing * (math.cos((week - peak) * math.tau / 52) + random.random() / 2))
+        return random.choice(BAD_COUNTS) if random.random() < 0.004 else f"{int(wave)}{random.choice(['', '.0'])}"
+
+    return [count(week) for week in range(size)]
 
 
 def _weekly_counts(random: Random) -> list[tuple]:
     rows = []
     spans = [WEEKS] * 8 + [WEEKS[215:], WEEKS[:25], WEEKS[100:126], WEEKS[::2], WEEKS[:1]]
     for name, weeks in zip([*NAMES, None], spans):
-        rows += [(week, name, count) for week, count in zip(weeks, _counts(random, len(weeks))) if random.random() > 0.002]
+        counts = _counts(random, len(weeks))
+        rows += [(week, name, count) for week, count in zip(weeks, counts) if random.random() > 0.002]
     restated = [(week, name, str(random.randrange(60))) for week, name, _ in random.sample(rows, 200)]
     mislabelled = [(label, random.choice(NAMES), "3") for label in [*BAD_LABELS, "2017-53", "2018-00", "2019-99"]]
     unusable = [("2019-07", "only dirt", count) for count in BAD_COUNTS]
-    return [*rows, *rows[::50], *restated, *mislabelled, *unusable, ("2018-77", None, "1"), (None, None, None), (None, "no weeks", "1")]
+    keyless = [("2018-77", None, "1"), (None, None, None), (None, "no weeks", "1")]
+    return [*rows, *rows[::50], *restated, *mislabelled, *unusable, *keyless]
 
 
 def _series_records(random: Random) -> list[tuple]:
     rows = []
-    for name, size in zip([*NAMES, None, *"bcdefgh"], [209, 209, 0, 1, 20, 51, 52, 104, 105, 207, 1000, 130, 209, *[209] * 7]):
-        values, start = _counts(random, size + random.choice([0, 10, 55, 55, 55])), random.choice(["2016-01", "2016-53", "2099-40", "2017-53", None])
+    sizes = [209, 209, 0, 1, 20, 51, 52, 104, 105, 207, 1000, 130, 209, *[209] * 7]
+    for name, size in zip([*NAMES, None, *"bcdefgh"], sizes):
+        values = _counts(random, size + random.choice([0, 10, 55, 55, 55]))
+        start = random.choice(["2016-01", "2016-53", "2099-40", "2017-53", None])
         rows += [("train", name, start, values[:size]), ("test", name, start, values)]
     return [
         ("train", "", "2001-01", ["1"]),
@@ -159,12 +174,18 @@ def _series_records(random: Random) -> list[tuple]:
 
 
 def _broken_json(line: str) -> list[str]:
-    return ["", "null", "5", "{}", line[:-1], line[:40], f"[{line}]", line + line, f"{line},{line}", f"{line} x", line + "]}", line.replace('"', "'")]
+    cut = [line[:-1], line[:40]]
+    extended = [f"[{line}]", line + line, f"{line},{line}", f"{line} x", line + "]}"]
+    return ["", "null", "5", "{}", *cut, *extended, line.replace('"', "'")]
 
 
 def _record_lines(random: Random) -> list[tuple]:
-    targets = [[], [None], ["26.0", "3"], [26, 26.0, -1.5, 1e300], [*BAD_COUNTS, 4, True, [1], {"a": 1}], "[1]", {"0": 1}, None]
-    records = [{"series": series, "target": target, "start": random.choice(["2016-01", "", 2016, None])} for series in [*NAMES[5:9], NAMES[-1], "", 5, None, ["a"]] for target in targets]
+    lists = [[], [None], ["26.0", "3"], [26, 26.0, -1.5, 1e300], [*BAD_COUNTS, 4, True, [1], {"a": 1}]]
+    records = [
+        {"series": series, "target": target, "start": random.choice(["2016-01", "", 2016, None])}
+        for series in [*NAMES[5:9], NAMES[-1], "", 5, None, ["a"]]
+        for target in [*lists, "[1]", {"0": 1}, None]
+    ]
     lines = [json.dumps(record, ensure_ascii=random.random() < 0.5, sort_keys=random.random() < 0.5) for record in records]
     lines += ['\t{ "x" : {"series": 1}, "target" : [ 1 ] , "series" : "a" } ', *_broken_json(lines[2])]
     return [(random.choice(["train/a.json", "test/b/c.json", "bare.json", "/rooted"]), line) for line in lines]
@@ -172,12 +193,20 @@ def _record_lines(random: Random) -> list[tuple]:
 
 def _bound(random: Random, level: float, oddities: list) -> list:
     size = random.choice([52] * 8 + [0, 10, 60])
-    return [random.choice(oddities) if random.random() < 0.01 else round(level * random.uniform(0.7, 1.3), 1) for _ in range(size)]
+    return [
+        random.choice(oddities) if random.random() < 0.01 else round(level * random.uniform(0.7, 1.3), 1)
+        for _ in range(size)
+    ]
 
 
 def _scoring_lines(random: Random) -> list[tuple]:
-    records = [{"series": name, "quantiles": {level: _bound(random, 20, [None, -1, 1e-7]) for level in ("0.1", "0.5", "0.25")}} for name in [*NAMES, "a", "unknown", None, 7]]
-    for quantiles in [{}, None, [1], {"0.50": [1]}, {"0.5": [1, "2"]}, {"0.5": None}, {"0.5": [3], "mean": 3}, {"0.5": [True]}]:
+    levels = ("0.1", "0.5", "0.25")
+    records = [
+        {"series": name, "quantiles": {level: _bound(random, 20, [None, -1, 1e-7]) for level in levels}}
+        for name in [*NAMES, "a", "unknown", None, 7]
+    ]
+    odd_medians = [{"0.5": [1, "2"]}, {"0.5": None}, {"0.5": [3], "mean": 3}, {"0.5": [True]}]
+    for quantiles in [{}, None, [1], {"0.50": [1]}, *odd_medians]:
         records.append({"series": "a", "quantiles": quantiles})
     lines = [json.dumps(record) for record in [*records, {"series": "a", "error": "failed"}]]
     unfinished = [(name, lines[0]) for name in ("s/a.json.out.tmp", "s/a.JSON.OUT", "s/a.json_out")]
@@ -188,7 +217,8 @@ def _forecast_records(random: Random) -> list[tuple]:
     rows = []
     for _ in range(70):
         oddities = [None, math.nan, math.inf, -math.inf, -2.0, 100.0]
-        lists = {name: None if random.random() < 0.04 else _bound(random, level, oddities) for name, level in (("q10", 5), ("q50", 20), ("q90", 45))}
+        levels = (("q10", 5), ("q50", 20), ("q90", 45))
+        lists = {name: None if random.random() < 0.04 else _bound(random, level, oddities) for name, level in levels}
         series, scored_at = random.choice([*NAMES[1:], "unknown", None]), datetime(2021, 1, random.randint(1, 3))
         rows.append((random.choice(["m", "M", ""]), series, scored_at, None if random.random() < 0.04 else lists))
     return [*rows, ("never named a series", None, datetime(2021, 1, 1), None)]

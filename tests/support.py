@@ -1,17 +1,36 @@
 """Comparing results, and plain readings of the tables that owe nothing to the library's Spark code."""
 
+import json
 import math
 import re
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallycast.queries.inputs import CELLS_SQL
 from tallycast.sources.tables import SCHEMAS, table_path
 
 
+class Stopped(Exception):
+    """Stands for a job's process being ended at the point where this is raised."""
+
+
+def stop(*_, **__):
+    raise Stopped
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Hand-written rows, sent as Arrow so that reading them takes no Python task."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -66,14 +85,23 @@ def write_lines(path: Path, lines: list[str]) -> str:
     return str(path)
 
 
+def stored_lines(folder: str) -> list[str]:
+    """The lines of the files that Spark wrote to a folder."""
+    return [line for path in sorted(Path(folder).glob("part-*")) for line in path.read_text("utf-8").splitlines()]
+
+
+def stored_json(folder: str) -> list[dict]:
+    return [json.loads(line) for line in stored_lines(folder)]
+
+
 def to_numbers(texts: list | None) -> np.ndarray:
     known = (text is not None and re.fullmatch(r"[0-9]{1,9}([.]0)?", text) for text in texts or [])
     return np.array([float(match[0]) if match else np.nan for match in known])
 
 
 def load_records(data_dir: str, channel: str) -> dict[str, np.ndarray]:
-    rows = sql_rows(data_dir, f"SELECT series, target FROM series_records WHERE channel = '{channel}' ORDER BY record_id")
-    return {series: to_numbers(texts) for series, texts in rows if series is not None}
+    statement = f"SELECT series, target FROM series_records WHERE channel = '{channel}' ORDER BY record_id"
+    return {series: to_numbers(texts) for series, texts in sql_rows(data_dir, statement) if series is not None}
 
 
 def load_cells(data_dir: str) -> dict[str, dict[str, float]]:

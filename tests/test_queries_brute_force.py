@@ -103,7 +103,8 @@ def test_weekly_quantiles_keep_their_rank_error(spark, any_dir):
 
 
 def test_error_quantiles_keep_their_rank_error(spark, any_dir):
-    errors = dict(sql_rows(any_dir, f"WITH {evaluation.POINTS_SQL} SELECT model_name, list(abs(e)) FROM errors GROUP BY 1"))
+    statement = f"WITH {evaluation.POINTS_SQL} SELECT model_name, list(abs(e)) FROM errors GROUP BY 1"
+    errors = dict(sql_rows(any_dir, statement))
     rows = evaluation.approx_error_quantiles(spark, any_dir).collect()
     assert_rows([row[:2] for row in rows], [(model, len(values)) for model, values in errors.items()])
     for row in rows:
@@ -133,7 +134,8 @@ def test_similar_series_come_close_to_the_most_similar(spark, any_dir):
 def test_shape_clusters_are_tight_and_measured_from_their_means(spark, any_dir):
     profiles = {}
     for series, cells in load_cells(any_dir).items():
-        by_number = [[count for week, count in cells.items() if week < "2020-01" and int(week[5:]) == number] for number in range(1, 53)]
+        train = [(int(week[5:]), count) for week, count in cells.items() if week < "2020-01"]
+        by_number = [[count for week, count in train if week == number] for number in range(1, 53)]
         if all(by_number) and np.mean(means := [np.mean(counts) for counts in by_number]) >= 5:
             profiles[series] = np.array(means) / np.mean(means)
     rows = learning.seasonal_shape_clusters(spark, any_dir).collect()
@@ -141,7 +143,8 @@ def test_shape_clusters_are_tight_and_measured_from_their_means(spark, any_dir):
     if not rows:
         return
     points, clusters = np.array([profiles[row.series] for row in rows]), np.array([row.cluster for row in rows])
-    distances = {cluster: np.linalg.norm(points - points[clusters == cluster].mean(axis=0), axis=1) for cluster in set(clusters)}
+    centres = {cluster: points[clusters == cluster].mean(axis=0) for cluster in set(clusters)}
+    distances = {cluster: np.linalg.norm(points - centre, axis=1) for cluster, centre in centres.items()}
     own = np.array([distances[cluster][index] for index, cluster in enumerate(clusters)])
     assert [row.distance for row in rows] == pytest.approx(own, abs=1e-9)
     assert np.mean(own <= np.min(list(distances.values()), axis=0) + 1e-12) >= 0.95
