@@ -26,12 +26,14 @@ class Elements(NamedTuple):
 
 
 def flatten(lists: Lists) -> Elements:
+    """All elements of a list column, without padding, so that one long list costs only its own length."""
     sizes = list_sizes(lists)
     rows = np.repeat(np.arange(len(sizes)), sizes)
     return Elements(rows, np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows], _values(lists))
 
 
 def list_sizes(lists: Lists) -> np.ndarray:
+    """The length of each list; 0 for null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
 
 

@@ -34,6 +34,7 @@ def tail(values: Column, size: int) -> Column:
 
 
 def count_where(values: Column, condition: Callable[[Column], Column]) -> Column:
+    """The number of elements for which `condition` is true, and not false or null."""
     return length(F.filter(values, lambda value: condition(value)))
 
 
@@ -46,6 +47,7 @@ def sum_known(values: Column) -> Column:
 
 
 def mean_known(values: Column) -> Column:
+    """The mean of the elements that are not null, or null if there are none."""
     return F.try_divide(sum_known(values), count_known(values))
 
 

@@ -24,7 +24,7 @@ def parse_count(text: Column, digits: int = DELIVERED_DIGITS) -> Column:
     return F.when(is_count(text, digits), text.try_cast("double"))
 
 
-def _parse_clean_counts(texts: Column) -> Column:
+def parse_clean_counts(texts: Column) -> Column:
     """A list as numbers if one look at its joined text shows nothing but counts and nulls; else null.
 
     An element that holds the separator itself, like `1,204`, may pass that look but then fails the cast.
@@ -35,7 +35,7 @@ def _parse_clean_counts(texts: Column) -> Column:
 
 def parse_counts(texts: Column) -> Column:
     """A list of delivered counts as numbers. Unusable elements become null in place; null becomes empty."""
-    return F.coalesce(_parse_clean_counts(texts), F.transform(texts, lambda text: parse_count(text)), F.array())
+    return F.coalesce(parse_clean_counts(texts), F.transform(texts, lambda text: parse_count(text)), F.array())
 
 
 def is_finite(value: Column) -> Column:
@@ -43,10 +43,6 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
-
-
 def rmse(error: Column) -> Column:
     """Aggregate: the root mean square of the errors that are not null."""
     return F.sqrt(F.avg(error * error))

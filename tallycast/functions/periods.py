@@ -35,6 +35,7 @@ def _dashed(key: Column) -> Column:
     return F.overlay(_digits(key, 6), F.lit("-"), 5, 0)
 
 
+_THURSDAY = 3
 _DAY, _PART_OF_YEAR = "[0-9]{4}-[0-9]{2}-[0-9]{2}", "[0-9]{4}-[0-9]{2}"
 
 GRAINS = {
@@ -60,6 +61,7 @@ def period_key(grain: str, time: Column) -> Column:
 
 
 def period_label(grain: str, key: Column) -> Column:
+    """The label of a `period_key`: text, or a date for the grains `date` and `week_start`."""
     return _grain(grain).label(key)
 
 
@@ -97,6 +99,11 @@ def label_week(label: Column) -> Column:
     return F.substring(label, 6, 2).try_cast("int")
 
 
+def label_key(label: Column) -> Column:
+    """A week label as its `period_key`. Unlike text, Spark finds the least and greatest number without sorting."""
+    return label_year(label) * 100 + label_week(label)
+
+
 def step_date(first: date, step: Column) -> Column:
     """The date of a weekly forecast step, counted from 1."""
     return F.date_add(F.lit(first), (step - 1) * 7)
@@ -124,13 +131,13 @@ def label_days(label: Column) -> Column:
     return F.filter(F.transform(days, F.date_from_unix_date), lambda day: F.weekofyear(day) == week)
 
 
-def label_month(label: Column) -> Column:
-    """The month that holds most of the days bearing a week label, or null if no day bears it.
+def week_month(year: Column, week: Column) -> Column:
+    """The month that holds most of the days labelled with a year and week, or null if there are none.
 
     That is the month of the week's Thursday, unless the label is only the January rest of a week 53.
     """
-    new_years_day, week = _new_years_day(label_year(label)), label_week(label)
-    thursday = F.date_add(F.next_day(F.date_sub(new_years_day, 1), "Thu"), (week - 1) * 7)
+    new_years_day = _new_years_day(year)
+    thursday = F.date_add(new_years_day, F.pmod(_THURSDAY - F.weekday(new_years_day), 7) + (week - 1) * 7)
     has_thursday = week.between(1, 52) | ((week == 53) & (F.month(thursday) == 12))
     is_january_rest = F.weekofyear(new_years_day) == week
     return F.when(has_thursday, F.month(thursday)).when(is_january_rest, 1)

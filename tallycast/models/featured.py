@@ -19,6 +19,7 @@ from tallycast.functions.periods import label_days, label_week
 from tallycast.operators.features import EVENT_KINDS, event_days_by_week
 from tallycast.operators.panel import number_periods, zero_fill
 from tallycast.timeline import WEEKS_PER_YEAR
+from tallycast.workspace import checkpoint
 
 SERIES = ("precinct_id", "offense_category_id")
 SEASON_TERMS = tuple(f"{wave}_{harmonic}" for harmonic in (1, 2, 3) for wave in ("cos", "sin"))
@@ -75,8 +76,8 @@ def training_calendar(train: DataFrame, scheduled: DataFrame) -> DataFrame:
 
 
 def series_levels(train: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each series' discounted mean count per week since the `position` at which its precinct opened."""
-    histories = (
+    """Each series' discounted mean count per week since the week in which its precinct `opened`."""
+    histories = checkpoint(
         train.join(F.broadcast(calendar), "year_week")
         .groupBy(*SERIES, "group_code")
         .agg(F.sum(F.col("weight") * F.col("target")).alias("total"), F.min("position").alias("first"))

@@ -24,12 +24,14 @@ def find_family(name: str, settings: Iterable[str] = ()) -> type[SharedModel]:
 
 
 def save_model(spark: SparkSession, folder: str, name: str, model: SharedModel) -> None:
+    """Write a model with its family and settings to `NAME.json`, replacing one of that name."""
     family = next(family for family, kind in FAMILIES.items() if isinstance(model, kind))
     parameters = {field.name: getattr(model, field.name) for field in fields(model)}
     write_document(spark, _model_path(folder, name), {"family": family, **parameters})
 
 
 def load_model(spark: SparkSession, folder: str, name: str) -> SharedModel:
+    """The model that was saved under `name`, ready to predict."""
     parameters = read_document(spark, _model_path(folder, name))
     if parameters is None:
         raise FileNotFoundError(f"no complete model named {name!r} in {folder}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import constant
-from tallycast.functions.periods import label_month, label_year, week_label
+from tallycast.functions.periods import label_week, label_year, week_label, week_month
 from tallycast.operators.relational import rank_rows
 from tallycast.timeline import Timeline
 
@@ -71,10 +71,10 @@ def with_event_flags(cells: DataFrame, scheduled: DataFrame) -> DataFrame:
 def calendar_feature_records(histories: DataFrame, timeline: Timeline) -> DataFrame:
     """Train records with `month_list` and `year_list`, which run on over the horizon."""
     weeks = F.concat("cells.year_week", constant(timeline.weeks, "array<string>"))
-    return histories.select(
+    return histories.withColumn("year_list", F.transform(weeks, label_year)).select(
         "series",
         F.get("cells", 0).year_week.alias("start"),
         F.col("cells.target").alias("target"),
-        F.transform(weeks, label_month).alias("month_list"),
-        F.transform(weeks, label_year).alias("year_list"),
+        F.zip_with("year_list", F.transform(weeks, label_week), week_month).alias("month_list"),
+        "year_list",
     )

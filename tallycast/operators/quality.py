@@ -1,11 +1,22 @@
 """Checks that show what would distort a panel, a record or a published forecast."""
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import count_where
-from tallycast.functions.numbers import finite_or_null, is_finite, parse_count
-from tallycast.functions.periods import is_week_label, iso_year, label_days, period_key, period_label, week_label
+from tallycast.functions.numbers import is_finite, parse_count
+from tallycast.functions.periods import (
+    is_week_label,
+    iso_year,
+    label_days,
+    label_key,
+    period_key,
+    period_label,
+    week_label,
+)
 from tallycast.operators.panel import number_periods
 from tallycast.operators.records import pair_channels
 from tallycast.timeline import QUANTILES, Timeline
@@ -98,7 +109,7 @@ def validate_panel(delivered: DataFrame) -> DataFrame:
     week, count = F.col("week"), F.col("count")
     rows = delivered.select(
         "series",
-        F.when(is_week_label(F.col("year_week")), F.col("year_week")).alias("week"),
+        F.when(is_week_label(F.col("year_week")), label_key(F.col("year_week"))).alias("week"),
         parse_count(F.col("target")).alias("count"),
     )
     by_week = (
@@ -114,8 +125,8 @@ def validate_panel(delivered: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.when(week.isNull(), F.col("n_rows")).otherwise(0)).alias("bad_labels"),
         F.sum("bad_targets").alias("bad_targets"),
-        F.min(week).alias("first_week"),
-        F.max(week).alias("last_week"),
+        period_label("year_week", F.min(week)).alias("first_week"),
+        period_label("year_week", F.max(week)).alias("last_week"),
         F.count(F.when(F.col("n_rows") > 1, week)).alias("repeated_weeks"),
         F.count(F.when(F.col("conflicts"), week)).alias("conflicting_weeks"),
         F.count(week).alias("n_weeks"),
@@ -161,16 +172,20 @@ def inspect_forecasts(archive: DataFrame, horizon: int) -> DataFrame:
     lists = [F.coalesce(F.col("quantiles")[name], F.array()) for name in QUANTILES]
     elements = F.concat(*lists)
 
-    def is_crossed(index: Column) -> Column:
-        low, median, high = (finite_or_null(F.get(values, index)) for values in lists)
-        return (low > median) | (median > high) | (low > high)
+    def crosses(lower: Column, upper: Column) -> Column:
+        return (lower > upper) & is_finite(lower) & is_finite(upper)
+
+    def in_either(flags: Column, other_flags: Column) -> Column:
+        return F.zip_with(flags, other_flags, lambda one, other: one | other)
 
+    crossings = reduce(in_either, (F.zip_with(lower, upper, crosses) for lower, upper in combinations(lists, 2)))
+    negative_values = count_where(elements, lambda value: (value < 0) & is_finite(value))
     faults = archive.withColumns(
         {
             "wrong_lengths": count_where(F.array(*map(F.size, lists)), lambda size: size != horizon),
             "bad_values": F.size(elements) - count_where(elements, is_finite),
-            "negative_values": count_where(elements, lambda value: (value < 0) & is_finite(value)),
-            "crossed_steps": count_where(F.sequence(F.lit(0), F.greatest(*map(F.size, lists))), is_crossed),
+            "negative_values": F.when(F.array_min(elements) < 0, negative_values).otherwise(0),
+            "crossed_steps": count_where(crossings, lambda is_crossed: is_crossed),
         }
     )
     return faults.withColumn("is_valid", F.col("series").isNotNull() & (F.greatest(*FORECAST_FAULTS) == 0))

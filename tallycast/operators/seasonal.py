@@ -81,11 +81,12 @@ def rolling_backtest(
 
 
 def usable_candidates(candidates: DataFrame) -> DataFrame:
+    """The candidates whose context and season are both at least one week."""
     return candidates.where((F.col("context_length") > 0) & (F.col("season_length") > 0))
 
 
-def score_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int, keys: Sequence[str]) -> DataFrame:
-    """The error of the seasonal median under each candidate's context and season, per `keys`.
+def score_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int) -> DataFrame:
+    """Each series' error of the seasonal median under each candidate's context and season.
 
     A step without a seasonal value falls back on the median of the whole record, so that all candidates
     are judged on the same points.
@@ -102,12 +103,20 @@ def score_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int, k
     trials = repeat_for(holdouts.withColumn("fallback", overall), usable_candidates(candidates))
     steps = _by_step(trials.withColumn("samples", F.transform(first_cycle, sample)))
     median = quantile_of_sorted(F.get("samples", F.col("step") % season), 0.5)
-    return _score(steps, keys, F.coalesce(median, "fallback"))
+    return _score(steps, ["series", "cand_id"], F.coalesce(median, "fallback"))
 
 
 def rank_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int) -> DataFrame:
-    """Each candidate with its error pooled over all series. `is_best` marks the lowest."""
-    pooled = score_candidates(holdouts, candidates, horizon, ["cand_id"]).drop("squared_error")
+    """Each candidate with its error pooled over all series. `is_best` marks the lowest.
+
+    The series' errors are added as decimals, so the order in which tasks deliver them cannot break a tie.
+    """
+    n_points, squared_error = F.sum("n_points"), F.sum(F.col("squared_error").cast("decimal(38, 4)"))
+    pooled = (
+        score_candidates(holdouts, candidates, horizon)
+        .groupBy("cand_id")
+        .agg(n_points.alias("n_points"), rmse_from_sums(squared_error.cast("double"), n_points).alias("rmse"))
+    )
     scores = checkpoint(usable_candidates(candidates).join(pooled, "cand_id", "left").fillna({"n_points": 0}))
     best = scores.agg(F.min_by("cand_id", F.struct(F.isnull("rmse"), "rmse", "cand_id")))
     return scores.withColumn("is_best", F.col("cand_id") == best.scalar())
@@ -115,6 +124,6 @@ def rank_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int) ->
 
 def best_candidates(holdouts: DataFrame, candidates: DataFrame, horizon: int) -> DataFrame:
     """The candidate with the lowest error for each series that has a point to judge by."""
-    scores = score_candidates(holdouts, candidates, horizon, ["series", "cand_id"]).where(F.col("n_points") > 0)
+    scores = score_candidates(holdouts, candidates, horizon).where(F.col("n_points") > 0)
     best = scores.groupBy("series").agg(F.min(F.struct("rmse", "cand_id", "n_points")).alias("best"))
     return best.select("series", "best.cand_id", "best.n_points", "best.rmse")

@@ -22,9 +22,9 @@ from tallycast.workspace import as_table, checkpoint
 def forecast_precincts(
     offenses: DataFrame, categories: DataFrame, scheduled: DataFrame, output: str, timeline: Timeline = Timeline()
 ) -> Outcome:
-    """Fit the model, save it as `codes`, `levels` and `effects.json`, and return its forecasts with the actuals.
+    """Fit the model, save it as `codes`, `levels` and `effects.json`, and write its `forecasts` with the actuals.
 
-    The report compares its test error with that of the same model without group and event features.
+    The report compares its test error with that of a `plain` model without group and event features.
     """
     counts = count_events(offenses, "year_week", time="reported_date", series=SERIES, counted="offense_id")
     counts = as_table(with_category_group(counts, categories).withColumnRenamed("category_group", "group"))
@@ -43,11 +43,12 @@ def forecast_precincts(
     rows = _with_actuals(levels, counts, factors, timeline).select(
         *SERIES, "year_week", "target", *((F.col("level") * F.col(name)).alias(name) for name in ("predicted", "plain"))
     )
-    errors = rows.agg(
+    forecasts = store_table(rows, f"{output}/forecasts")
+    errors = forecasts.agg(
         rmse(F.col("predicted") - F.col("target")).alias("rmse"),
         rmse(F.col("plain") - F.col("target")).alias("rmse_without_group_and_events"),
     )
-    return finish(output, rows.drop("plain"), **errors.first().asDict())
+    return finish(output, forecasts.drop("plain"), **errors.first().asDict())
 
 
 def _factors_ahead(

@@ -25,6 +25,8 @@ from tallycast.workspace import as_table
 
 
 class KeptTable(Protocol):
+    """What the stored tables below have in common."""
+
     def merge(self, batch: int, rows: DataFrame, /) -> None:
         """Take in one batch, unless the table already has a batch of that number."""
 

@@ -165,14 +165,14 @@ points AS (
     FROM known JOIN overall USING (series) WHERE channel = 'test' AND i - overall.n BETWEEN 0 AND 51
 ),
 errors AS (
-    SELECT cand_id, series, coalesce(predicted, fallback) - y AS e
+    SELECT cand_id, series, coalesce(predicted, fallback) - y AS e, (2 * e)::HUGEINT * (2 * e)::HUGEINT AS quarters
     FROM (SELECT *, i % season_length AS place FROM points JOIN candidates USING (cand_id))
     LEFT JOIN medians USING (cand_id, series, place)
 )"""
 
 CANDIDATE_SCORES_SQL = f"""
 WITH {CANDIDATE_ERRORS_SQL}
-SELECT cand_id, context_length, season_length, count(e) AS n_points, sqrt(avg(e * e)) AS rmse,
+SELECT cand_id, context_length, season_length, count(e) AS n_points, sqrt(avg(quarters) / 4) AS rmse,
        row_number() OVER (ORDER BY rmse NULLS LAST, cand_id) = 1 AS is_best
 FROM candidates LEFT JOIN errors USING (cand_id) GROUP BY 1, 2, 3
 """
@@ -186,7 +186,7 @@ def best_candidate_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BEST_CANDIDATES_SQL = f"""
 WITH {CANDIDATE_ERRORS_SQL}
-SELECT series, cand_id, count(e) AS n_points, sqrt(avg(e * e)) AS rmse FROM errors GROUP BY 1, 2
+SELECT series, cand_id, count(e) AS n_points, sqrt(avg(quarters) / 4) AS rmse FROM errors GROUP BY 1, 2
 QUALIFY row_number() OVER (PARTITION BY series ORDER BY rmse, cand_id) = 1
 """
 

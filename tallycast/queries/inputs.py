@@ -40,6 +40,7 @@ def category_counts(spark: SparkSession, data_dir: str, grain: str) -> DataFrame
 
 
 def dense_panel_sql(period: str, events: str = "offense_events") -> str:
+    """The view `panel`: the zero-filled counts of another view by one of its period columns."""
     return f"""
 panel AS (
     SELECT {period}, series, count(offense_id)::DOUBLE AS target
@@ -55,6 +56,7 @@ def delivered_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered panel rows before the cut-off."""
     return train_split(delivered_panel(spark, data_dir), TIMELINE.cutoff)
 
 

@@ -7,7 +7,7 @@ by its number. Numbers may come in any order. No complete batch is ever changed
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.sources.files import matching_paths, write_document
@@ -55,8 +55,9 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], copy_every: int = 16) -> None:
         self.keys = list(keys)
         self.copy_every = copy_every
-        self._changes = AppendedTable(spark, f"{path}/changes", f"{schema}, deleted boolean, serial int")
-        self._copies = AppendedTable(spark, f"{path}/copies", schema)
+        versioned = f"{schema}, deleted boolean, serial int"
+        self._changes = AppendedTable(spark, f"{path}/changes", versioned)
+        self._copies = AppendedTable(spark, f"{path}/copies", versioned)
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in the order in which they were stored."""
@@ -64,18 +65,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        batches, copies = self.batches(), self._copies.batches()
-        if copies:
-            base, later = self._copies.read(copies[-1:]), batches[copies[-1] :]
-        else:
-            base, later = _standing(self._changes.read(batches[:1])), batches[1:]
-        if not later:
-            return base
-        changes = newest = self._changes.read(later)
-        if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("serial")))
-            newest = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
-        return base.join(changes, self.keys, "left_anti").select(base.columns).unionByName(_standing(newest))
+        return self._standing().drop("deleted", "serial")
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `rows`, which must have one row per key."""
@@ -83,7 +73,7 @@ class KeyedTable:
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
-        return _standing(self._changes.read([batch]))
+        return self._changes.read([batch]).where(~F.col("deleted")).drop("deleted", "serial")
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Insert or update `rows`, one per key. Those with a true column `deleted` withdraw their key."""
@@ -96,7 +86,7 @@ class KeyedTable:
         self._changes.append(batch, rows.withColumn("serial", F.lit(serial)))
         # A copy is numbered by how many batches it holds.
         if serial - max(self._copies.batches(), default=0) >= self.copy_every:
-            self._copies.append(serial, self.read())
+            self._copies.append(serial, self._standing())
 
     def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert `rows`, one per key. `combine` makes one row per key of them and their stored counterparts.
@@ -110,6 +100,15 @@ class KeyedTable:
             rows = combine(self.lookup(incoming).unionByName(incoming))
         self.commit(batch, rows)
 
-
-def _standing(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("deleted")).drop("deleted", "serial")
+    def _standing(self) -> DataFrame:
+        """The versions that no later batch overrides. The join needs only the later batches' keys."""
+        batches, copies = self.batches(), self._copies.batches()
+        if copies:
+            versions, later = self._copies.read(copies[-1:]), batches[copies[-1] :]
+        else:
+            versions, later = self._changes.read(batches[:1]), batches[1:]
+        if later:
+            versions, newer = versions.unionByName(self._changes.read(later)), self._changes.read(later)
+            same_key = [versions[key] == newer[key] for key in self.keys]
+            versions = versions.join(newer, [*same_key, versions["serial"] < newer["serial"]], "left_anti")
+        return versions.where(~F.col("deleted"))

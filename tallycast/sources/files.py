@@ -11,6 +11,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
+    """Replace the file at `path`. Dates and other values that JSON lacks are written as text."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:

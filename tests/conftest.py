@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         # Far from UTC and with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.ui.retainedExecutions": "5",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
         # Many short jobs on few rows never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",

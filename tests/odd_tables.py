@@ -186,7 +186,9 @@ def _record_lines(random: Random) -> list[tuple]:
         for series in [*NAMES[5:9], NAMES[-1], "", 5, None, ["a"]]
         for target in [*lists, "[1]", {"0": 1}, None]
     ]
-    lines = [json.dumps(record, ensure_ascii=random.random() < 0.5, sort_keys=random.random() < 0.5) for record in records]
+    lines = [
+        json.dumps(record, ensure_ascii=random.random() < 0.5, sort_keys=random.random() < 0.5) for record in records
+    ]
     lines += ['\t{ "x" : {"series": 1}, "target" : [ 1 ] , "series" : "a" } ', *_broken_json(lines[2])]
     return [(random.choice(["train/a.json", "test/b/c.json", "bare.json", "/rooted"]), line) for line in lines]
 

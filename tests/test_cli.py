@@ -8,6 +8,7 @@ import pytest
 
 from tallycast.cli import build_parser, main
 from tallycast.cli.options import search_of
+from tallycast.models.registry import load_model
 from tallycast.models.search import Range
 from tallycast.queries.panels import PANEL_BY_WEEK_SQL, PANEL_BY_YEAR_SQL
 from tallycast.queries.upkeep import CURRENT_OFFENSES_SQL
@@ -37,6 +38,15 @@ def test_five_steps_lead_from_an_export_to_predictions(spark, tmp_path, capsys):
     assert results["2020-04"] == last and results["2019-52"]["predicted"] == ""
 
 
+def test_records_are_ingested_and_trained_on_with_given_settings(spark, tmp_path, output):
+    records = write_lines(tmp_path / "train/part.json", [json.dumps({"series": "a", "target": [3] * 40}), "{"])
+    main(["ingest", "records", records, output])
+    assert_rows(spark.read.parquet(f"{output}/loaded").select("part", "series"), [("typed", "a"), ("quarantine", None)])
+    main(["train", records, output, "short", "--set", "half_life=9", "--context", "20", "--horizon", "4"])
+    model = load_model(spark, output, "short")
+    assert (model.context, model.horizon, model.settings["half_life"]) == (20, 4, 9)
+
+
 def test_a_query_is_written_to_a_new_folder_only(spark, odd_dir, output):
     main(["query", "panel_by_year", odd_dir, "--output", output])
     with pytest.raises(Exception, match="already exists"):

@@ -51,7 +51,11 @@ def test_a_label_knows_its_days_and_their_main_month(spark):
     labels = [f"{year}-{week:02d}" for year in range(2000, 2028) for week in range(55)]
     months = [Counter(day.month for day in days_of[label]).most_common(1) for label in labels]
     assert evaluate(spark, labels, "string", periods.label_days) == [days_of[label] for label in labels]
-    assert evaluate(spark, labels, "string", periods.label_month) == [top[0][0] if top else None for top in months]
+
+    def month(label):
+        return periods.week_month(periods.label_year(label), periods.label_week(label))
+
+    assert evaluate(spark, labels, "string", month) == [top[0][0] if top else None for top in months]
 
 
 def test_a_year_lists_the_labels_that_its_days_bear(spark):

@@ -9,10 +9,10 @@ from tallycast.sources import batch_tables
 from tallycast.sources.batch_tables import AppendedTable, KeyedTable
 from tallycast.sources.event_csv import parse_time
 from tallycast.sources.files import read_document, write_document
-from tallycast.sources.forecast_json import store_forecasts
+from tallycast.sources.forecast_json import parse_median_lines, store_forecasts
 from tallycast.sources.lines import read_lines
 from tallycast.sources.panel_csv import PanelFormat, read_panel, store_panel
-from tallycast.sources.record_json import read_records
+from tallycast.sources.record_json import parse_record_lines, read_records
 from tests.odd_tables import NAMES
 from tests.support import Stopped, assert_rows, frame, stop, stored_json, write_lines
 
@@ -63,6 +63,29 @@ def test_models_get_no_negative_or_unreadable_counts(spark, tmp_path):
     assert_rows(records.select("status", "series", "target"), expected)
 
 
+def test_a_target_is_read_alike_however_it_is_written(spark):
+    cases = [
+        ('["26.0","007",26,2.6e1,-1.5,null]', [26.0, 7.0, 26.0, 26.0, -1.5, None]),
+        ('[ "26" ,\t1234567890123 ]', [26.0, 1234567890123.0]),
+        (r'["\u0032\u0036", "-1.5", -1.5, 26.00, 1e-30, "1e3"]', [26.0, None, -1.5, 26.0, 1e-30, None]),
+        ('["1,2", "null", "", true, [1], {"a": 1}]', [None] * 6),
+        ("[null]", [None]),
+        ("[ ]", []),
+        ('"[1]"', None),
+        ("1", None),
+    ]
+    rows = [(text, f'{{"series": "a", "target": {text}}}') for text, _ in cases]
+    assert_rows(parse_record_lines(frame(spark, rows, "text string, line string")).select("text", "target"), cases)
+
+
+def test_a_median_is_a_list_of_numbers_and_nulls_or_nothing(spark):
+    refused = ['[1, "2"]', '["NaN"]', '["Infinity"]', '[""]', "[true]", "[[1]]", '[1, {"a": 1}]', '"[1]"', "{}", "1"]
+    cases = [("[1, -2.50, 1e-7, 0.1, null]", [1.0, -2.5, 1e-7, 0.1, None]), ("[]", [])]
+    cases += [(text, None) for text in refused]
+    rows = [(text, f'{{"series": "a", "quantiles": {{"0.5": {text}}}}}') for text, _ in cases]
+    assert_rows(parse_median_lines(frame(spark, rows, "text string, line string")).select("text", "median"), cases)
+
+
 def test_forecasts_are_written_under_their_levels(spark, output):
     rows = [("a", [1.0, None], [2.0, None], [3.0, None]), ("b", None, None, None)]
     forecasts = frame(spark, rows, "series string, q10 array<double>, q50 array<double>, q90 array<double>")
