@@ -9,7 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARTIAL_SUM_SCHEMA = "key int, sums array<double>"
+# A task's vector travels in slices: far fewer rows than elements, and yet spread over all reducers.
+PARTIAL_SUM_SCHEMA = "key int, offset int, sums array<double>"
+SLICE_LENGTH = 16
 
 # Series per piece of work: enough to pay for numpy's calls, and few enough to stay in the processor's cache.
 PIECE_ROWS = 512
@@ -69,7 +71,9 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch
 
 def partial_sum(key: int, sums: np.ndarray) -> pa.RecordBatch:
     """One task's share of the vector `key`, for `add_up`."""
-    return pa.record_batch({"key": pa.array([key], pa.int32()), "sums": to_lists(sums.astype(float).reshape(1, -1))})
+    bounds = np.append(np.arange(0, sums.size, SLICE_LENGTH), sums.size).astype(np.int32)
+    slices = pa.ListArray.from_arrays(bounds, sums.astype(float).ravel())
+    return pa.record_batch({"key": np.full(len(slices), key, np.int32), "offset": bounds[:-1], "sums": slices})
 
 
 def add_up(partial_sums: DataFrame) -> dict[int, np.ndarray]:
@@ -77,10 +81,10 @@ def add_up(partial_sums: DataFrame) -> dict[int, np.ndarray]:
 
     What is fetched has the size of one task's vectors, whatever the number of tasks and rows.
     """
-    elements = partial_sums.select("key", F.posexplode("sums").alias("index", "value"))
-    totals = elements.groupBy("key", "index").agg(F.sum("value").alias("value")).toArrow()
-    totals = totals.sort_by([("key", "ascending"), ("index", "ascending")])
-    keys, values = totals["key"].to_numpy(), totals["value"].to_numpy()
+    added = F.array_compact(F.array(*(F.sum(F.get("sums", index)) for index in range(SLICE_LENGTH))))
+    totals = partial_sums.groupBy("key", "offset").agg(added.alias("sums")).toArrow().sort_by("offset")
+    rows, _, values = flatten(totals["sums"])
+    keys = totals["key"].to_numpy()[rows]
     return {int(key): values[keys == key] for key in np.unique(keys)}
 
 
