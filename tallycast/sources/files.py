@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same place to every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
     """Replace the file at `path`. Dates and other values that JSON lacks are written as text."""
     file_system, location = _locate(spark, path)
