@@ -1,6 +1,7 @@
 """Between Arrow batches and numpy inside tasks, and from the tasks' partial sums back through Spark."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -64,6 +65,18 @@ def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, PIECE_ROWS)
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows that are sorted by the number `key`, as one table per value, however they were cut into batches."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts, sizes = np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)
+            yield from map(batch.slice, firsts, sizes)
+
+    for _, parts in groupby(slices(), lambda part: part[key][0].as_py()):
+        yield pa.Table.from_batches(parts)
+
+
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """What `work` makes of each piece of `rows`, for work in which the rows do not depend on each other."""
     return rows.mapInArrow(lambda batches: map(work, pieces(batches)), schema)

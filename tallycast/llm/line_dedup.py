@@ -67,7 +67,7 @@ def _confirmed_drops(suspects: DataFrame, min_documents: int, keep_first: bool)
     lines = suspects.join(as_table(keys.where(F.col("n_documents") >= min_documents)), "key")
     if keep_first:
         lines = lines.where(place != F.col("first"))
-    return lines.groupBy("document").agg(F.collect_list("number").alias("numbers"))
+    return lines.groupBy("document").agg(F.collect_set("number").alias("numbers"))
 
 
 def _lines() -> Column:

@@ -96,7 +96,8 @@ def samples_from_corpus(documents: DataFrame, max_phrases: int = 5_000) -> DataF
         F.translate(lower, " ", "/"),
         F.concat_ws("-", F.translate(lower, " ", "-"), F.pmod("draw", F.lit(3000))),
     )
-    random = F.array(digest, F.upper(digest), encoded, F.translate(encoded, "+/=", "-_"))
+    letters = F.regexp_replace(encoded, "[^A-Za-z]", "")
+    random = F.array(digest, F.upper(digest), encoded, F.translate(encoded, "+/=", "-_"), letters, F.reverse(letters))
     by_label = F.create_map(F.lit(False), ordinary, F.lit(True), random)
     labelled = drawn.select(F.explode(by_label).alias("is_random", "forms"))
     return labelled.select("is_random", F.explode("forms").alias("sample"))

@@ -79,7 +79,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, tile_size: int = 4096
     it finds, so a dense family of near copies gives about as many links as it has members.
     """
     n_nodes, n_tasks = nodes.count(), task_count(nodes.sparkSession)
-    second_bits = min((n_nodes // (HOMES_PER_CELL << golay.INDEX_BITS)).bit_length(), golay.INDEX_BITS)
+    second_bits = min((int(n_nodes / HOMES_PER_CELL) >> golay.INDEX_BITS).bit_length(), golay.INDEX_BITS)
     decoder = golay.Decoder.build(2 * max_distance // 3)
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:

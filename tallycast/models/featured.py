@@ -2,18 +2,22 @@
 
 A series' expected count is its own level times a factor for its group and the week. All series of a group
 share a week's features, so their sums by group and week carry all that the likelihood needs: the
-regression runs on those sums, and its cost does not grow with the number of series.
+regression runs on those sums, and its cost does not grow with the number of series. The terms that all groups
+have in common are fitted first, and then every group's departure from them on its own, so groups may be many.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.batches import to_matrix
 from tallycast.functions.arrays import constant, sum_known
 from tallycast.functions.periods import label_days, label_week
 from tallycast.operators.features import EVENT_KINDS, event_days_by_week
@@ -26,31 +30,27 @@ SEASON_TERMS = tuple(f"{wave}_{harmonic}" for harmonic in (1, 2, 3) for wave in
 EVENT_TERMS = tuple(f"{kind}_days" for kind in EVENT_KINDS)
 # Each year of history weighs this much of the one after it. Whole years keep the season out of the levels.
 YEARLY_DISCOUNT = 0.5
+# A ridge that keeps small groups near the common coefficients: it weighs as much as this many events.
+PRIOR_EVENTS = 10.0
+
+DEPARTURE_SCHEMA = "group_code bigint, departures array<double>"
 
 
 @dataclass(frozen=True)
 class WeekEffects:
-    """The coefficients of the `terms` for all series, then each of `n_groups` groups' departure from them."""
+    """The `coefficients` that all series share: first a constant, then one for each of the `terms`."""
 
     terms: Sequence[str]
-    n_groups: int
-    intercept: float = 0.0
     coefficients: Sequence[float] = ()
 
-    def features(self) -> Column:
-        """The design row, from the columns of `week_features` and `group_code`."""
-        common = F.array(*(F.col(term).cast("double") for term in self.terms))
-        if not self.n_groups:
-            return common
-        width, code = len(self.terms) + 1, F.col("group_code").cast("int")
-        before, after = (F.array_repeat(F.lit(0.0), groups * width) for groups in (code, self.n_groups - 1 - code))
-        return F.concat(common, before, F.array(F.lit(1.0)), common, after)
+    def design(self) -> Column:
+        """What the coefficients are multiplied by, from the columns of `week_features`."""
+        return F.array(F.lit(1.0), *(F.col(term).cast("double") for term in self.terms))
 
-    def factor(self) -> Column:
-        """What a series' level is multiplied by in a week."""
-        coefficients = constant(list(self.coefficients), "array<double>")
-        products = F.zip_with(self.features(), coefficients, lambda feature, coefficient: feature * coefficient)
-        return F.col("length") * F.exp(self.intercept + sum_known(products))
+    def log_factor(self, coefficients: Column | None = None) -> Column:
+        """The sum of the design times the common coefficients, or times other ones."""
+        coefficients = constant(list(self.coefficients), "array<double>") if coefficients is None else coefficients
+        return sum_known(F.zip_with(self.design(), coefficients, lambda feature, coefficient: feature * coefficient))
 
 
 def week_features(weeks: DataFrame, scheduled: DataFrame) -> DataFrame:
@@ -109,13 +109,35 @@ def group_weeks(train: DataFrame, levels: DataFrame, calendar: DataFrame) -> Dat
     )
 
 
-def fit_effects(weeks: DataFrame, terms: Sequence[str], n_groups: int) -> WeekEffects:
-    """Fit the effects to `group_weeks`. A light ridge keeps small groups near the common coefficients."""
-    effects = WeekEffects(terms, n_groups)
+def fit_effects(weeks: DataFrame, terms: Sequence[str]) -> WeekEffects:
+    """Fit the common effects to `group_weeks`."""
     if weeks.isEmpty():
-        return effects
+        return WeekEffects(terms)
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="target", offsetCol="offset", weightCol="weight", regParam=1e-3, tol=1e-3
     )
-    fitted = regression.fit(weeks.withColumn("features", array_to_vector(effects.features())))
-    return WeekEffects(terms, n_groups, fitted.intercept, fitted.coefficients.toArray().tolist())
+    features = F.slice(WeekEffects(terms).design(), 2, len(terms))
+    fitted = regression.fit(weeks.withColumn("features", array_to_vector(features)))
+    return WeekEffects(terms, [fitted.intercept, *fitted.coefficients.toArray().tolist()])
+
+
+def fit_departures(weeks: DataFrame, common: WeekEffects) -> DataFrame:
+    """Each group's `departures` from the common coefficients. A group has one row per week of the calendar."""
+    offset = (F.col("offset") + common.log_factor()).alias("offset")
+    rows = weeks.select("group_code", "year_week", "target", "weight", offset, common.design().alias("design"))
+    return rows.groupBy("group_code").applyInArrow(_fit_group, DEPARTURE_SCHEMA)
+
+
+def _fit_group(weeks: pa.Table) -> pa.Table:
+    """Ridge Poisson regression by Newton steps, shortened so that none changes a mean more than e-fold."""
+    weeks = weeks.sort_by("year_week")
+    design = to_matrix(weeks["design"], len(weeks["design"][0]))
+    target, weight, offset = (weeks[name].to_numpy() for name in ("target", "weight", "offset"))
+    departures, change = np.zeros(design.shape[1]), np.inf
+    while change > 1e-6:
+        mean = np.exp(offset + design @ departures)
+        curvature = (design.T * weight * mean) @ design + PRIOR_EVENTS * np.eye(len(departures))
+        step = np.linalg.solve(curvature, design.T @ (weight * (target - mean)) - PRIOR_EVENTS * departures)
+        change = np.abs(design @ step).max()
+        departures += step / max(1.0, change)
+    return pa.table({"group_code": weeks["group_code"][:1], "departures": [departures]})

@@ -18,7 +18,7 @@ def find_family(name: str, settings: Iterable[str] = ()) -> type[SharedModel]:
     """The model family of that name, which must have all of the named `settings`."""
     if name not in FAMILIES:
         raise ValueError(f"unknown model family {name!r}; choose from {', '.join(FAMILIES)}")
-    if unknown := set(settings) - set(FAMILIES[name].RANGES):
+    if unknown := set(settings) - {*FAMILIES[name].RANGES, *FAMILIES[name].OPTIONS}:
         raise ValueError(f"the {name} model has no setting {', '.join(sorted(unknown))}")
     return FAMILIES[name]
 
@@ -27,18 +27,19 @@ def save_model(spark: SparkSession, folder: str, name: str, model: SharedModel)
     """Write a model with its family and settings to `NAME.json`, replacing one of that name."""
     family = next(family for family, kind in FAMILIES.items() if isinstance(model, kind))
     parameters = {field.name: getattr(model, field.name) for field in fields(model)}
-    write_document(spark, _model_path(folder, name), {"family": family, **parameters})
+    write_document(spark, f"{model_folder(folder, name)}.json", {"family": family, **parameters})
 
 
 def load_model(spark: SparkSession, folder: str, name: str) -> SharedModel:
     """The model that was saved under `name`, ready to predict."""
-    parameters = read_document(spark, _model_path(folder, name))
+    parameters = read_document(spark, f"{model_folder(folder, name)}.json")
     if parameters is None:
         raise FileNotFoundError(f"no complete model named {name!r} in {folder}")
     return FAMILIES[parameters.pop("family")](**parameters)
 
 
-def _model_path(folder: str, name: str) -> str:
+def model_folder(folder: str, name: str) -> str:
+    """Where a model keeps its tables, if it has any."""
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
         raise ValueError(f"a model name is made of letters, digits, '.', '_' and '-', unlike {name!r}")
-    return f"{folder}/{name}.json"
+    return f"{folder}/{name}"

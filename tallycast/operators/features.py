@@ -1,6 +1,6 @@
 """Model features: broader groups, integer codes, calendar lists and scheduled-event indicators."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ def with_category_group(rows: DataFrame, categories: DataFrame, category: str =
     return rows.join(groups, category, "left").fillna({"category_group": UNASSIGNED})
 
 
-def build_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The code table of text or integer columns: `feature`, `value` (as text) and `code`.
+def build_codes(rows: DataFrame, features: Sequence[str]) -> dict[str, DataFrame]:
+    """One code table for each of some text or integer columns: `value` (as text) and `code`.
 
     A code is the value's rank, from 0, among the column's distinct values; integers rank as numbers.
     """
@@ -35,13 +35,17 @@ def build_codes(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     values = rows.select(F.inline(F.array(*map(entry, features)))).distinct()
     ranked = rank_rows(values, order=["number", "value"], within=["feature"])
-    return ranked.select("feature", "value", F.col("rank").alias("code"))
+    code = F.col("rank").alias("code")
+    return {name: ranked.where(F.col("feature") == name).select("value", code) for name in features}
 
 
-def with_codes(rows: DataFrame, codes: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add `NAME_code` for each feature from a code table. A value that the table lacks gets null."""
-    for name in features:
-        lookup = codes.where(F.col("feature") == name).select("value", F.col("code").alias(f"{name}_code"))
+def with_codes(rows: DataFrame, codes: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `NAME_code` for each feature from its code table. A value that the table lacks gets null.
+
+    Each table should be stored on its own. Spark then sees that one with a few hot values is small, and broadcasts it.
+    """
+    for name, table in codes.items():
+        lookup = table.withColumnRenamed("code", f"{name}_code")
         rows = rows.withColumn("value", F.col(name).cast("string")).join(lookup, "value", "left").drop("value")
     return rows
 

@@ -1,28 +1,30 @@
 """The series that move most like each series, found without comparing all with all.
 
-Series are sorted into regions around centres, and each searches only its nearest regions. How many that
-takes, the *reach*, depends on the data, so it is measured: a few series are searched exactly, and the
-smallest reach that comes close enough to their true neighbours is used for all.
+Series are sorted into regions around centres, as many as the root of their number. Each series searches the
+regions whose centres resemble it within a *margin* of the nearest: one if it lies deep inside a region, several if
+it lies between them. The margin that it takes depends on the data, so it is measured: some trial series are
+searched exactly, and the smallest margin that comes close enough to their true neighbours is used.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.batches import Lists, map_batches, pieces, sum_over_batches, to_lists, to_matrix
 from tallycast.functions.arrays import count_known, tail
 from tallycast.operators.relational import constant_rows
-from tallycast.workspace import checkpoint, task_count
+from tallycast.workspace import as_table, checkpoint, task_count
 
-# With these bounds, the centres take at most 7 MB for two years of weeks and a tile's products 32 MB.
-MAX_REGIONS = 8192
+# With so many series on each side, a tile's products take 32 MB.
 BLOCK_SERIES = 2000
-TRIAL_SERIES = 300
+# The margins to try, from the nearest region alone to all regions, since correlations differ by at most 2.
+MARGINS = np.array([0.0, *np.geomspace(0.005, 0.6, 22), 2.5])
 
 _MATCH_SCHEMA = "series string, neighbor string, correlation double"
 
@@ -33,21 +35,26 @@ def nearest_series(
     weeks: int = 104,
     tolerance: float = 0.02,
     block_series: int = BLOCK_SERIES,
+    trial_series: int = 1000,
 ) -> DataFrame:
     """For each record whose last `weeks` values are known and vary, its most correlated `neighbors`.
 
-    Correlations are exact. On average they fall about `tolerance` or less short of the truly best ones.
+    Correlations are exact. On average they fall about `tolerance` or less short of the truly best ones,
+    as measured on `trial_series` that are chosen by hash and compared with all others.
     """
     shapes = _eligible_shapes(records, weeks, neighbors)
     n_findable = shapes.where("findable").count()
     if n_findable < 2:
         return _best_matches(constant_rows(records.sparkSession, [], _MATCH_SCHEMA), neighbors)
 
-    centres = _fit_centres(shapes.where("findable"), min(math.isqrt(n_findable), MAX_REGIONS), weeks)
-    homes = _with_regions(shapes.where("findable"), centres, reach=1)
+    centres = _fit_centres(shapes.where("findable"), math.isqrt(n_findable), weeks)
+    homes = _with_regions(shapes.where("findable"), centres, _nearest)
     homes = checkpoint(homes.select("series", "counts", F.get("regions", 0).alias("region")))
-    reach = _measured_reach(shapes, homes, centres, neighbors, tolerance)
-    seekers = checkpoint(_with_regions(shapes, centres, max(reach, _least_reach(homes, len(centres), neighbors))))
+    margin = _least_margin(_pick(shapes, trial_series, seed=2), homes, centres, neighbors, tolerance)
+    sizes = np.zeros(len(centres), int)
+    for region, size in homes.groupBy("region").count().collect():
+        sizes[region] = size
+    seekers = checkpoint(_with_regions(shapes, centres, partial(_within_margin, margin, sizes, neighbors + 1)))
     visits = seekers.select("series", "counts", F.explode("regions").alias("region"))
 
     tiles = _tiles(visits, homes, block_series).groupBy("region", "row", "column")
@@ -112,59 +119,65 @@ def _sum_by_region(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     return sums
 
 
-def _with_regions(shapes: DataFrame, centres: np.ndarray, reach: int) -> DataFrame:
-    """`series` and `counts`, with the `regions` of the `reach` nearest centres."""
+def _with_regions(shapes: DataFrame, centres: np.ndarray, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """`series` and `counts`, with the `regions` that `choose` marks from the correlations with all centres."""
 
     def add_regions(batch: pa.RecordBatch) -> pa.RecordBatch:
-        regions = _top_columns(_directions(batch["counts"], centres.shape[1]) @ centres.T, reach)
-        return batch.append_column("regions", to_lists(regions.astype(np.int32)))
+        rows, regions = np.nonzero(choose(_directions(batch["counts"], centres.shape[1]) @ centres.T))
+        bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
+        return batch.append_column("regions", pa.ListArray.from_arrays(bounds, regions.astype(np.int32)))
 
     schema = "series string, counts array<double>, regions array<int>"
     return map_batches(shapes.select("series", "counts"), add_regions, schema)
 
 
-def _least_reach(homes: DataFrame, n_regions: int, neighbors: int) -> int:
-    """How many regions hold a series and enough others, even if they are the emptiest ones."""
-    sizes = np.sort(homes.groupBy("region").count().toArrow()["count"].to_numpy())
-    return n_regions - len(sizes) + int(np.searchsorted(np.cumsum(sizes), neighbors + 1)) + 1
+def _nearest(scores: np.ndarray) -> np.ndarray:
+    return np.arange(scores.shape[1]) == scores.argmax(axis=1, keepdims=True)
 
 
-def _measured_reach(shapes: DataFrame, homes: DataFrame, centres: np.ndarray, neighbors: int, tolerance: float) -> int:
-    """How many regions the trial series must search to come within `tolerance` of searching all."""
-    reaches = np.unique(np.geomspace(1, len(centres), 16).round().astype(np.int32))
-    search = partial(_search_for_trials, _pick(shapes, TRIAL_SERIES, seed=2), centres, reaches, neighbors)
-    place = F.row_number().over(Window.partitionBy("reach", "trial").orderBy(F.desc("correlation")))
+def _within_margin(margin: float, sizes: np.ndarray, needed: int, scores: np.ndarray) -> np.ndarray:
+    """The regions within the margin, and then the next nearest until they hold `needed` series or are all."""
+    chosen = scores >= scores.max(axis=1, keepdims=True) - margin
+    while len(short := np.flatnonzero(chosen @ sizes < min(needed, sizes.sum()))):
+        chosen[short] |= _nearest(np.where(chosen[short], -np.inf, scores[short]))
+    return chosen
+
+
+def _least_margin(trials: pa.Table, homes: DataFrame, centres: np.ndarray, neighbors: int, tolerance: float) -> float:
+    """The least of the `MARGINS` with which the trial series come within `tolerance` of searching all regions."""
+    search = partial(_search_for_trials, trials, centres, neighbors)
+    place = F.row_number().over(Window.partitionBy("margin", "trial").orderBy(F.desc("correlation")))
     means = dict(
-        homes.mapInArrow(search, "reach int, trial bigint, best array<double>")
-        .select("reach", "trial", F.explode("best").alias("correlation"))
+        homes.mapInArrow(search, "margin double, trial bigint, best array<double>")
+        .select("margin", "trial", F.explode("best").alias("correlation"))
         .withColumn("place", place)
         .where(F.col("place") <= neighbors)
-        .groupBy("reach")
+        .groupBy("margin")
         .agg(F.avg("correlation"))
         .collect()
     )
-    return min(reach for reach, mean in means.items() if mean >= means[len(centres)] - tolerance)
+    return min(margin for margin, mean in means.items() if mean >= means[MARGINS[-1]] - tolerance)
 
 
 def _search_for_trials(
-    trials: pa.Table, centres: np.ndarray, reaches: np.ndarray, neighbors: int, homes: Iterable[pa.RecordBatch]
+    trials: pa.Table, centres: np.ndarray, neighbors: int, homes: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per reach and trial series, the `best` correlations that one partition offers within that reach."""
+    """Per margin and trial series, the `best` correlations that one partition offers within that margin."""
     weeks = centres.shape[1]
-    names, directions = trials["series"].to_numpy(), _directions(trials["counts"], weeks)
-    region_ranks = np.argsort(np.argsort(-directions @ centres.T, axis=1), axis=1)
-    best = np.full((len(reaches), len(names), neighbors), -1.0)
+    names, directions = trials["series"], _directions(trials["counts"], weeks)
+    nearest = np.array([(centres @ direction).max() for direction in directions])
+    best = np.full((len(MARGINS), len(names), neighbors), -1.0)
     for batch in pieces(homes):
         scores = directions @ _directions(batch["counts"], weeks).T
-        scores[names[:, None] == batch["series"].to_numpy(zero_copy_only=False)] = -1
-        ranks = region_ranks[:, batch["region"].to_numpy()]
-        for kept, reach in zip(best, reaches):
-            pool = np.hstack([kept, np.where(ranks < reach, scores, -1)])
+        scores[np.arange(len(names))[:, None] == pc.index_in(batch["series"], names).fill_null(-1).to_numpy()] = -1
+        gaps = nearest[:, None] - directions @ centres[batch["region"].to_numpy()].T
+        for kept, margin in zip(best, MARGINS):
+            pool = np.hstack([kept, np.where(gaps <= margin + 1e-12, scores, -1)])
             kept[:] = np.partition(pool, -neighbors, axis=1)[:, -neighbors:]
     yield pa.record_batch(
         {
-            "reach": np.repeat(reaches, len(names)),
-            "trial": np.tile(np.arange(len(names)), len(reaches)),
+            "margin": np.repeat(MARGINS, len(names)),
+            "trial": np.tile(np.arange(len(names)), len(MARGINS)),
             "best": to_lists(best.reshape(-1, neighbors)),
         }
     )
@@ -183,9 +196,8 @@ def _tiles(visits: DataFrame, homes: DataFrame, block_series: int) -> DataFrame:
         own, every = F.array(F.pmod(F.hash("series"), n_blocks)), F.sequence(F.lit(0), F.col(n_blocks) - 1)
         return F.explode(F.when(is_own_side, own).otherwise(every))
 
-    # The layout has at most `MAX_REGIONS` rows.
     return (
-        members.join(F.broadcast(layout.where(F.least("n_rows", "n_columns") > 0)), "region")
+        members.join(as_table(layout.where(F.least("n_rows", "n_columns") > 0)), "region")
         .withColumn("row", blocks("n_rows", seeks))
         .withColumn("column", blocks("n_columns", ~seeks))
         .repartition(task_count(visits.sparkSession), "region", "row", "column")

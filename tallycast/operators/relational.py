@@ -4,13 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallycast.functions.arrays import constant
 from tallycast.workspace import checkpoint
 
-INLINE_MEMBERS = 1000
-
 
 def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows as a literal in the plan, which unlike `createDataFrame` needs no Python task to read."""
@@ -44,14 +41,7 @@ def rank_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ())
     return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("rank"))
 
 
-def repeat_for(rows: DataFrame, dimension: DataFrame, inline_members: int = INLINE_MEMBERS) -> DataFrame:
-    """Each row once per distinct row of `dimension`, such as the models or the settings to compare.
-
-    Up to `inline_members` they are spelled out in the plan. More are numbered and joined by number.
-    """
-    members = dimension.limit(inline_members + 1).toArrow().to_pylist()
-    if len(members) <= inline_members:
-        return rows.select("*", F.inline(constant(members, ArrayType(dimension.schema))))
-    numbered = rank_rows(dimension, dimension.columns)
-    ranks = F.explode(F.sequence(F.lit(0), F.lit(numbered.count() - 1).cast("bigint")))
-    return rows.withColumn("rank", ranks).join(numbered, "rank").drop("rank")
+def repeat_for(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each row once per row of `dimension`, such as the models or the settings to compare. No row is shuffled."""
+    members = dimension.agg(F.collect_list(F.struct(*dimension.columns))).scalar()
+    return rows.withColumn("members", members).select(*rows.columns, F.inline("members"))

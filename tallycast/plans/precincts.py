@@ -13,8 +13,8 @@ from tallycast.operators.cells import train_split
 from tallycast.operators.features import build_codes, with_category_group, with_codes
 from tallycast.operators.panel import count_events
 from tallycast.plans.outcome import Outcome, finish
-from tallycast.sources.files import write_document
-from tallycast.sources.tables import store_table
+from tallycast.sources.files import read_document, write_document
+from tallycast.sources.tables import store_table, store_tables
 from tallycast.timeline import Timeline
 from tallycast.workspace import as_table, checkpoint
 
@@ -22,28 +22,22 @@ from tallycast.workspace import as_table, checkpoint
 def forecast_precincts(
     offenses: DataFrame, categories: DataFrame, scheduled: DataFrame, output: str, timeline: Timeline = Timeline()
 ) -> Outcome:
-    """Fit the model, save it as `codes`, `levels` and `effects.json`, and write its `forecasts` with the actuals.
+    """Fit and save the model, and write the saved model's `forecasts` with the actuals.
 
     The report compares its test error with that of a `plain` model without group and event features.
     """
     counts = count_events(offenses, "year_week", time="reported_date", series=SERIES, counted="offense_id")
     counts = as_table(with_category_group(counts, categories).withColumnRenamed("category_group", "group"))
-    train = train_split(counts, timeline.cutoff)
-    codes = store_table(build_codes(train, ["group"]), f"{output}/codes")
-    train = with_codes(train, codes, ["group"])
+    fit_precinct_model(train_split(counts, timeline.cutoff), scheduled, output)
 
-    calendar = checkpoint(featured.training_calendar(train, scheduled))
-    levels = store_table(featured.series_levels(train, calendar), f"{output}/levels")
-    weeks = checkpoint(featured.group_weeks(train, levels, calendar))
-    effects = featured.fit_effects(weeks, SEASON_TERMS + EVENT_TERMS, n_groups=codes.count())
-    plain_effects = featured.fit_effects(weeks, SEASON_TERMS, n_groups=0)
-    write_document(offenses.sparkSession, f"{output}/effects.json", asdict(effects))
-
-    factors = _factors_ahead(codes, scheduled, timeline, {"predicted": effects, "plain": plain_effects})
-    rows = _with_actuals(levels, counts, factors, timeline).select(
-        *SERIES, "year_week", "target", *((F.col("level") * F.col(name)).alias(name) for name in ("predicted", "plain"))
+    actuals = (
+        counts.where(F.col("year_week").isin(timeline.weeks))
+        .groupBy(*SERIES)
+        .agg(F.map_from_entries(F.collect_list(F.struct("year_week", "target"))).alias("actuals"))
     )
-    forecasts = store_table(rows, f"{output}/forecasts")
+    target = F.zeroifnull(F.try_element_at("actuals", "year_week")).cast("double").alias("target")
+    scored = score_precincts(output, scheduled, timeline, beside=actuals)
+    forecasts = store_table(scored.select(*SERIES, "year_week", target, "predicted", "plain"), f"{output}/forecasts")
     errors = forecasts.agg(
         rmse(F.col("predicted") - F.col("target")).alias("rmse"),
         rmse(F.col("plain") - F.col("target")).alias("rmse_without_group_and_events"),
@@ -51,23 +45,41 @@ def forecast_precincts(
     return finish(output, forecasts.drop("plain"), **errors.first().asDict())
 
 
-def _factors_ahead(
-    codes: DataFrame, scheduled: DataFrame, timeline: Timeline, models: dict[str, WeekEffects]
+def fit_precinct_model(train: DataFrame, scheduled: DataFrame, folder: str) -> None:
+    """Fit sparse weekly counts with their `group`, and save `codes`, `levels`, `departures` and `effects.json`.
+
+    The last is voided first and written last, so a half-saved model is never loaded.
+    """
+    write_document(train.sparkSession, f"{folder}/effects.json", {})
+    train = with_codes(train, store_tables(build_codes(train, ["group"]), f"{folder}/codes"))
+    calendar = checkpoint(featured.training_calendar(train, scheduled))
+    levels = store_table(featured.series_levels(train, calendar), f"{folder}/levels")
+    weeks = checkpoint(featured.group_weeks(train, levels, calendar))
+    common, plain = (featured.fit_effects(weeks, terms) for terms in (SEASON_TERMS + EVENT_TERMS, SEASON_TERMS))
+    store_table(featured.fit_departures(weeks, common), f"{folder}/departures")
+    write_document(train.sparkSession, f"{folder}/effects.json", {"common": asdict(common), "plain": asdict(plain)})
+
+
+def score_precincts(
+    folder: str, scheduled: DataFrame, timeline: Timeline = Timeline(), beside: DataFrame | None = None
 ) -> DataFrame:
-    """Per group and week of the horizon, each model's factor under that model's name."""
-    horizon = F.explode(constant(timeline.weeks, "array<string>")).alias("year_week")
-    weeks = featured.week_features(codes.select(F.col("code").alias("group_code"), horizon), scheduled)
-    factors = (effects.factor().alias(name) for name, effects in models.items())
-    return checkpoint(weeks.select("group_code", "year_week", *factors))
+    """The saved model's `predicted` and `plain` count per series and week, for any horizon and calendar of events.
 
+    The columns of `beside`, which has one row per series, are joined before the weeks multiply the rows.
+    """
+    spark = scheduled.sparkSession
+    saved = read_document(spark, f"{folder}/effects.json")
+    if not saved:
+        raise FileNotFoundError(f"no complete precinct model in {folder}")
+    common, plain = WeekEffects(**saved["common"]), WeekEffects(**saved["plain"])
+    logs = {"predicted": common.log_factor() + common.log_factor(F.col("departures")), "plain": plain.log_factor()}
 
-def _with_actuals(levels: DataFrame, counts: DataFrame, factors: DataFrame, timeline: Timeline) -> DataFrame:
-    """Each series with its group's `factors` for every week of the horizon, and its count as `target`."""
-    actuals = (
-        counts.where(F.col("year_week").isin(timeline.weeks))
-        .groupBy(*SERIES)
-        .agg(F.map_from_entries(F.collect_list(F.struct("year_week", "target"))).alias("actuals"))
-    )
-    # The regression has refused more than 4,096 features, so there are a few hundred groups at most.
-    weeks = levels.join(actuals, list(SERIES), "left").join(F.broadcast(factors), "group_code")
-    return weeks.withColumn("target", F.zeroifnull(F.try_element_at("actuals", "year_week")).cast("double"))
+    horizon = F.explode(constant(timeline.weeks, "array<string>"))
+    departures = spark.read.parquet(f"{folder}/departures")
+    weeks = featured.week_features(departures.withColumn("year_week", horizon), scheduled)
+    factors = ((F.col("length") * F.exp(log)).alias(name) for name, log in logs.items())
+    levels = spark.read.parquet(f"{folder}/levels").drop("opened")
+    if beside is not None:
+        levels = levels.join(beside, list(SERIES), "left")
+    scored = levels.join(as_table(weeks.select("group_code", "year_week", *factors)), "group_code")
+    return scored.withColumns({name: F.col("level") * F.col(name) for name in logs}).drop("group_code", "level")

@@ -1,5 +1,7 @@
 """Parquet tables. Inputs lie in one data folder, each as `NAME.parquet`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
@@ -39,3 +41,8 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` by `rows` and return what was stored."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """The same for several tables, each in a subfolder of its name."""
+    return {name: store_table(rows, f"{folder}/{name}") for name, rows in tables.items()}

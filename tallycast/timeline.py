@@ -1,8 +1,10 @@
-"""Where history ends, how much of it a forecaster sees, and which weeks it forecasts."""
+"""Where history ends, how much of it a forecaster sees, and which periods it forecasts."""
 
 import re
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import count, takewhile
+from typing import NamedTuple, Self
 
 WEEKS_PER_YEAR = 52
 
@@ -10,6 +12,25 @@ WEEKS_PER_YEAR = 52
 QUANTILES = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
 
 
+class Frequency(NamedTuple):
+    """The `grain` of a panel that can be forecast, the periods in its yearly `season`, and its usual timeline."""
+
+    grain: str
+    season: int
+    cutoff: str
+    context: int
+    horizon: int
+
+
+# A season of days is whole weeks, so that a day is compared with the same weekday of earlier years.
+FREQUENCIES = {
+    "D": Frequency("date", 7 * WEEKS_PER_YEAR, "2020-01-01", 1092, 366),
+    "W": Frequency("year_week", WEEKS_PER_YEAR, "2020-01", 155, 52),
+    "M": Frequency("year_month", 12, "2020-01", 36, 12),
+}
+WEEKLY = "W"
+
+
 def label_of(day: date) -> str:
     """The week label of a day: its calendar year and its two-digit ISO week."""
     return f"{day.year:04d}-{day.isocalendar().week:02d}"
@@ -17,47 +38,85 @@ def label_of(day: date) -> str:
 
 @dataclass(frozen=True)
 class ForecastDates:
-    """The dates given to the elements of a forecast: every seventh day from `first` through `last`."""
+    """The dates given to the elements of a forecast: every day, seventh day or month from `first` through `last`."""
 
     first: date = date(2020, 1, 1)
     last: date = date(2021, 1, 6)
+    frequency: str = WEEKLY
 
     def __post_init__(self) -> None:
+        _check_frequency(self.frequency)
         if self.last < self.first:
             raise ValueError(f"the last forecast date {self.last} lies before the first, {self.first}")
+        if self.frequency == "M" and self.first.day != 1:
+            raise ValueError(f"monthly forecasts begin on the first of a month, not on {self.first}")
 
     @property
     def steps(self) -> int:
-        return (self.last - self.first).days // 7 + 1
+        return len(self.days)
 
     @property
     def days(self) -> list[date]:
-        return [self.first + timedelta(weeks=step) for step in range(self.steps)]
+        days = (_advance(self.first, self.frequency, step) for step in count())
+        return list(takewhile(lambda day: day <= self.last, days))
 
     @property
-    def weeks(self) -> list[str]:
-        return [label_of(day) for day in self.days]
+    def labels(self) -> list[str]:
+        """What a panel at this frequency calls the period of each date."""
+        name = {"D": date.isoformat, "W": label_of, "M": lambda day: day.isoformat()[:7]}[self.frequency]
+        return [name(day) for day in self.days]
+
+
+def _check_frequency(frequency: str) -> None:
+    if frequency not in FREQUENCIES:
+        raise ValueError(f"unknown frequency {frequency!r}; choose from {', '.join(FREQUENCIES)}")
+
+
+def _advance(day: date, frequency: str, periods: int) -> date:
+    if frequency == "M":
+        years, month = divmod(day.month - 1 + periods, 12)
+        return date(day.year + years, month + 1, 1)
+    return day + timedelta(days=periods * (7 if frequency == WEEKLY else 1))
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The frame of a weekly forecast.
+    """The frame of a forecast, which is weekly unless another `frequency` is given.
 
-    `cutoff` is the label of the first week that is held out. A forecaster sees the last `context` weeks
-    before it and forecasts `horizon` weeks from it on.
+    `cutoff` is the label of the first period that is held out. A forecaster sees the last `context` periods
+    before it and forecasts `horizon` periods from it on.
     """
 
-    cutoff: str = "2020-01"
-    context: int = 155
-    horizon: int = 52
+    cutoff: str = FREQUENCIES[WEEKLY].cutoff
+    context: int = FREQUENCIES[WEEKLY].context
+    horizon: int = FREQUENCIES[WEEKLY].horizon
+    frequency: str = WEEKLY
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}", self.cutoff):
-            raise ValueError(f"the cut-off must be a week label such as 2020-01, not {self.cutoff!r}")
-        if not 1 <= self.week <= date(self.year, 12, 28).isocalendar().week:
-            raise ValueError(f"no week {self.week} begins in {self.year}, so {self.cutoff} cannot be a cut-off")
+        _check_frequency(self.frequency)
         if self.context < 1 or self.horizon < 1:
-            raise ValueError("context and horizon must be at least one week")
+            raise ValueError("context and horizon must be at least one period")
+        example = FREQUENCIES[self.frequency].cutoff
+        if not re.fullmatch(re.sub("[0-9]", "[0-9]", example), self.cutoff):
+            raise ValueError(f"the cut-off must be a {self.grain} label such as {example}, not {self.cutoff!r}")
+        try:
+            self._first_day()
+        except ValueError as error:
+            raise ValueError(f"no period {self.cutoff} begins in {self.year}, so it cannot be a cut-off") from error
+
+    @classmethod
+    def at(
+        cls, frequency: str, cutoff: str | None = None, context: int | None = None, horizon: int | None = None
+    ) -> Self:
+        """The timeline of a frequency, with its usual values for whatever is not given."""
+        _check_frequency(frequency)
+        usual = FREQUENCIES[frequency]
+        given = zip((cutoff, context, horizon), (usual.cutoff, usual.context, usual.horizon))
+        return cls(*(default if value is None else value for value, default in given), frequency)
+
+    @property
+    def grain(self) -> str:
+        return FREQUENCIES[self.frequency].grain
 
     @property
     def year(self) -> int:
@@ -69,22 +128,27 @@ class Timeline:
 
     @property
     def dates(self) -> ForecastDates:
-        """The Wednesdays of the horizon.
+        """The days, the Wednesdays or the first days of the months of the horizon.
 
         A Wednesday on 31 December bears week 01 of the year that is ending, so a horizon with such a day
         is dated by its Thursdays, whose labels always ascend.
         """
-        first = date.fromisocalendar(self.year, self.week, 3)
-        wednesdays = ForecastDates(first, first + timedelta(weeks=self.horizon - 1))
-        if all((day.month, day.day) != (12, 31) for day in wednesdays.days):
-            return wednesdays
-        return ForecastDates(wednesdays.first + timedelta(days=1), wednesdays.last + timedelta(days=1))
+        first = self._first_day()
+        dates = ForecastDates(first, _advance(first, self.frequency, self.horizon - 1), self.frequency)
+        if self.frequency != WEEKLY or all((day.month, day.day) != (12, 31) for day in dates.days):
+            return dates
+        return ForecastDates(dates.first + timedelta(days=1), dates.last + timedelta(days=1))
 
     @property
     def weeks(self) -> list[str]:
-        """The week labels of the horizon, by step."""
-        return self.dates.weeks
+        """The labels of a weekly horizon, by step."""
+        return self.dates.labels
 
     def weeks_before(self, years: int) -> list[str]:
         """The same-numbered weeks as the horizon's, so many years earlier."""
         return [f"{int(week[:4]) - years:04d}{week[4:]}" for week in self.weeks]
+
+    def _first_day(self) -> date:
+        if self.frequency == WEEKLY:
+            return date.fromisocalendar(self.year, self.week, 3)
+        return date.fromisoformat(f"{self.cutoff}-01"[:10])

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -31,9 +32,9 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
         relation = database.sql(statement)
         return list(relation.columns), relation.fetchall()
