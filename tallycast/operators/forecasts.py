@@ -67,7 +67,7 @@ def join_predictions(actuals: DataFrame, medians: DataFrame, dates: ForecastDate
     predictions = dated_steps(medians.select("series", "median"), "median", dates).select(
         "year_week", "series", F.col("median").alias("predicted"), "week_of"
     )
-    can_match = F.coalesce(F.col("year_week").isin(dates.weeks) & F.col("series").isNotNull(), F.lit(False))
+    can_match = F.coalesce(F.col("year_week").isin(dates.labels) & F.col("series").isNotNull(), F.lit(False))
     # Spark does not see that the lists multiply the rows, and would broadcast the predictions too readily.
     joined = actuals.where(can_match).join(predictions.hint("merge"), ["year_week", "series"], "left")
     everything = joined.unionByName(actuals.where(~can_match), allowMissingColumns=True)

@@ -14,7 +14,7 @@ def test_default_horizon_is_the_52_weeks_from_new_year():
 
 def test_default_dates_run_into_the_next_year():
     assert ForecastDates().steps == 54
-    assert ForecastDates().weeks[-3:] == ["2020-52", "2020-53", "2021-01"]
+    assert ForecastDates().labels[-3:] == ["2020-52", "2020-53", "2021-01"]
 
 
 @pytest.mark.parametrize("week", [1, 30, 52])
