@@ -38,7 +38,8 @@ def drop_repeated_lines(
     dropped = broadcast_if_small(dropped, n_dropped)
 
     numbers = dropped["numbers"]
-    changes = {"text": F.when(numbers.isNull(), F.col("text")).otherwise(_text_without(numbers))}
+    is_unchanged = numbers.isNull() | F.col("text").isNull()
+    changes = {"text": F.when(is_unchanged, F.col("text")).otherwise(_text_without(numbers))}
     if with_counts:
         changes["n_lines"] = F.size(_lines()).cast("bigint")
         changes["n_dropped"] = length(numbers).cast("bigint")
