@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import bind, constant
-from tallycast.llm.corpus import text_or_empty
+from tallycast.llm.corpus import part_of, text_or_empty
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,18 @@ N_CODES = 128
 # languages that the samples lack from looking random.
 CLASS_WEIGHT = 0.4
 
+# Words that are common in the names of programs and settings, whatever the language of the prose around them.
+CODE_WORDS = """
+    access add address all api app array auth buffer build by cache call check class client close code column config
+    connect content context copy count create current data date default delete entry error event exception factory
+    field file filter find for format from function get group handler has header host http id image index info init
+    input instance is item json key last length level link list load local lock log manager map max message method
+    model name new next node number object of on open option order output page parse path port process property query
+    queue read remove request resource response result row run save search server service session set size source
+    start state status stream string system table task test text thread time to type update url user value version
+    view window with worker write
+""".split()
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -76,15 +88,18 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
 def samples_from_corpus(documents: DataFrame, max_phrases: int = 5_000) -> DataFrame:
     """Labelled samples for a corpus that has none, from at most `max_phrases` three-word phrases chosen by hash.
 
-    The ordinary samples write a phrase as identifiers and paths are written. The random ones are its SHA-256 digest
-    in the alphabets that keys are written in.
+    The ordinary samples write a phrase, and as many `CODE_WORDS`, as identifiers and paths are written; ruled lines
+    are ordinary too. The random ones are SHA-256 digests in the alphabets that keys are written in.
     """
     phrases = F.regexp_extract_all(text_or_empty(), F.lit(r"(?<!\S)[A-Za-z]{2,30}+(?: [A-Za-z]{2,30}+){2}"), 0)
     drawn = documents.select(F.xxhash64("doc_id").alias("seed"), F.explode(phrases).alias("phrase"))
     drawn = drawn.select("phrase", F.xxhash64("seed", "phrase").alias("draw"))
     drawn = drawn.orderBy("draw", "phrase").limit(max_phrases)
+    words = constant(CODE_WORDS, "array<string>")
+    in_code = F.concat_ws(" ", *(words[part_of(len(CODE_WORDS), "draw", F.lit(nth)).cast("int")] for nth in range(3)))
+    drawn = drawn.select("draw", F.explode(F.array("phrase", in_code)).alias("phrase"))
 
-    lower, digest = F.lower("phrase"), F.sha2(F.col("draw").cast("string"), 256)
+    lower, digest = F.lower("phrase"), F.sha2(F.concat_ws(" ", "draw", "phrase"), 256)
     capitalised, encoded = F.replace(F.initcap(lower), F.lit(" ")), F.base64(F.unhex(digest))
     snake = F.translate(lower, " ", "_")
     ordinary = F.array(
@@ -95,6 +110,7 @@ def samples_from_corpus(documents: DataFrame, max_phrases: int = 5_000) -> DataF
         F.upper(snake),
         F.translate(lower, " ", "/"),
         F.concat_ws("-", F.translate(lower, " ", "-"), F.pmod("draw", F.lit(3000))),
+        F.lit("--- ___ === +++ ///"),
     )
     letters = F.regexp_replace(encoded, "[^A-Za-z]", "")
     random = F.array(digest, F.upper(digest), encoded, F.translate(encoded, "+/=", "-_"), letters, F.reverse(letters))

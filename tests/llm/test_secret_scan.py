@@ -61,6 +61,9 @@ def test_unseen_random_strings_are_told_from_identifiers(spark, model):
         "annual-report-2019-final",
         "Donaudampfschifffahrt",
         "-" * 40,
+        "_" * 40,
+        "computeShippingDiscount",
+        "AbstractSingletonDecorator",
         *("_".join(prose(seed, 5).split()) for seed in range(200, 300)),
     ]
     rows = [(number, f"é {value} here") for number, value in enumerate(keys + identifiers)]
