@@ -1,10 +1,13 @@
 """Series records: packing cells into ordered lists, merging and cutting the lists, and unpacking them."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.arrays import bind, count_known, tail
-from tallycast.functions.periods import labels_of_year
+from tallycast.functions.periods import label_week, label_year, labels_of_year, week_month
+from tallycast.timeline import label_of
 
 # The years in which a record's start is recognised.
 FIRST_YEAR, LAST_YEAR = 1900, 2099
@@ -106,18 +109,38 @@ def label_calendar(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.posexplode(labels).alias("place", "year_week"))
 
 
-def unpack_records(records: DataFrame, offset: Column | int = 0) -> DataFrame:
+def whole_weeks_until(records: DataFrame, sunday: date) -> DataFrame:
+    """Make every `target` a list of whole weeks that ends on `sunday`; null if its `start` is no week label.
+
+    A record that ended earlier is continued with nulls. The January days that bear week 53 are no week of their own
+    and stand a year out of place, so their value is left out.
+    """
+    calendar = label_calendar(records.sparkSession)
+    label = F.col("year_week")
+    is_fragment = (label_week(label) == 53) & (week_month(label_year(label), label_week(label)) == 1)
+    fragments = calendar.where(is_fragment).agg(F.collect_list("place")).scalar()
+    last = calendar.where(label == label_of(sunday - timedelta(days=3))).select("place").scalar()
+    placed = records.join(F.broadcast(calendar.toDF("first_place", "start")), "start", "left")
+    placed = placed.withColumns({"fragments": fragments, "n_weeks": last - F.col("first_place") + 1})
+
+    n_weeks, first = F.col("n_weeks"), F.col("first_place")
+    padded = F.concat("target", F.array_repeat(F.lit(None).cast("double"), n_weeks - F.size("target")))
+    ended = F.slice(padded, 1, F.greatest(n_weeks, F.lit(0)))
+    whole = F.filter(ended, lambda _, position: ~F.array_contains("fragments", first + position))
+    return placed.withColumn("target", whole).select(*records.columns)
+
+
+def unpack_records(records: DataFrame) -> DataFrame:
     """One row per element: `position`, `target`, and the `year_week` that many labels after `start`.
 
-    The week is null if the start is no week label. The other columns are kept. A list that continues a
-    record, as its forecast does, has that record's length as `offset`.
+    The week is null if the start is no week label. The other columns are kept.
     """
     calendar = F.broadcast(label_calendar(records.sparkSession))
     kept = [name for name in records.columns if name != "target"]
     return (
         records.join(calendar.toDF("first_place", "start"), "start", "left")
         .select(*kept, "first_place", F.posexplode("target").alias("position", "target"))
-        .withColumn("place", F.col("first_place") + offset + F.col("position"))
+        .withColumn("place", F.col("first_place") + F.col("position"))
         .join(calendar, "place", "left")
         .select(*kept, "position", "year_week", "target")
     )
