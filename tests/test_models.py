@@ -32,15 +32,15 @@ def seasonal_records(spark, n_series, level=50.0):
     return frame(spark, rows, RECORD)
 
 
-@pytest.mark.parametrize("dispersion", [1e-4, 0.05, 0.5])
-@pytest.mark.parametrize("mean", [0.01, 3.7, 480.0, 2000.0])
+@pytest.mark.parametrize("dispersion", [1e-4, 0.05, 0.5, 2.0])
+@pytest.mark.parametrize("mean", [0.01, 3.7, 480.0, 499.0, 501.0, 2000.0, 50_000.0])
 def test_quantiles_are_where_the_probabilities_reach_their_level(mean, dispersion):
     counts = np.arange(int(6 * mean) + 20)
     chances = [probability(count, mean, dispersion) for count in counts]
     assert np.exp(negative_binomial.log_probability(counts * 1.0, mean, dispersion)) == pytest.approx(chances)
     for level in (0.1, 0.5, 0.9):
         [found] = negative_binomial.quantile(np.array([mean]), dispersion, level)
-        assert found == pytest.approx(np.searchsorted(np.cumsum(chances), level), rel=0.01 if mean > 500 else 0)
+        assert found == np.searchsorted(np.cumsum(chances), level)
 
 
 def test_network_gradient_is_the_slope_of_its_loss():
@@ -64,6 +64,24 @@ def test_training_that_only_does_harm_stops_early_and_keeps_the_first_weights(sp
     assert len(passes) == averaging.PATIENCE // averaging.EPOCHS_PER_PASS + 1
 
 
+def test_weights_depend_on_neither_partitions_nor_arrow_batches(spark, monkeypatch, session_settings):
+    monkeypatch.setattr(averaging, "SHARD_WINDOWS", 30)
+    windows, weights = training_windows(seasonal_records(spark, 40), Timeline()), []
+    for n_tasks, batch_rows in ((1, 10_000), (3, 7)):
+        monkeypatch.setattr(averaging, "task_count", lambda _: n_tasks)
+        session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+        [network] = RecurrentNetwork.fit(windows.repartition(n_tasks), [SMALL_NETWORK | {"epochs": 4}], Timeline())
+        assert network.best_epoch > 0
+        weights.append(network.weights)
+    assert weights[0] == pytest.approx(weights[1], abs=1e-6)
+
+
+def test_a_record_of_ten_weeks_takes_part_in_a_fit(spark):
+    records = frame(spark, [("rising", [10.0 * week for week in range(1, 11)])], RECORD)
+    [model] = SeasonalRegression.fit(training_windows(records, Timeline()), [REGRESSION_SETTINGS], Timeline())
+    assert model.converged and model.coefficients[0] > 0
+
+
 def test_regression_finds_the_season_and_the_dispersion(spark):
     windows = training_windows(seasonal_records(spark, 150), Timeline())
     [model] = SeasonalRegression.fit(windows, [REGRESSION_SETTINGS], Timeline())
