@@ -51,14 +51,14 @@ def _add_roles(parser: ArgumentParser, defaults: type[EventExport | EventTable])
 
 
 def _panel_format(options: Namespace, period: str) -> PanelFormat:
-    return PanelFormat(period, options.series_name, options.count_digits, multi_line=not options.splittable)
+    return PanelFormat(period, options.series_name, options.count_digits, options.multi_line)
 
 
 def _panel_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("events", help="CSV file, folder or glob")
     parser.add_argument("output", help="folder for the panel, the quarantine and the report")
     parser.add_argument("--grain", choices=GRAINS, default="year_week", help="period to count by")
-    parser.add_argument("--header", default=",".join(EventExport.columns), help="the files' header line")
+    parser.add_argument("--header", default=",".join(EventExport.columns), help="columns of files without a header")
     _add_roles(parser, EventExport)
     parser.add_argument("--time-format", help="Spark pattern, for times in neither of the two usual forms")
     parser.add_argument("--strict", action="store_true", help="stop on a date that cannot be read")

@@ -35,7 +35,7 @@ def add_panel_format(parser: ArgumentParser) -> None:
     add_series_name(parser)
     parser.add_argument("--count-digits", type=int, default=EXACT_DIGITS, help="a longer count is taken as missing")
     parser.add_argument(
-        "--splittable", action="store_true", help="no field holds a line break, so tasks may share one large file"
+        "--multi-line", action="store_true", help="fields may hold line breaks, so one task reads each file"
     )
 
 

@@ -5,6 +5,7 @@ A week label is the *calendar* year with the ISO week, so 2016-01-01 is `2016-53
 `iso_week_label` is the corrected form, without year-end fragments.
 """
 
+import re
 from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
@@ -87,6 +88,12 @@ def is_label(grain: str, text: Column) -> Column:
     return text.isNotNull() & text.rlike(rf"\A{_grain(grain).pattern}\z")
 
 
+def check_label(grain: str, label: str) -> None:
+    """Refuse a label of another grain, which would not compare rightly with this one's as text."""
+    if not re.fullmatch(_grain(grain).pattern, label):
+        raise ValueError(f"{label!r} is no label of the grain {grain}")
+
+
 def is_week_label(text: Column) -> Column:
     return is_label("year_week", text)
 

@@ -13,7 +13,8 @@ from tallycast.workspace import new_folder
 
 def weekly_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw offense CSV lines into a zero-filled weekly panel, written as CSV."""
-    return build_panel(spark, table_path(data_dir, "offense_lines"), new_folder(spark, "weekly-panel")).rows
+    exports, output = table_path(data_dir, "offense_lines"), new_folder(spark, "weekly-panel")
+    return build_panel(spark, exports, output, by_header=False).rows
 
 
 PANEL_FROM_LINES_SQL = f"""

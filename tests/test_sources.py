@@ -39,7 +39,14 @@ def test_times_are_read_as_written_or_not_at_all(spark):
 def test_any_name_and_count_survive_a_panel_file(spark, output):
     rows = [("2016-01", name, 1e7 + number) for number, name in enumerate([*NAMES, "#a", "\\", None])]
     assert_rows(store_panel(frame(spark, rows, "year_week string, series string, target double"), output), rows)
-    assert_rows(read_panel(spark, output), [(week, name, f"{count:.1f}", None) for week, name, count in rows])
+    delivered = read_panel(spark, output, PanelFormat(multi_line=True))
+    assert_rows(delivered, [(week, name, f"{count:.1f}", None) for week, name, count in rows])
+
+
+def test_one_large_panel_file_is_read_by_several_tasks(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    panel = read_panel(spark, write_lines(tmp_path / "panel.csv", ["year_week,series,target", *["2016-01,a,1"] * 2000]))
+    assert panel.rdd.getNumPartitions() > 4 and panel.count() == 2000
 
 
 def test_a_panel_with_other_columns_is_refused(spark, tmp_path):
