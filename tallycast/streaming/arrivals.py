@@ -18,12 +18,23 @@ def read_arrivals(
 
 
 def read_arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The text files that land in `folder` as a stream of lines. A `line_id` is a hash of file and text."""
+    """The text files that land in `folder` as a stream of lines.
+
+    A stream cannot number rows, so a `line_id` is a hash of file and text until `tell_repeats_apart` has seen it.
+    """
     lines = spark.readStream.options(**_batch_limit(files_per_batch)).text(folder)
     named = lines.select(name_of_file().alias("file_name"), F.col("value").alias("line"))
     return named.select(F.xxhash64("file_name", "line").alias("line_id"), "file_name", "line")
 
 
+def tell_repeats_apart(rows: DataFrame) -> DataFrame:
+    """Give each further copy of a row in one batch its own `line_id`, from the first one's and its occurrence."""
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    numbered = copies.withColumn("occurrence", F.explode(F.sequence(F.lit(1), "copies")))
+    line_id = F.when(F.col("occurrence") == 1, F.col("line_id")).otherwise(F.xxhash64("line_id", "occurrence"))
+    return numbered.withColumn("line_id", line_id).select(*rows.columns)
+
+
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
 

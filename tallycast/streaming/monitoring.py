@@ -13,7 +13,7 @@ from tallycast.operators.records import pack_histories
 from tallycast.sources.batch_tables import AppendedTable, KeyedTable
 from tallycast.sources.forecast_json import FINISHED_FILES, parse_median_lines
 from tallycast.sources.lines import REJECTED_SCHEMA, file_matches, sort_lines
-from tallycast.streaming.arrivals import StreamJob
+from tallycast.streaming.arrivals import StreamJob, tell_repeats_apart
 from tallycast.timeline import Timeline
 from tallycast.workspace import as_table, checkpoint
 
@@ -41,14 +41,14 @@ class ForecastScores(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         records, rejected = sort_lines(rows)
-        self.quarantine.append(batch, rejected)
+        self.quarantine.append(batch, tell_repeats_apart(rejected))
         predicted = F.transform("step", lambda step: F.get("median", step - 1))
         scores = (
             records.join(self.actuals, "series", "left")
             .select("line_id", "series", fields_once(error_sums(predicted, F.col("target"))))
             .withColumn("rmse", rmse_from_sums(F.col("squared_error"), F.col("n_points")))
         )
-        self.table.append(batch, scores.drop("squared_error"))
+        self.table.append(batch, tell_repeats_apart(scores.drop("squared_error")))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -85,6 +85,27 @@ def test_a_target_is_read_alike_however_it_is_written(spark):
     assert_rows(parse_record_lines(frame(spark, rows, "text string, line string")).select("text", "target"), cases)
 
 
+def test_further_members_need_only_be_valid_json(spark):
+    known = '"series": "a", "target": [1], "quantiles": {"0.5": [1]}'
+    sound = ['{"k": 1, "k": 2}', '[{"k": 1, "k": 1}]', "1e999"]
+    broken = ["NaN", "[1,]", "'a'", '{"k" 1}', r'"\q"', "01", "1} {", "1}, {", '"cut']
+    cases = [(f'{{{known}, "x": {text}}}', "ok" if text in sound else "bad_json") for text in sound + broken]
+    cases += [(line, "bad_json") for line in ("", "null", "1", '""', f"[{{{known}}}]", f"{{{known}}} x")]
+    cases += [('{"series": "a", "target": [1,], "quantiles": {"0.5": [NaN]}}', "bad_json"), ("{}", "no_series")]
+    lines = frame(spark, [case[:1] for case in cases], "line string")
+    for parse in (parse_record_lines, parse_median_lines):
+        assert_rows(parse(lines).select("line", "status"), cases)
+
+
+@pytest.mark.parametrize("split_bytes", ["512", "128m"])
+def test_records_are_numbered_by_path_and_line_whatever_the_file_sizes(spark, tmp_path, session_settings, split_bytes):
+    session_settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    for part, numbers in enumerate([range(1), range(1, 90), range(90, 100)]):
+        write_lines(tmp_path / f"train/part-{part}.json", [f'{{"series": "a", "target": [{n}]}}' for n in numbers])
+    records = read_records(spark, str(tmp_path / "train"))
+    assert_rows(records.select("record_id", "target"), [(number, [float(number)]) for number in range(100)])
+
+
 def test_a_median_is_a_list_of_numbers_and_nulls_or_nothing(spark):
     refused = ['[1, "2"]', '["NaN"]', '["Infinity"]', '[""]', "[true]", "[[1]]", '[1, {"a": 1}]', '"[1]"', "{}", "1"]
     cases = [("[1, -2.50, 1e-7, 0.1, null]", [1.0, -2.5, 1e-7, 0.1, None]), ("[]", [])]

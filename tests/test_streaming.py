@@ -106,3 +106,11 @@ def test_forecast_files_are_scored_once_as_they_land(spark, output, landing):
     job = land(ForecastScores(delivered, output), "second.json.out", "unknown")
     assert_rows(job.read().drop("line_id"), [("a", 1, 3.0), ("unknown", 0, None)])
     assert_rows(job.quarantine.read().select("file_name", "reason"), [("landing/first.json.out", "bad_json")])
+
+
+def test_equal_lines_of_one_file_get_ids_of_their_own(spark, output, landing):
+    job = ForecastScores(frame(spark, [("2020-01", "a", "4")], SCHEMAS["weekly_counts"]), output)
+    write_lines(Path(landing, "a.json.out"), ['{"series": "a", "quantiles": {"0.5": [1]}}', "{"] * 3)
+    job.catch_up(read_arriving_lines(spark, landing))
+    assert_rows(job.read().drop("line_id"), [("a", 1, 3.0)] * 3)
+    assert len({row.line_id for table in (job.read(), job.quarantine.read()) for row in table.collect()}) == 6
