@@ -18,7 +18,7 @@ from tallycast.cli.options import (
 )
 from tallycast.functions.periods import GRAINS
 from tallycast.models.registry import FAMILIES, save_model
-from tallycast.plans.end_to_end import EventTable, forecast_seasonally, forecast_with_tuned_model
+from tallycast.plans.end_to_end import EventFiles, EventTable, forecast_seasonally, forecast_with_tuned_model
 from tallycast.plans.outcome import Outcome
 from tallycast.plans.panel import build_panel
 from tallycast.plans.records import build_records
@@ -44,10 +44,14 @@ def add_commands(commands: Commands) -> None:
     _run_arguments(add_command(commands, "run", _run))
 
 
-def _add_roles(parser: ArgumentParser, defaults: type[EventExport | EventTable]) -> None:
-    parser.add_argument("--time", default=defaults.time, help="column with the time of an event")
-    parser.add_argument("--series", default=defaults.series, help="column that tells the series apart")
-    parser.add_argument("--counted", default=defaults.counted, help="column whose non-null values are counted")
+def _add_roles(parser: ArgumentParser) -> None:
+    parser.add_argument("--time", help="column with the time of an event, if not the reported date")
+    parser.add_argument("--series", action="append", help="series column, if not the category; repeat it for several")
+    parser.add_argument("--counted", help="column whose non-null values are counted, if not the offense id")
+
+
+def _given_roles(options: Namespace) -> dict:
+    return {role: value for role in ("time", "series", "counted") if (value := getattr(options, role))}
 
 
 def _panel_format(options: Namespace, period: str) -> PanelFormat:
@@ -59,7 +63,7 @@ def _panel_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("output", help="folder for the panel, the quarantine and the report")
     parser.add_argument("--grain", choices=GRAINS, default="year_week", help="period to count by")
     parser.add_argument("--header", default=",".join(EventExport.columns), help="columns of files without a header")
-    _add_roles(parser, EventExport)
+    _add_roles(parser)
     parser.add_argument("--time-format", help="Spark pattern, for times in neither of the two usual forms")
     parser.add_argument("--strict", action="store_true", help="stop on a date that cannot be read")
     add_series_name(parser)
@@ -67,7 +71,7 @@ def _panel_arguments(parser: ArgumentParser) -> None:
 
 def _panel(spark: SparkSession, options: Namespace) -> Outcome:
     """Step 1: count the events in CSV files into a zero-filled panel."""
-    export = EventExport(options.header.split(","), options.time, options.series, options.counted, options.time_format)
+    export = EventExport(options.header.split(","), time_format=options.time_format, **_given_roles(options))
     return build_panel(
         spark,
         options.events,
@@ -169,18 +173,19 @@ def _results(spark: SparkSession, options: Namespace) -> Outcome:
 
 
 def _run_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("events", help="Parquet table")
+    parser.add_argument("events", help="Parquet table, or with --csv a file, folder or glob")
     parser.add_argument("output", help="folder in which each step has a subfolder")
     parser.add_argument("--family", choices=[SEASONAL, *FAMILIES], default=Search.family, help="kind of forecaster")
-    _add_roles(parser, EventTable)
+    parser.add_argument("--csv", action="store_true", help="the events are CSV files, each with its own header")
+    _add_roles(parser)
     add_cutoff(parser)
     add_lengths(parser)
     add_search(parser)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """All five steps on a table of events. A restart skips the finished ones."""
-    events = EventTable(options.events, options.time, options.series, options.counted)
+    """All five steps on a table or on CSV exports of events. A restart skips the finished ones."""
+    events = (EventFiles if options.csv else EventTable)(options.events, **_given_roles(options))
     timeline = Timeline(options.cutoff, options.context, options.horizon)
     if options.family == SEASONAL:
         forecast_seasonally(spark, events, options.output, timeline)
