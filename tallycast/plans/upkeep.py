@@ -15,13 +15,12 @@ from tallycast.functions.numbers import is_finite
 from tallycast.functions.periods import week_label
 from tallycast.operators.cells import clean_histories
 from tallycast.operators.forecasts import dated_steps
-from tallycast.operators.panel import zero_fill
 from tallycast.operators.records import HISTORY_SCHEMA, align_histories, merge_histories
-from tallycast.operators.relational import latest_rows
+from tallycast.operators.relational import latest_rows, repeat_for
 from tallycast.sources.batch_tables import AppendedTable, KeyedTable
 from tallycast.sources.tables import SCHEMAS
 from tallycast.timeline import ForecastDates
-from tallycast.workspace import as_table
+from tallycast.workspace import scratch_table
 
 
 class KeptTable(Protocol):
@@ -79,7 +78,8 @@ class CurrentPanel:
     """The zero-filled weekly panel in which every offense counts once, by its latest version.
 
     A ledger notes for each offense the cell that it counts in and the one that it has just left. The panel
-    is moved by those differences alone, and only the cells that change are written.
+    is moved by those differences alone, and only the cells that change are read and written. The `totals` of
+    every series and week tell when one appears and brings its zeros, or is left empty and withdraws them.
     """
 
     VERSION = ("loaded_at", "reported_date", "offense_category_id")
@@ -89,42 +89,60 @@ class CurrentPanel:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         ledger_schema = f"offense_id bigint, version {self.VERSION_TYPE}, replaced {self.VERSION_TYPE}"
         self.ledger = KeyedTable(spark, f"{folder}/ledger", ledger_schema, ["offense_id"])
+        totals_schema = "axis string, name string, total double, change double"
+        self.totals = KeyedTable(spark, f"{folder}/totals", totals_schema, ["name", "axis"])
         self.table = KeyedTable(spark, f"{folder}/panel", "year_week string, series string, target double", self.CELL)
 
     def merge(self, batch: int, offenses: DataFrame) -> None:
         if batch not in self.ledger.batches():
-            self.ledger.commit(batch, self._new_versions(offenses))
+            self._note_versions(batch, offenses)
         # After a stop, the ledger may be ahead of the panel by more than this batch.
         for pending in self.ledger.batches()[len(self.table.batches()) :]:
-            self.table.commit(pending, self._changed_cells(pending))
+            with scratch_table(self._moves(pending)) as moves:
+                self._move_totals(pending, moves)
+                self.table.commit(pending, self._changed_cells(pending, moves))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _changed_cells(self, batch: int) -> DataFrame:
-        """The cells that a batch of the ledger moves, the zeros that it brings, and the cells that it empties."""
-        stored = self.table.read()
-        counts = stored.unionByName(self._moves(batch)).groupBy(*self.CELL).agg(F.sum("target").alias("target"))
-        panel = zero_fill(counts.where(F.col("target") > 0), "year_week", ["series"])
-        return (
-            panel.join(stored.withColumnRenamed("target", "before"), self.CELL, "full")
-            .where(~F.col("target").eqNullSafe(F.col("before")))
-            .select(*self.CELL, "target", F.col("target").isNull().alias("deleted"))
-        )
-
-    def _new_versions(self, offenses: DataFrame) -> DataFrame:
-        """The offenses of a batch that are new, or newer than the ledger's version, which they `replaced`."""
+    def _move_totals(self, batch: int, moves: DataFrame) -> None:
+        """Keep for each series and week its `total`, and the `change` that the last batch to move it made."""
+        axes = (F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("name"), "target") for axis in self.CELL)
+        changes = moves.select(F.inline(F.array(*axes))).groupBy("axis", "name").agg(F.sum("target").alias("change"))
+        before = self.totals.lookup(changes).drop("change")
+        total = F.zeroifnull("total") + F.col("change")
+        self.totals.commit(batch, changes.join(before, self.totals.keys, "left").withColumn("total", total))
+
+    def _changed_cells(self, batch: int, moves: DataFrame) -> DataFrame:
+        """The cells that a batch moves, and all those of the series and weeks that it brings or empties."""
+
+        def grid(series: DataFrame, weeks: DataFrame) -> DataFrame:
+            series = series.where(F.col("axis") == "series").select(F.col("name").alias("series"), "total")
+            weeks = weeks.where(F.col("axis") == "year_week").select("name", "total").toDF("year_week", "week_total")
+            is_empty = F.least("total", "week_total") == 0
+            return repeat_for(series, weeks).select(*self.CELL, F.lit(0.0).alias("target"), is_empty.alias("deleted"))
+
+        turned = self.totals.written_by(batch).where(F.col("total").isin(0, F.col("change")))
+        zeros = grid(turned, self.totals.read()).unionByName(grid(self.totals.read(), turned))
+        moved = self.table.lookup(moves).unionByName(moves).withColumn("deleted", F.lit(False))
+        cells = moved.unionByName(zeros).groupBy(*self.CELL)
+        return cells.agg(F.sum("target").alias("target"), F.max("deleted").alias("deleted"))
+
+    def _note_versions(self, batch: int, offenses: DataFrame) -> None:
+        """Enter the offenses of a batch that are new, or newer than the ledger's version, which they `replaced`."""
         version, replaced = F.col("version"), F.col("replaced")
         identified = offenses.where(F.col("offense_id").isNotNull())
-        loaded = identified.groupBy("offense_id").agg(F.max(F.struct(*self.VERSION)).alias("version"))
+        latest = identified.groupBy("offense_id").agg(F.max(F.struct(*self.VERSION)).alias("version"))
         if not self.ledger.batches():
-            return loaded.withColumn("replaced", F.lit(None).cast(self.VERSION_TYPE))
-        loaded = as_table(loaded)
-        known = self.ledger.lookup(loaded).select("offense_id", version.alias("replaced"))
-        return loaded.join(known.hint("merge"), "offense_id", "left").where(replaced.isNull() | (version > replaced))
+            self.ledger.commit(batch, latest.withColumn("replaced", F.lit(None).cast(self.VERSION_TYPE)))
+            return
+        with scratch_table(latest) as loaded:
+            known = self.ledger.lookup(loaded).select("offense_id", version.alias("replaced"))
+            paired = loaded.join(known.hint("merge"), "offense_id", "left")
+            self.ledger.commit(batch, paired.where(replaced.isNull() | (version > replaced)))
 
     def _moves(self, batch: int) -> DataFrame:
-        """One count into the cell of each new version, and one out of the cell of the version it replaced."""
+        """Per cell, the net of one count in for each new version and one out for each version that was replaced."""
         moves = (
             F.struct(
                 week_label(F.col(name).reported_date).alias("year_week"),
@@ -133,7 +151,8 @@ class CurrentPanel:
             )
             for name, change in (("version", 1.0), ("replaced", -1.0))
         )
-        return self.ledger.written_by(batch).select(F.inline(F.array(*moves))).dropna()
+        single = self.ledger.written_by(batch).select(F.inline(F.array(*moves))).dropna()
+        return single.groupBy(*self.CELL).agg(F.sum("target").alias("target")).where(F.col("target") != 0)
 
 
 class CurrentRecords:

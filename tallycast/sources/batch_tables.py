@@ -6,12 +6,17 @@ by its number. Numbers may come in any order. No complete batch is ever changed
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.sources.files import matching_paths, write_document
-from tallycast.workspace import as_table
+from tallycast.workspace import scratch_table
+
+# A lookup covers its keys with this many ranges. More skip more of the table, and make a longer filter.
+KEY_RANGES = 16
 
 
 class AppendedTable:
@@ -50,6 +55,7 @@ class KeyedTable:
 
     Readers lay the later batches over the latest full copy. Every `copy_every` batches a new full copy is
     made, which keeps reading cheap; the batch folders before it are then no longer read and may be expired.
+    Every file is sorted by key, so that a lookup skips the row groups and pages that lie away from its own keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], copy_every: int = 16) -> None:
@@ -65,11 +71,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._standing().drop("deleted", "serial")
+        return self._standing(F.lit(True)).drop("deleted", "serial")
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`, which must have one row per key."""
-        return self.read().join(rows.select(*self.keys), self.keys, "left_semi")
+        """The stored rows whose key occurs in `rows`, which must have one row per key and is read twice."""
+        nearby = self._standing(_within_ranges(rows, self.keys[0])).drop("deleted", "serial")
+        return nearby.join(rows.select(*self.keys), self.keys, "left_semi")
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
@@ -83,10 +90,10 @@ class KeyedTable:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         serial = len(stored) + 1
-        self._changes.append(batch, rows.withColumn("serial", F.lit(serial)))
+        self._changes.append(batch, rows.withColumn("serial", F.lit(serial)).sortWithinPartitions(*self.keys))
         # A copy is numbered by how many batches it holds.
         if serial - max(self._copies.batches(), default=0) >= self.copy_every:
-            self._copies.append(serial, self._standing())
+            self._copies.append(serial, self._standing(F.lit(True)).sortWithinPartitions(*self.keys))
 
     def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert `rows`, one per key. `combine` makes one row per key of them and their stored counterparts.
@@ -95,13 +102,14 @@ class KeyedTable:
         shuffling the table.
         """
         stored = self.batches()
-        if stored and batch not in stored:
-            incoming = as_table(rows)
-            rows = combine(self.lookup(incoming).unionByName(incoming))
-        self.commit(batch, rows)
-
-    def _standing(self) -> DataFrame:
-        """The versions that no later batch overrides. The join needs only the later batches' keys."""
+        if not stored:
+            self.commit(batch, rows)
+        elif batch not in stored:
+            with scratch_table(rows) as incoming:
+                self.commit(batch, combine(self.lookup(incoming).unionByName(incoming)))
+
+    def _standing(self, is_wanted: Column) -> DataFrame:
+        """Of the wanted keys, the versions that no later batch overrides. The join needs only the later batches' keys."""
         batches, copies = self.batches(), self._copies.batches()
         if copies:
             versions, later = self._copies.read(copies[-1:]), batches[copies[-1] :]
@@ -109,6 +117,14 @@ class KeyedTable:
             versions, later = self._changes.read(batches[:1]), batches[1:]
         if later:
             versions, newer = versions.unionByName(self._changes.read(later)), self._changes.read(later)
+            newer = newer.where(is_wanted)
             same_key = [versions[key] == newer[key] for key in self.keys]
             versions = versions.join(newer, [*same_key, versions["serial"] < newer["serial"]], "left_anti")
-        return versions.where(~F.col("deleted"))
+        return versions.where(is_wanted & ~F.col("deleted"))
+
+
+def _within_ranges(rows: DataFrame, key: str) -> Column:
+    """A filter that Parquet can apply, and that every `key` of the rows passes: ranges with equally many of them."""
+    ranged = rows.select(key).dropna().distinct().repartitionByRange(KEY_RANGES, key)
+    bounds = ranged.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False))

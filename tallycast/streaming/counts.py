@@ -8,7 +8,7 @@ from tallycast.operators.quality import load_delay
 from tallycast.sources.batch_tables import AppendedTable, KeyedTable
 from tallycast.sources.tables import SCHEMAS
 from tallycast.streaming.arrivals import StreamJob
-from tallycast.workspace import checkpoint
+from tallycast.workspace import scratch_table
 
 
 class WeeklyCounts(StreamJob):
@@ -25,7 +25,8 @@ class WeeklyCounts(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # Spark's state moves on only if the batch is computed, even one that the table already has.
-        self.table.commit(batch, checkpoint(rows))
+        with scratch_table(rows) as counts:
+            self.table.commit(batch, counts)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -46,7 +47,7 @@ class DistinctDailyCounts(StreamJob):
         self.late_days = late_days
         cell = "date date, series string"
         self.late = AppendedTable(spark, f"{folder}/late", SCHEMAS["offenses"])
-        self.counted = AppendedTable(spark, f"{folder}/counted", f"{cell}, offense_id bigint")
+        self.counted = KeyedTable(spark, f"{folder}/counted", f"{cell}, offense_id bigint", self.OFFENSE)
         self.table = KeyedTable(spark, f"{folder}/counts", f"{cell}, target bigint", self.CELL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -55,19 +56,15 @@ class DistinctDailyCounts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         is_late = load_delay() > self.late_days
         self.late.append(batch, rows.where(is_late))
-        self.counted.append(batch, self._uncounted(rows.where(~is_late)))
-        new_counts = self.counted.read([batch]).groupBy(*self.CELL).agg(F.count("*").alias("target"))
+        self._note_uncounted(rows.where(~is_late), batch)
+        new_counts = self.counted.written_by(batch).groupBy(*self.CELL).agg(F.count("*").alias("target"))
         self.table.merge(batch, new_counts, lambda both: both.groupBy(*self.CELL).agg(F.sum("target").alias("target")))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _uncounted(self, rows: DataFrame) -> DataFrame:
-        """The offenses of a batch that their cell has not seen yet."""
+    def _note_uncounted(self, rows: DataFrame, batch: int) -> None:
+        """Enter the offenses of a batch that their cell has not seen yet."""
         cell = {"date": F.to_date("reported_date"), "series": F.col("offense_category_id")}
-        offenses = rows.withColumns(cell).select(*self.OFFENSE)
-        if not self.counted.batches():
-            return offenses.distinct()
-        first, last = offenses.agg(F.min("date"), F.max("date")).first()
-        known = self.counted.read().where(F.col("date").between(first, last))
-        return offenses.distinct().join(known, self.OFFENSE, "left_anti")
+        with scratch_table(rows.withColumns(cell).select(*self.OFFENSE).distinct()) as offenses:
+            self.counted.commit(batch, offenses.join(self.counted.lookup(offenses), self.OFFENSE, "left_anti"))

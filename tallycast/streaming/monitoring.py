@@ -12,10 +12,10 @@ from tallycast.operators.forecasts import current_forecasts
 from tallycast.operators.records import pack_histories
 from tallycast.sources.batch_tables import AppendedTable, KeyedTable
 from tallycast.sources.forecast_json import FINISHED_FILES, parse_median_lines
-from tallycast.sources.lines import REJECTED_SCHEMA, file_matches, sort_lines
+from tallycast.sources.lines import REJECTED_SCHEMA, drop_accepted_text, file_matches, split_by_status
 from tallycast.streaming.arrivals import StreamJob, tell_repeats_apart
 from tallycast.timeline import Timeline
-from tallycast.workspace import as_table, checkpoint
+from tallycast.workspace import as_table, scratch_table
 
 
 class ForecastScores(StreamJob):
@@ -40,15 +40,19 @@ class ForecastScores(StreamJob):
         return parse_median_lines(stream.where(file_matches(FINISHED_FILES)))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        records, rejected = sort_lines(rows)
-        self.quarantine.append(batch, tell_repeats_apart(rejected))
+        with scratch_table(drop_accepted_text(rows)) as parsed:
+            records, rejected = split_by_status(parsed)
+            self.quarantine.append(batch, tell_repeats_apart(rejected))
+            self.table.append(batch, tell_repeats_apart(self._scores(records)))
+
+    def _scores(self, records: DataFrame) -> DataFrame:
         predicted = F.transform("step", lambda step: F.get("median", step - 1))
-        scores = (
+        return (
             records.join(self.actuals, "series", "left")
             .select("line_id", "series", fields_once(error_sums(predicted, F.col("target"))))
             .withColumn("rmse", rmse_from_sums(F.col("squared_error"), F.col("n_points")))
+            .drop("squared_error")
         )
-        self.table.append(batch, tell_repeats_apart(scores.drop("squared_error")))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -80,10 +84,13 @@ class BandAlerts(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # Spark's state moves on only if the batch is computed, even one that the table already has.
-        cells = checkpoint(rows)
+        with scratch_table(rows) as cells:
+            self.table.commit(batch, self._changed_alerts(cells))
+
+    def _changed_alerts(self, cells: DataFrame) -> DataFrame:
         direction = F.col("direction")
-        standing = self.table.read().select(*self.CELL, F.col("target").alias("alerted"))
-        changes = (
+        standing = self.table.lookup(cells).select(*self.CELL, F.col("target").alias("alerted"))
+        return (
             cells.join(self.bands, "series")
             .withColumns({bound: F.get(bound, F.col("step") - 1) for bound in ("q10", "q90")})
             .withColumn("direction", band_side(F.col("target"), F.col("q10"), F.col("q90")))
@@ -91,7 +98,6 @@ class BandAlerts(StreamJob):
             .where(~F.col("alerted").eqNullSafe(F.when(direction.isNotNull(), F.col("target"))))
             .select(*self.CELL, "target", "q10", "q90", direction, direction.isNull().alias("deleted"))
         )
-        self.table.commit(batch, changes)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -5,6 +5,8 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,9 +46,18 @@ def as_table(rows: DataFrame) -> DataFrame:
     In a join it broadcasts them if they are small. Otherwise it can split the other side's hot partitions,
     which it cannot do while one side is an aggregate.
     """
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `as_table`, for work that recurs without end. The new folder that it makes is removed after the block."""
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "scratch")
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -54,6 +65,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _new_local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tallycast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

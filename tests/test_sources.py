@@ -157,3 +157,13 @@ def test_a_stopped_commit_stays_unseen_and_can_be_redone(spark, output, monkeypa
     assert_rows(table.read(), [("a", 1)])
     table.commit(1, frame(spark, [("a", 3)], ENTRY))
     assert_rows(table.read(), [("a", 3)])
+
+
+def test_a_small_lookup_reads_a_small_part_of_the_table(spark, output, session_settings):
+    table, n_rows = KeyedTable(spark, output, "key bigint, amount bigint", ["key"]), 1_000_000
+    table.commit(0, spark.range(n_rows, numPartitions=2).selectExpr(f"id * 7919 % {n_rows} AS key", "1L AS amount"))
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    found = table.lookup(frame(spark, [(5,), (n_rows - 5,), (n_rows + 5,)], "key bigint"))
+    assert sorted(found.collect()) == [(5, 1), (n_rows - 5, 1)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < n_rows / 10

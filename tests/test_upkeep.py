@@ -1,6 +1,9 @@
 """Stored tables must not depend on how their rows were cut into batches, ordered, replayed or interrupted."""
 
+from collections import Counter
 from datetime import datetime
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from tallycast.plans.upkeep import CurrentOffenses, CurrentPanel, CurrentRecords, PublishedForecasts, catch_up
 from tallycast.queries import upkeep
 from tallycast.sources.tables import SCHEMAS, read_table
+from tallycast.workspace import shared_folder
 from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stop
 
 JANUARY, MARCH = datetime(2018, 1, 10), datetime(2018, 3, 7)
@@ -58,3 +62,24 @@ def test_a_correction_moves_one_count_even_if_its_merge_is_interrupted(spark, ou
     restarted.merge(2, load(spark, 3, (2, "fraud", JANUARY)))
     restarted.merge(1, correction)
     assert_rows(restarted.read(), [("2018-02", "theft", 1), ("2018-02", "fraud", 1)])
+
+
+def test_a_merge_writes_only_the_moved_cells_and_leaves_nothing_behind(spark, output):
+    panel, shared = CurrentPanel(spark, output), Path(shared_folder(spark))
+    before = set(shared.glob("*")) | set(shared.glob("*/rdd-*"))
+    cells = [(category, time) for category in "abc" for time in (JANUARY, MARCH)]
+    panel.merge(0, load(spark, 1, *((number, *cell) for number, cell in enumerate(cells))))
+    panel.merge(1, load(spark, 2, (0, "b", MARCH)))
+    assert_rows(panel.table.written_by(1), [("2018-02", "a", 0), ("2018-10", "b", 2)])
+    assert set(shared.glob("*")) | set(shared.glob("*/rdd-*")) <= before
+
+
+def test_series_and_weeks_come_and_go_with_their_offenses(spark, output):
+    panel, random, current = CurrentPanel(spark, output), Random(3), {}
+    for day in range(1, 7):
+        loaded = {number: (random.choice("abc"), random.choice([JANUARY, MARCH, None])) for number in (0, day % 3)}
+        panel.merge(day, load(spark, day, *((number, *version) for number, version in loaded.items())))
+        current |= loaded
+        counts = Counter((time.strftime("%Y-%V"), category) for category, time in current.values() if time)
+        grid = {(week, category) for week, _ in counts for _, category in counts}
+        assert_rows(panel.read(), [(*cell, counts[cell]) for cell in grid])
