@@ -1,5 +1,6 @@
 """What jobs write beside their result, read back from the files. All hand-written rows are made up."""
 
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -88,5 +89,5 @@ def test_codes_are_looked_up_without_a_shuffle_on_category_or_group(spark, sampl
     columns = "string(id) AS series", "id % 50 AS agency_id", "string(id % 7) AS offense_category_id"
     catalog, categories = spark.range(50_000).selectExpr(*columns), read_table(spark, sample_dir, "offense_categories")
     plan = physical_plan(assign_codes(catalog, categories, output))
-    assert "hashpartitioning(series" in plan
-    assert "hashpartitioning(category" not in plan and "hashpartitioning(group" not in plan
+    on_group, on_category, on_agency, on_series, to_group = re.findall(r"(\w+)Join ", plan)
+    assert {on_group, on_category, on_agency, to_group} == {"BroadcastHash"} and on_series == "SortMerge"
