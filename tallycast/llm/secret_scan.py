@@ -85,14 +85,18 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(log_ratios)
 
 
-def samples_from_corpus(documents: DataFrame, max_phrases: int = 5_000) -> DataFrame:
+def samples_from_corpus(documents: DataFrame, max_phrases: int = 5_000, n_sources: int = 5_000) -> DataFrame:
     """Labelled samples for a corpus that has none, from at most `max_phrases` three-word phrases chosen by hash.
 
+    The phrases come from about `n_sources` documents, which a hash of id and text picks from the whole corpus, so
+    the work of choosing among them does not grow with it.
+
     The ordinary samples write a phrase, and as many `CODE_WORDS`, as identifiers and paths are written; ruled lines
     are ordinary too. The random ones are SHA-256 digests in the alphabets that keys are written in.
     """
     phrases = F.regexp_extract_all(text_or_empty(), F.lit(r"(?<!\S)[A-Za-z]{2,30}+(?: [A-Za-z]{2,30}+){2}"), 0)
-    drawn = documents.select(F.xxhash64("doc_id").alias("seed"), F.explode(phrases).alias("phrase"))
+    sources = documents.where(part_of(max(documents.count(), 1), "doc_id", text_or_empty()) < n_sources)
+    drawn = sources.select(F.xxhash64("doc_id").alias("seed"), F.explode(phrases).alias("phrase"))
     drawn = drawn.select("phrase", F.xxhash64("seed", "phrase").alias("draw"))
     drawn = drawn.orderBy("draw", "phrase").limit(max_phrases)
     words = constant(CODE_WORDS, "array<string>")

@@ -78,6 +78,14 @@ def test_a_random_string_inside_a_known_span_is_not_reported_twice(spark, model)
     assert find_secrets(documents(spark, []), model).collect() == []
 
 
+def test_samples_come_from_a_bounded_number_of_documents_all_over_the_corpus(spark):
+    as_letters = "translate(string(id), '0123456789', 'abcdefghij')"
+    corpus = spark.range(10_000, 30_000).selectExpr("id AS doc_id", f"concat({as_letters}, ' made up') AS text")
+    samples = samples_from_corpus(corpus, n_sources=200).where("endswith(sample, '/made/up')").collect()
+    assert 150 < len(samples) < 250 and {row.sample[0] for row in samples} == {"b", "c"}
+    assert samples_from_corpus(documents(spark, [])).isEmpty()
+
+
 def test_the_labels_decide_what_is_random(spark):
     samples = [("ab" * 200, True), ("cd" * 200 + "é", False), (None, True), ("cd" * 900, None), ("", False)]
     found = find_secrets(documents(spark, [(1, "ab" * 10), (2, "cd" * 10)]), fit_randomness(frame(spark, samples, SAMPLE)))
