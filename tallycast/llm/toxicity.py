@@ -9,7 +9,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.batches import to_matrix
 from tallycast.llm.corpus import broadcast_if_small, part_of, share, text_or_empty, texts
 from tallycast.llm.kneser_ney import ClassModels, PairCounts, WordCounts, estimate
 from tallycast.llm.words import SPACES_AND_PUNCTUATION, number_per_text, split_words, text_pieces
@@ -44,19 +43,23 @@ def fit_toxicity(
     labels, which is below one half if there is no toxic label.
     """
     sample, class_sizes = _labelled_sample(texts(documents), labels, max_per_class)
-    *without_fold, complete = _estimate_variants(sample, max_expressions)
-    shared = share(documents.sparkSession, without_fold)
+    words, pairs = _commonest_counts(sample, max_expressions)
+    # One model at a time is fetched, estimated and sent off, so that this process never holds them all.
+    without_fold = [share(documents.sparkSession, _estimate_variant(words, pairs, fold)) for fold in range(FOLDS)]
 
     def held_back_evidence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
             folds = piece["fold"].to_numpy()
             for fold in np.unique(folds):
                 rows = piece.filter(folds == fold)
-                yield pa.record_batch({"evidence": _evidence(shared.value[fold], rows["text"]), "toxic": rows["toxic"]})
+                evidence = _evidence(without_fold[fold].value, rows["text"])
+                yield pa.record_batch({"evidence": evidence, "toxic": rows["toxic"]})
 
     points = sample.mapInArrow(held_back_evidence, "evidence double, toxic int").toArrow().sort_by("evidence")
-    shared.destroy()
-    return ToxicityModel(complete, *_calibrate(points["evidence"].to_numpy(), points["toxic"].to_numpy(), class_sizes))
+    for shared in without_fold:
+        shared.destroy()
+    curve = _calibrate(points["evidence"].to_numpy(), points["toxic"].to_numpy(), class_sizes)
+    return ToxicityModel(_estimate_variant(words, pairs, FOLDS), *curve)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,8 +114,8 @@ def _distinct_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from pa.table({"previous": pairs["previous"], "word": pairs["word"], **labels}).to_batches()
 
 
-def _estimate_variants(sample: DataFrame, max_expressions: int) -> list[ClassModels]:
-    """Count pairs and continuations on Spark, and fetch the commonest for the models."""
+def _commonest_counts(sample: DataFrame, max_expressions: int) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of the commonest words and pairs, in which each count is a list by variant."""
 
     def per_variant(name: str, aggregate) -> Column:
         return F.array(*map(aggregate, VARIANTS)).alias(name)
@@ -132,17 +135,16 @@ def _estimate_variants(sample: DataFrame, max_expressions: int) -> list[ClassMod
     )
     words = words.orderBy(F.col("continuations")[FOLDS].desc(), "word").limit(max_expressions)
     pairs = pairs.where(total[FOLDS] >= MIN_PAIR_COUNT).orderBy(total[FOLDS].desc(), "previous", "word")
-    word_counts = _fetch_variants(words, ["word"])
-    pair_counts = _fetch_variants(pairs.limit(max_expressions), ["previous", "word"])
-    return [estimate(WordCounts(*one), PairCounts(*two)) for one, two in zip(word_counts, pair_counts)]
+    return as_table(words), as_table(pairs.limit(max_expressions))
 
 
-def _fetch_variants(counts: DataFrame, keys: list[str]) -> list[list[np.ndarray]]:
-    """For each variant, the columns of `counts` in the order of their keys."""
-    table = counts.toArrow().sort_by([(key, "ascending") for key in keys])
-    hashes = [table[key].to_numpy() for key in keys]
-    matrices = [to_matrix(column, len(VARIANTS)) for column in table.drop_columns(keys).columns]
-    return [[*hashes, *(matrix[:, variant] for matrix in matrices)] for variant in VARIANTS]
+def _estimate_variant(words: DataFrame, pairs: DataFrame, variant: int) -> ClassModels:
+    def fetch(counts: DataFrame, *keys: str) -> list[np.ndarray]:
+        chosen = (F.col(name)[variant].cast("double").alias(name) for name in counts.columns if name not in keys)
+        table = counts.select(*keys, *chosen).toArrow().sort_by([(key, "ascending") for key in keys])
+        return [column.to_numpy() for column in table.columns]
+
+    return estimate(WordCounts(*fetch(words, "word")), PairCounts(*fetch(pairs, "previous", "word")))
 
 
 def _evidence(models: ClassModels, values: pa.Array) -> np.ndarray:
