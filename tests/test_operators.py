@@ -76,10 +76,11 @@ def test_ranks_run_on_across_partitions(spark, session_settings):
     assert_rows(rank_rows(rows, ["value"], within=["kind"]), expected)
 
 
-@pytest.mark.parametrize("inline_members", [2, 1000])
-def test_rows_repeat_for_few_and_for_many_members(spark, inline_members):
-    rows, members = frame(spark, [(1,), (1,), (None,)], "id int"), frame(spark, [(name,) for name in NAMES], "x string")
-    assert_rows(repeat_for(rows, members, inline_members), list(itertools.product([1, 1, None], NAMES)))
+@pytest.mark.parametrize("n_further", [0, 2000])
+def test_rows_repeat_for_few_and_for_many_members(spark, n_further):
+    names = [*NAMES, *map(str, range(n_further))]
+    rows, members = frame(spark, [(1,), (1,), (None,)], "id int"), frame(spark, [(name,) for name in names], "x string")
+    assert_rows(repeat_for(rows, members), list(itertools.product([1, 1, None], names)))
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

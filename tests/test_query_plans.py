@@ -28,7 +28,6 @@ def plan_of(spark, sample_dir, session_settings):
         (quality.channel_consistency_check, 1),
         (records.context_window, 1),
         (forecasting.rolling_origin_backtest, 1),
-        (forecasting.best_candidate_per_series, 1),
         (records.series_prefix, 2),
         (exploration.seasonal_profile, 2),
         (exploration.level_shift_detection, 2),
@@ -41,6 +40,14 @@ def test_a_query_keeps_to_its_shuffles_and_to_the_jvm(plan_of, query, shuffles):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_choosing_candidates_shuffles_the_records_once_and_gathers_only_the_candidates(plan_of):
+    plan = plan_of(forecasting.best_candidate_per_series)
+    gathered = re.findall(r"Exchange SinglePartition.*\n.*partial_collect_list\(struct\(cand_id", plan)
+    assert len(re.findall(r"\bExchange ", plan)) - len(gathered) == 1
+    assert "Exchange hashpartitioning(series" in plan
+    assert "Python" not in plan and "Arrow" not in plan
+
+
 def test_counting_reads_three_columns_and_shuffles_partial_counts(plan_of):
     below_shuffle = plan_of(panels.panel_sparse_by_precinct).partition("Exchange ")[2]
     assert "partial_count" in below_shuffle
