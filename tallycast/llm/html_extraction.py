@@ -1,41 +1,62 @@
 """Extract the main text of web pages by removing what the pages of a host have in common.
 
-A host's pages are joined into one stream of tokens, which are words and block tags. A suffix array over the stream
-shows which long runs recur on many distinct pages; blocks that such runs cover are the site's template, and the
-unique runs stay. Rotating adverts and readers' comments do not recur, so the remaining blocks are then checked
-against the page's own markup.
+A page is a stream of tokens, which are words and block tags. Suffix arrays over bounded groups of a host's pages show
+on how many distinct pages each long run occurs, and these counts are added up over the whole host. Blocks that
+recurring runs cover are the site's template, and the unique runs stay. Rotating adverts and readers' comments do not
+recur, so the remaining blocks are then checked against the page's own markup.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.corpus import broadcast_if_small, part_of, text_or_empty
+from tallycast.llm.corpus import broadcast_if_small, text_or_empty
 from tallycast.llm.html_blocks import Block, Role, page_blocks
-from tallycast.llm.suffix_array import pages_sharing
-from tallycast.llm.words import ROW_BYTES, bounds_of, split_words
-from tallycast.workspace import as_table, task_count
+from tallycast.llm.suffix_array import distinct_runs, pages_sharing
+from tallycast.llm.words import ROW_BYTES, bounds_of, enumerate_groups, split_words, text_pieces
+from tallycast.workspace import as_table
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
+# `main` numbers a page's main blocks. `content` is a digest of these, and `version` one of all its blocks.
+PARSED = pa.schema(
+    {
+        "content": pa.binary(),
+        "version": pa.binary(),
+        "in_article": pa.bool_(),
+        "main": pa.list_(pa.int32()),
+        "n_tokens": pa.list_(pa.int32()),
+        "n_chars": pa.list_(pa.int32()),
+        "text": pa.string(),
+    }
+)
+PARSED_SCHEMA = (
+    "page_id bigint, url string, host string, content binary, version binary, in_article boolean, main array<int>, "
+    "n_tokens array<int>, n_chars array<int>, text string"
+)
+RUN_SCHEMA = "host string, run bigint, n_pages bigint, places array<struct<row: bigint, start: bigint, needed: bigint>>"
+RUN_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class TemplateRules:
     """When a block belongs to its site's template.
 
-    Runs of `min_run` tokens must cover `min_cover` of the block, and recur on `min_pages` distinct pages and on
-    `min_share` of the pages that are compared. Articles quote and reprint each other, so inside a declared article
-    the stricter `min_article_pages` and `min_article_share` apply.
+    Runs of `min_run` tokens must cover `min_cover` of the block, and recur on `min_pages` distinct pages of the host,
+    however large that is, since each of its sections may have a template of its own. Articles quote and reprint each
+    other, so inside a declared article it takes `min_article_pages`, and `min_article_share` of the host's pages.
     """
 
     min_run: int = 6
     min_cover: float = 0.7
     min_pages: int = 3
-    min_share: float = 0.4
     min_article_pages: int = 8
     min_article_share: float = 0.9
 
@@ -45,8 +66,8 @@ def extract_main_text(
 ) -> DataFrame:
     """`page_id`, `url` and `text` for every row of `page_id`, `url` and `html`. Blocks are joined by an empty line.
 
-    A host with more than `group_bytes` of HTML is dealt by hash into groups of that size, each with its own suffix
-    array. A template shows in every such group, so a huge host costs no more per page than a small one.
+    One suffix array takes about `group_bytes` of a host's text. That bounds a task's memory and never changes the
+    result, because every run is judged by its count over the whole host.
 
     Null or empty HTML gives an empty text. A page without a host has no site to be compared with, and goes by its
     markup alone. Pages with the same content count once, so repeated rows and mirrors keep their text and each
@@ -54,65 +75,218 @@ def extract_main_text(
     """
     host = F.lower(F.regexp_extract(text_or_empty("url"), HOST, 1))
     names = F.col("page_id").cast("bigint"), F.col("url").cast("string")
-    rows = pages.select(*names, text_or_empty("html").alias("html"), host.alias("host"))
-    n_groups = F.ceil(F.sum(F.octet_length("html") + ROW_BYTES) / group_bytes)
-    large_hosts = as_table(rows.groupBy(F.xxhash64("host").alias("site")).agg(n_groups.alias("n")).where("n > 1"))
-    rows = rows.withColumn("site", F.xxhash64("host"))
-    rows = rows.join(broadcast_if_small(large_hosts, large_hosts.count()), "site", "left")
-    rows = rows.withColumn("group", part_of(F.coalesce("n", F.lit(1)), "page_id", "url", "html")).drop("site", "n")
-
-    def extract_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        parsed = [page_blocks(html) for html in group["html"].to_pylist()]
-        kept = without_template(parsed, rules) if key[0].as_py() else map(_main_blocks, parsed)
-        texts = ["\n\n".join(block.text for block in blocks) for blocks in kept]
-        return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    rows = pages.select(*names, host.alias("host"), text_or_empty("html").alias("text"))
+    parsed = as_table(rows.mapInArrow(_parse, PARSED_SCHEMA).withColumn("row", F.monotonically_increasing_id()))
 
-    groups = rows.repartition(task_count(pages.sparkSession), "host", "group").groupBy("host", "group")
-    return groups.applyInArrow(extract_group, "page_id bigint, url string, text string")
+    runs = _count_runs(_with_suspects(_compared_pages(parsed, rules), rules, group_bytes), rules, group_bytes)
+    trimmed = _trimmed_pages(parsed, _template_starts(runs, rules), rules)
+    parsed = parsed.join(_stored(trimmed, F.size("kept") + 1), ["host", "content"], "left")
+    blocks = parsed.select("page_id", "url", F.coalesce("kept", "main").alias("kept"), "text")
+    return blocks.mapInArrow(_join_blocks, "page_id bigint, url string, text string")
 
 
 def without_template(pages: list[list[Block]], rules: TemplateRules = TemplateRules()) -> list[list[Block]]:
-    """The main blocks of each page of one site.
+    """The main blocks of each page of one site that fits in memory, as `extract_main_text` chooses them."""
+    parsed = list(map(_describe, pages))
+    distinct = {page["content"]: page for page in sorted(parsed, key=lambda page: page["version"])}
+    tokens = split_words(pa.array([page["text"] for page in distinct.values()], pa.large_string()))
+    n_pages = np.split(pages_sharing(tokens.encoded()[1], tokens.bounds, rules.min_run), tokens.bounds[1:-1])
+    for_articles = max(rules.min_article_pages, rules.min_article_share * len(distinct))
+    kept = {
+        content: _kept_blocks(page, counts >= (for_articles if page["in_article"] else rules.min_pages), rules)
+        for (content, page), counts in zip(distinct.items(), n_pages)
+    }
+    return [[blocks[number] for number in kept[page["content"]]] for blocks, page in zip(pages, parsed)]
+
+
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in text_pieces(batches):
+        names = piece.drop_columns("text")
+        pages = pa.RecordBatch.from_pylist([_describe(page_blocks(html)) for html in piece["text"].to_pylist()], PARSED)
+        yield pa.record_batch(names.columns + pages.columns, names=names.column_names + pages.column_names)
+
+
+def _describe(blocks: list[Block]) -> dict:
+    """A row of `PARSED`. The main blocks are those in the narrowest region that the page declares as its content."""
+    role = max([Role.UNDECLARED, *(block.role for block in blocks)])
+    main = [number for number, block in enumerate(blocks) if _is_main(block, role)]
+    lines = [f"<{block.tag}> {block.text} </>" for block in blocks]
+    text = "\n".join(lines).encode()
+    return {
+        "content": xxhash.xxh3_128_digest("\n".join(f"{role}{blocks[n].is_link}{lines[n]}" for n in main).encode()),
+        "version": xxhash.xxh3_128_digest(text),
+        "in_article": role == Role.ARTICLE,
+        "main": main,
+        "n_tokens": [line.count(" ") + 1 for line in lines],
+        "n_chars": [len(block.text) for block in blocks],
+        "text": text,
+    }
+
+
+def _join_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `kept` lines of each `text`, without their tags."""
+    for piece in text_pieces(batches):
+        pages = zip((text.split("\n") for text in piece["text"].to_pylist()), piece["kept"].to_pylist())
+        texts = ["\n\n".join(lines[n].partition(" ")[2].removesuffix(" </>") for n in kept) for lines, kept in pages]
+        yield piece.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _compared_pages(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+    """One page per content of each host that has enough of them, and on how many a run is `needed` to be template."""
+    contents = parsed.where(F.col("host") != "").groupBy("host", "content", "in_article", F.size("main").alias("size"))
+    contents = as_table(contents.agg(F.max_by("row", "version").alias("chosen"), F.count("*").alias("n_copies")))
+    copied = contents.where("n_copies > 1").select("host", "content", "chosen")
+    only_articles = F.every(F.col("in_article") | (F.col("size") == 0))
+    hosts = contents.groupBy("host").agg(F.count("*").alias("host_pages"), only_articles.alias("only_articles"))
+    hosts = hosts.where(F.col("host_pages") >= min(rules.min_pages, rules.min_article_pages))
+    pages = parsed.join(_stored(copied), ["host", "content"], "left").where("chosen IS NULL OR chosen = row")
+    needed = F.when(F.col("in_article"), _needed_in_articles(rules)).otherwise(rules.min_pages)
+    return pages.join(_stored(hosts), "host").withColumn("needed", needed)
+
+
+def _needed_in_articles(rules: TemplateRules) -> Column:
+    return F.greatest(F.lit(rules.min_article_pages), F.ceil(F.col("host_pages") * rules.min_article_share))
+
+
+def _with_suspects(pages: DataFrame, rules: TemplateRules, group_bytes: int) -> DataFrame:
+    """Adds, for hosts of nothing but articles, the `suspects`: all runs that can be on enough pages to be template.
+
+    A group reports by how many pages a run exceeds an allowed share of the group. The sum of these excesses and that
+    share of the host is never below the run's count, so no template is missed, and yet few runs are shuffled.
+    """
+    allowed = 0.6 * rules.min_article_share
+
+    def excesses(group: pa.RecordBatch) -> dict:
+        hashes, n_pages, _, _ = _hashed_runs(group["text"], rules.min_run)
+        excess = n_pages - int(allowed * len(group))
+        runs, host_pages = hashes[excess > 0], group["host_pages"][0]
+        return {"run": runs, "excess": excess[excess > 0], "host_pages": pa.repeat(host_pages, len(runs))}
+
+    articles = pages.where("only_articles").select("host", "text", "host_pages")
+    runs = _map_groups(articles, excesses, "host string, run bigint, excess bigint, host_pages bigint", group_bytes)
+    runs = runs.groupBy("host", "host_pages", "run").agg(F.sum("excess").alias("excess"))
+    runs = runs.where(F.col("excess") + F.ceil(F.col("host_pages") * allowed) >= _needed_in_articles(rules))
+    suspects = runs.groupBy("host").agg(F.collect_list("run").alias("suspects"))
+    pages = pages.join(_stored(suspects, F.size("suspects")), "host", "left")
+    return pages.where("NOT only_articles OR suspects IS NOT NULL")
+
+
+def _count_runs(pages: DataFrame, rules: TemplateRules, group_bytes: int) -> DataFrame:
+    """A stored table of `RUN_SCHEMA`: a run's pages in one group, and the places where it touches a main block."""
+
+    def count(group: pa.RecordBatch) -> dict:
+        hashes, n_pages, run_at, bounds = _hashed_runs(group["text"], rules.min_run)
+        wanted = n_pages > 0
+        if group["only_articles"][0].as_py():
+            wanted &= pc.is_in(hashes, group["suspects"][0].values).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(wanted[run_at])
+        main_before = bounds_of(_main_tokens(group))
+        starts = starts[main_before[starts + rules.min_run] > main_before[starts]]
+        starts = starts[np.argsort(run_at[starts], kind="stable")]
+        page = np.searchsorted(bounds, starts, "right") - 1
+        fields = group["row"].take(page), pa.array(starts - bounds[page]), group["needed"].take(page)
+        offsets = bounds_of(np.bincount(run_at[starts], minlength=len(wanted))[wanted]).astype(np.int32)
+        places = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["row", "start", "needed"]))
+        return {"run": hashes[wanted], "n_pages": n_pages[wanted], "places": places}
+
+    pages = pages.select("host", "text", "row", "main", "n_tokens", "needed", "only_articles", "suspects")
+    return as_table(_map_groups(pages, count, RUN_SCHEMA, group_bytes))
+
+
+def _template_starts(runs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Per `row`, the `starts` of the runs that recur on enough pages of the whole host."""
+    totals = runs.groupBy("host", "run").agg(F.sum("n_pages").alias("total"))
+    totals = totals.where(F.col("total") >= min(rules.min_pages, rules.min_article_pages))
+    places = runs.join(_stored(totals), ["host", "run"]).select("total", F.inline("places"))
+    return places.where("total >= needed").groupBy("row").agg(F.collect_list("start").alias("starts"))
+
+
+def _trimmed_pages(parsed: DataFrame, starts: DataFrame, rules: TemplateRules) -> DataFrame:
+    """`host`, `content` and the numbers of the `kept` blocks, for the pages that lose any of their main blocks."""
+    schema = pa.schema({"host": pa.string(), "content": pa.binary(), "kept": pa.list_(pa.int32())})
+
+    def trim(page: dict) -> dict:
+        covered = np.zeros(sum(page["n_tokens"]), bool)
+        covered[np.add.outer(page.pop("starts"), np.arange(rules.min_run))] = True
+        return page | {"kept": _kept_blocks(page, covered, rules)}
+
+    def trim_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = (trim(page.as_py()) for page in batch.to_struct_array())
+            yield pa.RecordBatch.from_pylist([page for page in pages if page["kept"] != page["main"]], schema)
+
+    outlines = parsed.select("row", "host", "content", "in_article", "main", "n_tokens", "n_chars")
+    return outlines.join(starts, "row").mapInArrow(trim_all, "host string, content binary, kept array<int>")
+
+
+def _kept_blocks(page: dict, covered: np.ndarray, rules: TemplateRules) -> list[int]:
+    """The numbers of the main blocks that stay, given for each token whether a recurring run covers it.
 
     A page that would lose most of its declared article, or all of its text, is a reprint and keeps it.
     """
-    contents = [tuple(_main_blocks(blocks)) for blocks in pages]
-    distinct = dict(sorted(zip(contents, pages)))
-    in_template = iter(_template_marks(list(distinct.values()), rules).tolist())
-    results = {}
-    for content, blocks in distinct.items():
-        role = content[0].role if content else None
-        unique = [block for block in blocks if not next(in_template) and _is_main(block, role)]
-        share_left = _size(unique) / max(_size(content), 1)
-        results[content] = unique if share_left > (0.5 if role == Role.ARTICLE else 0) else list(content)
-    return [results[content] for content in contents]
-
-
-def _template_marks(pages: list[list[Block]], rules: TemplateRules) -> np.ndarray:
-    """For all blocks of all pages in turn, whether runs that recur across pages cover them."""
-    blocks = [block for page in pages for block in page]
-    tokens = split_words(pa.array([f"<{block.tag}> {block.text} </>" for block in blocks], pa.large_string()))
-    page_bounds = tokens.bounds[bounds_of([len(page) for page in pages])]
-    n_pages = pages_sharing(tokens.encoded()[1], page_bounds, rules.min_run)
-    needed = np.where(
-        [block.role == Role.ARTICLE for block in blocks],
-        max(rules.min_article_pages, rules.min_article_share * len(pages)),
-        max(rules.min_pages, rules.min_share * len(pages)),
-    )
-    n_covered = np.diff(bounds_of(n_pages >= np.repeat(needed, tokens.counts))[tokens.bounds])
-    return n_covered >= rules.min_cover * tokens.counts
-
-
-def _main_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks in the narrowest region that the page declares as its content."""
-    role = max([Role.UNDECLARED, *(block.role for block in blocks)])
-    return [block for block in blocks if _is_main(block, role)]
+    main, n_tokens, n_chars = page["main"], np.array(page["n_tokens"], int), page["n_chars"]
+    in_template = np.diff(bounds_of(covered)[bounds_of(n_tokens)]) >= rules.min_cover * n_tokens
+    unique = [number for number in main if not in_template[number]]
+    share_left = sum(n_chars[number] for number in unique) / max(sum(n_chars[number] for number in main), 1)
+    return unique if share_left > (0.5 if page["in_article"] else 0) else main
 
 
-def _is_main(block: Block, role: Role | None) -> bool:
-    """Outside a declared article, a block of nothing but links is a menu."""
-    return block.role == role and (role == Role.ARTICLE or not block.is_link)
+def _map_groups(pages: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, group_bytes: int) -> DataFrame:
+    """The `host` and the columns that `work` makes of each group. Groups form within partitions, without a shuffle."""
+
+    def map_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(_group_slices(batches, group_bytes), lambda part: part[0]):
+            group = pa.concat_batches([rows for _, rows in parts])
+            result = pa.record_batch(work(group))
+            yield result.add_column(0, "host", pa.repeat(group["host"][0], len(result)))
 
+    return pages.sortWithinPartitions("host").mapInArrow(map_partition, schema)
 
-def _size(blocks: Iterable[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
+
+def _group_slices(batches: Iterable[pa.RecordBatch], group_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Pages that are sorted by host, in slices with their group's number. A new host or a full group begins one."""
+    number, current, held = 0, None, 0
+    for batch in batches:
+        numbers = []
+        for host, size in zip(batch["host"].to_pylist(), pc.binary_length(batch["text"]).to_pylist()):
+            if host != current or held >= group_bytes:
+                number, current, held = number + 1, host, 0
+            held += size + ROW_BYTES
+            numbers.append(number)
+        groups, firsts, sizes = np.unique(numbers, return_index=True, return_counts=True)
+        yield from zip(groups, map(batch.slice, firsts, sizes))
+
+
+def _hashed_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct run's hash and number of pages, the run that starts at each token, and the pages' bounds."""
+    tokens = split_words(texts)
+    words, codes = tokens.encoded()
+    run_at, n_pages = distinct_runs(codes, tokens.bounds, length)
+    stream = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)[codes]
+    from_here = stream.copy()
+    for offset in range(1, length):
+        from_here *= RUN_HASH_FACTOR
+        from_here[:-offset] += stream[offset:]
+    hashes = np.zeros(len(n_pages), np.int64)
+    hashes[run_at] = from_here.view(np.int64)
+    return hashes, n_pages, run_at, tokens.bounds
+
+
+def _main_tokens(pages: pa.RecordBatch) -> np.ndarray:
+    """For all tokens of all pages in turn, whether they are in a main block."""
+    first_blocks = bounds_of(pages["n_tokens"].value_lengths().to_numpy())
+    owners, _ = enumerate_groups(pages["main"].value_lengths().to_numpy())
+    is_main = np.zeros(first_blocks[-1], bool)
+    is_main[first_blocks[owners] + pages["main"].flatten().to_numpy()] = True
+    return np.repeat(is_main, pages["n_tokens"].flatten().to_numpy())
+
+
+def _stored(rows: DataFrame, width: int | Column = 1) -> DataFrame:
+    """The rows as a table to join with, of which each weighs as much as `width` narrow rows."""
+    table = as_table(rows)
+    return broadcast_if_small(table, table.agg(F.sum(F.lit(width))).first()[0] or 0)
+
+
+def _is_main(block: Block, role: Role) -> bool:
+    """Outside a declared article, a block of nothing but links is a menu."""
+    return block.role == role and (role == Role.ARTICLE or not block.is_link)

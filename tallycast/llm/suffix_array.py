@@ -23,20 +23,31 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         sorted_depth += step
 
 
-def pages_sharing(tokens: np.ndarray, bounds: np.ndarray, min_run: int) -> np.ndarray:
-    """For each token, the most pages that share any run of at least `min_run` tokens around it.
+def distinct_runs(tokens: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the number of the run of `length` tokens that starts at it; for each run, how many pages have it.
 
-    Page `i` has the non-negative `tokens[bounds[i]:bounds[i + 1]]`. A longer shared run consists of shared runs of
-    exactly `min_run`, so the suffixes need be sorted no deeper. No run crosses the end of a page.
+    Page `i` has the non-negative `tokens[bounds[i]:bounds[i + 1]]`. A run that crosses the end of a page is on none.
     """
     n_pages = len(bounds) - 1
     stream = np.insert(tokens.astype(np.int64) + n_pages, bounds[1:], np.arange(n_pages))
-    order, differs = suffix_array(stream, min_run)
+    order, differs = suffix_array(stream, length)
     pages = np.repeat(np.arange(n_pages), np.diff(bounds) + 1)[order]
     intervals = np.cumsum(differs) - 1
-    from_here = np.empty_like(order)
-    from_here[order] = np.bincount(intervals[differs | (np.diff(pages, prepend=-1) != 0)])[intervals]
-    around = from_here.copy()
+    run_at = np.empty_like(order)
+    run_at[order] = intervals
+    fits = order + length <= (bounds[1:] + np.arange(n_pages))[pages]
+    counted = fits & (differs | (np.diff(pages, prepend=-1) != 0))
+    return run_at[stream >= n_pages], np.bincount(intervals[counted], minlength=differs.sum())
+
+
+def pages_sharing(tokens: np.ndarray, bounds: np.ndarray, min_run: int) -> np.ndarray:
+    """For each token, the most pages that share any run of at least `min_run` tokens around it.
+
+    A longer shared run consists of shared runs of exactly `min_run`, so the suffixes need be sorted no deeper.
+    """
+    run_at, n_pages = distinct_runs(tokens, bounds, min_run)
+    from_here = n_pages[run_at]
+    around = np.maximum(from_here, 1)
     for offset in range(1, min_run):
         np.maximum(around[offset:], from_here[:-offset], out=around[offset:])
-    return around[stream >= n_pages]
+    return around

@@ -101,6 +101,30 @@ def test_odd_rows_and_a_split_host(spark):
     assert extract_main_text(documents(spark, [], PAGE)).collect() == []
 
 
+@pytest.mark.parametrize("group_bytes", [1, 3000, 1 << 30])
+def test_runs_are_counted_over_the_whole_host_whatever_the_group_size(spark, group_bytes):
+    def article(*parts):
+        return "<article><p>" + "<p>".join(parts)
+
+    def appealing(n_pages):
+        return [[prose(n), *[APPEAL] * (n < n_pages)] for n in range(20)]
+
+    sites = {
+        "enough": [(article(*parts), parts[0]) for parts in appealing(18)],
+        "too-few": [(article(*parts), "\n\n".join(parts)) for parts in appealing(17)],
+        "section": [("<p>".join(["", *parts]), parts[0]) for parts in appealing(3)],
+        "quoted": [("<p>".join(["", *parts]), "\n\n".join(parts)) for parts in appealing(2) * 2],
+        "copies": [(f"{undeclared_page(prose(min(n, 2)))}<aside>{n}", prose(min(n, 2))) for n in range(50)],
+        "mixed": [(f"<p>{prose(99)}<p>{APPEAL}", prose(99)), (None, ""), *((article(*p), p[0]) for p in appealing(20))],
+        "reprints": [(article(prose(0), str(n)), f"{prose(0)}\n\n{n}") for n in range(10)],
+    }
+    cases = [(n, f"http://{name}.example/{n}", *page) for name, site in sites.items() for n, page in enumerate(site)]
+    pages = documents(spark, [case[:3] for case in cases], PAGE).repartition(3)
+    assert_rows(extract_main_text(pages, group_bytes=group_bytes), [(*case[:2], case[3]) for case in cases])
+    for site in sites.values():
+        assert texts_of_site([page or "" for page, _ in site]) == [text for _, text in site]
+
+
 def test_the_query_returns_each_sample_pages_article(spark, sample_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", page[page.index("<article>") : page.index("</article>")])
