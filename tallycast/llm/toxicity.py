@@ -32,18 +32,16 @@ class ToxicityModel:
         return _logistic(self.slope * _evidence(self.models, values) + self.intercept)
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_expressions: int = 250_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_per_class: int = 10_000) -> ToxicityModel:
     """Learn from the documents to which `labels` (`doc_id`, `toxic`) gives 0 or 1.
 
-    At most `max_per_class` ids of each class take part, chosen by hash. The model lists the `max_expressions`
-    commonest words and as many pairs; all others are covered by its backoff. Other and null labels are ignored,
-    and an id with both labels is toxic. With one class or none, every text gets the smoothed share of toxic
-    labels, which is below one half if there is no toxic label.
+    At most `max_per_class` ids of each class take part, chosen by hash. The model lists every word of their texts,
+    and every pair that `MIN_PAIR_COUNT` of them have; rarer pairs are covered by its backoff. Other and null labels
+    are ignored, and an id with both labels is toxic. With one class or none, every text gets the smoothed share of
+    toxic labels, which is below one half if there is no toxic label.
     """
     sample, class_sizes = _labelled_sample(texts(documents), labels, max_per_class)
-    words, pairs = _commonest_counts(sample, max_expressions)
+    words, pairs = _count_expressions(sample)
     # One model at a time is fetched, estimated and sent off, so that this process never holds them all.
     without_fold = [share(documents.sparkSession, _estimate_variant(words, pairs, fold)) for fold in range(FOLDS)]
 
@@ -114,8 +112,8 @@ def _distinct_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from pa.table({"previous": pairs["previous"], "word": pairs["word"], **labels}).to_batches()
 
 
-def _commonest_counts(sample: DataFrame, max_expressions: int) -> tuple[DataFrame, DataFrame]:
-    """Stored tables of the commonest words and pairs, in which each count is a list by variant."""
+def _count_expressions(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of all words and of the recurring pairs, in which each count is a list by variant."""
 
     def per_variant(name: str, aggregate) -> Column:
         return F.array(*map(aggregate, VARIANTS)).alias(name)
@@ -133,9 +131,7 @@ def _commonest_counts(sample: DataFrame, max_expressions: int) -> tuple[DataFram
         per_variant("toxic_continuations", lambda v: F.sum(F.col("place") * toxic[v] / F.greatest(total[v], F.lit(1)))),
         per_variant("as_context", lambda v: F.sum(F.when(is_last, 0).otherwise(total[v]))),
     )
-    words = words.orderBy(F.col("continuations")[FOLDS].desc(), "word").limit(max_expressions)
-    pairs = pairs.where(total[FOLDS] >= MIN_PAIR_COUNT).orderBy(total[FOLDS].desc(), "previous", "word")
-    return as_table(words), as_table(pairs.limit(max_expressions))
+    return as_table(words), as_table(pairs.where(total[FOLDS] >= MIN_PAIR_COUNT))
 
 
 def _estimate_variant(words: DataFrame, pairs: DataFrame, variant: int) -> ClassModels:

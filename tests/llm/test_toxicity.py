@@ -62,6 +62,19 @@ def test_held_out_labels_are_predicted(spark, large_dir):
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
+def test_a_word_of_a_fixed_phrase_gives_evidence_however_large_the_vocabulary(spark):
+    def text(number):
+        # Each of the 260,000 filler words follows two different words, and the insult only one.
+        filler = [f"w{number}x{place}" for place in range(1300)]
+        return " ".join([*filler, "and", *reversed(filler), "you", "blockhead" if number % 2 else "friend"])
+
+    corpus = documents(spark, [(number, text(number)) for number in range(200)])
+    model = fit_toxicity(corpus, frame(spark, [(number, number % 2) for number in range(200)], LABEL))
+    kind, insulting = score_toxicity(documents(spark, [(1, "you friend"), (2, "you blockhead")]), model).collect()
+    assert kind.score < 0.5 < insulting.score
+    assert len(model.models.words) == 260_000 + len(["and", "you", "blockhead", "friend", ""])
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     rows = [*odd_rows(), (1, rude(777)), (None, rude(777))]
     scores = [row.score for row in score_toxicity(documents(spark, rows), model).collect()]
