@@ -1,4 +1,4 @@
-"""A gated recurrent language model over a small alphabet of units, with a class-factored softmax.
+"""A gated recurrent language model over a vocabulary of units, with a class-factored softmax.
 
 There are `side` classes of `side` units, and P(unit | state) = P(class | state) P(unit | class, state), which takes
 two softmaxes of `side` outputs in place of one of `side` squared. Unit 0 ends a text. As an input it begins the next

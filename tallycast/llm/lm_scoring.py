@@ -1,5 +1,6 @@
 """Score whole documents by their probability under a recurrent language model that is trained on the corpus."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallycast.batches import PARTIAL_SUM_SCHEMA, add_up, partial_sum
 from tallycast.llm.corpus import text_or_empty
 from tallycast.llm.gated_network import Network, log_likelihoods, train
-from tallycast.llm.lm_vocabulary import Vocabulary, count_words, encode
+from tallycast.llm.lm_vocabulary import MIN_WORD_COUNT, Vocabulary, count_words, encode
 from tallycast.llm.words import raw_bytes
 from tallycast.workspace import as_table, task_count
 
@@ -20,6 +21,9 @@ from tallycast.workspace import as_table, task_count
 class ModelSettings:
     """The size of the model, and how it is trained.
 
+    The network knows every word that occurs `min_word_count` times in training, so it grows with the corpus. The
+    number of its classes is the square root of that of its units, and at least `classes`.
+
     All training texts are dealt by hash into shards of about `shard_tokens`, and the shards into `stages`. In a
     stage each shard trains its own copy of the network, and the copies are averaged. Every text takes part; a corpus
     with fewer shards than stages is read several times. Neither cores nor partitions change the result.
@@ -32,6 +36,7 @@ class ModelSettings:
     stages: int = 4
     learning_rate: float = 0.03
     min_updates: int = 100
+    min_word_count: int = MIN_WORD_COUNT
 
 
 def score_with_language_model(
@@ -48,7 +53,8 @@ def score_with_language_model(
     """
     is_training = F.coalesce(is_training, F.lit(False)).alias("is_training")
     rows = documents.select(F.col("doc_id").cast("bigint"), is_training, text_or_empty().alias("text"))
-    vocabulary = count_words(rows.where("is_training"), settings.classes**2, settings.head_words)
+    training = rows.where("is_training")
+    vocabulary = count_words(training, settings.classes**2, settings.head_words, settings.min_word_count)
     encoded = as_table(encode(rows, vocabulary.units).withColumn("row", F.monotonically_increasing_id()))
     network = fit_network(encoded.where("is_training"), vocabulary, settings)
 
@@ -69,7 +75,8 @@ def score_with_language_model(
 
 def fit_network(encoded: DataFrame, vocabulary: Vocabulary, settings: ModelSettings) -> Network:
     """Train on all `encoded` texts by parameter averaging. Only the averaged weights leave the executors."""
-    network = Network.untrained(vocabulary.units.masses.reshape(settings.classes, -1), settings.cells)
+    masses = vocabulary.units.masses
+    network = Network.untrained(masses.reshape(math.isqrt(len(masses)), -1), settings.cells)
     n_shards = -(-vocabulary.n_tokens // settings.shard_tokens)
     if not n_shards:
         return network
@@ -88,8 +95,8 @@ def _with_shards(encoded: DataFrame, n_shards: int) -> DataFrame:
 
 def _train_and_average(sharded: DataFrame, network: Network, settings: ModelSettings) -> Network:
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _loads(batches, max_bytes=16 * settings.shard_tokens):
-            units = raw_bytes(texts.sort_by("order")["units"].combine_chunks())[0].view("<u2")
+        for texts in _loads(batches, max_bytes=32 * settings.shard_tokens):
+            units = raw_bytes(texts.sort_by("order")["units"].combine_chunks())[0].view("<u4")
             weights = train(network, units, settings.learning_rate, settings.min_updates).weights
             yield partial_sum(0, np.append(weights.astype(float), 1) * len(units))
 
@@ -116,7 +123,7 @@ def _unit_scores(encoded: DataFrame, network: Network, masses: np.ndarray) -> Da
 
     def score(texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(texts)
-        units, bounds, mass_logs = data.view("<u2"), offsets // 2, np.log(masses)
+        units, bounds, mass_logs = data.view("<u4"), offsets // 4, np.log(masses)
         shares = [mass_logs[text].sum() for text in np.split(units, bounds[1:-1])]
         return pa.array((log_likelihoods(network, units, bounds) - shares) / np.log(10))
 

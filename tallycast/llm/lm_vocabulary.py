@@ -1,10 +1,11 @@
 """Exact word counts of a training corpus, and the units by which the recurrent network knows the words.
 
-The commonest words are units of their own. Every other word belongs to the unit of its shape, that is its first two
-bytes and its closing punctuation, and takes a share of that unit in proportion to its count plus one. The counts
-of all words stay in a table that grows with the corpus; tasks get only a bounded head of it.
+All words that reach a minimum count are units of their own, however many they are. A rarer word belongs to the unit
+of its shape, that is its first two bytes and its closing punctuation, and takes a share of that unit in proportion to
+its count plus one. The counts of all words stay in a table; tasks get only its head, with all the single-word units.
 """
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from tallycast.workspace import as_table
 ENDINGS = np.array([(chr(code) in string.punctuation) + (chr(code) in ".!?") for code in range(256)])
 N_SHAPES = 3 << 16
 MAX_HEAD_WORD_BYTES = 64
+# A unit has dozens of weights of its own, and needs more occurrences than that to learn them from.
+MIN_WORD_COUNT = 100
 
 ENCODED_SCHEMA = (
     "doc_id bigint, is_training boolean, units binary, n_tokens bigint, n_head bigint, head_log double, "
@@ -51,33 +54,41 @@ class Vocabulary:
     units: Units
 
 
-def count_words(training: DataFrame, n_units: int, head_size: int) -> Vocabulary:
-    """Count every word of `training.text`, and divide the words into `n_units`, half of which are single words."""
+def count_words(training: DataFrame, n_units: int, head_size: int, min_count: int = MIN_WORD_COUNT) -> Vocabulary:
+    """Count every word of `training.text`, and divide the words into a square number of units.
+
+    A small corpus gets `n_units`, half of which are single words. The units and the head grow as far as it takes
+    for every word with `min_count` occurrences to be a unit.
+    """
     partial = training.select("text").mapInArrow(_count_batches, "word binary, shape int, n bigint")
     counts = as_table(partial.groupBy("word", "shape").agg(F.sum("n").alias("n")))
     shapes = counts.groupBy("shape").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).toArrow()
-    short = counts.where(F.length("word") <= MAX_HEAD_WORD_BYTES)
-    head = short.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(head_size).toArrow()
+    is_frequent = (F.col("n") >= min_count) | (F.length("word") == 0)
+    n_frequent = counts.where(is_frequent).count()
+    eligible = counts.where(is_frequent | (F.length("word") <= MAX_HEAD_WORD_BYTES))
+    head = eligible.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(max(head_size, n_frequent)).toArrow()
+    n_single = max(n_units // 2, n_frequent)
+    side = math.ceil(math.sqrt(n_single + n_units / 2))
     tokens, types = shapes["tokens"].to_numpy(), shapes["types"].to_numpy()
     shape_masses = np.bincount(shapes["shape"].to_numpy(), tokens + types, N_SHAPES)
-    return Vocabulary(counts, int(tokens.sum()), int(types.sum()), _choose_units(head, shape_masses, n_units))
+    units = _choose_units(head, shape_masses, side**2, min(len(head), n_single))
+    return Vocabulary(counts, int(tokens.sum()), int(types.sum()), units)
 
 
 def encode(documents: DataFrame, units: Units) -> DataFrame:
-    """Rows of `ENCODED_SCHEMA`: 16-bit units, the sum of log10(count + 1) over head words, and the other words."""
+    """Rows of `ENCODED_SCHEMA`: 32-bit units, the sum of log10(count + 1) over head words, and the other words."""
     shared = share(documents.sparkSession, units)
     return documents.mapInArrow(
         lambda batches: (_encode_piece(piece, shared.value) for piece in text_pieces(batches)), ENCODED_SCHEMA
     )
 
 
-def _choose_units(head: pa.Table, shape_masses: np.ndarray, n_units: int) -> Units:
+def _choose_units(head: pa.Table, shape_masses: np.ndarray, n_units: int, n_single: int) -> Units:
     """Unit 0 is the end, and the last unit takes the rarest shapes. Shapes reserve a mass of one for unseen words."""
     counts, shapes = head["n"].to_numpy(), head["shape"].to_numpy()
-    n_single = min(len(counts), n_units // 2)
     shape_masses = shape_masses - np.bincount(shapes[:n_single], counts[:n_single] + 1, N_SHAPES)
     own = np.arange(max(n_single, 1), n_units - 1)
-    shape_units = np.full(N_SHAPES, n_units - 1, np.uint16)
+    shape_units = np.full(N_SHAPES, n_units - 1, np.uint32)
     shape_units[np.argsort(-shape_masses, kind="stable")[: len(own)]] = own
     masses = np.bincount(shape_units, shape_masses, n_units) + 1
     masses[:n_single] += counts[:n_single]
@@ -109,7 +120,7 @@ def _encode_piece(piece: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     columns = {
         "doc_id": piece["doc_id"],
         "is_training": piece["is_training"],
-        "units": byte_strings(word_units[codes].astype("<u2"), 2 * words.bounds).cast(pa.binary()),
+        "units": byte_strings(word_units[codes].astype("<u4"), 4 * words.bounds).cast(pa.binary()),
         "n_tokens": words.counts,
         "n_head": words.counts - np.diff(tail_bounds),
         "head_log": np.add.reduceat(word_logs[codes], words.bounds[:-1]),

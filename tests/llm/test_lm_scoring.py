@@ -94,6 +94,16 @@ def test_word_order_is_learnt(spark):
     assert shuffled.score < fluent.base_score < 2 * fluent.score
 
 
+def test_the_order_of_all_frequent_words_is_learnt_even_if_they_share_a_shape(spark):
+    words = [f"word{number:03d}" for number in range(400)]
+    swapped = [*words[:300], words[350], *words[301:350], words[300], *words[351:]]
+    rows = [(0, " ".join(swapped)), *((number, " ".join(words)) for number in range(1, 150))]
+    scores = score_with_language_model(documents(spark, rows), F.col("doc_id") > 1, ModelSettings(head_words=200))
+    out_of_order, fluent = scores.where("NOT is_training").orderBy("doc_id").collect()
+    assert out_of_order.base_score == pytest.approx(fluent.base_score)
+    assert out_of_order.score < fluent.score - 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "two words")]], ids=["no rows", "no training rows"])
 def test_nothing_to_learn_from(spark, rows):
     scores = score_with_language_model(documents(spark, rows), F.lit(False), SMALL).collect()
