@@ -67,6 +67,11 @@ def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows that are sorted by the number `key`, as one table per value, however they were cut into batches."""
+    return map(pa.Table.from_batches, batch_runs(batches, key))
+
+
+def batch_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The same runs as streams of batches, for runs that may be too long to hold."""
 
     def slices() -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +79,7 @@ def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             yield from map(batch.slice, firsts, sizes)
 
     for _, parts in groupby(slices(), lambda part: part[key][0].as_py()):
-        yield pa.Table.from_batches(parts)
+        yield parts
 
 
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

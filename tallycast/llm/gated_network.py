@@ -1,10 +1,13 @@
 """A gated recurrent language model over a vocabulary of units, with a class-factored softmax.
 
-There are `side` classes of `side` units, and P(unit | state) = P(class | state) P(unit | class, state), which takes
-two softmaxes of `side` outputs in place of one of `side` squared. Unit 0 ends a text. As an input it begins the next
-one and clears the state; otherwise the state is carried from each window of `WINDOW` steps into the next.
+There are `side` classes of `side` slots. A frequent unit has a slot to itself, and rarer ones share a slot as the
+leaves of a binary tree. P(unit | state) is the product of the probabilities, all given the state, of its class, its
+slot and the turns at the forks above it. A token so costs the logarithm of the number of units, and touches only the
+weights on its own path. Unit 0 ends a text. As an input it begins the next one and clears the state; otherwise the
+state is carried from each window of `WINDOW` steps into the next.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,17 +17,73 @@ from tallycast.llm.words import bounds_of
 END = 0
 WINDOW = 32
 LANES = 256
+# Added to a row's mean squared slope, so that the odd token moves an input or a fork only a little.
+INPUT_DAMPING, FORK_DAMPING = 1e-5, 0.01
 
 
 class Layers(NamedTuple):
-    """Views of one weight vector. Gates are ordered reset, update, candidate; the last output layer picks the class."""
+    """Views of one weight vector. Gates are ordered reset, update, candidate; the last output layer picks the class.
+
+    A row of `forks` ends with its bias.
+    """
 
     inputs: np.ndarray
+    forks: np.ndarray
     recurrent: np.ndarray
     outputs: np.ndarray
     biases: np.ndarray
 
 
+class Tables(NamedTuple):
+    """The same weights as matrices: a row per unit, a row per fork, and a column of those that every token uses."""
+
+    inputs: np.ndarray
+    forks: np.ndarray
+    common: np.ndarray
+
+
+class Rows(NamedTuple):
+    """Values for some distinct rows of a table."""
+
+    places: np.ndarray
+    values: np.ndarray
+
+
+class Paths(NamedTuple):
+    """Each unit's slot, and its leaf in the slot's tree, in which node n has the children 2n and 2n + 1.
+
+    The weights of fork n of a slot are in row `fork_rows[bases[slot] + n]`.
+    """
+
+    slots: np.ndarray
+    leaves: np.ndarray
+    bases: np.ndarray
+    fork_rows: np.ndarray
+
+    @classmethod
+    def by_mass(cls, masses: np.ndarray, n_slots: int) -> "Paths":
+        """From the heaviest unit on, each slot takes an equal share of the mass that is left, and one unit at least."""
+        order = np.argsort(-masses, kind="stable")
+        reached, bounds = np.append(0, np.cumsum(masses[order])), [0]
+        for left in range(n_slots, 1, -1):
+            goal = reached[bounds[-1]] + (reached[-1] - reached[bounds[-1]]) / left
+            bounds.append(np.clip(np.searchsorted(reached, goal, "right") - 1, bounds[-1] + 1, len(masses) - left + 1))
+        firsts, sizes = np.array(bounds), np.diff([*bounds, len(masses)])
+        slots, leaves = np.empty((2, len(masses)), np.int32)
+        slots[order] = np.repeat(np.arange(n_slots), sizes)
+        leaves[order] = np.arange(len(masses)) + np.repeat(sizes - firsts, sizes)
+        return cls(slots, leaves, firsts - np.arange(n_slots) - 1, np.arange(len(masses) - n_slots, dtype=np.int32))
+
+    def climb(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level: which of `units` have a fork there, its row, and whether they turn right (1) or left (0)."""
+        members, nodes, bases = np.arange(len(units)), self.leaves.take(units), self.bases.take(self.slots.take(units))
+        while n_below := np.count_nonzero(is_below := nodes > 1):
+            below = slice(n_below) if is_below[:n_below].all() else is_below
+            members, nodes, bases = members[below], nodes[below], bases[below]
+            turns, nodes = nodes & 1, nodes >> 1
+            yield members, self.fork_rows.take(bases + nodes), turns
+
+
 class Trace(NamedTuple):
     """What a window's steps computed, by step, lane and cell."""
 
@@ -38,25 +97,53 @@ class Network(NamedTuple):
     side: int
     cells: int
     weights: np.ndarray
+    paths: Paths
 
     @classmethod
-    def untrained(cls, unit_masses: np.ndarray, cells: int, seed: int = 0) -> "Network":
-        """A network that predicts every unit by its mass, whatever came before. The masses fill a square."""
-        side = len(unit_masses)
-        size = sum(np.prod(shape) for shape in _layer_shapes(side, cells))
-        network, random = cls(side, cells, np.zeros(size, np.float32)), np.random.default_rng(seed)
+    def untrained(cls, unit_masses: np.ndarray, cells: int, seed: int = 0, side: int | None = None) -> "Network":
+        """A network that predicts every unit by its mass, whatever came before. Without `side`, they fill a square."""
+        side, masses = side or len(unit_masses), unit_masses.ravel()
+        paths, n_forks = Paths.by_mass(masses, side**2), len(masses) - side**2
+        size = 3 * cells * len(masses) + (cells + 1) * n_forks + sum(map(np.prod, _common_shapes(side, cells)))
+        network, random = cls(side, cells, np.zeros(size, np.float32), paths), np.random.default_rng(seed)
         layers = network.layers()
-        layers.inputs[:] = random.normal(0, 0.1, layers.inputs.shape)
+        random.standard_normal(dtype=np.float32, out=network.tables().inputs)
+        layers.inputs[:] *= 0.1
         layers.inputs[1] += np.linspace(-0.5, 1.5, cells)
         layers.recurrent[:] = random.normal(0, 0.5 / np.sqrt(cells), layers.recurrent.shape)
-        masses = np.vstack([unit_masses, unit_masses.sum(axis=1)])
-        layers.biases[:] = np.log(masses / masses.sum(axis=1, keepdims=True))[..., None]
+        by_slot = np.bincount(paths.slots, masses).reshape(side, side)
+        by_slot = np.vstack([by_slot, by_slot.sum(axis=1)])
+        layers.biases[:] = np.log(by_slot / by_slot.sum(axis=1, keepdims=True))[..., None]
+        by_turn = np.zeros((n_forks, 2))
+        for units, rows, turns in paths.climb(np.arange(len(masses))):
+            np.add.at(by_turn.reshape(-1), 2 * rows + turns, masses[units])
+        layers.forks[:, -1] = np.log(by_turn[:, 1] / by_turn[:, 0])
         return network
 
-    def layers(self, vector: np.ndarray | None = None) -> Layers:
-        shapes = _layer_shapes(self.side, self.cells)
-        parts = np.split(self.weights if vector is None else vector, np.cumsum([np.prod(s) for s in shapes])[:-1])
-        return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+    def tables(self, vector: np.ndarray | None = None) -> Tables:
+        n_inputs, n_common = 3 * self.cells * len(self.paths.slots), sum(map(np.prod, self._shapes))
+        inputs, forks, common = np.split(self.weights if vector is None else vector, [n_inputs, -n_common])
+        return Tables(inputs.reshape(-1, 3 * self.cells), forks.reshape(-1, self.cells + 1), common[:, None])
+
+    def layers(self, tables: Tables | None = None) -> Layers:
+        inputs, forks, common = tables or self.tables()
+        parts = np.split(common, np.cumsum([np.prod(shape) for shape in self._shapes])[:-1])
+        return Layers(inputs.reshape(-1, 3, self.cells).swapaxes(0, 1), forks, *map(np.reshape, parts, self._shapes))
+
+    def part(self, units: np.ndarray) -> tuple["Network", Tables]:
+        """A copy for only some ascending `units`, numbered anew from `END` on, and which row of each table it has."""
+        is_passed, tables = np.zeros(len(self.paths.fork_rows), bool), self.tables()
+        for _, rows, _ in self.paths.climb(units):
+            is_passed[rows] = True
+        places = Tables(units, np.flatnonzero(is_passed), np.arange(len(tables.common)))
+        weights = np.concatenate([table.take(rows, axis=0).ravel() for table, rows in zip(tables, places)])
+        fork_rows = (np.cumsum(is_passed, dtype=np.int32) - 1)[self.paths.fork_rows]
+        paths = Paths(self.paths.slots[units], self.paths.leaves[units], self.paths.bases, fork_rows)
+        return self._replace(weights=weights, paths=paths), places
+
+    @property
+    def _shapes(self) -> list[tuple[int, ...]]:
+        return _common_shapes(self.side, self.cells)
 
 
 def log_likelihoods(network: Network, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -71,8 +158,11 @@ def log_likelihoods(network: Network, units: np.ndarray, bounds: np.ndarray) ->
             steps = first + np.arange(WINDOW)[:, None]
             places = np.minimum(bounds[texts] + steps, len(units) - 1)
             states = _run_window(layers, previous[places], state[: len(texts)]).states
-            logs, _ = _predict(layers, states.reshape(-1, network.cells), units[places].ravel())
-            totals[texts] += (logs.reshape(places.shape) * (steps < lengths[texts])).sum(axis=0, dtype=float)
+            inside = np.flatnonzero(steps < lengths[texts])
+            flat, targets = states.reshape(-1, network.cells).take(inside, axis=0), units.take(places.take(inside))
+            logs, _ = _predict(layers, flat, network.paths.slots.take(targets))
+            logs += _take_turns(layers, network.paths, flat, targets)[0]
+            totals[texts] += np.bincount(inside % len(texts), logs, len(texts))
             state = states[-1]
     return totals
 
@@ -81,24 +171,29 @@ def train(network: Network, units: np.ndarray, learning_rate: float, min_updates
     """Adam with backpropagation truncated to each window, over all of a stream of whole texts.
 
     The stream is cut into parallel lanes. A short one is read again until it has given `min_updates` updates.
+    Inputs and forks move only in the windows that use them, so an update leaves most weights untouched.
     """
     n_lanes = int(np.clip(len(units) // (WINDOW * min_updates), 1, LANES))
     n_windows = -(-len(units) // (n_lanes * WINDOW))
     shape = n_lanes, n_windows, WINDOW
     inputs, targets = (np.resize(stream, shape).transpose(1, 2, 0).copy() for stream in (np.roll(units, 1), units))
     network = network._replace(weights=network.weights.copy())
-    mean, square = np.zeros((2, len(network.weights)), np.float32)
+    tables = network.tables()
+    mean, square = np.zeros((2, *tables.common.shape), np.float32)
+    input_steps, fork_steps = _RowSteps(tables.inputs, INPUT_DAMPING), _RowSteps(tables.forks, FORK_DAMPING)
     n_updates = max(n_windows, min_updates)
     for update in range(n_updates):
         window = update % n_windows
         if window == 0:
             state = np.zeros((n_lanes, network.cells), np.float32)
-        _, gradient, state = loss_and_gradient(network, inputs[window], targets[window], state)
+        _, (by_input, by_fork, (_, gradient)), state = _slopes(network, inputs[window], targets[window], state)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient * gradient - square)
         rate = learning_rate * min(1.0, 2 * (1 - update / n_updates)) * (n_lanes / LANES) ** 0.25
-        rate *= (1 - 0.99 ** (update + 1)) ** 0.5 / (1 - 0.9 ** (update + 1))
-        network.weights[:] -= rate * mean / (np.sqrt(square) + 1e-7)
+        rate *= (1 - 0.99 ** (update + 1)) ** 0.5
+        tables.common[:] -= rate / (1 - 0.9 ** (update + 1)) * mean / (np.sqrt(square) + 1e-7 * WINDOW * n_lanes)
+        input_steps.take(by_input, rate, update)
+        fork_steps.take(by_fork, rate, update)
     return network
 
 
@@ -106,33 +201,88 @@ def loss_and_gradient(
     network: Network, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean loss of a window of steps by lanes, its gradient, and the state that the next window starts from."""
+    loss, slopes, state = _slopes(network, inputs, targets, state)
     gradient = np.zeros_like(network.weights)
-    layers, slopes = network.layers(), network.layers(gradient)
+    for table, (places, values) in zip(network.tables(gradient), slopes):
+        table[places] = values
+    return loss / targets.size, gradient / targets.size, state
+
+
+class _RowSteps:
+    """Adaptive steps without momentum for single rows of a table, by one running mean square per row."""
+
+    def __init__(self, table: np.ndarray, damping: float) -> None:
+        self.table, self.damping = table, damping
+        self.squares, self.last_updates = np.zeros((2, len(table)), np.float32)
+
+    def take(self, slopes: Rows, rate: float, update: int) -> None:
+        places, values = slopes
+        squares = self.squares.take(places) * 0.99 ** (update - self.last_updates.take(places))
+        squares += 0.01 / values.shape[1] * np.einsum("ij,ij->i", values, values)
+        self.squares[places], self.last_updates[places] = squares, update
+        values *= (-rate / np.sqrt(squares + self.damping))[:, None]
+        values += self.table.take(places, axis=0)
+        self.table[places] = values
+
+
+def _slopes(
+    network: Network, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+) -> tuple[float, list[Rows], np.ndarray]:
+    """The summed loss of a window, its slopes by the rows that it uses of each of the `Tables`, and the last state."""
+    layers, tables = network.layers(), network.tables()
+    common = np.zeros_like(tables.common)
+    slopes = network.layers(Tables(tables.inputs[:0], tables.forks[:0], common))
     trace = _run_window(layers, inputs, state)
-    logs, state_slopes = _predict(layers, trace.states.reshape(-1, network.cells), targets.ravel(), slopes)
-    _propagate_back(layers, inputs, trace, state_slopes.reshape(trace.states.shape), slopes)
-    return -logs.mean(), gradient / targets.size, trace.states[-1]
+    states, targets = trace.states.reshape(-1, network.cells), targets.ravel()
+    slot_logs, state_slopes = _predict(layers, states, network.paths.slots.take(targets), slopes)
+    turn_logs, by_fork = _take_turns(layers, network.paths, states, targets, state_slopes)
+    by_input = _propagate_back(layers, inputs, trace, state_slopes.reshape(trace.states.shape), slopes)
+    return -(slot_logs + turn_logs).sum(), [by_input, by_fork, Rows(np.arange(len(common)), common)], trace.states[-1]
+
+
+def _common_shapes(side: int, cells: int) -> list[tuple[int, ...]]:
+    return [(3, cells, cells), (side + 1, side, cells), (side + 1, side, 1)]
 
 
-def _layer_shapes(side: int, cells: int) -> list[tuple[int, ...]]:
-    return [(3, side * side, cells), (3, cells, cells), (side + 1, side, cells), (side + 1, side, 1)]
+def _squash(values: np.ndarray, height: int) -> None:
+    """Replace `values` by `height` (1 + tanh) / 2, by way of the exponential, which numpy computes faster."""
+    values *= -2
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(height, values, out=values)
+
+
+def _distinct(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `rows` of a table in ascending order, and where each of `rows` is among them, without a sort."""
+    is_used, numbers = np.zeros(n_rows, bool), np.empty(n_rows, np.intp)
+    is_used.put(rows, True)
+    used = np.flatnonzero(is_used)
+    numbers[used] = np.arange(len(used))
+    return used, numbers.take(rows)
 
 
 def _run_window(layers: Layers, inputs: np.ndarray, state: np.ndarray) -> Trace:
-    trace = Trace(*np.empty((3, len(inputs), *state.shape), state.dtype), layers.inputs.take(inputs, axis=1))
+    memory = np.empty((6, len(inputs), *state.shape), state.dtype)
+    trace = Trace(*memory[:3], memory[3:])
+    trace.gates[:] = np.moveaxis(layers.inputs.swapaxes(0, 1).take(inputs, axis=0), 2, 0)
     for step, begins in enumerate(inputs == END):
         entering, switches, candidate = trace.entering[step], trace.gates[:2, step], trace.gates[2, step]
         entering[:] = state
         entering[begins] = 0
         mixed = entering @ layers.recurrent
         trace.recalled[step] = mixed[2]
-        switches[:] = 0.5 + 0.5 * np.tanh(switches + mixed[:2])
-        np.tanh(candidate + switches[0] * mixed[2], out=candidate)
+        switches += mixed[:2]
+        _squash(switches, 1)
+        candidate += switches[0] * mixed[2]
+        _squash(candidate, 2)
+        candidate -= 1
         state = np.add(candidate, switches[1] * (entering - candidate), out=trace.states[step])
     return trace
 
 
-def _propagate_back(layers: Layers, inputs: np.ndarray, trace: Trace, state_slopes: np.ndarray, slopes: Layers) -> None:
+def _propagate_back(layers: Layers, inputs: np.ndarray, trace: Trace, state_slopes: np.ndarray, slopes: Layers) -> Rows:
+    """Fills in the `slopes` of the recurrent layer, and returns those of the inputs."""
     gate_slopes = np.empty_like(trace.gates)
     backwards = layers.recurrent.transpose(0, 2, 1).copy()
     carried = np.zeros_like(state_slopes[0])
@@ -151,17 +301,52 @@ def _propagate_back(layers: Layers, inputs: np.ndarray, trace: Trace, state_slop
         carried[inputs[step] == END] = 0
         gate_slopes[2, step] = into_candidate
     cells = carried.shape[1]
-    places = (inputs.reshape(-1, 1).astype(np.intp) * cells + np.arange(cells)).ravel()
-    for total, parts in zip(slopes.inputs, gate_slopes):
-        np.add.at(total.reshape(-1), places, parts.ravel())
+    units, members = _distinct(inputs.ravel(), layers.inputs.shape[1])
+    places = (members.reshape(-1, 1) * (3 * cells) + np.arange(cells)).ravel()
+    totals = np.zeros((len(units), 3 * cells), carried.dtype)
+    for gate, parts in enumerate(gate_slopes):
+        np.add.at(totals.reshape(-1)[gate * cells :], places, parts.ravel())
+    return Rows(units, totals)
+
+
+def _take_turns(
+    layers: Layers, paths: Paths, states: np.ndarray, targets: np.ndarray, state_slopes: np.ndarray | None = None
+) -> tuple[np.ndarray, Rows]:
+    """log P(target | its slot, state). Given `state_slopes`, this adds to them and returns the slopes of the forks."""
+    logs, leaves = np.zeros(len(targets), states.dtype), paths.leaves.take(targets)
+    # With the deepest leaves first, the targets that reach a level are the first so many.
+    order = np.argsort(-np.frexp(leaves)[1].astype(np.int8), kind="stable")[: np.count_nonzero(leaves > 1)]
+    seen = np.ones((len(order), layers.forks.shape[1]), states.dtype)
+    seen[:, :-1] = states.take(order, axis=0)
+    sums, pulls, passed, misses = np.zeros(len(order), states.dtype), np.zeros_like(seen), [], []
+    for _, rows, turns in paths.climb(targets.take(order)):
+        weights, signs = layers.forks.take(rows, axis=0), (2 * turns - 1).astype(states.dtype)
+        odds = np.einsum("ij,ij->i", weights, seen[: len(rows)]) * signs
+        turn_logs = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+        sums[: len(rows)] += turn_logs
+        if state_slopes is not None:
+            passed.append(rows)
+            misses.append((np.exp(turn_logs) - 1) * signs)
+            pulls[: len(rows)] += np.einsum("ij,i->ij", weights, misses[-1])
+    logs[order] = sums
+    if not passed:
+        return logs, Rows(order[:0], np.zeros_like(seen[:0]))
+    state_slopes[order] += pulls[:, :-1]
+    forks, members = _distinct(np.concatenate(passed), len(layers.forks))
+    totals = np.zeros((len(forks), seen.shape[1]), states.dtype)
+    places = np.arange(totals.size).reshape(totals.shape)
+    for rows, miss in zip(np.split(members, np.cumsum([len(rows) for rows in passed])), misses):
+        parts = np.einsum("ij,i->ij", seen[: len(rows)], miss)
+        np.add.at(totals.reshape(-1), places.take(rows, axis=0).ravel(), parts.ravel())
+    return logs, Rows(forks, totals)
 
 
 def _predict(
     layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """log P(target | state). Given `slopes`, this fills in those of the output layers and returns the states'."""
+    """log P(target slot | state). Given `slopes`, this fills in those of the output layers and returns the states'."""
     side = layers.outputs.shape[1]
-    order = np.argsort(targets, kind="stable")
+    order = np.argsort(targets.astype(np.min_scalar_type(side**2 - 1)), kind="stable")
     classes, slots = np.divmod(targets[order], side)
     states = states.take(order, axis=0)
     logs = np.zeros(len(order), states.dtype)

@@ -1,32 +1,40 @@
 """Score whole documents by their probability under a recurrent language model that is trained on the corpus."""
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.batches import PARTIAL_SUM_SCHEMA, add_up, partial_sum
-from tallycast.llm.corpus import text_or_empty
+from tallycast.batches import batch_runs
+from tallycast.llm.corpus import share, text_or_empty
 from tallycast.llm.gated_network import Network, log_likelihoods, train
 from tallycast.llm.lm_vocabulary import MIN_WORD_COUNT, Vocabulary, count_words, encode
 from tallycast.llm.words import raw_bytes
-from tallycast.workspace import as_table, task_count
+from tallycast.workspace import as_table
+
+# Changes of weights are added as whole multiples of this, so that the sum is the same in whatever order it is taken.
+CHANGE_UNIT = 2**-11
+# Weights per row of the shuffle.
+BLOCK_WEIGHTS = 1 << 16
+BLOCK_SCHEMA = "first bigint, size int, sums binary"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The size of the model, and how it is trained.
 
-    The network knows every word that occurs `min_word_count` times in training, so it grows with the corpus. The
-    number of its classes is the square root of that of its units, and at least `classes`.
+    The network knows every word that occurs `min_word_count` times in training, so it grows with the corpus. Its
+    units lie in `classes` classes of as many slots, and those that share a slot are told apart by a binary tree.
 
     All training texts are dealt by hash into shards of about `shard_tokens`, and the shards into `stages`. In a
-    stage each shard trains its own copy of the network, and the copies are averaged. Every text takes part; a corpus
-    with fewer shards than stages is read several times. Neither cores nor partitions change the result.
+    stage each shard trains a copy of the weights that it uses, and the copies are averaged. Every text takes part; a
+    corpus with fewer shards than stages is read several times. Neither cores nor partitions change the result.
     """
 
     cells: int = 16
@@ -75,15 +83,15 @@ def score_with_language_model(
 
 def fit_network(encoded: DataFrame, vocabulary: Vocabulary, settings: ModelSettings) -> Network:
     """Train on all `encoded` texts by parameter averaging. Only the averaged weights leave the executors."""
-    masses = vocabulary.units.masses
-    network = Network.untrained(masses.reshape(math.isqrt(len(masses)), -1), settings.cells)
+    network = Network.untrained(vocabulary.units.masses, settings.cells, side=settings.classes)
     n_shards = -(-vocabulary.n_tokens // settings.shard_tokens)
     if not n_shards:
         return network
-    sharded = _with_shards(encoded, n_shards)
-    n_turns = min(settings.stages, n_shards)
+    n_turns, shard = min(settings.stages, n_shards), F.col("shard")
+    sharded = _with_shards(encoded, n_shards).withColumns({"turn": shard % n_turns, "shard": F.floor(shard / n_turns)})
     for stage in range(settings.stages):
-        network = _train_and_average(sharded.where(F.col("shard") % n_turns == stage % n_turns), network, settings)
+        texts = sharded.where(F.col("turn") == stage % n_turns).drop("turn")
+        _train_and_average(texts, network, vocabulary.n_tokens / n_shards, settings)
     return network
 
 
@@ -93,16 +101,68 @@ def _with_shards(encoded: DataFrame, n_shards: int) -> DataFrame:
     return encoded.select("units", order.alias("order"), F.pmod(order, F.lit(n_shards)).alias("shard"))
 
 
-def _train_and_average(sharded: DataFrame, network: Network, settings: ModelSettings) -> Network:
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _loads(batches, max_bytes=32 * settings.shard_tokens):
-            units = raw_bytes(texts.sort_by("order")["units"].combine_chunks())[0].view("<u4")
-            weights = train(network, units, settings.learning_rate, settings.min_updates).weights
-            yield partial_sum(0, np.append(weights.astype(float), 1) * len(units))
+def _train_and_average(sharded: DataFrame, network: Network, usual_tokens: float, settings: ModelSettings) -> None:
+    """Move the weights by the mean of what the shards change, each weighted by its tokens over the usual number.
 
-    shards = sharded.repartition(task_count(sharded.sparkSession), "shard").groupBy("shard")
-    totals = add_up(shards.applyInArrow(train_shard, PARTIAL_SUM_SCHEMA))
-    return network._replace(weights=(totals[0][:-1] / totals[0][-1]).astype(np.float32)) if totals else network
+    Each core adds up its shards before anything is shuffled. A block after the last weight counts their tokens, in
+    two halves that cannot overflow.
+    """
+    spark, n_weights = sharded.sparkSession, len(network.weights)
+    shared = share(spark, network._replace(weights=None))
+    weights = spark.sparkContext.broadcast(network.weights)
+
+    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, sums, n_tokens = shared.value._replace(weights=weights.value), np.zeros(n_weights, np.int32), 0
+        for shard in batch_runs(batches, "shard"):
+            for texts in _loads(shard, max_bytes=32 * settings.shard_tokens):
+                units = raw_bytes(texts["units"].combine_chunks())[0].view("<u4")
+                _add_changes(sums, start, units, len(units) / usual_tokens, settings)
+                n_tokens += len(units)
+        if n_tokens:
+            yield from (_pack(first, sums[first:][:BLOCK_WEIGHTS]) for first in range(0, n_weights, BLOCK_WEIGHTS))
+            yield _pack(n_weights, np.array(divmod(n_tokens, 1 << 16), np.int32))
+
+    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, blocks in groupby(_unpack(batches), itemgetter(0)):
+            yield _pack(first, sum(block for _, block in blocks))
+
+    cores = spark.sparkContext.defaultParallelism
+    dealt = sharded.repartitionById(cores, F.col("shard").cast("int")).sortWithinPartitions("shard", "order")
+    blocks = dealt.mapInArrow(train_shards, BLOCK_SCHEMA).repartition(cores, "first")
+    totals = blocks.sortWithinPartitions("first").mapInArrow(add_blocks, BLOCK_SCHEMA).toArrow()
+    shared.destroy()
+    weights.destroy()
+    for _, (high, low) in _unpack(totals.filter(pc.field("first") == n_weights).to_batches()):
+        scale = CHANGE_UNIT * usual_tokens / ((int(high) << 16) + int(low))
+        for first, sums in _unpack(totals.to_batches()):
+            if first < n_weights:
+                network.weights[first : first + len(sums)] += scale * sums
+
+
+def _add_changes(sums: np.ndarray, network: Network, units: np.ndarray, weight: float, settings: ModelSettings) -> None:
+    """Train the part of the network that a stream of `units` uses, and add `weight` times its changes to `sums`."""
+    is_used = np.bincount(units) > 0
+    part, places = network.part(np.flatnonzero(is_used))
+    renumbered = (np.cumsum(is_used, dtype=np.int32) - 1).take(units)
+    changes = train(part, renumbered, settings.learning_rate, settings.min_updates).weights
+    changes -= part.weights
+    changes *= weight / CHANGE_UNIT
+    for table, rows, values in zip(network.tables(sums), places, part.tables(np.rint(changes, out=changes))):
+        table[rows] += values.astype(np.int32)
+
+
+def _pack(first: int, sums: np.ndarray) -> pa.RecordBatch:
+    """A row of `BLOCK_SCHEMA`. The sums are mostly small, and compress best with their bytes sorted by significance."""
+    planes = sums.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    packed = pa.compress(planes, "zstd", asbytes=True)
+    return pa.record_batch({"first": [first], "size": pa.array([len(sums)], pa.int32()), "sums": [packed]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for first, size, packed in zip(*batch.columns):
+            planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size.as_py(), "zstd"), np.uint8)
+            yield first.as_py(), np.stack(planes.reshape(4, -1), axis=1).view("<i4").ravel()
 
 
 def _loads(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
@@ -120,12 +180,14 @@ def _loads(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Tab
 
 def _unit_scores(encoded: DataFrame, network: Network, masses: np.ndarray) -> DataFrame:
     """Adds `unit_log`, the sum of log10(P(unit | all before it) / mass of the unit) over a text."""
+    shared = share(encoded.sparkSession, (network._replace(weights=None), np.log(masses)))
+    weights = encoded.sparkSession.sparkContext.broadcast(network.weights)
 
     def score(texts: pa.Array) -> pa.Array:
-        data, offsets = raw_bytes(texts)
-        units, bounds, mass_logs = data.view("<u4"), offsets // 4, np.log(masses)
+        (data, offsets), (layout, mass_logs) = raw_bytes(texts), shared.value
+        units, bounds = data.view("<u4"), offsets // 4
         shares = [mass_logs[text].sum() for text in np.split(units, bounds[1:-1])]
-        return pa.array((log_likelihoods(network, units, bounds) - shares) / np.log(10))
+        return pa.array((log_likelihoods(layout._replace(weights=weights.value), units, bounds) - shares) / np.log(10))
 
     return encoded.withColumn("unit_log", F.arrow_udf(score, "double")("units")).drop("units", "tail_words")
 

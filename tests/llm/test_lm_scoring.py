@@ -4,6 +4,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -66,6 +67,51 @@ def test_the_gradient_is_the_slope_of_the_loss():
         assert gradient @ nudge == pytest.approx((higher - lower_loss) / 2, rel=1e-5)
 
 
+def forked_network(n_units):
+    network = Network.untrained(1 / np.arange(1, n_units + 1), cells=4, side=3)
+    return network._replace(weights=np.random.default_rng(0).normal(0, 0.5, network.weights.shape))
+
+
+def chances_of_each_unit(network):
+    before, state = np.array([[5]]), np.full((1, network.cells), 0.3, network.weights.dtype)
+    units = np.arange(len(network.paths.slots)).reshape(-1, 1, 1)
+    return [math.exp(-gated_network.loss_and_gradient(network, before, unit, state)[0]) for unit in units]
+
+
+def test_units_that_share_slots_start_at_their_masses_and_always_add_up_to_one():
+    masses = np.random.default_rng(3).pareto(1, 60) + 1
+    assert chances_of_each_unit(Network.untrained(masses, 4, side=3)) == pytest.approx(masses / masses.sum(), rel=1e-5)
+    assert sum(chances_of_each_unit(forked_network(60))) == pytest.approx(1)
+
+
+def test_the_gradient_through_forks_is_the_slope_of_the_loss():
+    random, network = np.random.default_rng(4), forked_network(60)
+    window = (*random.integers(60, size=(2, 7, 5)), random.normal(0, 0.5, (5, 4)))
+    _, gradient, _ = gated_network.loss_and_gradient(network, *window)
+    for nudge in random.normal(0, 1e-6, (10, len(gradient))):
+        moved = (network._replace(weights=network.weights + sign * nudge) for sign in (1, -1))
+        higher, lower_loss = (gated_network.loss_and_gradient(other, *window)[0] for other in moved)
+        assert gradient @ nudge == pytest.approx((higher - lower_loss) / 2, rel=1e-5)
+
+
+def test_a_text_needs_only_a_small_part_of_a_large_network():
+    network, text, bounds = forked_network(100_000), np.array([7, 99_999, 512, 7, 40_000, END]), np.array([0, 6])
+    units, renumbered = np.unique(text, return_inverse=True)
+    part, _ = network.part(units)
+    assert len(part.weights) < len(network.weights) / 1000
+    expected = gated_network.log_likelihoods(network, text, bounds)
+    assert gated_network.log_likelihoods(part, renumbered, bounds) == pytest.approx(expected)
+
+
+def test_scores_do_not_depend_on_how_many_shards_a_core_adds_up(spark, monkeypatch):
+    corpus, scores = documents(spark, [(seed, prose(seed)) for seed in range(30)]), []
+    for cores in (1, 3):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scored = score_with_language_model(corpus, F.lit(True), replace(SMALL, shard_tokens=300, min_word_count=2))
+        scores.append([row.score for row in scored.orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6)
+
+
 def test_a_units_mass_is_that_of_its_words_and_one_unseen_word(spark):
     corpus = documents(spark, [(seed, prose(seed)) for seed in range(20)])
     units = count_words(corpus, n_units=16, head_size=10_000).units
