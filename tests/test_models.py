@@ -55,6 +55,18 @@ def test_network_gradient_is_the_slope_of_its_loss():
         assert gradient @ nudge == pytest.approx(rise / 2, rel=1e-4)
 
 
+@pytest.mark.parametrize("dispersion", [1e-3, 0.05, 2.0])
+def test_sparse_counts_have_the_textbook_likelihood_and_slope(dispersion):
+    counts, means, dispersions = np.array([0, 1, 0.5, 2, 40, np.nan]), np.full(6, 3.7), np.full(6, dispersion)
+    lower, at, higher = (
+        np.log([probability(count, 3.7, dispersion * math.exp(nudge)) for count in counts[:-1]])
+        for nudge in (-1e-3, 0, 1e-3)
+    )
+    assert negative_binomial.log_likelihood(counts, means, dispersions) == pytest.approx(at.sum())
+    *slopes, unknown = negative_binomial.dispersion_score(counts, means, dispersions)
+    assert slopes == pytest.approx((higher - lower) / 2e-3, rel=1e-4) and np.isnan(unknown)
+
+
 def test_training_that_only_does_harm_stops_early_and_keeps_the_first_weights(spark, monkeypatch):
     passes, add_up = [], averaging.add_up
     monkeypatch.setattr(averaging, "add_up", lambda sums: passes.append("pass") or add_up(sums))
