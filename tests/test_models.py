@@ -1,6 +1,7 @@
 """The arithmetic of the models against textbook formulas, and what a fit must learn from made-up counts."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -55,6 +56,19 @@ def test_network_gradient_is_the_slope_of_its_loss():
         assert gradient @ nudge == pytest.approx(rise / 2, rel=1e-4)
 
 
+def test_a_gradient_needs_few_arrays_of_the_size_of_its_states():
+    random, network = np.random.default_rng(0), RecurrentNetwork(155, 52, {"cells": 85})
+    counts = random.poisson(20, (250, 207)).astype(float)
+    batch = network.initial_weights(), network.encode(counts[:, :155]), counts[:, 155:]
+    tracemalloc.start()
+    try:
+        network.gradient(*batch, random)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * np.zeros((8, 250, 85), np.float32).nbytes
+
+
 @pytest.mark.parametrize("dispersion", [1e-3, 0.05, 2.0])
 def test_sparse_counts_have_the_textbook_likelihood_and_slope(dispersion):
     counts, means, dispersions = np.array([0, 1, 0.5, 2, 40, np.nan]), np.full(6, 3.7), np.full(6, dispersion)
@@ -67,6 +81,15 @@ def test_sparse_counts_have_the_textbook_likelihood_and_slope(dispersion):
     assert slopes == pytest.approx((higher - lower) / 2e-3, rel=1e-4) and np.isnan(unknown)
 
 
+def test_many_shuffle_partitions_do_not_multiply_the_weights_that_are_sent(spark, monkeypatch, session_settings):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(averaging, "SHARD_WINDOWS", 1)
+    session_settings({"spark.sql.shuffle.partitions": str(5 * cores)})
+    windows = training_windows(seasonal_records(spark, 2 * cores), Timeline())
+    shards = averaging._shard(windows)
+    assert shards.rdd.getNumPartitions() == 2 * cores and shards.count() == windows.count()
+
+
 def test_training_that_only_does_harm_stops_early_and_keeps_the_first_weights(spark, monkeypatch):
     passes, add_up = [], averaging.add_up
     monkeypatch.setattr(averaging, "add_up", lambda sums: passes.append("pass") or add_up(sums))
