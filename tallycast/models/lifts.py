@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.batches import map_batches, to_lists
-from tallycast.functions.arrays import tail
+from tallycast.functions.arrays import bind, tail
 from tallycast.workspace import as_table, checkpoint
 
 LIFT_SCHEMA = "codes array<int>, lifts array<double>"
@@ -29,8 +29,8 @@ def fit_lifts(records: DataFrame, n_codes: int, n_features: int) -> DataFrame:
     """The `lifts` of each kind of event for every ending of a `cat`, including the empty one, as `codes`."""
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-        pairs = zip(batch["target"].to_pylist(), batch["dynamic_feat"].to_pylist())
-        sums = np.array([_evidence(np.array(target, float), flags) for target, flags in pairs])
+        pairs = zip(batch["target"], batch["dynamic_feat"])
+        sums = np.array([_evidence(_numbers(target), list(map(_numbers, flags))) for target, flags in pairs])
         return pa.record_batch({"cat": batch["cat"], "sums": to_lists(sums)})
 
     def summed(rows: DataFrame, key: Column) -> DataFrame:
@@ -64,20 +64,29 @@ def without_events(records: DataFrame, lifts: DataFrame, n_codes: int, n_feature
         records = records.withColumn("codes", tail(F.col("cat"), depth)).join(lifts.toDF("codes", name), "codes", "left")
     own = F.coalesce(*found, F.array_repeat(F.lit(0.0), n_features))
 
-    def factor(_: Column, period: Column) -> Column:
-        logs = (F.col("dynamic_feat")[kind][period] * F.log1p(own[kind]) for kind in range(n_features))
-        return F.exp(sum(logs))
+    def factor(period: Column, logs: Column) -> Column:
+        return F.exp(sum(F.col("dynamic_feat")[kind][period] * logs[kind] for kind in range(n_features)))
 
+    # Unless they are bound, Spark may move these lists into the lambdas and compute them anew for every period.
+    all_factors = bind(
+        F.transform(own, lambda lift: F.log1p(lift)),
+        lambda logs: F.transform(F.col("dynamic_feat")[0], lambda _, period: factor(period, logs)),
+    )
     factors, history = F.col("factors"), F.size("target")
     adjusted = {
-        "target": F.transform("target", lambda count, period: count / factors[period]),
+        "target": bind(factors, lambda by_period: F.transform("target", lambda count, at: count / by_period[at])),
         "factors": F.slice(factors, history + 1, F.size(factors) - history),
     }
-    with_factors = records.withColumn("factors", F.transform(F.col("dynamic_feat")[0], factor))
+    with_factors = records.withColumn("factors", all_factors)
     return with_factors.withColumns(adjusted).drop("codes", *found)
 
 
-def _evidence(counts: np.ndarray, features: list[list[float]]) -> np.ndarray:
+def _numbers(values: pa.ListScalar) -> np.ndarray:
+    """One list with NaN for its nulls, without a Python object per element."""
+    return values.values.to_numpy(zero_copy_only=False).astype(float)
+
+
+def _evidence(counts: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
     """One record's weighted sums for the slope of its relative counts on each feature: excesses, then weights.
 
     Counts and features both lose their local level first, so that season and trend are not taken for events.

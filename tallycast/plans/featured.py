@@ -1,9 +1,9 @@
 """A shared model that knows each series' category and the scheduled events, trained and scored from record files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.arrays import mean_known
+from tallycast.functions.arrays import bind, mean_known
 from tallycast.models.lifts import LIFT_SCHEMA, fit_lifts, without_events
 from tallycast.models.registry import load_model, model_folder, save_model
 from tallycast.models.shared import score_records, usable_context
@@ -40,9 +40,9 @@ def write_featured_records(
 
     coded = with_codes(histories, store_codes(histories, CODED, model_folder(models, name)))
     start = F.least(F.get("cells", 0).year_week, latest)
-    dated = coded.withColumns({"start": start, "weeks": flagged, "counts": F.map_from_entries("cells")})
+    dated = coded.withColumns({"start": start, "weeks": flagged})
     dated = dated.withColumn("weeks", F.filter(weeks, lambda week: week.year_week >= F.col("start")))
-    aligned = F.transform(F.slice(weeks, 1, F.size(weeks) - timeline.horizon), lambda w: F.col("counts")[w.year_week])
+    aligned = _counts_of(F.col("cells"), F.slice(weeks.year_week, 1, F.size(weeks) - timeline.horizon))
     flat = F.array_repeat(mean_known(F.col("cells.target")), F.size("target"))
     dated.withColumn("target", aligned).select(
         "series",
@@ -66,11 +66,22 @@ def score_featured(spark: SparkSession, models: str, name: str, records: str, ou
     lifts = spark.read.schema(LIFT_SCHEMA).parquet(f"{model_folder(models, name)}/lifts")
     rows = without_events(_read_checked(spark, records, model.horizon), lifts, **_SHAPE)
     rows = rows.select("series", "factors", usable_context(F.col("target"), model.context).alias("target"))
-    quiet = score_records(rows.withColumn("context", F.col("target")), model)
-    quiet = quiet.select("series", "factors", F.col("context").alias("target"), F.col("q50").alias("q50_no_events"))
+    quiet = score_records(rows.withColumn("context", F.col("target")), model, levels={"q50_no_events": 0.5})
+    quiet = quiet.withColumnRenamed("context", "target")
     return store_forecasts(score_records(quiet, model, F.col("factors")).drop("factors"), f"{output}/forecasts")
 
 
+def _counts_of(cells: Column, weeks: Column) -> Column:
+    """The count of each of the ascending `weeks`, or null, by one sort and not by a search per week."""
+    holes = F.transform(
+        F.array_except(weeks, cells.year_week),
+        lambda week: F.struct(week.alias("year_week"), F.lit(None).cast("double").alias("target")),
+    )
+    strays = F.array_except(cells.year_week, weeks)
+    placed = bind(strays, lambda labels: F.filter(cells, lambda cell: ~F.array_contains(labels, cell.year_week)))
+    return F.sort_array(F.concat(placed, holes)).target
+
+
 def _read_checked(spark: SparkSession, path: str, horizon: int) -> DataFrame:
     rows = spark.read.json(path, RECORD_SCHEMA, mode="FAILFAST")
     covers = F.forall("dynamic_feat", lambda flags: F.size(F.array_compact(flags)) == F.size("target") + horizon)

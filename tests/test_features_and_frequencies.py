@@ -1,9 +1,11 @@
 """Code tables, forecasts that know of events, and forecasts of days and months, on periods the models never saw."""
 
 import json
+import time
 
 import pytest
 
+from tallycast.models.lifts import LIFT_SCHEMA, without_events
 from tallycast.models.registry import save_model
 from tallycast.models.regression import SeasonalRegression
 from tallycast.plans.featured import train_featured
@@ -12,7 +14,7 @@ from tallycast.plans.scoring import score_files
 from tallycast.queries import learning
 from tallycast.queries.inputs import COUNT_SQL, LABEL_SQL
 from tallycast.sources.tables import read_table
-from tests.support import assert_rows, pooled_rmse, sql_rows, write_lines
+from tests.support import assert_rows, frame, pooled_rmse, sql_rows, write_lines
 
 
 def test_each_feature_has_a_stored_code_table(spark, odd_dir, output):
@@ -37,6 +39,18 @@ def test_featured_forecasts_beat_the_earlier_mean_and_move_only_in_event_weeks(s
     assert pooled_rmse([row.q50 - y for row, y in known]) < pooled_rmse([means[row.series] - y for row, y in known])
 
 
+def test_events_are_taken_out_of_a_long_history_in_linear_time(spark):
+    flags = [0, 1] * 20_000
+    schema = "target array<double>, cat array<int>, dynamic_feat array<array<int>>"
+    records = frame(spark, [([4.0 + 2 * flag for flag in flags], [0], [flags])], schema).localCheckpoint()
+    adjusted = without_events(records, frame(spark, [([0], [0.5])], LIFT_SCHEMA).localCheckpoint(), 1, 1)
+    began = time.monotonic()
+    [(target,)] = adjusted.select("target").collect()
+    # Computing all factors anew for each period takes minutes.
+    assert time.monotonic() - began < 30
+    assert target == pytest.approx([4.0] * len(flags))
+
+
 def test_feature_lists_that_stop_before_the_horizon_are_refused(spark, tmp_path, output):
     record = {"series": "a", "target": [1, 2], "cat": [0, 0], "dynamic_feat": [[0, 0], [0, 1]]}
     with pytest.raises(ValueError, match="do not cover"):
