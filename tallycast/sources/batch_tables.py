@@ -17,6 +17,8 @@ from tallycast.workspace import scratch_table
 
 # A lookup covers its keys with this many ranges. More skip more of the table, and make a longer filter.
 KEY_RANGES = 16
+# Sorted keys shrink so far in Parquet that Spark would broadcast millions of them. Beyond this many, it must not.
+BROADCAST_ROWS = 100_000
 
 
 class AppendedTable:
@@ -74,9 +76,9 @@ class KeyedTable:
         return self._standing(F.lit(True)).drop("deleted", "serial")
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`, which must have one row per key and is read twice."""
+        """The stored rows whose key occurs in `rows`, which must have one row per key and is read several times."""
         nearby = self._standing(_within_ranges(rows, self.keys[0])).drop("deleted", "serial")
-        return nearby.join(rows.select(*self.keys), self.keys, "left_semi")
+        return nearby.join(_merged_if_many(rows.select(*self.keys)), self.keys, "left_semi")
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
@@ -117,12 +119,17 @@ class KeyedTable:
             versions, later = self._changes.read(batches[:1]), batches[1:]
         if later:
             versions, newer = versions.unionByName(self._changes.read(later)), self._changes.read(later)
-            newer = newer.where(is_wanted)
+            newer = _merged_if_many(newer.where(is_wanted))
             same_key = [versions[key] == newer[key] for key in self.keys]
             versions = versions.join(newer, [*same_key, versions["serial"] < newer["serial"]], "left_anti")
         return versions.where(is_wanted & ~F.col("deleted"))
 
 
+def _merged_if_many(rows: DataFrame) -> DataFrame:
+    """Stored `rows` as the side of a join. Many are sorted and merged, which unlike a hash table can spill."""
+    return rows.hint("merge") if rows.count() > BROADCAST_ROWS else rows
+
+
 def _within_ranges(rows: DataFrame, key: str) -> Column:
     """A filter that Parquet can apply, and that every `key` of the rows passes: ranges with equally many of them."""
     ranged = rows.select(key).dropna().distinct().repartitionByRange(KEY_RANGES, key)

@@ -48,7 +48,7 @@ class ForecastScores(StreamJob):
     def _scores(self, records: DataFrame) -> DataFrame:
         predicted = F.transform("step", lambda step: F.get("median", step - 1))
         return (
-            records.join(self.actuals, "series", "left")
+            records.join(self.actuals.hint("merge"), "series", "left")
             .select("line_id", "series", fields_once(error_sums(predicted, F.col("target"))))
             .withColumn("rmse", rmse_from_sums(F.col("squared_error"), F.col("n_points")))
             .drop("squared_error")
@@ -88,13 +88,14 @@ class BandAlerts(StreamJob):
             self.table.commit(batch, self._changed_alerts(cells))
 
     def _changed_alerts(self, cells: DataFrame) -> DataFrame:
+        """Cells, bands and alerts all grow with the series, and compress too well for Spark to judge a broadcast."""
         direction = F.col("direction")
         standing = self.table.lookup(cells).select(*self.CELL, F.col("target").alias("alerted"))
         return (
-            cells.join(self.bands, "series")
+            cells.join(self.bands.hint("merge"), "series")
             .withColumns({bound: F.get(bound, F.col("step") - 1) for bound in ("q10", "q90")})
             .withColumn("direction", band_side(F.col("target"), F.col("q10"), F.col("q90")))
-            .join(standing, self.CELL, "left")
+            .join(standing.hint("merge"), self.CELL, "left")
             .where(~F.col("alerted").eqNullSafe(F.when(direction.isNotNull(), F.col("target"))))
             .select(*self.CELL, "target", "q10", "q90", direction, direction.isNull().alias("deleted"))
         )

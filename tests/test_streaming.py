@@ -12,7 +12,8 @@ from tallycast.streaming.arrivals import read_arrivals, read_arriving_lines
 from tallycast.streaming.contexts import SeriesContexts
 from tallycast.streaming.counts import DistinctDailyCounts, WeeklyCounts
 from tallycast.streaming.monitoring import BandAlerts, ForecastScores
-from tests.support import Stopped, assert_rows, frame, write_lines
+from tallycast.workspace import as_table
+from tests.support import Stopped, assert_rows, frame, physical_plan, write_lines
 
 MARCH = datetime(2018, 3, 7, 23, 30)
 
@@ -92,6 +93,17 @@ def test_alerts_are_raised_updated_and_withdrawn_but_not_repeated(spark, output,
     assert_rows(job.table.written_by(1).select(columns), [("2020-02", 10, "above")])
 
 
+def test_many_cells_and_alerts_are_not_broadcast_however_small_their_files(spark, output):
+    band = {"q10": [5.0], "q50": None, "q90": [9.0]}
+    job = BandAlerts(frame(spark, [(1, "model", "7", MARCH, band)], SCHEMAS["forecast_records"]), output)
+    counts = spark.range(150_000).selectExpr("string(id) AS series", "'2020-01' AS year_week", "1D AS target")
+    for batch in (0, 1):
+        job.table.commit(batch, counts.selectExpr("*", "5D AS q10", "9D AS q90", "'below' AS direction"))
+    changes = job._changed_alerts(as_table(counts.selectExpr("series", "year_week", "6D AS target", "1 AS step")))
+    assert "Broadcast" not in physical_plan(changes) + physical_plan(job.read())
+    assert_rows(changes.select("series", "deleted"), [("7", True)])
+
+
 def test_forecast_files_are_scored_once_as_they_land(spark, output, landing):
     delivered = frame(spark, [("2020-01", "a", "4"), ("2020-03", "a", "4")], SCHEMAS["weekly_counts"])
 
