@@ -7,18 +7,22 @@ weights on its own path. Unit 0 ends a text. As an input it begins the next one
 state is carried from each window of `WINDOW` steps into the next.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tallycast.llm.words import bounds_of
-
 END = 0
 WINDOW = 32
 LANES = 256
+# Texts that are scored side by side. Unlike in training, their number has no bearing on the result.
+SCORED_LANES = 512
 # Added to a row's mean squared slope, so that the odd token moves an input or a fork only a little.
 INPUT_DAMPING, FORK_DAMPING = 1e-5, 0.01
+# As arrays, since numpy takes about as long to convert a plain number as to apply it to a step of all lanes.
+ONE, TWO, MINUS_TWO = (np.array(number, np.float32) for number in (1, 2, -2))
 
 
 class Layers(NamedTuple):
@@ -85,13 +89,18 @@ class Paths(NamedTuple):
 
 
 class Trace(NamedTuple):
-    """What a window's steps computed, by step, lane and cell."""
+    """What a window's steps computed, by step, gate, lane and cell. One trace serves window after window."""
 
     states: np.ndarray
     entering: np.ndarray
     recalled: np.ndarray
     gates: np.ndarray
 
+    @classmethod
+    def empty(cls, n_steps: int, state: np.ndarray) -> "Trace":
+        gates = np.empty((n_steps, 3, *state.shape), state.dtype)
+        return cls(*np.empty((3, n_steps, *state.shape), state.dtype), gates)
+
 
 class Network(NamedTuple):
     side: int
@@ -104,7 +113,7 @@ class Network(NamedTuple):
         """A network that predicts every unit by its mass, whatever came before. Without `side`, they fill a square."""
         side, masses = side or len(unit_masses), unit_masses.ravel()
         paths, n_forks = Paths.by_mass(masses, side**2), len(masses) - side**2
-        size = 3 * cells * len(masses) + (cells + 1) * n_forks + sum(map(np.prod, _common_shapes(side, cells)))
+        size = 3 * cells * len(masses) + (cells + 1) * n_forks + sum(map(math.prod, _common_shapes(side, cells)))
         network, random = cls(side, cells, np.zeros(size, np.float32), paths), np.random.default_rng(seed)
         layers = network.layers()
         random.standard_normal(dtype=np.float32, out=network.tables().inputs)
@@ -121,13 +130,13 @@ class Network(NamedTuple):
         return network
 
     def tables(self, vector: np.ndarray | None = None) -> Tables:
-        n_inputs, n_common = 3 * self.cells * len(self.paths.slots), sum(map(np.prod, self._shapes))
+        n_inputs, n_common = 3 * self.cells * len(self.paths.slots), sum(map(math.prod, self._shapes))
         inputs, forks, common = np.split(self.weights if vector is None else vector, [n_inputs, -n_common])
         return Tables(inputs.reshape(-1, 3 * self.cells), forks.reshape(-1, self.cells + 1), common[:, None])
 
     def layers(self, tables: Tables | None = None) -> Layers:
         inputs, forks, common = tables or self.tables()
-        parts = np.split(common, np.cumsum([np.prod(shape) for shape in self._shapes])[:-1])
+        parts = np.split(common, np.cumsum([math.prod(shape) for shape in self._shapes])[:-1])
         return Layers(inputs.reshape(-1, 3, self.cells).swapaxes(0, 1), forks, *map(np.reshape, parts, self._shapes))
 
     def part(self, units: np.ndarray) -> tuple["Network", Tables]:
@@ -148,22 +157,18 @@ class Network(NamedTuple):
 
 def log_likelihoods(network: Network, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The natural log probability of each whole text `units[bounds[i]:bounds[i + 1]]`, which ends with `END`."""
-    layers, lengths = network.layers(), np.diff(bounds)
-    previous, totals = np.roll(units, 1), np.zeros(len(lengths))
+    layers, lengths, totals = network.layers(), np.diff(bounds), np.zeros(len(bounds) - 1)
     by_length = np.argsort(-lengths, kind="stable")
-    for texts in np.split(by_length, np.arange(LANES, len(lengths), LANES)):
-        state = np.zeros((len(texts), network.cells), network.weights.dtype)
-        for first in range(0, lengths[texts].max(initial=0), WINDOW):
-            texts = texts[lengths[texts] > first]
-            steps = first + np.arange(WINDOW)[:, None]
-            places = np.minimum(bounds[texts] + steps, len(units) - 1)
-            states = _run_window(layers, previous[places], state[: len(texts)]).states
-            inside = np.flatnonzero(steps < lengths[texts])
-            flat, targets = states.reshape(-1, network.cells).take(inside, axis=0), units.take(places.take(inside))
-            logs, _ = _predict(layers, flat, network.paths.slots.take(targets))
-            logs += _take_turns(layers, network.paths, flat, targets)[0]
-            totals[texts] += np.bincount(inside % len(texts), logs, len(texts))
-            state = states[-1]
+    for texts in np.split(by_length, np.arange(SCORED_LANES, len(lengths), SCORED_LANES)):
+        state, first = np.zeros((len(texts), network.cells), network.weights.dtype), 0
+        while len(texts := texts[lengths[texts] > first]):
+            # The fewer texts are left, the longer the window, so that each call of numpy keeps enough to do.
+            steps = np.arange(first - 1, min(first + WINDOW * SCORED_LANES // len(texts), lengths[texts[0]]))[:, None]
+            window = units.take(bounds[texts] + steps, mode="wrap").astype(np.intp)
+            states = _advance(layers, window[:-1], state[: len(texts)])
+            logs = _unit_logs(layers, network.paths, states, window[1:])
+            totals[texts] += np.where(steps[1:] < lengths[texts], logs, 0).sum(axis=0, dtype=float)
+            state, first = states[-1], first + len(states)
     return totals
 
 
@@ -178,15 +183,17 @@ def train(network: Network, units: np.ndarray, learning_rate: float, min_updates
     shape = n_lanes, n_windows, WINDOW
     inputs, targets = (np.resize(stream, shape).transpose(1, 2, 0).copy() for stream in (np.roll(units, 1), units))
     network = network._replace(weights=network.weights.copy())
-    tables = network.tables()
+    tables, layers = network.tables(), network.layers()
     mean, square = np.zeros((2, *tables.common.shape), np.float32)
-    input_steps, fork_steps = _RowSteps(tables.inputs, INPUT_DAMPING), _RowSteps(tables.forks, FORK_DAMPING)
     n_updates = max(n_windows, min_updates)
+    input_steps = _RowSteps(tables.inputs, INPUT_DAMPING, n_updates)
+    fork_steps = _RowSteps(tables.forks, FORK_DAMPING, n_updates)
+    cleared = np.zeros((n_lanes, network.cells), np.float32)
+    trace = Trace.empty(WINDOW, cleared)
     for update in range(n_updates):
         window = update % n_windows
-        if window == 0:
-            state = np.zeros((n_lanes, network.cells), np.float32)
-        _, (by_input, by_fork, (_, gradient)), state = _slopes(network, inputs[window], targets[window], state)
+        state = trace.states[-1] if window else cleared
+        by_input, by_fork, (_, gradient) = _slopes(layers, network.paths, inputs[window], targets[window], state, trace)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient * gradient - square)
         rate = learning_rate * min(1.0, 2 * (1 - update / n_updates)) * (n_lanes / LANES) ** 0.25
@@ -201,172 +208,297 @@ def loss_and_gradient(
     network: Network, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean loss of a window of steps by lanes, its gradient, and the state that the next window starts from."""
-    loss, slopes, state = _slopes(network, inputs, targets, state)
-    gradient = np.zeros_like(network.weights)
+    layers, trace = network.layers(), Trace.empty(len(inputs), state)
+    slopes, gradient = _slopes(layers, network.paths, inputs, targets, state, trace), np.zeros_like(network.weights)
     for table, (places, values) in zip(network.tables(gradient), slopes):
         table[places] = values
-    return loss / targets.size, gradient / targets.size, state
+    return -_unit_logs(layers, network.paths, trace.states, targets).mean(), gradient / targets.size, trace.states[-1]
 
 
 class _RowSteps:
     """Adaptive steps without momentum for single rows of a table, by one running mean square per row."""
 
-    def __init__(self, table: np.ndarray, damping: float) -> None:
+    def __init__(self, table: np.ndarray, damping: float, n_updates: int) -> None:
         self.table, self.damping = table, damping
-        self.squares, self.last_updates = np.zeros((2, len(table)), np.float32)
+        self.squares, self.last_updates = np.zeros(len(table), np.float32), np.zeros(len(table), np.int32)
+        self.decays = 0.99 ** np.arange(n_updates, dtype=np.float32)
 
     def take(self, slopes: Rows, rate: float, update: int) -> None:
         places, values = slopes
-        squares = self.squares.take(places) * 0.99 ** (update - self.last_updates.take(places))
+        squares = self.squares.take(places) * self.decays.take(update - self.last_updates.take(places))
         squares += 0.01 / values.shape[1] * np.einsum("ij,ij->i", values, values)
         self.squares[places], self.last_updates[places] = squares, update
         values *= (-rate / np.sqrt(squares + self.damping))[:, None]
         values += self.table.take(places, axis=0)
-        self.table[places] = values
+        whole_row = f"V{values.itemsize * values.shape[1]}"
+        self.table.view(whole_row).put(places, values.view(whole_row))
 
 
 def _slopes(
-    network: Network, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
-) -> tuple[float, list[Rows], np.ndarray]:
-    """The summed loss of a window, its slopes by the rows that it uses of each of the `Tables`, and the last state."""
-    layers, tables = network.layers(), network.tables()
-    common = np.zeros_like(tables.common)
-    slopes = network.layers(Tables(tables.inputs[:0], tables.forks[:0], common))
-    trace = _run_window(layers, inputs, state)
-    states, targets = trace.states.reshape(-1, network.cells), targets.ravel()
-    slot_logs, state_slopes = _predict(layers, states, network.paths.slots.take(targets), slopes)
-    turn_logs, by_fork = _take_turns(layers, network.paths, states, targets, state_slopes)
-    by_input = _propagate_back(layers, inputs, trace, state_slopes.reshape(trace.states.shape), slopes)
-    return -(slot_logs + turn_logs).sum(), [by_input, by_fork, Rows(np.arange(len(common)), common)], trace.states[-1]
+    layers: Layers, paths: Paths, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, trace: Trace
+) -> list[Rows]:
+    """The slopes of a window's summed loss, by the rows that it uses of each of the `Tables`."""
+    inputs, targets = inputs.astype(np.intp), targets.astype(np.intp).ravel()
+    states = _run_window(layers, inputs, state, trace).reshape(len(targets), -1)
+    outputs, biases, state_slopes = _slot_slopes(layers, states, paths.slots.take(targets))
+    by_fork = _turn_slopes(layers, paths, states, targets, state_slopes)
+    recurrent = _propagate_back(layers, inputs, trace, state_slopes.reshape(trace.states.shape))
+    common = np.concatenate([recurrent, outputs, biases], axis=None)[:, None]
+    return [_input_slopes(inputs, trace.gates, len(paths.slots)), by_fork, Rows(np.arange(len(common)), common)]
+
+
+def _unit_logs(layers: Layers, paths: Paths, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """log P(target | state), by step and lane."""
+    states, units = states.reshape(targets.size, -1), targets.ravel()
+    logs = _predict(layers, states, paths.slots.take(units)) + _take_turns(layers, paths, states, units)
+    return logs.reshape(targets.shape)
 
 
 def _common_shapes(side: int, cells: int) -> list[tuple[int, ...]]:
     return [(3, cells, cells), (side + 1, side, cells), (side + 1, side, 1)]
 
 
-def _squash(values: np.ndarray, height: int) -> None:
-    """Replace `values` by `height` (1 + tanh) / 2, by way of the exponential, which numpy computes faster."""
-    values *= -2
-    with np.errstate(over="ignore"):
-        np.exp(values, out=values)
-    values += 1
+def _squash(values: np.ndarray, height: np.ndarray) -> None:
+    """Replace `values` by `height` (1 + tanh) / 2, by way of the exponential, which may overflow without harm."""
+    values *= MINUS_TWO
+    np.exp(values, out=values)
+    values += ONE
     np.divide(height, values, out=values)
 
 
+def _inverse(order: np.ndarray) -> np.ndarray:
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return back
+
+
 def _distinct(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct `rows` of a table in ascending order, and where each of `rows` is among them, without a sort."""
     is_used, numbers = np.zeros(n_rows, bool), np.empty(n_rows, np.intp)
-    is_used.put(rows, True)
+    is_used[rows] = True
     used = np.flatnonzero(is_used)
     numbers[used] = np.arange(len(used))
     return used, numbers.take(rows)
 
 
-def _run_window(layers: Layers, inputs: np.ndarray, state: np.ndarray) -> Trace:
-    memory = np.empty((6, len(inputs), *state.shape), state.dtype)
-    trace = Trace(*memory[:3], memory[3:])
-    trace.gates[:] = np.moveaxis(layers.inputs.swapaxes(0, 1).take(inputs, axis=0), 2, 0)
-    for step, begins in enumerate(inputs == END):
-        entering, switches, candidate = trace.entering[step], trace.gates[:2, step], trace.gates[2, step]
-        entering[:] = state
-        entering[begins] = 0
-        mixed = entering @ layers.recurrent
-        trace.recalled[step] = mixed[2]
-        switches += mixed[:2]
-        _squash(switches, 1)
-        candidate += switches[0] * mixed[2]
-        _squash(candidate, 2)
-        candidate -= 1
-        state = np.add(candidate, switches[1] * (entering - candidate), out=trace.states[step])
-    return trace
-
-
-def _propagate_back(layers: Layers, inputs: np.ndarray, trace: Trace, state_slopes: np.ndarray, slopes: Layers) -> Rows:
-    """Fills in the `slopes` of the recurrent layer, and returns those of the inputs."""
-    gate_slopes = np.empty_like(trace.gates)
+def _paired(values: np.ndarray) -> np.ndarray:
+    """Rows of even length viewed as complex numbers, so that a scattered addition moves two values at a time."""
+    return values if values.shape[-1] % 2 else values.view(np.result_type(values, np.complex64))
+
+
+def _gate_rows(units: np.ndarray) -> np.ndarray:
+    """For `units` by step and lane, their rows by step, gate and lane in a table with a row for each of their gates."""
+    return 3 * units[:, None] + np.arange(3)[:, None]
+
+
+def _beginning_lanes(inputs: np.ndarray) -> list[list[int]]:
+    """For each step, the few lanes in which a new text begins."""
+    lanes = [[] for _ in inputs]
+    for place in np.flatnonzero(inputs == END).tolist():
+        lanes[place // inputs.shape[1]].append(place % inputs.shape[1])
+    return lanes
+
+
+def _step(
+    layers: Layers, rows: np.ndarray, entering: np.ndarray, gates: np.ndarray, mixed: np.ndarray, state: np.ndarray
+) -> np.ndarray:
+    """Fills in the `gates`, what the `entering` state has `mixed` into them, and the next `state`, which it returns."""
+    switches, candidate = gates[:2], gates[2]
+    layers.inputs.swapaxes(0, 1).reshape(-1, state.shape[1]).take(rows, axis=0, out=gates, mode="clip")
+    np.matmul(entering, layers.recurrent, out=mixed)
+    switches += mixed[:2]
+    _squash(switches, ONE)
+    candidate += np.multiply(gates[0], mixed[2], out=state)
+    _squash(candidate, TWO)
+    candidate -= ONE
+    np.subtract(entering, candidate, out=state)
+    state *= gates[1]
+    state += candidate
+    return state
+
+
+def _advance(layers: Layers, inputs: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """The states of a window without a trace, for lanes that each hold one text."""
+    states = np.empty((len(inputs), *state.shape), state.dtype)
+    gates, mixed = np.empty((2, 3, *state.shape), state.dtype)
+    with np.errstate(over="ignore"):
+        for rows, following in zip(_gate_rows(inputs), states):
+            state = _step(layers, rows, state, gates, mixed, following)
+    return states
+
+
+def _run_window(layers: Layers, inputs: np.ndarray, state: np.ndarray, trace: Trace) -> np.ndarray:
+    """Fills in the `trace`, and returns its states."""
+    mixed, steps = np.empty_like(trace.gates[0]), zip(_gate_rows(inputs), _beginning_lanes(inputs), *trace)
+    with np.errstate(over="ignore"):
+        for rows, begins, following, entering, recalled, gates in steps:
+            entering[:] = state
+            for lane in begins:
+                entering[lane] = 0
+            state = _step(layers, rows, entering, gates, mixed, following)
+            recalled[:] = mixed[2]
+    return trace.states
+
+
+def _propagate_back(layers: Layers, inputs: np.ndarray, trace: Trace, state_slopes: np.ndarray) -> np.ndarray:
+    """Replaces the gates in the `trace` by their slopes, and returns those of the recurrent layer."""
     backwards = layers.recurrent.transpose(0, 2, 1).copy()
-    carried = np.zeros_like(state_slopes[0])
+    mixed, echoes = np.empty((2, *trace.gates[0].shape), state_slopes.dtype)
+    carried, retained, renewed, spare = np.zeros((4, *state_slopes[0].shape), state_slopes.dtype)
+    into_reset, into_update, into_recalled = mixed
+    by_step = np.empty((len(inputs), *backwards.shape), backwards.dtype)
+    begins = _beginning_lanes(inputs)
     for step in reversed(range(len(inputs))):
-        (reset, update, candidate), entering = trace.gates[:, step], trace.entering[step]
-        slope = state_slopes[step] + carried
-        retained = slope * update
-        renewed = slope - retained
-        into_candidate = renewed * (1 - candidate * candidate)
-        mixed = gate_slopes[:, step]
-        mixed[2] = into_candidate * reset
-        mixed[1] = 2 * renewed * update * (entering - candidate)
-        mixed[0] = 2 * mixed[2] * (1 - reset) * trace.recalled[step]
-        slopes.recurrent[:] += entering.T @ mixed
-        carried = retained + (mixed @ backwards).sum(axis=0)
-        carried[inputs[step] == END] = 0
-        gate_slopes[2, step] = into_candidate
-    cells = carried.shape[1]
-    units, members = _distinct(inputs.ravel(), layers.inputs.shape[1])
-    places = (members.reshape(-1, 1) * (3 * cells) + np.arange(cells)).ravel()
-    totals = np.zeros((len(units), 3 * cells), carried.dtype)
-    for gate, parts in enumerate(gate_slopes):
-        np.add.at(totals.reshape(-1)[gate * cells :], places, parts.ravel())
-    return Rows(units, totals)
-
-
-def _take_turns(
-    layers: Layers, paths: Paths, states: np.ndarray, targets: np.ndarray, state_slopes: np.ndarray | None = None
-) -> tuple[np.ndarray, Rows]:
-    """log P(target | its slot, state). Given `state_slopes`, this adds to them and returns the slopes of the forks."""
-    logs, leaves = np.zeros(len(targets), states.dtype), paths.leaves.take(targets)
-    # With the deepest leaves first, the targets that reach a level are the first so many.
-    order = np.argsort(-np.frexp(leaves)[1].astype(np.int8), kind="stable")[: np.count_nonzero(leaves > 1)]
-    seen = np.ones((len(order), layers.forks.shape[1]), states.dtype)
-    seen[:, :-1] = states.take(order, axis=0)
-    sums, pulls, passed, misses = np.zeros(len(order), states.dtype), np.zeros_like(seen), [], []
-    for _, rows, turns in paths.climb(targets.take(order)):
-        weights, signs = layers.forks.take(rows, axis=0), (2 * turns - 1).astype(states.dtype)
-        odds = np.einsum("ij,ij->i", weights, seen[: len(rows)]) * signs
-        turn_logs = np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
-        sums[: len(rows)] += turn_logs
-        if state_slopes is not None:
-            passed.append(rows)
-            misses.append((np.exp(turn_logs) - 1) * signs)
-            pulls[: len(rows)] += np.einsum("ij,i->ij", weights, misses[-1])
-    logs[order] = sums
-    if not passed:
-        return logs, Rows(order[:0], np.zeros_like(seen[:0]))
-    state_slopes[order] += pulls[:, :-1]
+        gates, entering = trace.gates[step], trace.entering[step]
+        reset, update, candidate = gates[0], gates[1], gates[2]
+        carried += state_slopes[step]
+        np.multiply(carried, update, out=retained)
+        np.subtract(carried, retained, out=renewed)
+        np.add(renewed, renewed, out=into_update)
+        into_update *= update
+        into_update *= np.subtract(entering, candidate, out=spare)
+        candidate *= candidate
+        into_candidate = np.subtract(ONE, candidate, out=candidate)
+        into_candidate *= renewed
+        np.multiply(into_candidate, reset, out=into_recalled)
+        np.add(into_recalled, into_recalled, out=into_reset)
+        into_reset *= np.subtract(ONE, reset, out=reset)
+        into_reset *= trace.recalled[step]
+        gates[:2] = mixed[:2]
+        np.matmul(mixed.mT, entering, out=by_step[-1 - step])
+        np.matmul(mixed, backwards, out=echoes)
+        np.add(echoes[0], echoes[1], out=carried)
+        carried += echoes[2]
+        carried += retained
+        for lane in begins[step]:
+            carried[lane] = 0
+    return by_step.sum(axis=0).mT
+
+
+def _input_slopes(inputs: np.ndarray, gate_slopes: np.ndarray, n_units: int) -> Rows:
+    units, members = _distinct(inputs, n_units)
+    totals = np.zeros((len(units), 3, gate_slopes.shape[-1]), gate_slopes.dtype)
+    sums, by_step = _paired(totals).reshape(-1), _paired(gate_slopes)
+    width = by_step.shape[-1]
+    columns = np.tile(np.arange(width), inputs.shape[1]) + width * np.arange(3)[:, None]
+    for firsts, parts in zip(3 * width * members, by_step):
+        np.add.at(sums, (firsts.repeat(width) + columns).ravel(), parts.ravel())
+    return Rows(units, totals.reshape(len(units), -1))
+
+
+def _deepest_first(paths: Paths, targets: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """An order of the `targets` in which those that reach a level of forks are the first so many, and how many."""
+    depths = np.frexp(paths.leaves.take(targets))[1] - 1
+    sizes = len(targets) - np.cumsum(np.bincount(depths))[:-1]
+    return np.argsort(-depths.astype(np.int8), kind="stable"), sizes.tolist()
+
+
+def _turns(
+    layers: Layers, paths: Paths, states: np.ndarray, targets: np.ndarray, sizes: list[int]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Level by level, for the first `sizes` targets: the rows and weights of forks, and the signs and logs of turns."""
+    nodes, bases = paths.leaves.take(targets), paths.bases.take(paths.slots.take(targets))
+    seen, zeros = np.empty((len(states), layers.forks.shape[1]), states.dtype), np.zeros(len(states), states.dtype)
+    seen[:, :-1], seen[:, -1] = states, 1
+    for size in sizes:
+        signs, nodes = (nodes[:size] & 1).astype(states.dtype) * TWO - ONE, nodes[:size] >> 1
+        rows = bases[:size] + nodes
+        if len(layers.forks) < len(paths.fork_rows):
+            rows = paths.fork_rows.take(rows).astype(np.intp)
+        weights = layers.forks.take(rows, axis=0)
+        odds = np.einsum("ij,ij->i", weights, seen[:size]) * signs
+        yield rows, weights, signs, np.minimum(odds, zeros[:size]) - np.log(ONE + np.exp(-np.abs(odds)))
+
+
+def _take_turns(layers: Layers, paths: Paths, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """log P(target | its slot, state)."""
+    order, sizes = _deepest_first(paths, targets)
+    forked, sums = order[: max(sizes, default=0)], np.zeros(len(order), states.dtype)
+    for *_, logs in _turns(layers, paths, states.take(forked, axis=0), targets.take(forked), sizes):
+        sums[: len(logs)] += logs
+    return sums.take(_inverse(order))
+
+
+def _turn_slopes(
+    layers: Layers, paths: Paths, states: np.ndarray, targets: np.ndarray, state_slopes: np.ndarray
+) -> Rows:
+    """Adds the share of the turns to the `state_slopes`, and returns the slopes of the forks."""
+    order, sizes = _deepest_first(paths, targets)
+    if not sizes:
+        return Rows(order[:0], np.zeros_like(layers.forks[:0]))
+    states, targets = states.take(order[: sizes[0]], axis=0), targets.take(order[: sizes[0]])
+    pulls, passed, misses = np.zeros((len(order), layers.forks.shape[1]), states.dtype), [], []
+    for rows, weights, signs, logs in _turns(layers, paths, states, targets, sizes):
+        passed.append(rows)
+        misses.append((np.exp(logs) - ONE) * signs)
+        weights *= misses[-1][:, None]
+        pulls[: len(rows)] += weights
+    state_slopes += pulls.take(_inverse(order), axis=0)[:, :-1]
     forks, members = _distinct(np.concatenate(passed), len(layers.forks))
-    totals = np.zeros((len(forks), seen.shape[1]), states.dtype)
-    places = np.arange(totals.size).reshape(totals.shape)
-    for rows, miss in zip(np.split(members, np.cumsum([len(rows) for rows in passed])), misses):
-        parts = np.einsum("ij,i->ij", seen[: len(rows)], miss)
-        np.add.at(totals.reshape(-1), places.take(rows, axis=0).ravel(), parts.ravel())
-    return logs, Rows(forks, totals)
-
-
-def _predict(
-    layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """log P(target slot | state). Given `slopes`, this fills in those of the output layers and returns the states'."""
-    side = layers.outputs.shape[1]
+    return Rows(forks, _fork_slopes(states, misses, members, len(forks)))
+
+
+def _fork_slopes(states: np.ndarray, misses: list[np.ndarray], members: np.ndarray, n_forks: int) -> np.ndarray:
+    """Per fork, the sum of miss times state, and of the miss itself. Each level has misses for the first few states."""
+    columns, sizes, misses = _paired(states).T.copy(), list(map(len, misses)), np.concatenate(misses)
+    factors = misses.repeat(columns.itemsize // misses.itemsize)
+    sums = np.zeros((len(columns), n_forks), columns.dtype)
+    for column, into in zip(columns, sums):
+        parts = np.concatenate([column[:size] for size in sizes])
+        parts.view(factors.dtype)[:] *= factors
+        np.add.at(into, members, parts)
+    totals = np.zeros((n_forks, states.shape[1] + 1), states.dtype)
+    _paired(totals[:, :-1])[:] = sums.T
+    np.add.at(totals[:, -1], members, misses)
+    return totals
+
+
+def _by_slot(side: int, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[list[tuple[int, slice]], np.ndarray]]]:
+    """The order that sorts target slots, and in that order the choices of their class and of their place in it.
+
+    A choice is given by the output layers with the targets of each, and by where the right answers are in its scores.
+    """
     order = np.argsort(targets.astype(np.min_scalar_type(side**2 - 1)), kind="stable")
-    classes, slots = np.divmod(targets[order], side)
-    states = states.take(order, axis=0)
-    logs = np.zeros(len(order), states.dtype)
-    state_slopes = np.zeros_like(states) if slopes else None
-    bounds = bounds_of(np.bincount(classes, minlength=side))
-    members = [(layer, slice(bounds[layer], bounds[layer + 1]), slots) for layer in np.flatnonzero(np.diff(bounds))]
-    for layer, rows, answers in [(side, slice(None), classes), *members]:
-        scores = layers.outputs[layer] @ states[rows].T
-        scores += layers.biases[layer]
-        scores -= scores.max(axis=0)
-        right = answers[rows].astype(np.intp) * scores.shape[1] + np.arange(scores.shape[1])
-        logs[rows] += scores.take(right)
-        totals = np.exp(scores, out=scores).sum(axis=0)
-        logs[rows] -= np.log(totals)
-        if slopes:
-            scores *= 1 / totals
-            scores.reshape(-1)[right] -= 1
-            slopes.outputs[layer] = scores @ states[rows]
-            slopes.biases[layer] = scores.sum(axis=1, keepdims=True)
-            state_slopes[rows] += scores.T @ layers.outputs[layer]
-    back = np.empty_like(order)
-    back[order] = np.arange(len(order))
-    return logs[back], state_slopes.take(back, axis=0) if slopes else None
+    counts = np.bincount(targets, minlength=side**2)
+    bounds = pairwise([0, *np.cumsum(counts)[side - 1 :: side].tolist()])
+    by_class = [(layer, slice(first, last)) for layer, (first, last) in enumerate(bounds) if first < last]
+    answers = np.array(np.divmod(np.arange(side**2), side))
+    rights = (answers * len(order)).repeat(counts, axis=1) + np.arange(len(order))
+    return order, list(zip([[(side, slice(None))], by_class], rights))
+
+
+def _scores(layers: Layers, states: np.ndarray, members: list[tuple[int, slice]]) -> np.ndarray:
+    """A column of logits for each state, of which the highest is zero."""
+    scores = np.empty((layers.outputs.shape[1], len(states)), states.dtype)
+    for layer, rows in members:
+        np.add(layers.outputs[layer] @ states[rows].T, layers.biases[layer], out=scores[:, rows])
+    scores -= scores.max(axis=0)
+    return scores
+
+
+def _predict(layers: Layers, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """log P(target slot | state)."""
+    order, choices = _by_slot(layers.outputs.shape[1], targets)
+    states, logs = states.take(order, axis=0), np.zeros(len(order), states.dtype)
+    for members, right in choices:
+        scores = _scores(layers, states, members)
+        logs += scores.take(right)
+        logs -= np.log(np.exp(scores, out=scores).sum(axis=0))
+    return logs.take(_inverse(order))
+
+
+def _slot_slopes(layers: Layers, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The slopes of the output layers, of their biases and of the states, in the loss of the target slots."""
+    order, choices = _by_slot(layers.outputs.shape[1], targets)
+    states, pulls = states.take(order, axis=0), np.empty((len(choices), *states.shape), states.dtype)
+    outputs, biases = np.zeros_like(layers.outputs), np.zeros_like(layers.biases)
+    for (members, right), pull in zip(choices, pulls):
+        scores = _scores(layers, states, members)
+        scores *= 1 / np.exp(scores, out=scores).sum(axis=0)
+        scores.reshape(-1)[right] -= 1
+        for layer, rows in members:
+            errors = scores[:, rows]
+            np.matmul(errors, states[rows], out=outputs[layer])
+            errors.sum(axis=1, keepdims=True, out=biases[layer])
+            np.matmul(errors.T, layers.outputs[layer], out=pull[rows])
+    return outputs, biases, np.add(*pulls, out=pulls[0]).take(_inverse(order), axis=0)

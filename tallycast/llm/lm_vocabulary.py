@@ -9,6 +9,7 @@ import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.corpus import share
-from tallycast.llm.words import byte_strings, raw_bytes, split_words, text_pieces
+from tallycast.llm.words import Words, byte_strings, raw_bytes, split_words, text_pieces
 from tallycast.workspace import as_table
 
 # By its last byte, a word ends a sentence (2), ends with other punctuation (1) or does neither (0).
@@ -26,6 +27,8 @@ N_SHAPES = 3 << 16
 MAX_HEAD_WORD_BYTES = 64
 # A unit has dozens of weights of its own, and needs more occurrences than that to learn them from.
 MIN_WORD_COUNT = 100
+# Every lookup hashes the whole head anew, which takes longer than finding the words of one piece of text in it.
+PIECES_PER_LOOKUP = 4
 
 ENCODED_SCHEMA = (
     "doc_id bigint, is_training boolean, units binary, n_tokens bigint, n_head bigint, head_log double, "
@@ -61,12 +64,10 @@ def count_words(training: DataFrame, n_units: int, head_size: int, min_count: in
     for every word with `min_count` occurrences to be a unit.
     """
     partial = training.select("text").mapInArrow(_count_batches, "word binary, shape int, n bigint")
-    counts = as_table(partial.groupBy("word", "shape").agg(F.sum("n").alias("n")))
+    # Each batch comes added up already, so Spark need not try that again before the shuffle.
+    counts = as_table(partial.repartition("word").groupBy("word", "shape").agg(F.sum("n").alias("n")))
     shapes = counts.groupBy("shape").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).toArrow()
-    is_frequent = (F.col("n") >= min_count) | (F.length("word") == 0)
-    n_frequent = counts.where(is_frequent).count()
-    eligible = counts.where(is_frequent | (F.length("word") <= MAX_HEAD_WORD_BYTES))
-    head = eligible.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(max(head_size, n_frequent)).toArrow()
+    head, n_frequent = _head(counts, head_size, min_count)
     n_single = max(n_units // 2, n_frequent)
     side = math.ceil(math.sqrt(n_single + n_units / 2))
     tokens, types = shapes["tokens"].to_numpy(), shapes["types"].to_numpy()
@@ -78,9 +79,22 @@ def count_words(training: DataFrame, n_units: int, head_size: int, min_count: in
 def encode(documents: DataFrame, units: Units) -> DataFrame:
     """Rows of `ENCODED_SCHEMA`: 32-bit units, the sum of log10(count + 1) over head words, and the other words."""
     shared = share(documents.sparkSession, units)
-    return documents.mapInArrow(
-        lambda batches: (_encode_piece(piece, shared.value) for piece in text_pieces(batches)), ENCODED_SCHEMA
-    )
+    return documents.mapInArrow(lambda batches: _encode_batches(batches, shared.value), ENCODED_SCHEMA)
+
+
+def _head(counts: DataFrame, size: int, min_count: int) -> tuple[pa.Table, int]:
+    """The `size` commonest words, or all frequent ones if they are more, and the number of the frequent ones.
+
+    Most words are too rare to get in. A tally of the counts shows which, so that they need not be sorted.
+    """
+    is_frequent = (F.col("n") >= min_count) | (F.length("word") == 0)
+    eligible = counts.where(is_frequent | (F.length("word") <= MAX_HEAD_WORD_BYTES))
+    level = F.when(is_frequent, min_count).otherwise(F.col("n"))
+    tally = dict(sorted(eligible.groupBy(level).count().collect(), reverse=True))
+    lowest = next((count for count, n_words in zip(tally, accumulate(tally.values())) if n_words >= size), 0)
+    n_frequent = tally.get(min_count, 0)
+    ranked = eligible.where(is_frequent | (F.col("n") >= lowest)).orderBy(F.length("word") > 0, F.desc("n"), "word")
+    return ranked.limit(max(size, n_frequent)).toArrow(), n_frequent
 
 
 def _choose_units(head: pa.Table, shape_masses: np.ndarray, n_units: int, n_single: int) -> Units:
@@ -99,32 +113,40 @@ def _choose_units(head: pa.Table, shape_masses: np.ndarray, n_units: int, n_sing
 
 def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = [split_words(piece["text"]).with_ends().values.value_counts() for piece in text_pieces([batch])]
-        table = pa.Table.from_struct_array(pa.chunked_array(parts))
-        for totals in table.group_by("values", use_threads=False).aggregate([("counts", "sum")]).to_batches():
-            words = totals["values"]
-            yield pa.record_batch({"word": words.cast(pa.binary()), "shape": _shapes(words), "n": totals["counts_sum"]})
-
-
-def _encode_piece(piece: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    words = split_words(piece["text"]).with_ends()
-    distinct, codes = words.encoded()
-    ranks = pc.index_in(distinct, units.head_words).fill_null(-1).to_numpy()
-    in_head = ranks >= 0
-    word_units, word_logs = units.shape_units[_shapes(distinct)], np.zeros(len(distinct))
-    word_units[in_head] = units.head_units[ranks[in_head]]
-    word_units[codes[-1]] = 0
-    word_logs[in_head] = np.log10(units.head_counts[ranks[in_head]] + 1)
-    tail = np.flatnonzero(~in_head[codes])
-    tail_bounds = np.searchsorted(tail, words.bounds).astype(np.int32)
+        # Arrow groups by a binary key about twice as fast as by a large binary one.
+        parts = [split_words(piece["text"]).with_ends().values.cast(pa.binary()) for piece in text_pieces([batch])]
+        table = pa.table({"word": pa.chunked_array(parts, pa.binary())})
+        for totals in table.group_by("word", use_threads=False).aggregate([([], "count_all")]).to_batches():
+            yield pa.record_batch({"word": totals["word"], "shape": _shapes(totals["word"]), "n": totals["count_all"]})
+
+
+def _encode_batches(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+    pieces, head_logs = text_pieces(batches), np.log10(units.head_counts + 1)
+    while group := list(islice(pieces, PIECES_PER_LOOKUP)):
+        split = [split_words(piece["text"]).with_ends() for piece in group]
+        ranks = pc.index_in(pa.chunked_array([words.values for words in split]), units.head_words)
+        for piece, words in zip(group, split):
+            own, ranks = ranks[: len(words.values)], ranks[len(words.values) :]
+            yield _encode_piece(piece, words, own.fill_null(-1).to_numpy(), units, head_logs)
+
+
+def _encode_piece(
+    piece: pa.RecordBatch, words: Words, ranks: np.ndarray, units: Units, head_logs: np.ndarray
+) -> pa.RecordBatch:
+    """`ranks` are the places of the `words` in the head, or -1 for those outside it."""
+    tail = np.flatnonzero(ranks < 0)
+    tail_words, tail_bounds = words.values.take(tail), np.searchsorted(tail, words.bounds).astype(np.int32)
+    word_units = np.append(units.head_units, np.uint32(0))[ranks]
+    word_units[tail] = units.shape_units[_shapes(tail_words)]
+    word_units[words.bounds[1:] - 1] = 0
     columns = {
         "doc_id": piece["doc_id"],
         "is_training": piece["is_training"],
-        "units": byte_strings(word_units[codes].astype("<u4"), 4 * words.bounds).cast(pa.binary()),
+        "units": byte_strings(word_units.astype("<u4"), 4 * words.bounds).cast(pa.binary()),
         "n_tokens": words.counts,
         "n_head": words.counts - np.diff(tail_bounds),
-        "head_log": np.add.reduceat(word_logs[codes], words.bounds[:-1]),
-        "tail_words": pa.ListArray.from_arrays(tail_bounds, words.values.take(tail).cast(pa.binary())),
+        "head_log": np.add.reduceat(np.append(head_logs, 0)[ranks], words.bounds[:-1]),
+        "tail_words": pa.ListArray.from_arrays(tail_bounds, tail_words.cast(pa.binary())),
     }
     return pa.record_batch(columns)
 

@@ -6,12 +6,15 @@ import zlib
 from collections import Counter
 from dataclasses import replace
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.llm import gated_network, queries
+from tallycast.llm import gated_network, lm_vocabulary, queries
 from tallycast.llm.gated_network import END, Network
 from tallycast.llm.lm_scoring import ModelSettings, score_with_language_model
 from tallycast.llm.lm_vocabulary import count_words
@@ -57,6 +60,16 @@ def test_state_is_carried_across_windows_and_not_across_texts():
     assert gated_network.log_likelihoods(network, units, bounds) == pytest.approx(expected)
 
 
+def test_a_long_text_is_scored_in_few_windows_once_the_short_ones_have_ended(monkeypatch):
+    random, network = np.random.default_rng(5), random_network()
+    lengths = [3000, *random.integers(6, size=1100)]
+    texts = [[*random.integers(1, 9, length).tolist(), END] for length in lengths]
+    monkeypatch.setattr(gated_network, "_predict", predict := Mock(wraps=gated_network._predict))
+    scores = gated_network.log_likelihoods(network, np.concatenate(texts), bounds_of(list(map(len, texts))))
+    assert scores == pytest.approx([one_step_at_a_time(network, text) for text in texts])
+    assert predict.call_count == math.ceil(len(texts) / gated_network.SCORED_LANES) + 1
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     random, network = np.random.default_rng(2), random_network()
     window = (*random.integers(9, size=(2, 7, 5)).astype(np.uint16), random.normal(0, 0.5, (5, 4)))
@@ -94,6 +107,18 @@ def test_the_gradient_through_forks_is_the_slope_of_the_loss():
         assert gradient @ nudge == pytest.approx((higher - lower_loss) / 2, rel=1e-5)
 
 
+@pytest.mark.parametrize("cells", [1, 2, 5])
+def test_the_gradient_is_right_for_odd_and_even_numbers_of_cells(cells):
+    random, network = np.random.default_rng(6), Network.untrained(1 / np.arange(1, 61), cells, side=3)
+    network = network._replace(weights=random.normal(0, 0.5, network.weights.shape))
+    window = (*random.integers(60, size=(2, 7, 40)), random.normal(0, 0.5, (40, cells)))
+    _, gradient, _ = gated_network.loss_and_gradient(network, *window)
+    for nudge in random.normal(0, 1e-6, (10, len(gradient))):
+        moved = (network._replace(weights=network.weights + sign * nudge) for sign in (1, -1))
+        higher, lower_loss = (gated_network.loss_and_gradient(other, *window)[0] for other in moved)
+        assert gradient @ nudge == pytest.approx((higher - lower_loss) / 2, rel=1e-5)
+
+
 def test_a_text_needs_only_a_small_part_of_a_large_network():
     network, text, bounds = forked_network(100_000), np.array([7, 99_999, 512, 7, 40_000, END]), np.array([0, 6])
     units, renumbered = np.unique(text, return_inverse=True)
@@ -119,6 +144,23 @@ def test_a_units_mass_is_that_of_its_words_and_one_unseen_word(spark):
     assert (units.masses - of_words).tolist() == [0] * 8 + [1] * 8
 
 
+@pytest.mark.parametrize("size", [1, 4, 5, 50])
+def test_the_head_has_the_end_and_the_commonest_words_that_are_frequent_or_short(spark, size):
+    text = " ".join([*"aaaaa", *"bbb", *"dd", *"cc", "e", *["x" * 70] * 3])
+    units = count_words(documents(spark, [(1, text)]), n_units=4, head_size=size, min_count=4).units
+    assert units.head_words.to_pylist() == [b"", b"a", b"b", b"c", b"d", b"e"][: max(size, 2)]
+
+
+def test_several_pieces_of_text_share_one_lookup_in_the_head(spark, monkeypatch):
+    units = count_words(documents(spark, [(0, prose(0))]), n_units=16, head_size=20).units
+    texts = [prose(0), "", *map(prose, range(1, 6))]
+    batches = [pa.record_batch({"doc_id": [1], "is_training": [True], "text": [text]}) for text in texts]
+    one_by_one = [encoded for batch in batches for encoded in lm_vocabulary._encode_batches([batch], units)]
+    monkeypatch.setattr(pc, "index_in", lookup := Mock(wraps=pc.index_in))
+    assert list(lm_vocabulary._encode_batches(batches, units)) == one_by_one
+    assert lookup.call_count == 2
+
+
 def test_odd_rows_get_exact_counts_and_the_same_score_however_they_are_partitioned(spark, session_settings):
     rows = [*odd_rows(), *((seed, prose(seed)) for seed in range(30))]
     corpus, is_training = documents(spark, rows), F.col("doc_id") % 2 == 1
